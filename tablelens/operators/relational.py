@@ -1,0 +1,52 @@
+"""Joins and projections that hold up under hot keys and unknown sizes."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows that any operator broadcasts. All broadcast rows are narrow, under 200 bytes or so.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast a frame whose row count is proven to be small; any other is joined by a shuffle."""
+    return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df.hint("merge")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows that may crowd on one key to a table with one row per key.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle of the
+    join's own. A lookup table that was just grouped by the same keys would keep its partitioning and
+    so prevent that. Joining on the keys' hash as well gives the join its own shuffle.
+    """
+    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
+    joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), [*keys, "_key_hash"], how)
+    return joined.drop("_key_hash")
+
+
+def with_computed(df: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Catalyst copies a projected expression into every filter that uses it, but it does not look
+    through a generator.
+    """
+    fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
+    return df.selectExpr("*", f"inline(array(named_struct({fields})))")
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name, as a balanced tree so that planning stays fast for many frames."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("there is nothing to unite")
+    if len(frames) == 1:
+        return frames[0]
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+
+
+def aggregate(df: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+    """``groupBy(keys).agg(aggregates)`` with both given as SQL text, like ``selectExpr``."""
+    return df.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))
