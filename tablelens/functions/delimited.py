@@ -25,6 +25,7 @@ _CLEAN_FIELDS = rf"\A(?:(?:{_QUOTED}|[^{_Q}{_S}]*+){_S})*+\z"
 _CLEAN_INDENTED_FIELDS = rf"\A(?: *+(?:{_QUOTED}|[^{_Q}{_S}]*+){_S})*+\z"
 _STRETCH = rf"{_Q}({_INSIDE_QUOTES}){_Q}|[^{_Q}]++"
 _ESCAPED = rf"{_E}([{_Q}{_E}])"
+_TEMPLATES = (_CLOSED_QUOTES, _RECORD, _FIELD, _STRICT_FIELD, _CLEAN_FIELDS, _CLEAN_INDENTED_FIELDS, _STRETCH, _ESCAPED)
 _REGEX_SPECIALS = r"\.$|()[{^?*+"
 
 # The valid byte sequences of the charsets other than UTF-8, with one character standing for a byte.
@@ -49,13 +50,22 @@ def try_decode(data: str, charset: str) -> str:
 
 @dataclass(frozen=True)
 class Syntax:
-    """A dialect's settings as SQL expressions: constants, or columns of a table of descriptors."""
+    """A dialect's settings as SQL expressions: constants, or columns of a table of descriptors.
+
+    With columns, ``patterns`` should name one that holds ``all_patterns()``, or they are spelled out
+    anew for every field.
+    """
 
     separator: str
     quote: str
     escape: str
     strict_quotes: str
     skip_leading_space: str
+    patterns: str | None = None
+
+    def all_patterns(self) -> str:
+        """The array of the dialect's regular expressions."""
+        return f"array({', '.join(map(self._filled_in, _TEMPLATES))})"
 
     def closes_quotes(self, text: str) -> str:
         """Whether the text ends outside quotes."""
@@ -106,6 +116,9 @@ class Syntax:
         return f"IF({is_special}, concat({literal('\\')}, {self.separator}), {self.separator})"
 
     def _pattern(self, template: str) -> str:
+        return f"{self.patterns}[{_TEMPLATES.index(template)}]" if self.patterns else self._filled_in(template)
+
+    def _filled_in(self, template: str) -> str:
         code_points = f"ascii({self.separator}), ascii({self.quote}), ascii({self.escape})"
         return f"format_string({literal(template)}, {code_points})"
 

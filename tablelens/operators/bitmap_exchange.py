@@ -10,6 +10,9 @@ from tablelens.functions.sql import ceil_div
 from tablelens.operators.chunks import CHUNK_BYTES, JOINED_DATA
 from tablelens.operators.relational import aggregate, with_computed
 
+# Sparse sets are mostly zeros, which are skipped this many words at a time.
+_STRETCH_WORDS = 32
+
 
 def check_blobs(rows: DataFrame, blob: str = "set_bytes") -> DataFrame:
     """Add ``n_words``: the word count of a valid blob, and null for any other."""
@@ -79,10 +82,13 @@ def from_chunks(chunks: DataFrame, keys: Sequence[str], chunk_bytes: int = CHUNK
     """Undo ``to_chunks``, chunk by chunk. A word that straddles a border is put together by OR."""
     start = f"(bigint(chunk_index) * {chunk_bytes} - {blobs.COUNT_BYTES})"
     aligned = f"concat(unhex(repeat('00', int({start} & 7))), data)"
-    parts = chunks.selectExpr(*keys, "chunk_index", f"posexplode({slices(aligned, blobs.WORD_BYTES)}) AS (nth, part)")
+    stretches = chunks.selectExpr(
+        *keys, "chunk_index", f"posexplode({slices(aligned, _STRETCH_WORDS * blobs.WORD_BYTES)}) AS (nth, stretch)"
+    ).where(f"stretch != unhex(repeat('00', {_STRETCH_WORDS * blobs.WORD_BYTES}))")
+    part = f"rpad(substring(stretch, place * {blobs.WORD_BYTES} + 1, {blobs.WORD_BYTES}), {blobs.WORD_BYTES})"
     words = aggregate(
-        parts.where("part != X'0000000000000000'"),
-        [*keys, f"shiftright({start}, 3) + nth AS word_idx"],
-        f"bit_or({read_int64(f'rpad(part, {blobs.WORD_BYTES})')}) AS word",
+        stretches.selectExpr("*", f"explode(sequence(0, {_STRETCH_WORDS - 1})) AS place"),
+        [*keys, f"shiftright({start}, 3) + nth * {_STRETCH_WORDS} + place AS word_idx"],
+        f"bit_or({read_int64(part)}) AS word",
     )
     return words.where("word_idx >= 0 AND word != 0")

@@ -7,6 +7,7 @@ Values compare as exact text, and nulls are no values.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,11 @@ MAX_MASK_COLUMNS = 1024
 class AttributeSets(NumberedColumns):
     """One row per set of columns: ``column_ids``, sorted, and ``n_values`` held by exactly these."""
 
+    def per_column(self, name: str) -> DataFrame:
+        """Each set once for each of its columns, whose number is added as ``name``."""
+        # No set is empty. A plain explode would have Catalyst test that for every single value.
+        return self.frame.selectExpr("*", f"explode_outer(column_ids) AS {name}")
+
     def named(self) -> DataFrame:
         """``(column_names, n_values)``."""
         names = f"transform(column_ids, column_id -> {self.name_of('column_id')})"
@@ -62,16 +68,16 @@ def inclusion_lists(sets: AttributeSets) -> DataFrame:
     A column can only be included in columns that are on all of its lists, so an empty list shows
     values that rule out every inclusion.
     """
-    lists = sets.named().selectExpr("explode(column_names) AS dependent", "*")
+    lists = sets.named().selectExpr("explode_outer(column_names) AS dependent", "*")
     return lists.selectExpr("dependent", "array_remove(column_names, dependent) AS candidates", "n_values")
 
 
 def included_ids(sets: AttributeSets) -> DataFrame:
     """``(dependent_id, referenced_id)``: the sets that hold a column, intersected as bit masks."""
     word = f"aggregate(column_ids, 0L, (mask, column_id) -> mask | {_mask_of('column_id', 'nth')})"
-    masked = sets.frame.selectExpr("column_ids", f"transform({indexes(str(_n_words(sets)))}, nth -> {word}) AS words")
-    words = masked.selectExpr("explode(column_ids) AS dependent_id", "words").selectExpr(
-        "dependent_id", "posexplode(words) AS (word_idx, word)"
+    masked = sets.frame.selectExpr("*", f"transform({indexes(str(_n_words(sets)))}, nth -> {word}) AS words")
+    words = replace(sets, frame=masked).per_column("dependent_id").selectExpr(
+        "dependent_id", "posexplode_outer(words) AS (word_idx, word)"
     )
     common = aggregate(words, ["dependent_id", "word_idx"], "bit_and(word) AS word")
     pairs = bitmaps.members(common, ["dependent_id"]).where("pos != dependent_id")
@@ -96,7 +102,7 @@ def inclusion_report(pairs: DataFrame) -> DataFrame:
 
 def including_columns(sets: AttributeSets) -> DataFrame:
     """``(dependent, referenced)`` with a sorted, possibly empty list, for every column with a value."""
-    present = sets.frame.selectExpr("explode(column_ids) AS dependent_id", "int(NULL) AS referenced_id")
+    present = sets.per_column("dependent_id").selectExpr("dependent_id", "int(NULL) AS referenced_id")
     pairs = _named_pairs(included_ids(sets).union(present), sets)
     return aggregate(pairs, ["dependent"], "sort_array(collect_list(referenced)) AS referenced")
 

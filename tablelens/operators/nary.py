@@ -24,7 +24,7 @@ _SUB_MAPPINGS = "explode(transform(pairs, pair -> array_remove(pairs, pair)))"
 def nary_inclusions(tables: TextTables) -> DataFrame:
     """Every holding mapping of two or more pairs, and whether a larger one contains it."""
     # Prefixing each value with its length lets values be strung together without ambiguity.
-    keys = f"transform(fields, field -> {comparison_key('field')})"
+    keys = f"transform(fields, field -> {comparison_key(tables.value_of('field'))})"
     delimited = f"transform({keys}, key -> concat(length(key), ':', key)) AS fields"
     tables = replace(tables, records=materialize(tables.records.selectExpr("table_no", delimited)))
 

@@ -19,8 +19,7 @@ NEARLY_ALL_PERCENT = 90
 
 def overlaps(sets: AttributeSets) -> DataFrame:
     """``(column_a, column_b, n_a, n_b, n_shared, jaccard)`` for the columns that share a value."""
-    lists = sets.frame.selectExpr("explode(column_ids) AS a", "*")
-    pairs = lists.selectExpr("a", "explode(column_ids) AS b", "n_values").where("a <= b")
+    pairs = sets.per_column("a").selectExpr("a", "explode_outer(column_ids) AS b", "n_values").where("a <= b")
     sized = aggregate(pairs, ["a", "b"], "sum(n_values) AS n_shared").selectExpr(
         "*", "max(n_shared) OVER (PARTITION BY a) AS n_a", "max(n_shared) OVER (PARTITION BY b) AS n_b"
     )
@@ -41,7 +40,7 @@ def domains(sets: AttributeSets, min_percent: int = 50) -> DataFrame:
     """
     sets = replace(sets, frame=materialize(sets.frame))
     links = overlaps(sets).where(f"100 * n_shared >= {min_percent} * (n_a + n_b - n_shared)")
-    holdings = sets.named().selectExpr("explode(column_names) AS column_name", "*")
+    holdings = sets.named().selectExpr("explode_outer(column_names) AS column_name", "*")
     labelled = connected_components(holdings, links.select("column_a", "column_b"), "column_name")
     first_in_set = "column_name = min(column_name) OVER (PARTITION BY component, column_names)"
     shares = labelled.selectExpr("column_name", "component", f"IF({first_in_set}, n_values, 0) AS n_values")

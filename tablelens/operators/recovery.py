@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tablelens.functions.text import DIGEST_LENGTH
 from tablelens.operators import keyspace
 from tablelens.operators.keyspace import N_ORDERINGS, N_WORDS
 from tablelens.operators.puzzles import DECODING_COST, IS_VALID, MAX_FACTORIAL, N_HINTS
@@ -65,9 +66,9 @@ def possible_words(targets: DataFrame) -> Candidates:
 
 
 def listed_hints(lettered: DataFrame, key: str) -> DataFrame:
-    """``(key, letters, hint_index, hint_digest)`` for the hints that are as long as a digest."""
-    hints = lettered.selectExpr(key, "letters", "posexplode(hints) AS (hint_index, hint_digest)")
-    return hints.where("octet_length(hint_digest) = 64")
+    """``(key, letters, hint_index, hint_digest)``; the digest is null for a hint that cannot be one."""
+    hints = lettered.selectExpr(key, "letters", "posexplode(hints) AS (hint_index, hint)")
+    return hints.selectExpr(key, "letters", "hint_index", f"{_digest_sized('hint')} AS hint_digest")
 
 
 def decode_hints(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
@@ -124,7 +125,7 @@ def match_digests(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     """``(digest, n_puzzles, plaintext)``: each digest looked up among the candidates of all puzzles."""
     targets, n_targets = materialize_measured(hinted_targets(puzzles, key), "count(*)")
     digests = aggregate(targets.where("digest IS NOT NULL"), ["digest"], "count(*) AS n_puzzles")
-    sought = digests.where("octet_length(digest) = 64").selectExpr("digest AS word_digest")
+    sought = digests.selectExpr(f"{_digest_sized('digest')} AS word_digest")
     found = possible_words(targets)._replace(n_sought=n_targets).find(sought, ["word_digest"])
     words = found.selectExpr("word_digest AS digest", "word AS plaintext").distinct()
     return digests.join(words.hint("shuffle_hash"), "digest", "left")
@@ -151,5 +152,10 @@ def _open(targets: DataFrame) -> DataFrame:
     return targets.where("status IS NULL AND letters != ''")
 
 
+def _digest_sized(text: str) -> str:
+    """Bounds the width of broadcast rows. As a filter, it would be copied to the candidates and hash twice."""
+    return f"IF(octet_length({text}) = {DIGEST_LENGTH}, {text}, NULL)"
+
+
 def _in_order(letters: str) -> str:
     return f"array_join(sort_array(split({letters}, '')), '')"

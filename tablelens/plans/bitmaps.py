@@ -102,7 +102,7 @@ def bitmap_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def bitmap_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load serialized bit sets into a bitmap table, record their word counts and quarantine bad blobs."""
-    offered = read_table(spark, data_dir, "set_blobs")
+    offered = read_table(spark, data_dir, "set_blobs", spread=True)
     valid = bitmap_exchange.valid_blobs(offered)
     stored = write_tables(
         out_dir or new_folder(spark, "imported-sets"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import foreign_keys, key_classifier, overlap, profiling
 from tablelens.operators.inclusion import attribute_sets
+from tablelens.operators.schema_proposal import propose_schema
 from tablelens.plans.inputs import export_tables
 from tablelens.sources.workspace import materialize, new_folder, write_table
 
@@ -55,3 +56,8 @@ def foreign_key_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
 def table_join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which tables each table reaches over discovered foreign keys, and in how few joins."""
     return foreign_keys.join_paths(export_tables(spark, data_dir))
+
+
+def schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a primary key per table and one consistent set of foreign keys, from the data and names alone."""
+    return propose_schema(export_tables(spark, data_dir))

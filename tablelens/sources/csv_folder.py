@@ -8,13 +8,16 @@ records.
 import csv
 import uuid
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.delimited import Dialect
 from tablelens.functions.sql import constant, literal
+from tablelens.functions.text import matches
 from tablelens.operators.relational import union_all
 from tablelens.sources import files
 from tablelens.sources.line_files import write_line_files
@@ -24,6 +27,7 @@ from tablelens.sources.workspace import concurrently
 
 SUFFIX = ".csv"
 DIALECT = Dialect(skip_leading_space=False)
+_PLAIN_FIELDS = r'(?:(?:"[^";\\]*"|[^";]*)(?:;|\z))*+'
 
 # Marks a folder as one table in parts, the way Spark writes CSV. Other subfolders are ignored.
 PARTS_MARKER = "_SUCCESS"
@@ -32,31 +36,12 @@ LOAD_REPORT = """table_name STRING, n_columns INT, column_names STRING, n_record
     n_long BIGINT, n_null_cells BIGINT"""
 
 
-@dataclass(frozen=True)
-class CsvFile:
+class CsvFile(NamedTuple):
     """One table of a folder."""
 
-    path: str
+    entry: files.Entry
     header: Header
 
-    def lines(self, spark: SparkSession) -> DataFrame:
-        """The lines after the header.
-
-        Spark's CSV reader is used only to drop each header without a shuffle: no line holds the
-        separator or quote given here. Splitting lines afterwards keeps their field counts.
-        """
-        reader = spark.read.schema("line_text STRING").option("recursiveFileLookup", True)
-        return reader.csv(files.escape_glob(self.path), header=True, sep="\n", quote="\r")
-
-    def named(self, records: DataFrame) -> DataFrame:
-        """Parsed records under the header's names; empty or ambiguous names get their position."""
-        uses = Counter(name.lower() for name in self.header.columns)
-        names = [
-            name if name and uses[name.lower()] == 1 else f"{name}_{place}"
-            for place, name in enumerate(self.header.columns)
-        ]
-        return records.selectExpr(*(f"get(fields, {place})" for place in range(len(names)))).toDF(*names)
-
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     """The folder's tables with their headers."""
@@ -69,38 +54,49 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
         raise FileNotFoundError(f"there is no {SUFFIX} file in {folder}")
     if hidden := [entry.name for entry in tables if entry.name.startswith(("_", "."))]:
         raise ValueError(f"Spark does not read files whose names start with _ or a dot: {hidden}")
-    return [CsvFile(entry.path, _header(entry.name, _header_line(spark, entry))) for entry in tables]
+    return [CsvFile(entry, _header(entry.name, _header_line(spark, entry))) for entry in tables]
 
 
 def read_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each table of the folder as a DataFrame with the schema of its own header."""
-    return {file.header.table: file.named(_parse(file.lines(spark))) for file in list_csv_files(spark, folder)}
+    return {
+        header.table: _named(_parse(_scan(spark, [entry.path])), header) for entry, header in list_csv_files(spark, folder)
+    }
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> TextTables:
-    """All tables of the folder in one frame."""
-    found = list_csv_files(spark, folder)
-    lines = union_all(file.lines(spark).selectExpr(f"{no} AS table_no", "line_text") for no, file in enumerate(found))
-    return TextTables([file.header for file in found], _parse(lines))
+    """All tables of the folder in one frame, from one scan for all that are plain files."""
+    entries, headers = zip(*list_csv_files(spark, folder))
+    scans = [
+        _scan(spark, [entry.path]).selectExpr(f"{table_no} AS table_no", "line_text")
+        for table_no, entry in enumerate(entries)
+        if not entry.is_file
+    ]
+    if plain := [entry.path for entry in entries if entry.is_file]:
+        names = constant([entry.name for entry in entries], "ARRAY<STRING>")
+        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+        scans.append(_scan(spark, plain).selectExpr(f"int(array_position({names}, {name}) - 1) AS table_no", "line_text"))
+    return TextTables(headers, _parse(union_all(scans)), empty_is_null=True)
 
 
 def load_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Store each table as Parquet in ``out_dir/<table>.parquet``; returns what was counted on the way."""
 
-    def load(file: CsvFile) -> dict:
-        table, columns = file.header.table, file.header.columns
+    def load(entry: files.Entry, header: Header) -> dict:
+        width = len(header.columns)
+        n_values = f"size(array_remove(array_compact(slice(fields, 1, {width})), ''))"
         counts = Observation()
-        records = _parse(file.lines(spark)).observe(
+        records = _parse(_scan(spark, [entry.path])).observe(
             counts,
             F.expr("count(*) AS n_records"),
-            F.expr(f"count_if(size(fields) < {len(columns)}) AS n_short"),
-            F.expr(f"count_if(size(fields) > {len(columns)}) AS n_long"),
-            F.expr(f"coalesce(sum({len(columns)} - size(array_compact(slice(fields, 1, {len(columns)})))), 0) AS n_null_cells"),
+            F.expr(f"count_if(size(fields) < {width}) AS n_short"),
+            F.expr(f"count_if(size(fields) > {width}) AS n_long"),
+            F.expr(f"coalesce(sum({width} - {n_values}), 0) AS n_null_cells"),
         )
-        file.named(records).write.parquet(f"{out_dir}/{table}.parquet")
-        return {"table_name": table, "n_columns": len(columns), "column_names": ", ".join(columns), **counts.get}
+        _named(records, header).write.parquet(f"{out_dir}/{header.table}.parquet")
+        return {"table_name": header.table, "n_columns": width, "column_names": ", ".join(header.columns), **counts.get}
 
-    loads = (lambda file=file: load(file) for file in list_csv_files(spark, folder) if file.header.columns)
+    loads = (partial(load, *file) for file in list_csv_files(spark, folder) if file.header.columns)
     return literal_table(spark, concurrently(spark, *loads), LOAD_REPORT)
 
 
@@ -115,7 +111,7 @@ def read_landed_folder(catalog: DataFrame, lines: DataFrame) -> TextTables:
     headers = [_header(row.file_path, row.header_line, row.declared_refs) for row in tables]
     file_ids = constant([row.file_id for row in tables], "ARRAY<BIGINT>")
     numbered = lines.selectExpr("*", f"int(array_position({file_ids}, file_id) - 1) AS table_no")
-    return TextTables(headers, _parse(numbered.where("table_no >= 0")))
+    return TextTables(headers, _parse(numbered.where("table_no >= 0")), empty_is_null=True)
 
 
 def write_csv_folder(catalog: DataFrame, lines: DataFrame, folder: str) -> None:
@@ -145,11 +141,34 @@ def write_csv_folder(catalog: DataFrame, lines: DataFrame, folder: str) -> None:
     files.remove_scratch(spark, staged)
 
 
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines after each file's header.
+
+    Spark's CSV reader serves only to drop the headers without a shuffle: no line holds the separator
+    or the quote given here. Splitting the lines afterwards lets files of any width share a scan, and
+    keeps the field counts that the reader would hide.
+    """
+    reader = spark.read.schema("line_text STRING").option("recursiveFileLookup", True)
+    return reader.csv([files.escape_glob(path) for path in paths], header=True, sep="\n", quote="\r")
+
+
 def _parse(lines: DataFrame) -> DataFrame:
-    syntax = DIALECT.syntax
-    value = f"IF(raw_field = {literal(DIALECT.quote * 2)}, NULL, {syntax.value('raw_field')})"
-    fields = f"transform({syntax.raw_fields('line_text')}, raw_field -> {value}) AS fields"
-    return lines.where("trim(line_text) != ''").selectExpr("*", fields)
+    """Add ``fields``. Most lines have no separator or escape inside quotes, and are simply split."""
+    separator, quote = literal(DIALECT.separator), literal(DIALECT.quote)
+    fields = f"""CASE
+        WHEN NOT contains(line_text, {quote}) THEN split(line_text, {separator})
+        WHEN {matches("line_text", _PLAIN_FIELDS)} THEN split(replace(line_text, {quote}), {separator})
+        ELSE {DIALECT.syntax.values("line_text")}
+    END"""
+    # Were the array nullable, Catalyst would parse each line a second time just to test for null.
+    return lines.where("trim(line_text) != ''").selectExpr("*", f"coalesce({fields}, array()) AS fields")
+
+
+def _named(records: DataFrame, header: Header) -> DataFrame:
+    """Parsed records under the header's names; empty or ambiguous names get their position."""
+    uses = Counter(name.lower() for name in header.columns)
+    names = [name if name and uses[name.lower()] == 1 else f"{name}_{nth}" for nth, name in enumerate(header.columns)]
+    return records.selectExpr(*(f"nullif(get(fields, {nth}), '')" for nth in range(len(names)))).toDF(*names)
 
 
 def _header(file_name: str, line: str | None, declared: list[Row] | None = None) -> Header:

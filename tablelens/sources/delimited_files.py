@@ -24,7 +24,7 @@ DESCRIPTOR = {
     "skip_leading_space": "skip_leading_space",
     "skip_ragged": "skip_ragged",
 }
-SYNTAX = Syntax("sep_char", "quote_char", "escape_char", "strict_quotes", "skip_leading_space")
+SYNTAX = Syntax("sep_char", "quote_char", "escape_char", "strict_quotes", "skip_leading_space", "patterns")
 
 
 def scan_files(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
@@ -33,31 +33,22 @@ def scan_files(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
     return found.withColumns({DESCRIPTOR[name]: F.lit(value) for name, value in asdict(dialect).items()})
 
 
-def check_files(delimited: DataFrame) -> DataFrame:
-    """Add ``records``, the texts of a file's records, and ``problem``, null for a readable file."""
-    decoded = with_computed(delimited, text=try_decode("file_bytes", "charset_name"))
-    cut = with_computed(decoded, records=f"IF({SYNTAX.closes_quotes('text')}, {SYNTAX.records('text')}, NULL)")
-    problem = f"""CASE
-        WHEN file_bytes IS NULL THEN 'no_file'
-        WHEN text IS NULL THEN 'bad_encoding'
-        WHEN records IS NULL THEN 'open_quote'
-        WHEN NOT forall(records, record -> {SYNTAX.is_well_formed("record")}) THEN 'stray_quote'
-    END"""
-    return with_computed(cut, problem=problem).drop("text")
+def read_delimited(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
+    """``(file_path, record_no, fields)`` for the data records at a path; an unreadable file fails the job."""
+    records = read_records(scan_files(spark, path, dialect), "file_path")
+    is_kept = "IF(width IS NULL, raise_error(concat(file_path, ' is unreadable: ', verdict)), verdict = 'kept')"
+    return records.where(is_kept).select("file_path", "record_no", "fields")
 
 
 def unreadable_files(delimited: DataFrame) -> DataFrame:
     """The files that cannot be read, as they came, with their ``problem``."""
-    return check_files(delimited).where("problem IS NOT NULL").drop("records")
+    return _checked(delimited).where("problem IS NOT NULL").select(*delimited.columns, "problem")
 
 
 def read_fields(delimited: DataFrame, key: str) -> DataFrame:
-    """``(key, record_no, field_no, field_value)`` for all data records of the readable files."""
-    readable = check_files(delimited).where("problem IS NULL")
-    records = readable.selectExpr("*", "posexplode(records) AS (place, record)").where("place >= int(has_header)")
-    fields = records.selectExpr(
-        key, "place + 1L - int(has_header) AS record_no", f"posexplode({SYNTAX.values('record')})"
-    )
+    """``(key, record_no, field_no, field_value)`` for the data records of readable files, ragged or not."""
+    records = read_records(delimited, key).where("verdict IN ('kept', 'ragged')")
+    fields = records.selectExpr(key, "record_no", "posexplode(fields)")
     return fields.selectExpr(key, "record_no", "pos + 1 AS field_no", "col AS field_value")
 
 
@@ -68,10 +59,8 @@ def read_records(delimited: DataFrame, key: str) -> DataFrame:
     field count differs from ``width``, the first record's. A file without records gives one row with
     the verdict ``empty``; an unreadable one gives one row with its problem and its bytes.
     """
-    parsed = with_computed(
-        check_files(delimited),
-        parsed=f"IF(problem IS NULL, transform(records, record -> {SYNTAX.values('record')}), NULL)",
-    )
+    records = f"transform(records, record -> {SYNTAX.values('record')})"
+    parsed = _checked(delimited).selectExpr("*", f"IF(problem IS NULL, {records}, NULL) AS parsed")
     per_file = parsed.selectExpr(
         key,
         "has_header",
@@ -91,3 +80,16 @@ def read_records(delimited: DataFrame, key: str) -> DataFrame:
     return per_file.selectExpr("*", "posexplode_outer(parsed) AS (place, fields)").selectExpr(
         key, "place + 1L - int(has_header) AS record_no", f"{verdict} AS verdict", "fields", "width", "file_bytes"
     )
+
+
+def _checked(delimited: DataFrame) -> DataFrame:
+    """Add ``records``, the texts of a file's records, and ``problem``, null for a readable file."""
+    decoded = with_computed(delimited, text=try_decode("file_bytes", "charset_name"), patterns=SYNTAX.all_patterns())
+    cut = with_computed(decoded, records=f"IF({SYNTAX.closes_quotes('text')}, {SYNTAX.records('text')}, NULL)")
+    problem = f"""CASE
+        WHEN file_bytes IS NULL THEN 'no_file'
+        WHEN text IS NULL THEN 'bad_encoding'
+        WHEN records IS NULL THEN 'open_quote'
+        WHEN NOT forall(records, record -> {SYNTAX.is_well_formed("record")}) THEN 'stray_quote'
+    END"""
+    return with_computed(cut, problem=problem)

@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.functions.sql import constant
 from tablelens.sources import files
@@ -31,9 +32,10 @@ SCHEMAS = {
     "set_blobs": "blob_id BIGINT, filter_id BIGINT, shard_no INT, set_bytes BINARY, offered_at TIMESTAMP_NTZ",
 }
 
-# Below the first size a table is not worth a shuffle; the second is that of a usual row group.
-SPREAD_MIN_BYTES = 1 << 20
-ROW_GROUP_BYTES = 128 << 20
+# A task's share of a spread table is at least the first size. With the second per core, the scan has
+# tasks enough of its own.
+MIN_SPREAD_BYTES = 64 << 10
+MAX_SPREAD_BYTES = 2 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -44,15 +46,19 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read a table, by its declared schema if it has one.
 
-    A scan gets at most one task per row group. For jobs that do much work per row, ``spread`` deals
-    a table of about one row group out to all cores; larger tables are never shuffled for this.
+    A scan gets at most one task per row group. For jobs that do much work per row, ``spread`` deals a
+    small table out to the cores, in runs of neighbouring rows; a large one is never shuffled for this.
     """
     path = table_path(data_dir, name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     table = reader.parquet(path)
-    if spread and SPREAD_MIN_BYTES <= files.total_bytes(spark, path) <= ROW_GROUP_BYTES:
-        return table.repartition(spark.sparkContext.defaultParallelism)
-    return table
+    if not spread:
+        return table
+    n_bytes, cores = files.total_bytes(spark, path), spark.sparkContext.defaultParallelism
+    n_tasks = min(cores, n_bytes // MIN_SPREAD_BYTES)
+    if n_tasks < 3 or n_bytes > cores * MAX_SPREAD_BYTES:
+        return table
+    return table.repartition(n_tasks, F.expr("_metadata.row_index div 64"))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str], spread: bool = False) -> dict[str, DataFrame]:

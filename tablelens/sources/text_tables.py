@@ -65,11 +65,12 @@ class TextTables:
     """``records`` has ``table_no``, an index into ``headers``, and ``fields``, an array of text.
 
     A record may have fewer or more fields than its header, and further columns that say where it
-    came from.
+    came from. With ``empty_is_null``, as in CSV, an empty field has no value.
     """
 
     headers: Sequence[Header]
     records: DataFrame
+    empty_is_null: bool = False
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> Self:
@@ -78,13 +79,18 @@ class TextTables:
         for table_no, (name, table) in enumerate(tables.items()):
             fields = ", ".join(as_text(identifier(field.name), field.dataType) for field in table.schema)
             headers.append(Header(name, table.columns))
-            records.append(table.selectExpr(f"{table_no} AS table_no", f"array({fields}) AS fields"))
+            # The generator has the array built once per record, not once for each cell taken from it.
+            records.append(table.selectExpr(f"{table_no} AS table_no", f"explode(array(array({fields}))) AS fields"))
         return cls(headers, union_all(records))
 
     def where(self, condition: str) -> Self:
         """The same tables with only some records."""
         return replace(self, records=self.records.where(condition))
 
+    def value_of(self, field: str) -> str:
+        """SQL for the value that an element of ``fields`` stands for."""
+        return f"IF({field} != '', {field}, NULL)" if self.empty_is_null else field
+
     def column_names(self, qualified: bool = True) -> list[str]:
         """All column names in code point order; a column's number is its place in this list."""
         return sorted({name for header in self.headers for name in header.names(qualified)})
@@ -96,7 +102,7 @@ class TextTables:
         layouts = [[number[name] for name in header.names(qualified)] for header in self.headers]
         layout = f"{constant(layouts, 'ARRAY<ARRAY<INT>>')}[table_no]"
         placed = self.records.selectExpr("*", f"posexplode({layout}) AS (place, column_id)")
-        return Cells(placed.selectExpr("column_id", "get(fields, place) AS value", *carried), names)
+        return Cells(placed.selectExpr("column_id", f"{self.value_of('get(fields, place)')} AS value", *carried), names)
 
     def origin_of(self, column_id: str) -> str:
         """SQL for where a qualified column lies: a struct of table_no, table_name, place, column_name."""
