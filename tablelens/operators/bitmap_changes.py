@@ -27,7 +27,7 @@ def check_changes(changes: DataFrame, sizes: DataFrame, keys: Sequence[str]) ->
         WHEN op = 'set_range' THEN IF(0 <= pos AND pos <= pos_end AND pos_end <= n_words * 64, NULL, 'bad_range')
         ELSE 'unknown_op'
     END"""
-    return changes.join(sizes, list(keys), "left").selectExpr(*changes.columns, f"{problem} AS problem")
+    return lookup_join(changes, sizes, keys, "left").selectExpr(*changes.columns, f"{problem} AS problem")
 
 
 def changed_words(words: DataFrame, changes: DataFrame, keys: Sequence[str], from_empty: bool = False) -> DataFrame:

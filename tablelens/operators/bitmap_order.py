@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.operators import bitmaps
 from tablelens.operators.ordered import cut_into_blocks, max_before, min_after
-from tablelens.operators.relational import aggregate
+from tablelens.operators.relational import aggregate, lookup_join
 
 _LAST_WORD_IDX = (1 << 57) - 1
 
@@ -53,7 +53,7 @@ def nearest_gaps(probes: DataFrame, words: DataFrame, sizes: DataFrame, keys: Se
     """
     asked = _is_asked(["n_words"])
     free = "IF(is_member, edge_after, pos)"
-    return _locate(probes.join(sizes, list(keys), "left"), words, keys).selectExpr(
+    return _locate(lookup_join(probes, sizes, keys, "left"), words, keys).selectExpr(
         "probe_id",
         f"IF({asked} AND pos >= 0, IF({free} < n_words * 64, {free}, -1), NULL) AS next_clear",
         f"IF({asked}, IF(is_member, edge_before - 1, greatest(pos, -1)), NULL) AS previous_clear",

@@ -45,7 +45,7 @@ def equal_groups(words: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def indexed(words: DataFrame, catalog: DataFrame) -> DataFrame:
     """The words of the sets that the catalog puts into an index."""
-    return words.join(catalog.select("set_id", "index_id").where("index_id IS NOT NULL"), "set_id")
+    return lookup_join(words, catalog.select("set_id", "index_id").where("index_id IS NOT NULL"), ["set_id"])
 
 
 def overlapping_pairs(words: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def overlap_groups(words: DataFrame, catalog: DataFrame) -> DataFrame:
     links = lookup_join(members, shared, position).select("set_id", "first_holder")
     sets = connected_components(catalog.select("set_id"), links, "set_id").withColumnRenamed("component", "group_id")
 
-    united = bitmaps.unite(words.join(sets, "set_id"), ["group_id"])
+    united = bitmaps.unite(lookup_join(words, sets, ["set_id"]), ["group_id"])
     tallies = sets.selectExpr("group_id", "1 AS n_sets", "0 AS n_members").union(
         united.selectExpr("group_id", "0", "bit_count(word)")
     )

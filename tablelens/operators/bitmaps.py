@@ -106,7 +106,7 @@ def sized(catalog: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def within_room(bitmaps: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The words that belong to a known set and lie within its room."""
-    return bitmaps.join(sizes, list(keys)).where("word_idx < n_words").select(*keys, "word_idx", "word")
+    return lookup_join(bitmaps, sizes, keys).where("word_idx < n_words").select(*keys, "word_idx", "word")
 
 
 def cardinalities(bitmaps: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from tablelens.operators.bitmap_exchange import valid_blobs
 from tablelens.operators.relational import aggregate, broadcast_if_small, lookup_join, with_computed
 from tablelens.sources import files
 from tablelens.sources.stores import KeyedTable
-from tablelens.sources.workspace import write_measured
+from tablelens.sources.workspace import write_table
 
 # 20 MiB of bits.
 DEFAULT_NUM_BITS = 167_772_160
@@ -92,9 +92,8 @@ class BloomFilters:
         return self.words.selectExpr("*", *spec)
 
     def write(self, path: str) -> Self:
-        """Store the filters and return them as stored, with their words counted."""
-        stored, n_words = write_measured(self.to_table(), path, "count(*)")
-        return replace(self, words=stored.drop(*SPEC_COLUMNS), n_words=n_words)
+        """Store the filters, and take them up again from nothing but what was stored."""
+        return self.from_table(write_table(self.to_table(), path))
 
     def merged(self, keys: Sequence[str] = ()) -> Self:
         """Merge the filters that agree in ``keys``, as if one had been given all their elements."""
@@ -120,9 +119,10 @@ class BloomFilters:
 class MergedFilters:
     """One stored filter per ``filter_id``, into which stored partial filters are merged load by load."""
 
+    SCHEMA = "filter_id BIGINT, word_idx BIGINT, word BIGINT, num_bits BIGINT, hash_name STRING"
+
     def __init__(self, spark: SparkSession, path: str):
-        schema = "filter_id BIGINT, word_idx BIGINT, word BIGINT, num_bits BIGINT, hash_name STRING"
-        self.table = KeyedTable(spark, path, schema, ["filter_id", "word_idx"])
+        self.table = KeyedTable(spark, path, self.SCHEMA, ["filter_id", "word_idx"])
 
     def merge(self, load: int, partial_filters: DataFrame) -> None:
         """Upsert the words that gain a bit. Filters of another size or hash are refused."""

@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataF
 
 def _large_star(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node that it knows."""
-    return links.join(hubs.selectExpr("node AS low", "hub"), "low").selectExpr("high", "hub AS low")
+    return lookup_join(links, hubs.selectExpr("node AS low", "hub"), ["low"]).selectExpr("high", "hub AS low")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -52,6 +52,7 @@ class CurrentPuzzles:
     """The latest valid record of each puzzle id, and how many records the id has had."""
 
     def __init__(self, spark: SparkSession, path: str):
+        # Versions are compared column by column, so arrived_at and line_id come first among theirs.
         schema = """puzzle_id BIGINT, n_records BIGINT, arrived_at TIMESTAMP_NTZ, line_id BIGINT, player_name STRING,
             alphabet STRING, word_length INT, digest STRING, hints ARRAY<STRING>"""
         self.table = KeyedTable(spark, path, schema, ["puzzle_id"])
@@ -59,11 +60,8 @@ class CurrentPuzzles:
     def merge(self, load: int, records: DataFrame) -> None:
         """Upsert parsed records. The latest ``arrived_at`` wins, then the greatest ``line_id``."""
         stored = self.table.read(before=load)
-        landed = records.where("verdict = 'ok'").selectExpr("*", "1L AS n_records").select(*stored.columns)
-        versions = aggregate(
-            landed.union(stored.join(landed, "puzzle_id", "left_semi")),
-            ["puzzle_id"],
-            "sum(n_records) AS n_records",
-            "max_by(struct(* EXCEPT (puzzle_id, n_records)), struct(arrived_at, line_id)) AS latest",
-        )
-        self.table.upsert(load, versions.select("puzzle_id", "n_records", "latest.*"))
+        version = f"struct({', '.join(stored.drop('puzzle_id', 'n_records').columns)})"
+        landed = aggregate(records.where("verdict = 'ok'"), ["puzzle_id"], "count(*) AS n_new", f"max({version}) AS new")
+        merged = landed.join(stored.selectExpr("puzzle_id", "n_records", f"{version} AS old"), "puzzle_id", "left")
+        current = "inline(array(greatest(new, old)))"
+        self.table.upsert(load, merged.selectExpr("puzzle_id", "n_new + coalesce(n_records, 0) AS n_records", current))

@@ -58,7 +58,7 @@ def progress(chunks: DataFrame) -> DataFrame:
 
 
 def kept_chunks(chunks: DataFrame, message: Sequence[str] = MESSAGE) -> DataFrame:
-    """The chunks that count, each with whether its message is ``complete``."""
+    """The chunks that count, each with whether its message is ``complete``. ``frame_id`` must be unique."""
     return chunks.join(_kept_headers(chunks, message).select("frame_id", "complete"), "frame_id")
 
 
@@ -148,9 +148,10 @@ class Mailbox:
         if load in self.inbox.loads() and load in self.pending.loads():
             return
         delivered = self.inbox.read(before=load).select(*MESSAGE)
-        undelivered = chunks.join(delivered, list(MESSAGE), "left_anti").select(*self.pending.columns)
+        waiting = self.pending.read_latest(before=load)
+        unseen = lookup_join(chunks, delivered, MESSAGE, "left_anti").join(waiting, "frame_id", "left_anti")
         with temporary_tables(self.spark):
-            kept = materialize(kept_chunks(undelivered.union(self.pending.read_latest(before=load))))
+            kept = materialize(kept_chunks(waiting.union(unseen.select(*waiting.columns))))
             concurrently(
                 self.spark,
                 lambda: self.inbox.append(load, whole_messages(kept)),

@@ -10,6 +10,7 @@ from tablelens.operators.relational import aggregate, lookup_join
 from tablelens.plans import DEFAULT_CUTOFF
 from tablelens.plans.inputs import offered_elements
 from tablelens.plans.messages import FRAME_SUMMARY
+from tablelens.sources.stores import AppendTable
 from tablelens.sources.tables import literal_table, read_table, read_tables
 from tablelens.sources.workspace import materialize, materialize_measured, new_folder, write_table, write_tables
 
@@ -32,14 +33,12 @@ def bloom_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Store the shards' filters of two loads, and merge them into one stored filter per filter id."""
     out_dir = out_dir or new_folder(spark, "merged-filters")
     elements, is_early = offered_elements(spark, data_dir), earlier_than("offered_at", cutoff)
-    partial_filters = write_tables(
-        f"{out_dir}/partial",
-        load_1=BloomFilters.build(elements.where(is_early), "fingerprint", BloomSpec(), _SHARD).to_table(),
-        load_2=BloomFilters.build(elements.where(f"NOT {is_early}"), "fingerprint", BloomSpec(), _SHARD).to_table(),
-    )
+    partial_filters = AppendTable(spark, f"{out_dir}/partial", f"shard_no INT, {MergedFilters.SCHEMA}")
     merged = MergedFilters(spark, f"{out_dir}/merged")
-    for load, table in enumerate(partial_filters.values(), start=1):
-        merged.merge(load, table)
+    for load, condition in enumerate((is_early, f"NOT {is_early}"), start=1):
+        shards = BloomFilters.build(elements.where(condition), "fingerprint", BloomSpec(), _SHARD)
+        partial_filters.append(load, shards.to_table())
+        merged.merge(load, partial_filters.read_loads([load]))
     return merged.table.read().select("filter_id", "word_idx", "word")
 
 

@@ -57,16 +57,6 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(files.escape_glob(path))
 
 
-def write_measured(df: DataFrame, path: str, *aggregates: str) -> tuple[Any, ...]:
-    """Write a table; returns it followed by SQL aggregates that were measured in the same pass."""
-    observation = Observation()
-    metrics = {f"metric_{nth}": aggregate for nth, aggregate in enumerate(aggregates)}
-    observed = df.observe(observation, *(F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()))
-    stored = write_table(observed, path)
-    measured = observation.get
-    return (stored, *(measured[name] for name in metrics))
-
-
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables side by side, each under its name, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
@@ -89,8 +79,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_measured(df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
-    """Like ``materialize``, with the measurements of ``write_measured``."""
-    return write_measured(df, _scratch_path(df.sparkSession), *aggregates)
+    """Materialize a frame; returns it followed by SQL aggregates that were measured in the same pass."""
+    observation = Observation()
+    metrics = {f"metric_{nth}": aggregate for nth, aggregate in enumerate(aggregates)}
+    stored = materialize(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())))
+    measured = observation.get
+    return (stored, *(measured[name] for name in metrics))
 
 
 def _scratch_path(spark: SparkSession) -> str:

@@ -61,18 +61,19 @@ class BitmapUpdater(StreamJob):
             lambda: self.quarantine.append(load, checked.where("problem IS NOT NULL")),
         )
         touched = aggregate(
-            self.log.read_loads([load]),
-            ["set_id AS touched_set"],
-            "collect_set(segment) AS segments",
-            "bool_or(segment IS NULL) AS is_cleared",
+            self.log.read_loads([load]), _SET, "collect_set(segment) AS segments", "bool_or(segment IS NULL) AS is_cleared"
         )
-        is_touched = F.expr("set_id = touched_set AND (is_cleared OR segment IS NULL OR array_contains(segments, segment))")
-        history = self.log.read().join(touched, is_touched, "left_semi")
         stored = self.words.read(before=load).selectExpr("*", f"{bitmaps.SEGMENT_OF_WORD} AS segment")
-        changed = changed_words(stored.join(touched, is_touched, "left_semi"), history.drop("segment"), _SET, from_empty=True)
+        changed = changed_words(_within(stored, touched), _within(self.log.read(), touched), _SET, from_empty=True)
         self.words.upsert(load, changed, delete_when="word = 0")
 
 
+def _within(rows: DataFrame, touched: DataFrame) -> DataFrame:
+    """The rows that concern a touched segment; clearing a set touches and concerns all its segments."""
+    concerned = lookup_join(rows, touched, _SET).where("is_cleared OR segment IS NULL OR array_contains(segments, segment)")
+    return concerned.drop("segment", "segments", "is_cleared")
+
+
 def _by_segment(changes: DataFrame) -> DataFrame:
     """Each change with the one ``segment`` that it affects, which is null for ``clear_all``."""
     pieces = bitmaps.cut_ranges(changes.where("op = 'set_range'"), "pos", "pos_end")

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -52,3 +53,15 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def fails_once(owner: object, method: str) -> Iterator[None]:
+    """Run a block that is expected to stop where it calls ``owner.method``."""
+
+    def stop(*_: object) -> None:
+        raise OSError("stopped on purpose")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(owner, method, stop)
+        yield
