@@ -6,6 +6,9 @@ from tablelens.functions.sql import literal
 
 DIGEST_LENGTH = 64
 
+# A number format with room for the fraction of the smallest double.
+_ALL_DIGITS = "concat('0.0', repeat('#', 339))"
+
 
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text matches; unlike with ``$``, a trailing line break does not."""
@@ -54,14 +57,4 @@ def as_text(value: str, data_type: DataType) -> str:
         return f"string({value})"
     size = f"abs({value})"
     has_exponent = f"({size} >= 1E7 AND {size} < double('inf')) OR ({size} < 1E-3 AND {size} > 0)"
-    return f"IF({has_exponent}, {_without_exponent(value)}, string({value}))"
-
-
-def _without_exponent(value: str) -> str:
-    scientific = f"string(abs({value}))"
-    digits = f"trim(TRAILING '0' FROM replace(substring_index({scientific}, 'E', 1), '.'))"
-    exponent = f"int(substring_index({scientific}, 'E', -1))"
-    padded = f"rpad({digits}, greatest(length({digits}), {exponent} + 2), '0')"
-    large = f"overlay({padded} PLACING '.' FROM {exponent} + 2 FOR 0)"
-    small = f"concat('0.', repeat('0', -{exponent} - 1), {digits})"
-    return f"concat(IF({value} < 0, '-', ''), IF({exponent} > 0, {large}, {small}))"
+    return f"IF({has_exponent}, format_number({value}, {_ALL_DIGITS}), string({value}))"
