@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from tablelens.functions import blobs
 from tablelens.functions.binary import int32_hex, int64_hex, read_int64, slices
 from tablelens.functions.sql import ceil_div
+from tablelens.operators import bitmaps
 from tablelens.operators.chunks import CHUNK_BYTES, JOINED_DATA
 from tablelens.operators.relational import aggregate, with_computed
+from tablelens.sources.workspace import materialize
 
 # Sparse sets are mostly zeros, which are skipped this many words at a time.
 _STRETCH_WORDS = 32
@@ -40,6 +42,18 @@ def to_blobs(words: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFra
     return aggregate(to_chunks(words, sizes, keys), keys, f"{JOINED_DATA} AS set_bytes")
 
 
+def merge_blobs(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, n_words, n_blobs, n_members, set_bytes)``: the union of the valid blobs of each size."""
+    same_size = [*keys, "n_words"]
+    valid = materialize(valid.select(*same_size, "set_bytes"))
+    sizes = aggregate(valid, same_size, "count(*) AS n_blobs")
+    words = bitmaps.unite(from_blobs(valid, same_size), same_size)
+    counted = sizes.join(bitmaps.cardinalities(words, same_size), same_size, "left")
+    # Zeros are filled in after the shuffle, so Spark would underrate the blobs and might broadcast them.
+    merged = counted.join(to_blobs(words, sizes, same_size).hint("merge"), same_size)
+    return merged.selectExpr(*same_size, "n_blobs", "coalesce(n_members, 0) AS n_members", "set_bytes")
+
+
 def to_chunks(words: DataFrame, sizes: DataFrame, keys: Sequence[str], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``(keys, chunk_index, chunk_count, data)``: each set's blob in chunks, without ever being whole.
 

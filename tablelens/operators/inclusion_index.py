@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.functions.sql import constant
 from tablelens.operators.inclusion import AttributeSets, inclusions
 from tablelens.operators.relational import aggregate
-from tablelens.sources.stores import AppendTable, KeyedTable
+from tablelens.sources.stores import AppendTable, KeyedTable, SnapshotTable
 from tablelens.sources.text_tables import Cells
 from tablelens.sources.workspace import concurrently, materialize, temporary_tables
 
@@ -20,20 +20,20 @@ class InclusionIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.holders = KeyedTable(spark, f"{path}/holders", "value STRING, column_names ARRAY<STRING>", ["value"])
-        self.sets = AppendTable(spark, f"{path}/attribute_sets", "column_names ARRAY<STRING>, n_values BIGINT")
+        self.sets = SnapshotTable(spark, f"{path}/attribute_sets", "column_names ARRAY<STRING>, n_values BIGINT")
         self.inclusions = AppendTable(spark, f"{path}/inclusions", "dependent STRING, referenced STRING")
 
     def merge(self, load: int, cells: Cells) -> None:
         """Take in a load's cells, which may bring new columns, and store the inclusions after it."""
-        if load in self.inclusions.loads():
+        if self.inclusions.has(load):
             return
         with temporary_tables(self.spark):
             moves = materialize(self._moves(load, cells))
             shifts = moves.selectExpr("stack(2, column_names, 1L, former_names, -1L) AS (column_names, n_values)")
-            totals = self.sets.read_latest(before=load).union(shifts.where("column_names IS NOT NULL"))
+            totals = self.sets.read(before=load).union(shifts.where("column_names IS NOT NULL"))
             sets = aggregate(totals, ["column_names"], "sum(n_values) AS n_values").where("n_values > 0")
-            concurrently(self.spark, lambda: self.holders.upsert(load, moves), lambda: self.sets.append(load, sets))
-        self.inclusions.append(load, inclusions(_numbered(self.sets.read_latest())))
+            concurrently(self.spark, lambda: self.holders.upsert(load, moves), lambda: self.sets.replace(load, sets))
+        self.inclusions.append(load, inclusions(_numbered(self.sets.read())))
 
     def compare(self, earlier: int, later: int) -> DataFrame:
         """The inclusions after either load, with the ``verdict`` kept, broken or new."""

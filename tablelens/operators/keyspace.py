@@ -8,7 +8,7 @@ from itertools import permutations
 
 from pyspark.sql import DataFrame
 
-from tablelens.functions.sql import ceil_div, constant, indexes
+from tablelens.functions.sql import constant, indexes
 from tablelens.functions.text import sha256
 
 N_ORDERINGS = "factorial(length(letters))"
@@ -16,17 +16,26 @@ N_WORDS = "pow(length(letters), word_length)"
 
 MIN_TASK_CANDIDATES = 20_000
 MAX_TASK_CANDIDATES = 5_000_000
+BLOCKS_PER_TASK = 32
+
+# An ordering's tail is its last few letters; each half of a word's tail is one of at most so many words.
 TAIL_LETTERS = 5
 HALF_TAIL_WORDS = 128
 
 
+def digest_lookup(rows: DataFrame, text: str) -> DataFrame:
+    """``(plaintext, digest)`` for each distinct value of a column of known texts."""
+    texts = rows.selectExpr(f"{text} AS plaintext").dropna().distinct()
+    return texts.selectExpr("plaintext", f"{sha256('plaintext')} AS digest")
+
+
 def hint_space(alphabets: DataFrame, n_candidates: int) -> DataFrame:
     """``(letters, hint_text, excluded_letter, hint_digest)``: all orderings of all letters but one.
 
     ``alphabets`` has distinct ``letters``, and ``n_candidates`` is the sum of their ``N_ORDERINGS``.
     """
     tail_size = f"least(length(letters), {TAIL_LETTERS})"
-    heads = _deal_heads(alphabets.select("letters"), f"{N_ORDERINGS} div factorial({tail_size})", 16, n_candidates)
+    heads = _deal_heads(alphabets.select("letters"), N_ORDERINGS, f"factorial({tail_size})", n_candidates)
 
     pick = "substring(state.rest, int(state.head_no % length(state.rest)) + 1, 1)"
     spelled = f"""aggregate(
@@ -53,7 +62,7 @@ def word_space(spaces: DataFrame, n_candidates: int) -> DataFrame:
     """
     half = f"int(least(word_length div 2, log(greatest(length(letters), 2), {HALF_TAIL_WORDS})))"
     shaped = spaces.selectExpr("letters", "word_length", f"{half} AS half", f"word_length - 2 * {half} AS head_length")
-    heads = _deal_heads(shaped, "bigint(pow(length(letters), head_length))", 1, n_candidates)
+    heads = _deal_heads(shaped, f"bigint({N_WORDS})", "bigint(pow(length(letters), 2 * half))", n_candidates)
     halves = f"transform({indexes('int(pow(length(letters), half))')}, half_no -> {_spell('half_no', 'half')})"
     words = (
         heads.selectExpr("letters", "word_length", f"{_spell('head_no', 'head_length')} AS head", f"{halves} AS halves")
@@ -64,13 +73,18 @@ def word_space(spaces: DataFrame, n_candidates: int) -> DataFrame:
     return words.selectExpr("*", f"{sha256('word')} AS word_digest")
 
 
-def _deal_heads(spaces: DataFrame, n_heads: str, heads_per_block: int, n_candidates: int) -> DataFrame:
-    """One row per space and ``head_no``, over as many tasks as the number of candidates calls for."""
+def _deal_heads(spaces: DataFrame, size: str, n_tails: str, n_candidates: int) -> DataFrame:
+    """One row per space and ``head_no``, over as many tasks as the number of candidates calls for.
+
+    Only the numbers of blocks of heads are shuffled, a few dozen for each task.
+    """
     cores = spaces.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(1, min(cores, n_candidates // MIN_TASK_CANDIDATES), n_candidates // MAX_TASK_CANDIDATES)
-    blocks = spaces.selectExpr("*", f"explode({indexes(ceil_div(n_heads, heads_per_block))}) AS block").repartition(n_tasks)
-    last = f"least((block + 1) * {heads_per_block}, {n_heads}) - 1"
-    return blocks.selectExpr("*", f"explode(sequence(block * {heads_per_block}, {last})) AS head_no")
+    per_block = f"({n_candidates // (n_tasks * BLOCKS_PER_TASK)} div {n_tails} + 1)"
+    n_heads = f"({size} div {n_tails})"
+    blocks = spaces.selectExpr("*", f"explode(sequence(0L, {n_heads} - 1, {per_block})) AS first_head")
+    heads = f"explode(sequence(first_head, least(first_head + {per_block}, {n_heads}) - 1)) AS head_no"
+    return blocks.repartition(n_tasks).selectExpr("*", heads)
 
 
 def _spell(number: str, length: str) -> str:

@@ -17,7 +17,7 @@ class Solutions:
 
     def finish(self, run_no: int, queue: DataFrame) -> None:
         """Solve the queued puzzles that have no outcome yet. A run stores all its outcomes or none."""
-        if run_no in self.table.loads():
+        if self.table.has(run_no):
             return
         with temporary_tables(self.spark):
             waiting, n_waiting = materialize_measured(queue.join(self.table.read(), "puzzle_id", "left_anti"), "count(*)")
@@ -34,7 +34,7 @@ class HintTable:
 
     def extend(self, load: int, puzzles: DataFrame) -> None:
         """Add the alphabets of these puzzles that the table lacks."""
-        if load in self.table.loads():
+        if self.table.has(load):
             return
         known = self.table.read().select("letters").distinct()
         with temporary_tables(self.spark):

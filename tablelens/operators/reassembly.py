@@ -16,7 +16,7 @@ from tablelens.operators.chunks import JOINED_DATA
 from tablelens.operators.graphs import follow_chains
 from tablelens.operators.ordered import cut_into_blocks, max_before, min_after
 from tablelens.operators.relational import aggregate, lookup_join
-from tablelens.sources.stores import AppendTable
+from tablelens.sources.stores import AppendTable, SnapshotTable
 from tablelens.sources.workspace import concurrently, materialize, temporary_tables
 
 MESSAGE = ("receiver", "message_id")
@@ -141,21 +141,21 @@ class Mailbox:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.inbox = AppendTable(spark, f"{path}/inbox", INBOX_SCHEMA)
-        self.pending = AppendTable(spark, f"{path}/pending", CHUNK_SCHEMA)
+        self.pending = SnapshotTable(spark, f"{path}/pending", CHUNK_SCHEMA)
 
     def receive(self, load: int, chunks: DataFrame) -> None:
         """Take in the next chunks. The inbox's key columns serve as the list of delivered ids."""
-        if load in self.inbox.loads() and load in self.pending.loads():
+        if self.inbox.has(load) and self.pending.has(load):
             return
         delivered = self.inbox.read(before=load).select(*MESSAGE)
-        waiting = self.pending.read_latest(before=load)
+        waiting = self.pending.read(before=load)
         unseen = lookup_join(chunks, delivered, MESSAGE, "left_anti").join(waiting, "frame_id", "left_anti")
         with temporary_tables(self.spark):
             kept = materialize(kept_chunks(waiting.union(unseen.select(*waiting.columns))))
             concurrently(
                 self.spark,
                 lambda: self.inbox.append(load, whole_messages(kept)),
-                lambda: self.pending.append(load, kept.where("NOT complete")),
+                lambda: self.pending.replace(load, kept.where("NOT complete")),
             )
 
 

@@ -71,9 +71,10 @@ def bitmap_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     quarantine = AppendTable(spark, f"{out_dir}/quarantine", checked.schema.toDDL())
 
     concurrently(spark, lambda: stored.upsert(0, words), lambda: quarantine.append(1, checked.where("problem IS NOT NULL")))
-    with temporary_tables(spark):
-        changed = changed_words(stored.read(before=1), checked.where("problem IS NULL"), SET)
-        stored.upsert(1, changed, delete_when="word = 0")
+    if not stored.has(1):
+        with temporary_tables(spark):
+            changed = changed_words(stored.read(), checked.where("problem IS NULL"), SET)
+            stored.upsert(1, changed, delete_when="word = 0")
     return stored.read()
 
 

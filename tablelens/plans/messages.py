@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.functions import blobs
 from tablelens.functions.sql import earlier_than
-from tablelens.operators import bitmap_exchange, bitmaps, chunks, reassembly
+from tablelens.operators import bitmap_exchange, chunks, reassembly
 from tablelens.operators.reassembly import MESSAGE, Mailbox
 from tablelens.operators.relational import aggregate
 from tablelens.plans import DEFAULT_CUTOFF
@@ -113,7 +113,7 @@ def reassemble_incremental(
     delivered = mailbox.inbox.read_loads([1, 2]).selectExpr(
         *MESSAGE, "0 AS n_missing", "int(load) AS delivered_in", "sha2(payload, 256) AS payload_sha256"
     )
-    waiting = aggregate(mailbox.pending.read_latest(), MESSAGE, "int(max(chunk_count) - count(*)) AS n_missing")
+    waiting = aggregate(mailbox.pending.read(), MESSAGE, "int(max(chunk_count) - count(*)) AS n_missing")
     return delivered.unionByName(waiting, allowMissingColumns=True)
 
 
@@ -148,17 +148,13 @@ def transfer_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def received_filter_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reassemble the filters among the messages, and store the merge of equally sized ones per receiver."""
-    same_size = ["receiver", "n_words"]
     messages = reassembly.whole_messages(reassembly.kept_chunks(received_chunks(spark, data_dir)))
-    is_filter = f"n_words >= 1 AND length(payload) = {blobs.byte_size('n_words')}"
+    filters = bitmap_exchange.check_blobs(messages.selectExpr("receiver", "payload AS set_bytes")).where(
+        f"n_words >= 1 AND length(set_bytes) = {blobs.byte_size('n_words')}"
+    )
     with temporary_tables(spark):
-        filters = materialize(bitmap_exchange.check_blobs(messages.select("receiver", "payload"), "payload").where(is_filter))
-        words = bitmaps.unite(bitmap_exchange.from_blobs(filters, same_size, "payload"), same_size)
-        sizes = aggregate(filters, same_size, "count(*) AS n_filters")
-        merged = (
-            sizes.join(bitmap_exchange.to_blobs(words, sizes, same_size).hint("merge"), same_size)
-            .join(bitmaps.cardinalities(words, same_size), same_size, "left")
-            .selectExpr(*same_size, "n_filters", "coalesce(n_members, 0) AS n_bits_set", "set_bytes")
-        )
+        merged = bitmap_exchange.merge_blobs(filters, ["receiver"])
         stored = write_table(merged, out_dir or new_folder(spark, "merged-filters"))
-    return stored.selectExpr("* EXCEPT (set_bytes)", "sha2(set_bytes, 256) AS merged_sha256")
+    return stored.selectExpr(
+        "receiver", "n_words", "n_blobs AS n_filters", "n_members AS n_bits_set", "sha2(set_bytes, 256) AS merged_sha256"
+    )

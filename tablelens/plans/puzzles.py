@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.functions.delimited import Dialect
 from tablelens.functions.sql import earlier_than
-from tablelens.functions.text import sha256
-from tablelens.operators import recovery
+from tablelens.operators import keyspace, recovery
 from tablelens.operators.puzzle_stores import CurrentPuzzles, HintTable, Solutions
 from tablelens.operators.puzzles import RECORD_FIELDS, hint_budgets, parse_records
 from tablelens.operators.relational import aggregate, union_all
@@ -140,9 +139,8 @@ def hint_table_reuse(
 def digest_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a lookup table from SHA-256 digests to the names of customers, suppliers and parts."""
     tables = read_tables(spark, data_dir, list(NAME_COLUMNS))
-    names = union_all(tables[table].selectExpr(f"{column} AS plaintext") for table, column in NAME_COLUMNS.items())
-    digests = names.dropna().distinct().selectExpr("plaintext", f"{sha256('plaintext')} AS digest")
-    return write_table(digests, out_dir or new_folder(spark, "digests"))
+    names = union_all(tables[table].selectExpr(f"{column} AS name") for table, column in NAME_COLUMNS.items())
+    return write_table(keyspace.digest_lookup(names, "name"), out_dir or new_folder(spark, "digests"))
 
 
 def _queue(spark: SparkSession, data_dir: str, condition: str = "true") -> DataFrame:

@@ -6,7 +6,6 @@ records.
 """
 
 import csv
-import uuid
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
@@ -124,21 +123,20 @@ def write_csv_folder(catalog: DataFrame, lines: DataFrame, folder: str) -> None:
     if outside := [path for path in paths.values() if {"", ".."} & set(path.split("/"))]:
         raise ValueError(f"these paths do not lie inside the folder: {outside}")
 
-    staged = f"{folder}/_staged-{uuid.uuid4().hex}"
-    write_line_files(
-        catalog.selectExpr("file_id AS file", "header_line AS header"),
-        lines.selectExpr("file_id AS file", "line_id AS line_no", "line_text"),
-        staged,
-    )
-    for file_id, path in paths.items():
-        written = f"{staged}/file={file_id}"
-        parts = files.list_folder(spark, written)
-        if len(parts) == 1:
-            written = _first_file(spark, parts[0])
-        else:
-            files.touch(spark, f"{written}/{PARTS_MARKER}")
-        files.publish(spark, written, f"{folder}/{path}")
-    files.remove_scratch(spark, staged)
+    with files.scratch_folder(spark, folder) as staged:
+        write_line_files(
+            catalog.selectExpr("file_id AS file", "header_line AS header"),
+            lines.selectExpr("file_id AS file", "line_id AS line_no", "line_text"),
+            staged,
+        )
+        for file_id, path in paths.items():
+            written = f"{staged}/file={file_id}"
+            parts = files.list_folder(spark, written)
+            if len(parts) == 1:
+                written = _first_file(spark, parts[0])
+            else:
+                files.touch(spark, f"{written}/{PARTS_MARKER}")
+            files.publish(spark, written, f"{folder}/{path}")
 
 
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:

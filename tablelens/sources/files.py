@@ -3,7 +3,8 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -76,12 +77,29 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"could not rename {staged} to {target}")
 
 
-def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> None:
-    """Unless ``path`` exists, have ``write`` fill a hidden folder beside it and then publish that."""
-    if not exists(spark, path):
-        staged = f"{posixpath.dirname(path)}/_staged-{uuid.uuid4().hex}"
+def write_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> Callable[[], None] | None:
+    """Unless ``path`` exists, have ``write`` fill a hidden folder beside it and then publish that.
+
+    Only a call that did make the folder returns a function, with which it can be removed again.
+    """
+    file_system, resolved = _resolve(spark, path)
+    if file_system.exists(resolved):
+        return None
+    with scratch_folder(spark, posixpath.dirname(path)) as staged:
         write(staged)
         publish(spark, staged, path)
+    return lambda: file_system.delete(resolved, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden path below ``parent``; whatever is left there is removed when the block ends."""
+    path = f"{parent}/_scratch-{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        file_system, resolved = _resolve(spark, path)
+        file_system.delete(resolved, True)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -96,12 +114,6 @@ def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
     file_system.setTimes(resolved, epoch_ms, -1)
 
 
-def remove_scratch(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this run made for itself."""
-    file_system, resolved = _resolve(spark, path)
-    file_system.delete(resolved, True)
-
-
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally rather than as a pattern."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)

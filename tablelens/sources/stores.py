@@ -1,31 +1,43 @@
-"""Parquet tables that grow load by load.
+"""Parquet tables that are kept up load by load.
 
 A load is written to a hidden folder and then renamed to ``load=<number>``, so readers see all of it
-or none. Writing a number again does nothing, and ``read(before=n)`` shows the table as load ``n``
-found it. A job that keeps several tables can therefore be stopped anywhere and simply run again.
+or none. Writing a number again does nothing, and ``read(before=n)`` shows a table as the latest load
+``n`` found it. A job that keeps several tables can therefore be stopped anywhere and simply run again.
 
 Like Spark's own checkpoints, this needs one writer per table and a file system with atomic renames.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelens.sources import files
 from tablelens.sources.tables import literal_table
+from tablelens.sources.workspace import materialize
 
 _LOAD_PREFIX = "load="
 
 
 class AppendTable:
-    """A table to which each load adds rows."""
+    """A table to which each load adds rows. Any Parquet reader can read its folder."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.columns = literal_table(spark, [], schema).columns
+        self._removers: dict[int, Callable[[], None]] = {}
+
+    @cached_property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return StructType.fromDDL(self.schema).names
+
+    def has(self, load: int) -> bool:
+        """Whether a load is finished."""
+        return files.exists(self.spark, self._folder(load))
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the finished loads, ascending."""
@@ -35,10 +47,10 @@ class AppendTable:
 
     def append(self, load: int, rows: DataFrame) -> bool:
         """Add a load; returns False, and computes nothing, if the table already has it."""
-        if _is_finished(load, self.loads(), self.path):
-            return False
-        files.write_once(self.spark, self._folder(load), rows.selectExpr(*self.columns).write.parquet)
-        return True
+        remover = files.write_once(self.spark, self._folder(load), rows.selectExpr(*self.columns).write.parquet)
+        if remover:
+            self._removers[load] = remover
+        return remover is not None
 
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         """The rows of the given loads, with their number in the column ``load``."""
@@ -52,41 +64,68 @@ class AppendTable:
         """The rows of all loads."""
         return self.read_loads(self.loads(before)).drop("load")
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last load alone, for tables where each load is a whole new version."""
-        return self.read_loads(self.loads(before)[-1:]).drop("load")
+    def discard_own_loads(self, before: int) -> None:
+        """Remove earlier loads that this very object wrote. Those of other runs are never touched."""
+        for load in [load for load in self._removers if load < before]:
+            self._removers.pop(load)()
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/{_LOAD_PREFIX}{load}"
 
 
+class SnapshotTable:
+    """A table of which each load writes a whole new version. Load numbers must ascend."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._versions = AppendTable(spark, path, schema)
+
+    def has(self, load: int) -> bool:
+        """Whether the table has reached a load."""
+        return any(version >= load for version in self._versions.loads())
+
+    def replace(self, load: int, rows: DataFrame) -> None:
+        """Write a version. The one before it stays, in case the load has to be run again."""
+        previous = max(self._versions.loads(), default=load - 1)
+        if previous < load:
+            self._versions.append(load, rows)
+            self._versions.discard_own_loads(before=previous)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows."""
+        return self._versions.read_loads(self._versions.loads(before)[-1:]).drop("load")
+
+
 class KeyedTable:
     """A table with one current row per key, to which each load writes only the rows that it changes.
 
     Reading lays the changes over the last snapshot. Once ``max_changes`` loads have piled up, the
-    next one writes a new snapshot instead. Keys must not be null.
+    next one writes a new snapshot instead. Keys must not be null, and load numbers must ascend.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
-        self.path = path
         self.keys = list(keys)
         self.max_changes = max_changes
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, is_deleted BOOLEAN")
 
-    def loads(self) -> list[int]:
-        """The numbers of the finished loads, ascending."""
-        return sorted(self._snapshots.loads() + self._changes.loads())
+    def has(self, load: int) -> bool:
+        """Whether the table has reached a load."""
+        snapshot, piled_up = self._live_loads()
+        return any(finished >= load for finished in snapshot + piled_up)
 
     def upsert(self, load: int, rows: DataFrame, delete_when: str = "false") -> bool:
         """Insert, replace or delete one row per key; returns False if the table already has the load."""
-        if _is_finished(load, self.loads(), self.path):
+        if self.has(load):
             return False
         changes = rows.selectExpr(*self._snapshots.columns, f"{delete_when} AS is_deleted")
         snapshot, piled_up = self._live_loads()
-        if snapshot and len(piled_up) < self.max_changes:
+        if not snapshot:
+            return self._snapshots.append(load, changes.where("NOT is_deleted"))
+        self._changes.discard_own_loads(before=snapshot[0])
+        self._snapshots.discard_own_loads(before=snapshot[0])
+        if len(piled_up) < self.max_changes:
             return self._changes.append(load, changes)
-        return self._snapshots.append(load, self._overlay(self.read(), changes))
+        return self._snapshots.append(load, self._overlay(self.read(), materialize(changes)))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows."""
@@ -102,15 +141,10 @@ class KeyedTable:
         return self._overlay(rows, changes)
 
     def _live_loads(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the changes since."""
         snapshot = self._snapshots.loads(before)[-1:]
-        return snapshot, [load for load in self._changes.loads(before) if load > snapshot[0]]
+        return snapshot, [load for load in self._changes.loads(before) if snapshot and load > snapshot[0]]
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         written = changes.where("NOT is_deleted").selectExpr(*self._snapshots.columns)
         return written.unionByName(rows.join(changes, self.keys, "left_anti"))
-
-
-def _is_finished(load: int, finished: Sequence[int], path: str) -> bool:
-    if finished and load < finished[-1] and load not in finished:
-        raise ValueError(f"load {load} comes too late: {path} already has load {finished[-1]}")
-    return load in finished

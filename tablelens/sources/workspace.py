@@ -42,13 +42,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``materialize`` writes inside the block when the block ends."""
-    folder = new_folder(spark, "scratch")
-    token = _scratch_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scratch_folder.reset(token)
-        files.remove_scratch(spark, folder)
+    with files.scratch_folder(spark, shared_folder(spark)) as folder:
+        token = _scratch_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_folder.reset(token)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.operators import chunks
 from tablelens.operators.reassembly import CHUNK_SCHEMA, INBOX_SCHEMA, MESSAGE, kept_chunks, whole_messages
 from tablelens.operators.relational import aggregate, lookup_join
-from tablelens.sources.stores import AppendTable
+from tablelens.sources.stores import AppendTable, SnapshotTable
 from tablelens.sources.tables import SCHEMAS
 from tablelens.sources.workspace import concurrently, materialize, materialize_measured
 from tablelens.streaming.job import StreamJob
@@ -41,9 +41,9 @@ class Reassembler(StreamJob):
     none comes for longer than ``idle``; an attempt that then still lacks chunks goes to
     ``dead_letters``. The clock is the latest valid frame, so batch boundaries change nothing.
 
-    The state is the last load of two tables: the live ``attempts``, and the ``pending`` chunks of the
-    undelivered ones. Unlike per-key state in a task, tables let a flood of frames under one id be
-    reduced in parallel, and the bytes never pass through Python.
+    The state is two tables: the live ``attempts``, and the ``pending`` chunks of the undelivered ones.
+    Unlike per-key state in a task, tables let a flood of frames under one id be reduced in parallel,
+    and the bytes never pass through Python.
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle: timedelta = timedelta(hours=1)):
@@ -51,15 +51,15 @@ class Reassembler(StreamJob):
         self._idle = f"INTERVAL {idle // timedelta(microseconds=1)} MICROSECONDS"
         self.inbox = AppendTable(spark, f"{folder}/inbox", INBOX_SCHEMA)
         self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", f"{_ATTEMPT_SCHEMA}, expected INT, received BIGINT")
-        self.attempts = AppendTable(spark, f"{folder}/attempts", f"{_ATTEMPT_SCHEMA}, delivered BOOLEAN")
-        self.pending = AppendTable(spark, f"{folder}/pending", f"{CHUNK_SCHEMA}, started_at TIMESTAMP_NTZ")
+        self.attempts = SnapshotTable(spark, f"{folder}/attempts", f"{_ATTEMPT_SCHEMA}, delivered BOOLEAN")
+        self.pending = SnapshotTable(spark, f"{folder}/pending", f"{CHUNK_SCHEMA}, started_at TIMESTAMP_NTZ")
 
     def store(self, batch: DataFrame, load: int) -> None:
         arrived = chunks.valid_chunks(batch).selectExpr("*", f"{self._period('arrived_at')} AS period")
         periods, clock = materialize_measured(self._attempt_periods(arrived, load), "string(max(last_at))")
         is_live = f"last_at + {self._idle} >= TIMESTAMP_NTZ'{clock}'" if clock else "true"
 
-        waiting = self.pending.read_latest(before=load).selectExpr("*", f"{self._period('started_at')} AS period")
+        waiting = self.pending.read(before=load).selectExpr("*", f"{self._period('started_at')} AS period")
         offered = arrived.unionByName(waiting.drop("started_at"))
         undelivered = lookup_join(offered, periods.where("NOT delivered"), [*MESSAGE, "period"])
         kept = materialize(kept_chunks(undelivered, _ATTEMPT))
@@ -72,8 +72,8 @@ class Reassembler(StreamJob):
             self.spark,
             lambda: self.inbox.append(load, whole_messages(kept, _ATTEMPT)),
             lambda: self.dead_letters.append(load, expired),
-            lambda: self.attempts.append(load, live),
-            lambda: self.pending.append(load, unfinished.where(is_live)),
+            lambda: self.attempts.replace(load, live),
+            lambda: self.pending.replace(load, unfinished.where(is_live)),
         )
 
     def _period(self, time: str) -> str:
@@ -84,7 +84,7 @@ class Reassembler(StreamJob):
 
         Frames of one period cannot be too far apart, so the windows see a row per period, not per frame.
         """
-        live = self.attempts.read_latest(before=load).selectExpr(
+        live = self.attempts.read(before=load).selectExpr(
             *MESSAGE, self._period("started_at"), "started_at", "last_at", "delivered"
         )
         spans = aggregate(

@@ -121,11 +121,11 @@ def test_index_takes_new_tables_and_survives_stops_and_repeats(spark, tmp_path):
     index = InclusionIndex(spark, str(tmp_path))
     index.merge(1, cells(a=["1"], b=["1", "2"]))
     second = cells(a=["3"], c=["1", "2", "3"])
-    with fails_once(index.sets, "append"):
+    with fails_once(index.sets, "replace"):
         index.merge(2, second)
     index.merge(2, second)
     index.merge(2, second)
     index.merge(3, second)
 
     assert bag(index.compare(1, 3)) == bag([("a.v", "b.v", "broken"), ("a.v", "c.v", "new"), ("b.v", "c.v", "new")])
-    assert bag(index.sets.read_latest().select("n_values")) == bag([(1,)] * 3)
+    assert bag(index.sets.read().select("n_values")) == bag([(1,)] * 3)

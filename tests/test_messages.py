@@ -112,12 +112,12 @@ def test_manifest_rebuilds_every_message_from_the_chunk_store(spark, odd_dir, tm
 def test_mailbox_delivers_once_across_stops_and_repeats(spark, odd_dir, tmp_path):
     arrived, mailbox = received_chunks(spark, odd_dir), Mailbox(spark, str(tmp_path))
     mailbox.receive(1, arrived.where("day(arrived_at) < 15"))
-    with fails_once(mailbox.pending, "append"):
+    with fails_once(mailbox.pending, "replace"):
         mailbox.receive(2, arrived.where("day(arrived_at) >= 15"))
     mailbox.receive(2, arrived.where("day(arrived_at) >= 15"))
-    waiting = bag(mailbox.pending.read_latest())
+    waiting = bag(mailbox.pending.read())
     mailbox.receive(3, arrived)
 
     delivered = mailbox.inbox.read().selectExpr("* EXCEPT (payload)", *messages.PAYLOAD_SUMMARY)
     assert bag(delivered) == bag(sql(odd_dir, messages_sql.MESSAGE_RECEIVE))
-    assert bag(mailbox.pending.read_latest()) == waiting
+    assert bag(mailbox.pending.read()) == waiting

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tablelens.plans.catalog import JOBS
 from tablelens.sources import files, workspace
-from tablelens.sources.stores import AppendTable, KeyedTable
+from tablelens.sources.stores import AppendTable, KeyedTable, SnapshotTable
 from tests.support import bag, fails_once
 
 
@@ -24,20 +24,32 @@ def test_load_is_whole_or_absent_and_counts_once(spark, tmp_path):
 
     assert bag(table.read()) == bag(zip(range(3)))
     assert bag(table.read(before=3)) == bag(zip(range(2)))
-    with pytest.raises(ValueError, match="too late"):
-        table.append(2, spark.range(1))
+
+
+def test_snapshots_free_their_own_old_versions_and_no_others(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path), "id BIGINT").replace(0, spark.range(0))
+    table = SnapshotTable(spark, str(tmp_path), "id BIGINT")
+    for load in (1, 2, 3, 4, 4, 1):
+        table.replace(load, spark.range(load))
+
+    assert (table.read().count(), table.read(before=4).count()) == (4, 3)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["load=0", "load=3", "load=4"]
 
 
 def test_upserts_and_deletes_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "value STRING, key INT", ["key"], max_changes=2)
     loads = [{1: "a", 2: "b"}, {1: None, 3: "c"}, {1: "d", 3: None}, {2: None}, {}, {2: "e", 9: None}]
-    versions = [{}]
+    current = {}
     for load, changes in enumerate(loads):
-        table.upsert(load, spark.createDataFrame(changes.items(), "key INT, value STRING"), delete_when="value IS NULL")
-        versions.append({key: value for key, value in (versions[-1] | changes).items() if value})
+        rows = spark.createDataFrame(changes.items(), "key INT, value STRING")
+        assert table.upsert(load, rows, delete_when="value IS NULL")
+        assert not table.upsert(load, rows) and not table.upsert(0, rows)
+
+        assert bag(table.read(before=load).select("key", "value")) == bag(current.items())
+        current = {key: value for key, value in (current | changes).items() if value}
+        assert bag(table.read().select("key", "value")) == bag(current.items())
 
-    assert [{row.key: row.value for row in table.read(before=n).collect()} for n in range(len(versions))] == versions
-    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["load=0", "load=3"]
+    assert sorted(path.name for path in tmp_path.glob("*/load=*")) == ["load=3", "load=4", "load=5"]
 
 
 @pytest.mark.parametrize(

@@ -1,11 +1,12 @@
 """Stream jobs give their batch results, however the stream is cut and wherever it is stopped."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablelens.operators.reassembly import ARRIVAL
+from tablelens.operators.reassembly import ARRIVAL, MESSAGE
 from tablelens.plans import streams, streams_sql
 from tablelens.plans.blooms_sql import ELEMENTS
 from tablelens.plans.catalog import jobs_of
@@ -20,6 +21,17 @@ from tests.support import bag, sql
 STREAM_JOBS = jobs_of(streams)
 
 
+class CheckedReassembler(Reassembler):
+    """Checks after each batch that no attempt is stale and that only undelivered ones hold bytes."""
+
+    def store(self, batch, load):
+        super().store(batch, load)
+        attempts = self.attempts.read().collect()
+        assert max(row.last_at for row in attempts) - min(row.last_at for row in attempts) <= timedelta(hours=1)
+        holders = set(bag(self.pending.read().select(*MESSAGE)))
+        assert holders == {(row.receiver, row.message_id) for row in attempts if not row.delivered}
+
+
 def assert_one_element_per_bucket(passed, data_dir):
     elements = set(sql(data_dir, f"{ELEMENTS} SELECT filter_id, bucket, blob_id FROM elements"))
     assert set(passed) <= elements
@@ -64,18 +76,13 @@ def test_first_seen_passes_one_element_per_bucket(spark, sample_dir):
 
 def test_reassembly_ignores_batch_boundaries_and_keeps_only_live_state(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(replay, "N_BATCHES", 8)
-    job = Reassembler(spark, str(tmp_path))
+    job = CheckedReassembler(spark, str(tmp_path))
     replay.replay(job, odd_dir, "frames", ARRIVAL)
 
     assert len(job.inbox.loads()) == 8
     assert bag(job.dead_letters.read()) == bag(sql(odd_dir, streams_sql.STREAM_EXPIRED_MESSAGES))
     assert bag(streams.stream_reassemble(spark, odd_dir, str(tmp_path))) == bag(sql(odd_dir, streams_sql.STREAM_REASSEMBLE))
-
-    attempts, pending = job.attempts.read_loads(range(8)), job.pending.read_loads(range(8))
-    ages = attempts.selectExpr("max(last_at) OVER (PARTITION BY load) - last_at AS age")
-    assert ages.where("age > INTERVAL 1 HOUR").isEmpty()
-    holder = ["load", "receiver", "message_id"]
-    assert set(bag(pending.select(holder))) == set(bag(attempts.where("NOT delivered").select(holder)))
+    assert sorted(path.name for path in (tmp_path / "pending").iterdir()) == ["load=6", "load=7"]
 
 
 def test_orphans_are_current_after_each_batch(spark, tmp_path):
