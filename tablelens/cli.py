@@ -14,6 +14,9 @@ from tablelens.plans.puzzles import recover_files
 from tablelens.session import build_session
 from tablelens.sources.workspace import new_folder, temporary_tables, write_table
 
+# Puzzle records may have any number of hints, so none is ever skipped as ragged.
+_PUZZLE_SETTINGS = [field for field in fields(Dialect) if field.name != "skip_ragged"]
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
@@ -36,7 +39,7 @@ def _inclusions(spark: SparkSession, arguments: argparse.Namespace, out_dir: str
 
 
 def _recover(spark: SparkSession, arguments: argparse.Namespace, out_dir: str) -> None:
-    dialect = Dialect(**{field.name: getattr(arguments, field.name) for field in fields(Dialect)})
+    dialect = Dialect(**{field.name: getattr(arguments, field.name) for field in _PUZZLE_SETTINGS})
     results = recover_files(spark, arguments.path, dialect, out_dir)
     _preview(results.where("status = 'solved'").orderBy("puzzle_id"), arguments.show)
     for status, n_records in sorted(results.groupBy("status").count().collect()):
@@ -71,7 +74,7 @@ def _parser() -> argparse.ArgumentParser:
 
     recover = commands.add_parser("recover", parents=[common], help="solve the puzzles in a file or folder")
     recover.add_argument("path")
-    for field in fields(Dialect):
+    for field in _PUZZLE_SETTINGS:
         action = argparse.BooleanOptionalAction if field.type is bool else "store"
         flag = "--" + field.name.replace("_", "-")
         recover.add_argument(flag, action=action, default=field.default, help="(default: %(default)s)")

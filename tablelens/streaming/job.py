@@ -1,12 +1,18 @@
 """What all stream jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelens.sources.workspace import temporary_tables
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A streaming query together with the tables that it keeps, all below one folder.
@@ -30,15 +36,20 @@ class StreamJob(ABC):
     def store(self, batch: DataFrame, load: int) -> None:
         """Write one micro-batch of the prepared stream to the job's tables."""
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the query; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, n_partitions: int | None = None, **trigger: str | bool) -> StreamingQuery:
+        """Start the query; ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        The first start fixes for good over how many partitions the state is spread: ``n_partitions``,
+        or else the session's number of shuffle partitions.
+        """
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _shuffle_partitions(stream.sparkSession, n_partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def drain(self, stream: DataFrame) -> None:
+    def drain(self, stream: DataFrame, n_partitions: int | None = None) -> None:
         """Process everything that has arrived so far, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, n_partitions, availableNow=True).awaitTermination()
 
     def _run_batch(self, batch: DataFrame, load: int) -> None:
         with temporary_tables(self.spark):
@@ -48,3 +59,15 @@ class StreamJob(ABC):
 def advance_state(batch: DataFrame) -> None:
     """Compute a replayed batch whose output is already stored; only that commits the state store."""
     batch.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n_partitions: int | None) -> Iterator[None]:
+    """A query has no option for this; it copies the session's setting at the moment it starts."""
+    with _starting:
+        configured = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, n_partitions or configured)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, configured)

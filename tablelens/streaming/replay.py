@@ -21,10 +21,12 @@ def replay(job: StreamJob, data_dir: str, name: str, order: Sequence[str], where
     batch_bytes = files.total_bytes(spark, table_path(data_dir, name)) // N_BATCHES
     cores = spark.sparkContext.defaultParallelism
     files_per_batch = max(1, min(cores, batch_bytes // MIN_FILE_BYTES), batch_bytes // MAX_FILE_BYTES)
+    n_files = N_BATCHES * files_per_batch
 
-    ranges = read_table(spark, data_dir, name).where(where).repartitionByRange(N_BATCHES * files_per_batch, *order)
+    ranges = read_table(spark, data_dir, name).where(where).repartitionByRange(n_files, *order)
     files.write_once(spark, source, partial(_write_in_order, ranges))
-    job.drain(spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    job.drain(stream, n_partitions=max(min(cores, n_files), N_BATCHES * batch_bytes // MAX_FILE_BYTES))
 
 
 def _write_in_order(ranges: DataFrame, folder: str) -> None:
