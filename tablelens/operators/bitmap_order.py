@@ -22,7 +22,9 @@ def edges(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     following = "named_struct('idx', word_idx + 1, 'held', 0L, 'changes', 1L)"
     parts = words.selectExpr(*keys, f"inline(IF({carries_over}, array({own}, {following}), array({own})))")
     changes = aggregate(parts, [*keys, "idx AS word_idx"], "bit_or(held) AS held", "bit_xor(changes) AS word")
-    return bitmaps.members(changes, [*keys, "held"]).selectExpr(*keys, "pos", "bit_get(held, int(pos & 63)) = 1 AS opens")
+    return bitmaps.members(changes, [*keys, "held"]).selectExpr(
+        *keys, "pos", "bit_get(held, int(pos & 63)) = 1 AS opens"
+    )
 
 
 def runs(words: DataFrame, keys: Sequence[str]) -> DataFrame:

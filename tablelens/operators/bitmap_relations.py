@@ -133,7 +133,9 @@ def combined_counts(a: DataFrame, label_a: str, b: DataFrame, label_b: str) -> D
         return index.selectExpr(label, "word_idx", f"word AS {side}", f"0L AS n_{side}").union(sizes)
 
     paired = _tiled_join(with_size(a, label_a, "a"), with_size(b, label_b, "b"), ["word_idx"], label_a)
-    return aggregate(paired, [label_a, label_b], "max(n_a) AS n_a", "max(n_b) AS n_b", "sum(bit_count(a & b)) AS n_both")
+    return aggregate(
+        paired, [label_a, label_b], "max(n_a) AS n_a", "max(n_b) AS n_b", "sum(bit_count(a & b)) AS n_both"
+    )
 
 
 def retention(daily: DataFrame, day: str) -> DataFrame:
@@ -169,6 +171,10 @@ def retention(daily: DataFrame, day: str) -> DataFrame:
 def _tiled_join(a: DataFrame, b: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """A many-to-many join in which the rows of a crowded key are dealt out to several tasks."""
     tiles = aggregate(a, keys, f"count(*) div {TILE_SETS} + 1 AS n_tiles").where("n_tiles > 1")
-    dealt = lookup_join(a, tiles, keys, "left").selectExpr(*a.columns, f"pmod(xxhash64({salt}), nvl(n_tiles, 1)) AS tile")
-    copied = lookup_join(b, tiles, keys, "left").selectExpr(*b.columns, "explode(sequence(0, nvl(n_tiles, 1) - 1)) AS tile")
+    dealt = lookup_join(a, tiles, keys, "left").selectExpr(
+        *a.columns, f"pmod(xxhash64({salt}), nvl(n_tiles, 1)) AS tile"
+    )
+    copied = lookup_join(b, tiles, keys, "left").selectExpr(
+        *b.columns, "explode(sequence(0, nvl(n_tiles, 1) - 1)) AS tile"
+    )
     return dealt.hint("merge").join(copied, [*keys, "tile"])

@@ -46,7 +46,9 @@ def cut_ranges(ranges: DataFrame, start: str, end: str) -> DataFrame:
 def covered_words(pieces: DataFrame) -> DataFrame:
     """Add ``word_idx`` and ``word``, one row per word between ``first_pos`` and ``last_pos``."""
     touched = f"explode(sequence({bits.word_index('first_pos')}, {bits.word_index('last_pos')})) AS word_idx"
-    return pieces.selectExpr("*", touched).selectExpr("*", f"{bits.span_mask('word_idx', 'first_pos', 'last_pos')} AS word")
+    return pieces.selectExpr("*", touched).selectExpr(
+        "*", f"{bits.span_mask('word_idx', 'first_pos', 'last_pos')} AS word"
+    )
 
 
 def from_ranges(ranges: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:

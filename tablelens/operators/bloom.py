@@ -129,8 +129,9 @@ class MergedFilters:
         stored = self.table.read(before=load)
         spec = BloomFilters.from_table(stored.union(partial_filters.select(*stored.columns))).spec
         offered = bitmaps.unite(partial_filters, ["filter_id"])
-        compared = offered.join(stored.selectExpr(*self.table.keys, "word AS held"), self.table.keys, "left").fillna({"held": 0})
-        gained = compared.where("(word & ~held) != 0").selectExpr(*self.table.keys, "word | held AS word")
+        place = self.table.keys
+        compared = offered.join(stored.selectExpr(*place, "word AS held"), place, "left").fillna({"held": 0})
+        gained = compared.where("(word & ~held) != 0").selectExpr(*place, "word | held AS word")
         self.table.upsert(load, BloomFilters(gained, spec).to_table())
 
 
@@ -140,7 +141,9 @@ def bit_set_elements(rows: DataFrame, blob: str = "set_bytes") -> DataFrame:
     return hashed.selectExpr("*", f"{comparison_key(blobs.canonical(blob, 'n_words'))} AS identity")
 
 
-def flag_first_seen(rows: DataFrame, element: str, spec: BloomSpec, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def flag_first_seen(
+    rows: DataFrame, element: str, spec: BloomSpec, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     """Add ``bucket``, and ``is_new`` for the row that sets it when rows are added in a unique ``order``."""
     turn = f"struct({', '.join(order)})"
     hashed = rows.selectExpr("*", f"{spec.bucket(element)} AS bucket")

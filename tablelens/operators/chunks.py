@@ -28,7 +28,8 @@ def split(messages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     counted = messages.where("payload IS NOT NULL").selectExpr(
         "*", f"int(greatest({ceil_div('length(payload)', chunk_bytes)}, 1)) AS chunk_count"
     )
-    return counted.selectExpr("*", f"posexplode({slices('payload', chunk_bytes)}) AS (chunk_index, data)").drop("payload")
+    pieces = f"posexplode({slices('payload', chunk_bytes)}) AS (chunk_index, data)"
+    return counted.selectExpr("* EXCEPT (payload)", pieces)
 
 
 def join(chunks: DataFrame, keys: Sequence[str] = ("message_id",)) -> DataFrame:

@@ -117,12 +117,10 @@ def inclusions_after_normalizing(cells: Cells) -> DataFrame:
     twins = f"stack(2, column_id, value, column_id + {n}, {normalized('value')}) AS (column_id, value)"
     pairs = included_ids(attribute_sets(Cells(cells.filled().frame.selectExpr(twins), [*cells.names, *cells.names])))
     verdicts = aggregate(
-        pairs.where(f"dependent_id div {n} = referenced_id div {n}").selectExpr(
-            f"dependent_id % {n} AS dependent_id", f"referenced_id % {n} AS referenced_id", f"dependent_id < {n} AS exact"
-        ),
-        ["dependent_id", "referenced_id"],
-        "bool_or(exact) AS holds_exactly",
-        "bool_or(NOT exact) AS holds_normalized",
+        pairs.toDF("a", "b").where(f"a div {n} = b div {n}"),
+        [f"a % {n} AS dependent_id", f"b % {n} AS referenced_id"],
+        f"bool_or(a < {n}) AS holds_exactly",
+        f"bool_or(a >= {n}) AS holds_normalized",
     )
     return _named_pairs(verdicts.where("holds_normalized"), cells, "holds_exactly")
 
@@ -137,7 +135,8 @@ def minimal_cover(pairs: DataFrame) -> DataFrame:
     mutual = pairs.join(pairs.toDF("referenced", "dependent"), ["dependent", "referenced"], "left_semi")
     equal = aggregate(mutual.where("referenced < dependent"), ["dependent"], "min(referenced) AS referenced")
     followers = equal.select("dependent")
-    proper = pairs.join(followers, "dependent", "left_anti").join(followers.toDF("referenced"), "referenced", "left_anti")
+    from_leaders = pairs.join(followers, "dependent", "left_anti")
+    proper = from_leaders.join(followers.toDF("referenced"), "referenced", "left_anti")
     two_steps = proper.withColumnRenamed("referenced", "via").join(proper.withColumnRenamed("dependent", "via"), "via")
     direct = proper.join(two_steps, ["dependent", "referenced"], "left_anti")
     return equal.selectExpr("*", "'equal' AS kind").unionByName(direct.selectExpr("*", "'subset' AS kind"))

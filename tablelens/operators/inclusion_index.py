@@ -53,4 +53,6 @@ class InclusionIndex:
 def _numbered(sets: DataFrame) -> AttributeSets:
     names = sorted(name for (name,) in sets.selectExpr("explode(column_names)").distinct().collect())
     column_id = f"int(array_position({constant(names, 'ARRAY<STRING>')}, name) - 1)"
-    return AttributeSets(sets.selectExpr(f"transform(column_names, name -> {column_id}) AS column_ids", "n_values"), names)
+    return AttributeSets(
+        sets.selectExpr(f"transform(column_names, name -> {column_id}) AS column_ids", "n_values"), names
+    )

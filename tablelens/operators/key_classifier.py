@@ -35,8 +35,8 @@ def described_candidates(tables: TextTables, pairs: DataFrame) -> DataFrame:
         "*", f"{tables.origin_of('dependent_id')} AS lhs", f"{tables.origin_of('referenced_id')} AS rhs"
     )
     stem = "left(word, greatest(length(word) - 1, 3))"
-    names_table = f"exists({_words('lhs.column_name')}, word -> exists({_words('rhs.table_name')}, w -> startswith(w, {stem})))"
-    return located.selectExpr("*", f"{names_table} AS names_table")
+    in_table_name = f"exists({_words('rhs.table_name')}, table_word -> startswith(table_word, {stem}))"
+    return located.selectExpr("*", f"exists({_words('lhs.column_name')}, word -> {in_table_name}) AS names_table")
 
 
 def labelled_candidates(tables: TextTables) -> DataFrame:

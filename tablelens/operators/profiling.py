@@ -74,7 +74,8 @@ def similar_columns(cells: Cells, min_jaccard: float = 0.5) -> DataFrame:
     signatures = summaries.selectExpr("column_id", "explode(CAST(min_hashes AS ARRAY<STRING>)) AS value")
     candidates = overlaps(attribute_sets(Cells(signatures, cells.names))).select("column_a", "column_b")
     sketches = summaries.selectExpr(cells.name_of("column_id"), "sketch")
-    paired = candidates.join(sketches.toDF("column_a", "a"), "column_a").join(sketches.toDF("column_b", "b"), "column_b")
+    with_a = candidates.join(sketches.toDF("column_a", "a"), "column_a")
+    paired = with_a.join(sketches.toDF("column_b", "b"), "column_b")
     both = "theta_sketch_estimate(theta_intersection(a, b))"
     either = f"theta_sketch_estimate(theta_union(a, b, {SIMILARITY_SKETCH_BITS + 1}))"
     scored = paired.selectExpr("column_a", "column_b", f"{both} / {either} AS approx_jaccard")

@@ -20,7 +20,9 @@ class Solutions:
         if self.table.has(run_no):
             return
         with temporary_tables(self.spark):
-            waiting, n_waiting = materialize_measured(queue.join(self.table.read(), "puzzle_id", "left_anti"), "count(*)")
+            waiting, n_waiting = materialize_measured(
+                queue.join(self.table.read(), "puzzle_id", "left_anti"), "count(*)"
+            )
             if n_waiting:
                 self.table.append(run_no, recovery.solve(waiting).selectExpr("*", f"{run_no} AS run_no"))
 
@@ -30,7 +32,9 @@ class HintTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = AppendTable(spark, path, "letters STRING, hint_text STRING, excluded_letter STRING, hint_digest STRING")
+        self.table = AppendTable(
+            spark, path, "letters STRING, hint_text STRING, excluded_letter STRING, hint_digest STRING"
+        )
 
     def extend(self, load: int, puzzles: DataFrame) -> None:
         """Add the alphabets of these puzzles that the table lacks."""
@@ -44,7 +48,8 @@ class HintTable:
 
     def decode(self, puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
         """``(key, letters, hint_index, hint_text, excluded_letter)``, without hashing anything."""
-        matched = recovery.listed_hints(recovery.decodable(puzzles), key).join(self.table.read(), ["letters", "hint_digest"])
+        listed = recovery.listed_hints(recovery.decodable(puzzles), key)
+        matched = listed.join(self.table.read(), ["letters", "hint_digest"])
         return matched.select(key, "letters", "hint_index", "hint_text", "excluded_letter").distinct()
 
 
@@ -61,7 +66,9 @@ class CurrentPuzzles:
         """Upsert parsed records. The latest ``arrived_at`` wins, then the greatest ``line_id``."""
         stored = self.table.read(before=load)
         version = f"struct({', '.join(stored.drop('puzzle_id', 'n_records').columns)})"
-        landed = aggregate(records.where("verdict = 'ok'"), ["puzzle_id"], "count(*) AS n_new", f"max({version}) AS new")
+        landed = aggregate(
+            records.where("verdict = 'ok'"), ["puzzle_id"], "count(*) AS n_new", f"max({version}) AS new"
+        )
         merged = landed.join(stored.selectExpr("puzzle_id", "n_records", f"{version} AS old"), "puzzle_id", "left")
         current = "inline(array(greatest(new, old)))"
         self.table.upsert(load, merged.selectExpr("puzzle_id", "n_new + coalesce(n_records, 0) AS n_records", current))

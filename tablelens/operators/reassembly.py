@@ -89,9 +89,8 @@ def missing_ranges(chunks: DataFrame) -> DataFrame:
 
 def conflicts(chunks: DataFrame) -> DataFrame:
     """The messages whose chunks name several senders or counts, or differ under the same index."""
-    versions = aggregate(
-        chunks, [*MESSAGE, "sender", "chunk_count", "chunk_index", f"{comparison_key('data')} AS content"], "count(*) AS n"
-    )
+    version = [*MESSAGE, "sender", "chunk_count", "chunk_index", f"{comparison_key('data')} AS content"]
+    versions = materialize(aggregate(chunks, version, "count(*) AS n"))
     counts = aggregate(
         versions,
         MESSAGE,
@@ -132,7 +131,9 @@ def deliveries_with_reuse(chunks: DataFrame) -> DataFrame:
         .where("delivery IS NOT NULL AND coalesce(next_copy.turn > delivery.turn, true)")
         .selectExpr("frame_id", "delivery.delivery_no", "delivery.turn.arrived_at AS completed_at")
     )
-    return aggregate(chunks.join(used, "frame_id"), [*MESSAGE, "delivery_no", "completed_at"], f"{JOINED_DATA} AS payload")
+    return aggregate(
+        chunks.join(used, "frame_id"), [*MESSAGE, "delivery_no", "completed_at"], f"{JOINED_DATA} AS payload"
+    )
 
 
 class Mailbox:

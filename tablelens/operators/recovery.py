@@ -78,7 +78,9 @@ def decode_hints(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
 
 def reduce_alphabets(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     """One row per puzzle, with ``letters_left``, ``n_hints``, ``n_unmatched`` and ``n_excluded`` for hints."""
-    ruled_out = aggregate(_matched_hints(puzzles, key), [key], "collect_set(struct(hint_index, excluded_letter)) AS decoded")
+    ruled_out = aggregate(
+        _matched_hints(puzzles, key), [key], "collect_set(struct(hint_index, excluded_letter)) AS decoded"
+    )
     details = puzzles.selectExpr("* EXCEPT (hints)", f"{N_HINTS} AS n_hints").distinct()
     excluded = "coalesce(decoded.excluded_letter, array())"
     return details.join(ruled_out.hint("shuffle_hash"), key, "left").selectExpr(

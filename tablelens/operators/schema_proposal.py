@@ -52,7 +52,9 @@ def _primary_keys(tables: TextTables, pairs: DataFrame) -> DataFrame:
         f"bool_or(n_values = n_records) {in_header} AS has_key",
         f"collect_list(struct(place, column_name, n_values)) {in_header} AS so_far",
     )
-    singles = filled.where("n_values = n_records").selectExpr("table_name", "array(place) AS rank", "column_name", "column_id")
+    singles = filled.where("n_values = n_records").selectExpr(
+        "table_name", "array(place) AS rank", "column_name", "column_id"
+    )
 
     twos = columns.where("NOT has_key").selectExpr("* EXCEPT (so_far)", "explode(so_far) AS first")
     twos = twos.where("first.place < place AND double(first.n_values) * n_values >= n_records").selectExpr(
@@ -65,7 +67,9 @@ def _primary_keys(tables: TextTables, pairs: DataFrame) -> DataFrame:
     unique = twos.join(repeats.select(*candidate).distinct(), candidate, "left_anti")
 
     found = singles.union(unique.selectExpr("table_name", "array(place, first_place)", "names", "NULL"))
-    return aggregate(found, ["table_name"], "min_by(column_name, rank) AS column_names", "min_by(column_id, rank) AS column_id")
+    return aggregate(
+        found, ["table_name"], "min_by(column_name, rank) AS column_names", "min_by(column_id, rank) AS column_id"
+    )
 
 
 def _foreign_keys(tables: TextTables, pairs: DataFrame, primary_keys: DataFrame) -> DataFrame:
@@ -79,7 +83,9 @@ def _foreign_keys(tables: TextTables, pairs: DataFrame, primary_keys: DataFrame)
     )
     # Among primary keys, links only go up one order of size, popularity and name, so none can loop.
     support = aggregate(candidates, ["referenced_id"], "count_if(names_table) AS support")
-    ranked = candidates.join(support, "referenced_id").join(support.toDF("dependent_id", "own_support"), "dependent_id", "left")
+    ranked = candidates.join(support, "referenced_id").join(
+        support.toDF("dependent_id", "own_support"), "dependent_id", "left"
+    )
     goes_up = "(referenced_values, support, referenced_id) > (n_values, coalesce(own_support, 0), dependent_id)"
     best = aggregate(
         ranked.where(f"confidence >= {MIN_CONFIDENCE} AND (NOT is_primary_key OR {goes_up})"),

@@ -70,7 +70,9 @@ def bitmap_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = KeyedTable(spark, f"{out_dir}/bitmaps", words.schema.toDDL(), [*SET, "word_idx"])
     quarantine = AppendTable(spark, f"{out_dir}/quarantine", checked.schema.toDDL())
 
-    concurrently(spark, lambda: stored.upsert(0, words), lambda: quarantine.append(1, checked.where("problem IS NOT NULL")))
+    concurrently(
+        spark, lambda: stored.upsert(0, words), lambda: quarantine.append(1, checked.where("problem IS NOT NULL"))
+    )
     if not stored.has(1):
         with temporary_tables(spark):
             changed = changed_words(stored.read(), checked.where("problem IS NULL"), SET)
@@ -157,15 +159,20 @@ def bitmap_index_filter(spark: SparkSession, data_dir: str, out_dir: str | None
     stored = write_tables(
         out_dir or new_folder(spark, "customer-indexes"),
         by_segment=bitmaps.build(customers.where("c_mktsegment IS NOT NULL"), ["c_mktsegment AS segment"], "c_custkey"),
-        by_priority=bitmaps.build(orders.where("o_orderpriority IS NOT NULL"), ["o_orderpriority AS priority"], "o_custkey"),
+        by_priority=bitmaps.build(
+            orders.where("o_orderpriority IS NOT NULL"), ["o_orderpriority AS priority"], "o_custkey"
+        ),
     )
     counts = bitmap_relations.combined_counts(stored["by_segment"], "segment", stored["by_priority"], "priority")
-    return counts.selectExpr("segment", "priority", "n_both", "n_a + n_b - n_both AS n_either", "n_a - n_both AS n_segment_only")
+    return counts.selectExpr(
+        "segment", "priority", "n_both", "n_a + n_b - n_both AS n_either", "n_a - n_both AS n_segment_only"
+    )
 
 
 def bitmap_daily_retention(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a bitmap of active users per day, and derive kept, gained, lost and all-time users."""
-    visits = read_table(spark, data_dir, "events").where("ts IS NOT NULL").selectExpr("date(ts) AS event_date", "user_id")
+    events = read_table(spark, data_dir, "events").where("ts IS NOT NULL")
+    visits = events.selectExpr("date(ts) AS event_date", "user_id")
     daily = write_table(bitmaps.build(visits, ["event_date"], "user_id"), out_dir or new_folder(spark, "daily-users"))
     return bitmap_relations.retention(daily, "event_date")
 

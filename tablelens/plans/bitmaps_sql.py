@@ -24,8 +24,8 @@ WITH valid_blobs AS (
     WHERE n_words >= 0 AND octet_length(set_bytes) >= 4 + 8 * n_words::BIGINT),
 blob_words AS (
     SELECT blob_id, word_idx, {signed("word", 64)} AS word, n_words
-    FROM (SELECT blob_id, n_words, unnest(range(n_words)) AS word_idx, unnest(regexp_extract_all(digits, '.{{16}}')) AS word
-        FROM valid_blobs))"""
+    FROM (SELECT blob_id, n_words, unnest(range(n_words)) AS word_idx,
+        unnest(regexp_extract_all(digits, '.{{16}}')) AS word FROM valid_blobs))"""
 
 _SETS = """
 WITH RECURSIVE members AS (SELECT DISTINCT set_id, pos FROM set_members WHERE pos >= 0),
@@ -56,7 +56,8 @@ def after_changes(start: str) -> str:
     events AS (
         SELECT set_id, pos, 0 AS turn, 'set' AS op FROM {start}
         UNION ALL SELECT *, 'set' FROM covered
-        UNION ALL SELECT set_id, pos, turn, op FROM changes WHERE op IN ('set', 'clear', 'flip') AND 0 <= pos AND pos < room),
+        UNION ALL SELECT set_id, pos, turn, op FROM changes
+            WHERE op IN ('set', 'clear', 'flip') AND 0 <= pos AND pos < room),
     wipes AS (SELECT set_id, max(turn) AS wiped FROM changes WHERE op = 'clear_all' GROUP BY set_id),
     live AS (
         SELECT *, max(turn) FILTER (op != 'flip') OVER (PARTITION BY set_id, pos) AS assigned
@@ -105,7 +106,8 @@ FROM set_probes p LEFT JOIN rooms USING (set_id)
 LEFT JOIN {_runs("housed")} r ON r.set_id = p.set_id AND run_start <= pos AND pos < run_end"""
 
 BITMAP_RUNS = f"""{_SETS}
-SELECT *, lead(run_start) OVER (PARTITION BY set_id ORDER BY run_start) - run_end AS gap_after FROM {_runs("members")}"""
+SELECT *, lead(run_start) OVER (PARTITION BY set_id ORDER BY run_start) - run_end AS gap_after
+FROM {_runs("members")}"""
 
 BITMAP_EXPORT = f"""{_SETS},
 words AS ({packed("FROM housed")}),
@@ -128,7 +130,8 @@ BITMAP_EQUAL_GROUPS = f"""{_SETS},
 contents AS (
     SELECT set_id, bit_xor({WEIGHTED_WORD}) AS mixed, list([word_idx, word] ORDER BY word_idx) AS content
     FROM ({packed("FROM housed")}) GROUP BY set_id)
-SELECT set_id, {fingerprint("mixed")} AS fingerprint, min(set_id) OVER same AS group_id, count(*) OVER same AS group_size
+SELECT set_id, {fingerprint("mixed")} AS fingerprint,
+    min(set_id) OVER same AS group_id, count(*) OVER same AS group_size
 FROM rooms LEFT JOIN contents USING (set_id) WINDOW same AS (PARTITION BY n_words, content)"""
 
 BITMAP_OVERLAPS = f"""{_SETS}

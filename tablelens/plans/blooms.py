@@ -29,7 +29,9 @@ def bloom_build(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return stored["filters"].select(*_SHARD, "word_idx", "word")
 
 
-def bloom_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def bloom_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
     """Store the shards' filters of two loads, and merge them into one stored filter per filter id."""
     out_dir = out_dir or new_folder(spark, "merged-filters")
     elements, is_early = offered_elements(spark, data_dir), earlier_than("offered_at", cutoff)
@@ -44,7 +46,9 @@ def bloom_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def bloom_probe(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Test the elements from the cutoff on against the filters of earlier ones, telling true hits from false."""
-    elements = materialize(offered_elements(spark, data_dir).select("blob_id", "filter_id", "offered_at", "fingerprint", "identity"))
+    elements = materialize(
+        offered_elements(spark, data_dir).select("blob_id", "filter_id", "offered_at", "fingerprint", "identity")
+    )
     is_early = earlier_than("offered_at", cutoff)
     filters = BloomFilters.build(elements.where(is_early), "fingerprint", BloomSpec(), ["filter_id"])
     added = elements.where(is_early).selectExpr("filter_id", "identity", "true AS was_added").distinct()
@@ -66,7 +70,9 @@ def bloom_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bloom.size_audit(offered_elements(spark, data_dir), ["filter_id"], AUDITED_SIZES)
 
 
-def bloom_semi_join(spark: SparkSession, data_dir: str, out_dir: str | None = None, segment: str = "BUILDING") -> DataFrame:
+def bloom_semi_join(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, segment: str = "BUILDING"
+) -> DataFrame:
     """Store a filter of one segment's customers, and keep the orders that pass it; no match is lost."""
     customers, orders = read_tables(spark, data_dir, ["customer", "orders"]).values()
     selected = customers.where(f"c_mktsegment = {literal(segment)}")
@@ -107,7 +113,9 @@ def bloom_filter_shipment(spark: SparkSession, data_dir: str, out_dir: str | Non
     message = ["message_id"]
     elements = offered_elements(spark, data_dir).selectExpr("1L AS message_id", "fingerprint")
     built = BloomFilters.build(elements, "fingerprint", BloomSpec(), message).write(f"{out_dir}/filter")
-    size = literal_table(spark, [{"message_id": 1, "n_words": DEFAULT_NUM_BITS // WORD_BITS}], "message_id BIGINT, n_words BIGINT")
+    size = literal_table(
+        spark, [{"message_id": 1, "n_words": DEFAULT_NUM_BITS // WORD_BITS}], "message_id BIGINT, n_words BIGINT"
+    )
     frames = write_table(chunks.frame(bitmap_exchange.to_chunks(built.words, size, message)), f"{out_dir}/frames")
 
     rebuilt = bitmap_exchange.from_chunks(chunks.valid_chunks(frames.select("frame_bytes")), message)

@@ -16,7 +16,9 @@ probes AS (
     FROM elements p WHERE offered_at >= '2025-03-15')
 """
 
-BLOOM_BUILD = ELEMENTS + packed("SELECT DISTINCT filter_id, shard_no, bucket AS pos FROM elements", "filter_id, shard_no")
+BLOOM_BUILD = ELEMENTS + packed(
+    "SELECT DISTINCT filter_id, shard_no, bucket AS pos FROM elements", "filter_id, shard_no"
+)
 
 BLOOM_MERGE = ELEMENTS + packed("SELECT DISTINCT filter_id, bucket AS pos FROM elements", "filter_id")
 

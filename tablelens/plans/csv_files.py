@@ -19,8 +19,8 @@ def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def csv_folder_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all filled cells of the export in one table, so that any value can be traced to its columns."""
     tables = export_tables(spark, data_dir)
-    origin = tables.origin_of("column_id")
-    cells = tables.cells().filled().frame.selectExpr(f"{origin}.table_name AS table_name", f"{origin}.column_name AS column_name", "value AS cell_value")
+    located = tables.cells().filled().frame.selectExpr(f"{tables.origin_of('column_id')} AS origin", "value")
+    cells = located.selectExpr("origin.table_name", "origin.column_name", "value AS cell_value")
     return write_table(cells, out_dir or new_folder(spark, "cells"))
 
 
@@ -36,13 +36,17 @@ def csv_strict_quotes_read(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def csv_skip_ragged(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the uploads' records, quarantine ragged ones and unreadable files, and count per upload."""
-    records = write_routed(
-        delimited_files.read_records(read_table(spark, data_dir, "uploads", spread=True), "upload_id"),
-        out_dir or new_folder(spark, "upload-records"),
-        "CASE WHEN verdict = 'kept' THEN 'records' WHEN verdict IN ('header', 'empty') THEN 'headers' ELSE 'quarantine' END",
-    )
+    route = """CASE
+        WHEN verdict = 'kept' THEN 'records'
+        WHEN verdict IN ('header', 'empty') THEN 'headers'
+        ELSE 'quarantine'
+    END"""
+    records = delimited_files.read_records(read_table(spark, data_dir, "uploads", spread=True), "upload_id")
     counts = aggregate(
-        records, ["upload_id", "width"], "count_if(verdict = 'kept') AS n_kept", "count_if(verdict = 'ragged') AS n_ragged"
+        write_routed(records, out_dir or new_folder(spark, "upload-records"), route),
+        ["upload_id", "width"],
+        "count_if(verdict = 'kept') AS n_kept",
+        "count_if(verdict = 'ragged') AS n_ragged",
     )
     return counts.selectExpr(
         "upload_id",

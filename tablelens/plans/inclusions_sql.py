@@ -111,5 +111,6 @@ WHERE dependent NOT IN (SELECT dependent FROM followers) AND referenced NOT IN (
 
 IND_INCREMENTAL = f"""{EXPORT},
 early AS (SELECT *, true AS held FROM {included("(FROM cells WHERE landed_at < '2025-03-15')")})
-SELECT dependent, referenced, CASE WHEN held IS NULL THEN 'new' WHEN n_shared IS NULL THEN 'broken' ELSE 'kept' END AS verdict
+SELECT dependent, referenced,
+    CASE WHEN held IS NULL THEN 'new' WHEN n_shared IS NULL THEN 'broken' ELSE 'kept' END AS verdict
 FROM early FULL JOIN inclusions USING (dependent, referenced)"""

@@ -28,7 +28,9 @@ def write_export_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 def write_puzzle_files(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Lay ``puzzle_lines`` out as files, giving a header to those that lack one; returns the folder."""
-    lines = read_table(spark, data_dir, "puzzle_lines").selectExpr("url_encode(file_name) AS file", "line_no", "line_text")
+    lines = read_table(spark, data_dir, "puzzle_lines").selectExpr(
+        "url_encode(file_name) AS file", "line_no", "line_text"
+    )
     header = f"coalesce(max(line_text) FILTER (WHERE line_no = 0), '{';'.join(PUZZLE_COLUMNS)}') AS header"
     write_line_files(aggregate(lines, ["file"], header), lines.where("line_no > 0"), folder)
     return folder

@@ -10,7 +10,14 @@ from tablelens.operators.relational import aggregate
 from tablelens.plans import DEFAULT_CUTOFF
 from tablelens.plans.inputs import received_chunks
 from tablelens.sources.tables import read_table
-from tablelens.sources.workspace import materialize, new_folder, temporary_tables, write_routed, write_table, write_tables
+from tablelens.sources.workspace import (
+    materialize,
+    new_folder,
+    temporary_tables,
+    write_routed,
+    write_table,
+    write_tables,
+)
 
 # Results describe payloads and frames instead of carrying them; the bytes are in the written tables.
 PAYLOAD_SUMMARY = ("bigint(length(payload)) AS n_bytes", "sha2(payload, 256) AS payload_sha256")
@@ -18,7 +25,9 @@ FRAME_SUMMARY = ("length(frame_bytes) AS frame_length", "sha2(frame_bytes, 256)
 DATA_SUMMARY = ("length(data) AS n_bytes", "sha2(data, 256) AS data_sha256")
 
 
-def split_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk_bytes: int = 1024) -> DataFrame:
+def split_payloads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk_bytes: int = 1024
+) -> DataFrame:
     """Store the UTF-8 bytes of every document as numbered chunks."""
     documents = read_table(spark, data_dir, "documents").selectExpr("doc_id AS message_id", "binary(text) AS payload")
     stored = write_table(chunks.split(documents, chunk_bytes), out_dir or new_folder(spark, "document-chunks"))
@@ -156,5 +165,9 @@ def received_filter_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
         merged = bitmap_exchange.merge_blobs(filters, ["receiver"])
         stored = write_table(merged, out_dir or new_folder(spark, "merged-filters"))
     return stored.selectExpr(
-        "receiver", "n_words", "n_blobs AS n_filters", "n_members AS n_bits_set", "sha2(set_bytes, 256) AS merged_sha256"
+        "receiver",
+        "n_words",
+        "n_blobs AS n_filters",
+        "n_members AS n_bits_set",
+        "sha2(set_bytes, 256) AS merged_sha256",
     )

@@ -31,7 +31,8 @@ valid AS (FROM decoded WHERE message_id >= 0 AND 0 <= chunk_index AND chunk_inde
 _RECEIVED = f"""{VALID_FRAMES},
 judged AS (
     SELECT *, first(chunk_count) OVER (PARTITION BY receiver, message_id ORDER BY arrived_at, frame_id) AS expected,
-        row_number() OVER (PARTITION BY receiver, message_id, chunk_count, chunk_index ORDER BY arrived_at, frame_id) AS copy_no
+        row_number()
+            OVER (PARTITION BY receiver, message_id, chunk_count, chunk_index ORDER BY arrived_at, frame_id) AS copy_no
     FROM valid),
 kept AS (FROM judged WHERE chunk_count = expected AND copy_no = 1),
 received AS (
@@ -92,8 +93,10 @@ FROM marks QUALIFY first_index <= last_index"""
 
 MESSAGE_ID_CONFLICTS = f"""{VALID_FRAMES}
 SELECT receiver, message_id, count(*) AS n_frames, count(DISTINCT sender) AS n_senders,
-    count(DISTINCT chunk_count) AS n_counts, count(DISTINCT (chunk_count, chunk_index)) FILTER (n_versions > 1) AS n_disputed
-FROM (SELECT *, count(DISTINCT data) OVER (PARTITION BY receiver, message_id, chunk_count, chunk_index) AS n_versions FROM valid)
+    count(DISTINCT chunk_count) AS n_counts,
+    count(DISTINCT (chunk_count, chunk_index)) FILTER (n_versions > 1) AS n_disputed
+FROM (SELECT *, count(DISTINCT data)
+    OVER (PARTITION BY receiver, message_id, chunk_count, chunk_index) AS n_versions FROM valid)
 GROUP BY receiver, message_id HAVING n_senders > 1 OR n_counts > 1 OR n_disputed > 0"""
 
 REASSEMBLE_INCREMENTAL = f"""{_RECEIVED}
@@ -112,8 +115,8 @@ filters AS (
     WHERE n_missing = 0 AND n_words >= 1 AND octet_length(payload) = 4 + 8 * n_words::BIGINT),
 merged AS (
     SELECT receiver, n_words, idx, count(*) AS n_filters, bit_or(('0x' || word)::UBIGINT) AS word
-    FROM (SELECT receiver, n_words, unnest(range(n_words)) AS idx, unnest(regexp_extract_all(digits[9:], '.{{16}}')) AS word
-        FROM filters)
+    FROM (SELECT receiver, n_words, unnest(range(n_words)) AS idx,
+        unnest(regexp_extract_all(digits[9:], '.{{16}}')) AS word FROM filters)
     GROUP BY receiver, n_words, idx)
 SELECT receiver, n_words, n_filters, sum(bit_count(word::HUGEINT))::BIGINT AS n_bits_set,
     sha256(unhex(printf('%08x', n_words) || string_agg(printf('%016x', word), '' ORDER BY idx))) AS merged_sha256

@@ -8,7 +8,8 @@ tops AS (
         max(n_cells) AS top_count
     FROM counted GROUP BY name)
 SELECT name AS column_name, coalesce(n_records, 0) AS n_records, coalesce(n_records - n_cells, 0) AS n_nulls,
-    coalesce(n_values, 0) AS n_distinct, coalesce(n_values = n_records, false) AS is_key, max_length, top_value, top_count
+    coalesce(n_values, 0) AS n_distinct, coalesce(n_values = n_records, false) AS is_key,
+    max_length, top_value, top_count
 FROM export_columns LEFT JOIN sizes USING (name) LEFT JOIN tops USING (name)"""
 
 COLUMN_OVERLAP = f"""{EXPORT}
@@ -36,7 +37,8 @@ FROM inclusions WHERE b.n_values = b.n_records"""
 
 DECLARED_KEYS = f"""{EXPORT},
 declared AS (
-    SELECT DISTINCT table_name || '.' || ref.column_name AS dependent, ref.ref_table || '.' || ref.ref_column AS referenced
+    SELECT DISTINCT table_name || '.' || ref.column_name AS dependent,
+        ref.ref_table || '.' || ref.ref_column AS referenced
     FROM export_tables, unnest(declared_refs) AS refs(ref)),
 checked AS (
     SELECT dependent, referenced, own.value, coalesce(own.n_cells, 0) AS n_cells,

@@ -22,7 +22,9 @@ NAME_COLUMNS = {"customer": "c_name", "supplier": "s_name", "part": "p_name"}
 _RECORD_ROUTE = "IF(verdict = 'ok', 'puzzles', 'quarantine')"
 
 
-def recover_files(spark: SparkSession, path: str, dialect: Dialect = Dialect(), out_dir: str | None = None) -> DataFrame:
+def recover_files(
+    spark: SparkSession, path: str, dialect: Dialect = Dialect(), out_dir: str | None = None
+) -> DataFrame:
     """Solve the puzzle files at a path; writes their records, the results and a report sorted by id."""
     out_dir = out_dir or new_folder(spark, "recovery")
     lines = record_lines(scan_lines(spark.read, path, dialect), dialect)
@@ -74,7 +76,9 @@ def puzzle_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return records.selectExpr("line_id", "verdict", *RECORD_FIELDS, "array_join(hints, ',') AS hint_list")
 
 
-def puzzle_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def puzzle_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
     """Merge resent and revised records, in two loads, into a table with one current puzzle per id."""
     current = CurrentPuzzles(spark, out_dir or new_folder(spark, "current-puzzles"))
     records, is_early = _records(spark, data_dir), earlier_than("arrived_at", cutoff)
@@ -85,7 +89,8 @@ def puzzle_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def hint_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size each puzzle's search: how many hints are worth decoding, and how many words are left then."""
-    return hint_budgets(_queue(spark, data_dir)).select("puzzle_id", "n_hints", "threshold", "budget", "keyspace").distinct()
+    budgets = hint_budgets(_queue(spark, data_dir))
+    return budgets.select("puzzle_id", "n_hints", "threshold", "budget", "keyspace").distinct()
 
 
 def decode_hints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +136,9 @@ def hint_table_reuse(
 
     entries = hints.table.read_loads(hints.table.loads())
     stored = aggregate(entries, ["letters"], "int(min(load)) AS added_in", "count(*) AS n_stored")
-    users = aggregate(recovery.decodable(_queue(spark, data_dir)), ["letters"], "count(DISTINCT puzzle_id) AS n_puzzles")
+    users = aggregate(
+        recovery.decodable(_queue(spark, data_dir)), ["letters"], "count(DISTINCT puzzle_id) AS n_puzzles"
+    )
     hits = aggregate(union_all(decoded), ["letters"], "count(*) AS n_decoded")
     return stored.join(users, "letters").join(hits, "letters", "left").fillna({"n_decoded": 0})
 
@@ -149,4 +156,6 @@ def _queue(spark: SparkSession, data_dir: str, condition: str = "true") -> DataF
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(read_table(spark, data_dir, "puzzle_lines", spread=True).where("line_no > 0 AND line_text != ''"))
+    return parse_records(
+        read_table(spark, data_dir, "puzzle_lines", spread=True).where("line_no > 0 AND line_text != ''")
+    )

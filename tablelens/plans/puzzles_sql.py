@@ -47,7 +47,8 @@ possible_hints AS (
     SELECT letters, hint_text, rest AS excluded_letter, sha256(hint_text) AS hint_digest
     FROM orderings WHERE length(rest) = 1),
 decoded AS (
-    FROM (SELECT row_id, letters, unnest(hints) AS hint_digest, generate_subscripts(hints, 1) - 1 AS hint_index FROM lettered)
+    FROM (SELECT row_id, letters, unnest(hints) AS hint_digest, generate_subscripts(hints, 1) - 1 AS hint_index
+        FROM lettered)
     JOIN possible_hints USING (letters, hint_digest)),
 reduced AS (
     SELECT *, translate(alphabet, coalesce(excluded, ''), '') AS letters_left
@@ -62,15 +63,18 @@ _WORDS = """
 prefixes(letters, word_length, word) AS (
     SELECT DISTINCT letters, word_length, '' FROM searched WHERE letters != ''
     UNION ALL
-    SELECT letters, word_length, word || unnest(string_split(letters, '')) FROM prefixes WHERE length(word) < word_length),
+    SELECT letters, word_length, word || unnest(string_split(letters, ''))
+    FROM prefixes WHERE length(word) < word_length),
 words AS (SELECT *, sha256(word) AS word_digest FROM prefixes WHERE length(word) = word_length),
 found AS (
     SELECT row_id, word AS plaintext, if(word IS NULL, 'not_found', 'solved') AS outcome
-    FROM searched s LEFT JOIN words w ON (s.letters, s.word_length, digest) = (w.letters, w.word_length, word_digest))"""
+    FROM searched s LEFT JOIN words w
+        ON (s.letters, s.word_length, digest) = (w.letters, w.word_length, word_digest))"""
 
 _OUTCOMES = f"""{_HINTS}, {_WORDS},
 outcomes AS (
-    SELECT *, coalesce(outcome, if(is_valid, 'too_large', 'invalid')) AS status FROM given LEFT JOIN found USING (row_id))"""
+    SELECT *, coalesce(outcome, if(is_valid, 'too_large', 'invalid')) AS status
+    FROM given LEFT JOIN found USING (row_id))"""
 
 SOLVED_RECORDS = f"""{_RECORDS}, {_OUTCOMES}
 SELECT puzzle_id, status, plaintext FROM outcomes"""
@@ -94,7 +98,8 @@ searched AS (
         THEN pow(length(alphabet), word_length) < least({_THRESHOLD}, 10000001) END),
 {_WORDS}
 SELECT puzzle_id,
-    coalesce(outcome, CASE WHEN NOT is_valid THEN 'invalid' WHEN length(alphabet) > 20 THEN 'too_large' ELSE 'needs_hints' END) AS status,
+    coalesce(outcome, CASE WHEN NOT is_valid THEN 'invalid'
+        WHEN length(alphabet) > 20 THEN 'too_large' ELSE 'needs_hints' END) AS status,
     plaintext
 FROM given LEFT JOIN found USING (row_id)"""
 

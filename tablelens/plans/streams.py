@@ -64,7 +64,9 @@ def stream_bloom_probe(
     """Screen a stream against the stored filters of earlier elements, counting hits and misses."""
     out_dir = out_dir or new_folder(spark, "stream-probe")
     is_early = earlier_than("offered_at", cutoff)
-    filters = BloomFilters.build(offered_elements(spark, data_dir).where(is_early), "fingerprint", BloomSpec(), ["filter_id"])
+    filters = BloomFilters.build(
+        offered_elements(spark, data_dir).where(is_early), "fingerprint", BloomSpec(), ["filter_id"]
+    )
     files.write_once(spark, f"{out_dir}/filters", filters.to_table().write.parquet)
     job = Screen(spark, out_dir, BloomFilters.read(spark, f"{out_dir}/filters"))
     replay(job, data_dir, "set_blobs", _OFFER_ORDER, where=f"NOT {is_early}")
@@ -87,7 +89,9 @@ def stream_bitmap_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def stream_ind_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Watch the declared foreign keys while lines land, listing the values that still lack a parent."""
-    job = OrphanMonitor(spark, out_dir or new_folder(spark, "stream-orphans"), read_table(spark, data_dir, "export_files"))
+    job = OrphanMonitor(
+        spark, out_dir or new_folder(spark, "stream-orphans"), read_table(spark, data_dir, "export_files")
+    )
     replay(job, data_dir, "export_lines", ["landed_at", "line_id"])
     return job.orphans.read()
 

@@ -43,7 +43,8 @@ SELECT filter_id, count(*) FILTER (might_contain) AS n_hits, count(*) FILTER (NO
 FROM probes GROUP BY filter_id"""
 
 STREAM_BITMAP_BUILD = """
-SELECT set_id, count(DISTINCT pos) AS n_members, count(DISTINCT pos // 64) AS n_words_used, max(pos) + 1 AS logical_length
+SELECT set_id, count(DISTINCT pos) AS n_members, count(DISTINCT pos // 64) AS n_words_used,
+    max(pos) + 1 AS logical_length
 FROM set_members WHERE pos >= 0 GROUP BY set_id"""
 
 STREAM_BITMAP_CHANGES = after_changes("(FROM housed LIMIT 0)")

@@ -58,9 +58,8 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
 
 def read_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Each table of the folder as a DataFrame with the schema of its own header."""
-    return {
-        header.table: _named(_parse(_scan(spark, [entry.path])), header) for entry, header in list_csv_files(spark, folder)
-    }
+    found = list_csv_files(spark, folder)
+    return {header.table: _named(_parse(_scan(spark, [entry.path])), header) for entry, header in found}
 
 
 def read_csv_folder(spark: SparkSession, folder: str) -> TextTables:
@@ -74,7 +73,9 @@ def read_csv_folder(spark: SparkSession, folder: str) -> TextTables:
     if plain := [entry.path for entry in entries if entry.is_file]:
         names = constant([entry.name for entry in entries], "ARRAY<STRING>")
         name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        scans.append(_scan(spark, plain).selectExpr(f"int(array_position({names}, {name}) - 1) AS table_no", "line_text"))
+        scans.append(
+            _scan(spark, plain).selectExpr(f"int(array_position({names}, {name}) - 1) AS table_no", "line_text")
+        )
     return TextTables(headers, _parse(union_all(scans)), empty_is_null=True)
 
 

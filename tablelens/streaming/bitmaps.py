@@ -61,7 +61,10 @@ class BitmapUpdater(StreamJob):
             lambda: self.quarantine.append(load, checked.where("problem IS NOT NULL")),
         )
         touched = aggregate(
-            self.log.read_loads([load]), _SET, "collect_set(segment) AS segments", "bool_or(segment IS NULL) AS is_cleared"
+            self.log.read_loads([load]),
+            _SET,
+            "collect_set(segment) AS segments",
+            "bool_or(segment IS NULL) AS is_cleared",
         )
         stored = self.words.read(before=load).selectExpr("*", f"{bitmaps.SEGMENT_OF_WORD} AS segment")
         changed = changed_words(_within(stored, touched), _within(self.log.read(), touched), _SET, from_empty=True)
@@ -70,8 +73,8 @@ class BitmapUpdater(StreamJob):
 
 def _within(rows: DataFrame, touched: DataFrame) -> DataFrame:
     """The rows that concern a touched segment; clearing a set touches and concerns all its segments."""
-    concerned = lookup_join(rows, touched, _SET).where("is_cleared OR segment IS NULL OR array_contains(segments, segment)")
-    return concerned.drop("segment", "segments", "is_cleared")
+    is_concerned = "is_cleared OR segment IS NULL OR array_contains(segments, segment)"
+    return lookup_join(rows, touched, _SET).where(is_concerned).drop("segment", "segments", "is_cleared")
 
 
 def _by_segment(changes: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ class FirstSeen(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         elements = bit_set_elements(stream).selectExpr(
-            *stream.columns, f"{self.spec.bucket('fingerprint')} AS bucket", f"pmod(hash(blob_id), {self.n_lanes}) AS lane"
+            *stream.columns,
+            f"{self.spec.bucket('fingerprint')} AS bucket",
+            f"pmod(hash(blob_id), {self.n_lanes}) AS lane",
         )
         return elements.dropDuplicates(["filter_id", "bucket", "lane"]).dropDuplicates(["filter_id", "bucket"])
 
@@ -42,10 +44,14 @@ class Screen(StreamJob):
         super().__init__(spark, folder)
         self.filters = filters
         self.new_elements = AppendTable(spark, f"{folder}/new_elements", SCHEMAS["set_blobs"])
-        self.counts = KeyedTable(spark, f"{folder}/counts", "filter_id BIGINT, n_hits BIGINT, n_misses BIGINT", ["filter_id"])
+        self.counts = KeyedTable(
+            spark, f"{folder}/counts", "filter_id BIGINT, n_hits BIGINT, n_misses BIGINT", ["filter_id"]
+        )
 
     def store(self, batch: DataFrame, load: int) -> None:
-        probed = materialize(self.filters.probe(bit_set_elements(batch), "fingerprint").select(*batch.columns, "might_contain"))
+        probed = materialize(
+            self.filters.probe(bit_set_elements(batch), "fingerprint").select(*batch.columns, "might_contain")
+        )
         so_far = self.counts.read(before=load).join(probed.select("filter_id").distinct(), "filter_id", "left_semi")
         tallies = so_far.union(probed.selectExpr("filter_id", "bigint(might_contain)", "bigint(NOT might_contain)"))
         totals = aggregate(tallies, ["filter_id"], "sum(n_hits) AS n_hits", "sum(n_misses) AS n_misses")

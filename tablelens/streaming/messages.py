@@ -50,7 +50,9 @@ class Reassembler(StreamJob):
         super().__init__(spark, folder)
         self._idle = f"INTERVAL {idle // timedelta(microseconds=1)} MICROSECONDS"
         self.inbox = AppendTable(spark, f"{folder}/inbox", INBOX_SCHEMA)
-        self.dead_letters = AppendTable(spark, f"{folder}/dead_letters", f"{_ATTEMPT_SCHEMA}, expected INT, received BIGINT")
+        self.dead_letters = AppendTable(
+            spark, f"{folder}/dead_letters", f"{_ATTEMPT_SCHEMA}, expected INT, received BIGINT"
+        )
         self.attempts = SnapshotTable(spark, f"{folder}/attempts", f"{_ATTEMPT_SCHEMA}, delivered BOOLEAN")
         self.pending = SnapshotTable(spark, f"{folder}/pending", f"{CHUNK_SCHEMA}, started_at TIMESTAMP_NTZ")
 
@@ -65,7 +67,9 @@ class Reassembler(StreamJob):
         kept = materialize(kept_chunks(undelivered, _ATTEMPT))
 
         unfinished = kept.where("NOT complete")
-        expired = aggregate(unfinished.where(f"NOT {is_live}"), [*_ATTEMPT, "chunk_count AS expected"], "count(*) AS received")
+        expired = aggregate(
+            unfinished.where(f"NOT {is_live}"), [*_ATTEMPT, "chunk_count AS expected"], "count(*) AS received"
+        )
         outcomes = periods.select(*_ATTEMPT, "delivered").union(kept.select(*_ATTEMPT, "complete"))
         live = aggregate(outcomes.where(is_live), _ATTEMPT, "bool_or(delivered) AS delivered")
         concurrently(
@@ -87,8 +91,9 @@ class Reassembler(StreamJob):
         live = self.attempts.read(before=load).selectExpr(
             *MESSAGE, self._period("started_at"), "started_at", "last_at", "delivered"
         )
+        new = arrived.selectExpr(*MESSAGE, "period", "arrived_at AS since", "arrived_at AS until", "false AS delivered")
         spans = aggregate(
-            arrived.selectExpr(*MESSAGE, "period", "arrived_at AS since", "arrived_at AS until", "false AS delivered").union(live),
+            new.union(live),
             [*MESSAGE, "period"],
             "min(since) AS since",
             "max(until) AS until",

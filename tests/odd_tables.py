@@ -156,12 +156,37 @@ def _puzzles(rng: random.Random) -> dict[str, list[tuple]]:
 
     def line(puzzle: tuple) -> str:
         values = [puzzle[0] % 90, *puzzle[1:5], *(puzzle[5] or [])]
-        written = ("" if v is None else quoted(str(v)) if rng.random() < 0.3 or " " in str(v) else str(v) for v in values)
+        written = (
+            "" if v is None else quoted(str(v)) if rng.random() < 0.3 or " " in str(v) else str(v) for v in values
+        )
         return rng.choice([";", ";  "]).join(written)
 
     tail = f";p;ab;2;{digest('ba')}"
-    ids = ["+007", "-0", "1.0", "7 ", "", "٧", str(INT_MAX), str(INT_MAX + 1), str(-INT_MAX - 1), '"open', 'a"b', '"1" ']
-    texts = [*map(line, puzzles), *(text + tail for text in ids), None, "", "  ", "\t", "1;p;ab", f"5{tail};;", f"5{tail};;"]
+    ids = [
+        "+007",
+        "-0",
+        "1.0",
+        "7 ",
+        "",
+        "٧",
+        str(INT_MAX),
+        str(INT_MAX + 1),
+        str(-INT_MAX - 1),
+        '"open',
+        'a"b',
+        '"1" ',
+    ]
+    texts = [
+        *map(line, puzzles),
+        *(text + tail for text in ids),
+        None,
+        "",
+        "  ",
+        "\t",
+        "1;p;ab",
+        f"5{tail};;",
+        f"5{tail};;",
+    ]
     arrivals = [_day(rng) for _ in range(5)]
     lines = [(n, f"file {n % 5}/é.csv", n // 5 + 1, text, arrivals[n % 5]) for n, text in enumerate(texts)]
     headers = [(-1 - n, f"file {n}/é.csv", 0, text, arrivals[n]) for n, text in enumerate(["id", None, "", f"9{tail}"])]
@@ -182,15 +207,37 @@ def _messages(rng: random.Random) -> dict[str, list[tuple]]:
         for _ in range(rng.choice([1, 3, 6, 12, 60])):
             at += rng.choice([0 * tick] * 3 + [hour / 30] * 6 + [hour, hour + tick])
             count = rng.choice(counts)
-            arrivals.append((rng.choice("rrrR"), at, frame(message_id, count, rng.randrange(count), rng.randbytes(rng.randrange(3)))))
+            arrivals.append(
+                (
+                    rng.choice("rrrR"),
+                    at,
+                    frame(message_id, count, rng.randrange(count), rng.randbytes(rng.randrange(3))),
+                )
+            )
     for message_id, data in enumerate([blob(5, -1), blob(2, 0), blob(0), blob(), blob(1) + b"x", blob(1, 2)[:-1]], 100):
         arrivals += [("r", _day(rng), frame(message_id, 2, n, part)) for n, part in enumerate([data[:3], data[3:]])]
-    broken = [None, b"", b"short", frame(-1, 1, 0), frame(1, 0, 0), frame(1, -INT_MAX - 1, 0), frame(1, 2, 2), frame(1, 2, -1)]
+    broken = [
+        None,
+        b"",
+        b"short",
+        frame(-1, 1, 0),
+        frame(1, 0, 0),
+        frame(1, -INT_MAX - 1, 0),
+        frame(1, 2, 2),
+        frame(1, 2, -1),
+    ]
     endless = [frame(200, INT_MAX, index) for index in (0, 5, INT_MAX - 1)]
     arrivals += [("r", _day(rng), data) for data in broken + endless]
     rng.shuffle(arrivals)
     frames = [
-        (n - 9, rng.choice(["s"] * 9 + ["t", None]), receiver, rng.choice([None, at - hour, at + 1500 * tick]), at, data)
+        (
+            n - 9,
+            rng.choice(["s"] * 9 + ["t", None]),
+            receiver,
+            rng.choice([None, at - hour, at + 1500 * tick]),
+            at,
+            data,
+        )
         for n, (receiver, at, data) in enumerate(arrivals)
     ]
     return {"messages": messages, "frames": frames}
@@ -200,7 +247,13 @@ def _sets(rng: random.Random) -> dict[str, list[tuple]]:
     spots = [None, -1, -64, 0, 1, 62, 63, 64, 65, 127, 128, 191, 192, 16383, 16384]
     bitsets = [(n, rng.choice([None, 1, 1, 2]), None, rng.choice([0, 1, 64, 65, 192, 40_000])) for n in range(-2, 24)]
     members = {n: rng.sample(spots, rng.randrange(6)) for n in range(-2, 26)}
-    bitsets += [(30, 3, "full", 128), (31, 3, "long", 40_000), (32, 4, "empty", 9), (33, None, "a", 128), (34, None, "b", 100)]
+    bitsets += [
+        (30, 3, "full", 128),
+        (31, 3, "long", 40_000),
+        (32, 4, "empty", 9),
+        (33, None, "a", 128),
+        (34, None, "b", 100),
+    ]
     members |= {30: range(128), 31: [*range(5, 700), *range(1000, 1200, 3), 2**40, 2**62], 33: [1], 34: [64]}
     chain = rng.sample(range(40, 60), 20)
     bitsets += [(n, 5, "chain", 64) for n in chain]
@@ -210,14 +263,29 @@ def _sets(rng: random.Random) -> dict[str, list[tuple]]:
 
     ops = ["set", "clear", "flip", "flip", "set_range"] * 8 + ["clear_all", "FLIP", None]
     changes = [
-        (n, rng.choice([30, 31, 31, rng.randrange(26)]), rng.choice(ops), rng.choice(spots), rng.choice([*spots, 40_000]), _day(rng))
+        (
+            n,
+            rng.choice([30, 31, 31, rng.randrange(26)]),
+            rng.choice(ops),
+            rng.choice(spots),
+            rng.choice([*spots, 40_000]),
+            _day(rng),
+        )
         for n in range(900)
     ]
     questions = [(n, pos) for n in [None, *range(-2, 35)] for pos in [*spots, 699, 700, 1001, 2**63 - 1, -(2**63)]]
 
     words = [0, 1, 2, -1, -(2**63), 2**63 - 1, 1 << 32, (1 << 31) ^ 1234, rng.getrandbits(63)]
     blobs = [blob(*rng.choices(words, k=rng.randrange(4))) + rng.choice([b"", b"", b"tail"]) for _ in range(200)]
-    blobs += [blob(*range(-150, 150)), None, b"", b"\0\0\0", blob(1, 2)[:-1], struct.pack(">i", -1), struct.pack(">iq", INT_MAX, 1)]
+    blobs += [
+        blob(*range(-150, 150)),
+        None,
+        b"",
+        b"\0\0\0",
+        blob(1, 2)[:-1],
+        struct.pack(">i", -1),
+        struct.pack(">iq", INT_MAX, 1),
+    ]
     return {
         "bitsets": bitsets,
         "set_members": sightings,
@@ -242,7 +310,11 @@ def _warehouse(rng: random.Random) -> dict[str, list[tuple]]:
         "orders": [(n, maybe(*range(-3, 200)), maybe("F", "F", "f"), maybe("1-URGENT", "2")) for n in range(300)]
         + [(300, 5000, "F", "lonely")],
         "lineitem": [
-            (rng.randrange(320), maybe(1.0, 2.5, 1e7, -12345678900.5, 0.0005), maybe(START, START + timedelta(seconds=0.25)))
+            (
+                rng.randrange(320),
+                maybe(1.0, 2.5, 1e7, -12345678900.5, 0.0005),
+                maybe(START, START + timedelta(seconds=0.25)),
+            )
             for _ in range(400)
         ],
         "events": [(n // 2, maybe(*[_day(rng)] * 9), maybe(-1, 0, 63, 64, 2**40), maybe("a", "A")) for n in range(70)],

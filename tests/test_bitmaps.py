@@ -14,7 +14,9 @@ SET = ["set_id"]
 
 @pytest.fixture
 def bitmap(spark):
-    return lambda *members: bitmaps.build(spark.createDataFrame([(1, m) for m in members], "set_id INT, pos BIGINT"), SET)
+    return lambda *members: bitmaps.build(
+        spark.createDataFrame([(1, m) for m in members], "set_id INT, pos BIGINT"), SET
+    )
 
 
 @pytest.mark.parametrize(
@@ -67,7 +69,9 @@ def test_chunks_of_any_size_spell_the_blob_and_give_the_words_back(spark, chunk_
 
 def test_exporting_an_import_gives_the_blobs_back(spark, odd_dir, tmp_path):
     jobs.bitmap_import(spark, odd_dir, str(tmp_path))
-    words, counts, quarantine = (spark.read.parquet(str(tmp_path / n)) for n in ("bitmaps", "word_counts", "quarantine"))
+    words, counts, quarantine = (
+        spark.read.parquet(str(tmp_path / n)) for n in ("bitmaps", "word_counts", "quarantine")
+    )
 
     offered = dict(read_table(spark, odd_dir, "set_blobs").select("blob_id", "set_bytes").collect())
     exported = dict(bitmap_exchange.to_blobs(words, counts, ["blob_id"]).collect())

@@ -37,7 +37,9 @@ def test_distinct_users_from_merged_filters(spark, data_dir):
     exact = """
         SELECT event_type, count(DISTINCT [ts::DATE]), count(DISTINCT user_id) FROM events
         WHERE event_type IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
-    expected = [(name, n_days, pytest.approx(n_users, rel=0.05, abs=2)) for name, n_days, n_users in sql(data_dir, exact)]
+    expected = [
+        (name, n_days, pytest.approx(n_users, rel=0.05, abs=2)) for name, n_days, n_users in sql(data_dir, exact)
+    ]
     assert sorted(bag(blooms.bloom_distinct_estimate(spark, data_dir))) == expected
 
 

@@ -40,21 +40,27 @@ def parse(upload) -> list[list] | None:
             field[-1] += character
         at += 1
 
+    def unindented(stretch: str) -> str:
+        return stretch.lstrip(" ") if upload.skip_leading_space else stretch
+
     def is_clean(field: list[str]) -> bool:
-        before = field[0].lstrip(" ") if upload.skip_leading_space else field[0]
-        return len(field) % 2 == 1 if upload.strict_quotes else len(field) == 1 or [before, *field[2:]] == ["", ""]
+        if upload.strict_quotes:
+            return len(field) % 2 == 1
+        return len(field) == 1 or [unindented(field[0]), *field[2:]] == ["", ""]
 
     def value(field: list[str]) -> str | None:
         if len(field) > 1:
             return "".join(field[1::2])
-        return None if upload.strict_quotes else (field[0].lstrip(" ") if upload.skip_leading_space else field[0]) or None
+        return None if upload.strict_quotes else unindented(field[0]) or None
 
     if not all(is_clean(field) for record in records for field in record):
         return None
     return [[value(field) for field in record] for record in records if record != [[""]]]
 
 
-@pytest.mark.parametrize(("job", "strict"), [(csv_files.csv_dialect_read, False), (csv_files.csv_strict_quotes_read, True)])
+@pytest.mark.parametrize(
+    ("job", "strict"), [(csv_files.csv_dialect_read, False), (csv_files.csv_strict_quotes_read, True)]
+)
 def test_fields_of_uploads(spark, data_dir, tmp_path, job, strict):
     uploads = [upload for upload in read_table(spark, data_dir, "uploads").collect() if upload.strict_quotes == strict]
     expected = [
@@ -83,7 +89,8 @@ def test_ragged_records_of_uploads(spark, data_dir, tmp_path):
         kept_records += [(upload.upload_id, record) for record in kept]
 
     assert bag(csv_files.csv_skip_ragged(spark, data_dir, str(tmp_path / "out"))) == bag(counts)
-    assert bag(spark.read.parquet(str(tmp_path / "out/table=records")).select("upload_id", "fields")) == bag(kept_records)
+    stored = spark.read.parquet(str(tmp_path / "out/table=records"))
+    assert bag(stored.select("upload_id", "fields")) == bag(kept_records)
 
 
 def test_file_at_a_path_is_read_by_its_dialect(spark, tmp_path):
@@ -103,7 +110,8 @@ def test_long_fields_need_no_stack_and_open_quotes_fail_loudly(spark, tmp_path):
     (tmp_path / "long.csv").write_text('"' + 'a\\"' * 200_000 + '";b')
     (tmp_path / "cut.csv").write_text('"' + 'a\\"' * 200_000)
 
-    assert read_delimited(spark, str(tmp_path / "long.csv"), Dialect(has_header=False)).first().fields == ['a"' * 200_000, "b"]
+    (record,) = read_delimited(spark, str(tmp_path / "long.csv"), Dialect(has_header=False)).collect()
+    assert record.fields == ['a"' * 200_000, "b"]
     with pytest.raises(Exception, match="unreadable: open_quote"):
         read_delimited(spark, str(tmp_path / "cut.csv")).collect()
 
@@ -132,16 +140,21 @@ def test_landed_lines_become_files_in_order(spark, odd_dir, tmp_path):
 
     contents = """
         SELECT file_path, header_line || chr(10) || coalesce((
-            SELECT string_agg(concat(line_text, chr(10)), '' ORDER BY line_id) FROM export_lines WHERE file_id = f.file_id), '')
+            SELECT string_agg(concat(line_text, chr(10)), '' ORDER BY line_id)
+            FROM export_lines WHERE file_id = f.file_id), '')
         FROM export_files f"""
     on_disk = (path for path in tmp_path.rglob("[!.]*") if path.is_file())
-    assert {str(path.relative_to(tmp_path)): path.read_text("utf-8") for path in on_disk} == dict(sql(odd_dir, contents))
+    assert {str(path.relative_to(tmp_path)): path.read_text("utf-8") for path in on_disk} == dict(
+        sql(odd_dir, contents)
+    )
 
 
 def test_large_files_are_written_and_read_in_parts(spark, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(line_files, "PART_BYTES", 20_000)
 
-    assert bag(csv_files.csv_folder_load(spark, odd_dir, str(tmp_path))) == bag(sql(odd_dir, csv_files_sql.CSV_FOLDER_LOAD))
+    assert bag(csv_files.csv_folder_load(spark, odd_dir, str(tmp_path))) == bag(
+        sql(odd_dir, csv_files_sql.CSV_FOLDER_LOAD)
+    )
     assert len(list((tmp_path / "folder/children.csv").glob("part=*"))) > 1
     assert spark.read.parquet(str(tmp_path / "tables/children.parquet")).columns == ["PARENT", "A", "B", "NOTE", "VOID"]
     assert bag(ind_folder_report(spark, odd_dir)) == bag(sql(odd_dir, IND_FOLDER_REPORT))

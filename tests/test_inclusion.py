@@ -83,7 +83,9 @@ def test_typed_values_compare_as_their_text(spark):
 
 
 def test_composite_inclusions_of_the_export(spark, data_dir):
-    tables = {name: (header, []) for name, header in sql(data_dir, f"{EXPORT} SELECT table_name, header FROM export_tables")}
+    tables = {
+        name: (header, []) for name, header in sql(data_dir, f"{EXPORT} SELECT table_name, header FROM export_tables")
+    }
     for name, fields in sql(data_dir, f"{EXPORT} SELECT DISTINCT table_name, fields FROM records"):
         tables[name][1].append(fields + [None] * len(tables[name][0]))
 
@@ -106,7 +108,9 @@ def test_composite_inclusion_needs_all_its_parts_and_whole_values(spark):
 
 
 def test_bloom_shortlist_misses_nothing_and_adds_little(spark, data_dir):
-    values = {name: set(held) for name, held in sql(data_dir, f"{EXPORT} SELECT name, list(value) FROM counted GROUP BY name")}
+    values = {
+        name: set(held) for name, held in sql(data_dir, f"{EXPORT} SELECT name, list(value) FROM counted GROUP BY name")
+    }
     far_apart = {(a, b) for a, b in permutations(values, 2) if 2 * len(values[a] - values[b]) >= len(values[a])}
 
     shortlist = set(bag(ind_bloom_candidates(spark, data_dir)))
@@ -116,7 +120,9 @@ def test_bloom_shortlist_misses_nothing_and_adds_little(spark, data_dir):
 
 def test_index_takes_new_tables_and_survives_stops_and_repeats(spark, tmp_path):
     def cells(**tables: list[str]):
-        return TextTables.of({name: spark.createDataFrame(zip(values), "v STRING") for name, values in tables.items()}).cells()
+        return TextTables.of(
+            {name: spark.createDataFrame(zip(values), "v STRING") for name, values in tables.items()}
+        ).cells()
 
     index = InclusionIndex(spark, str(tmp_path))
     index.merge(1, cells(a=["1"], b=["1", "2"]))

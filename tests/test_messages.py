@@ -35,7 +35,9 @@ def deliveries(data_dir: str) -> list[tuple]:
 
 
 def test_frame_layout(spark):
-    chunk = spark.createDataFrame([(7, 3, 1, b"AB")], "message_id BIGINT, chunk_count INT, chunk_index INT, data BINARY")
+    chunk = spark.createDataFrame(
+        [(7, 3, 1, b"AB")], "message_id BIGINT, chunk_count INT, chunk_index INT, data BINARY"
+    )
     assert chunks.frame(chunk).first().frame_bytes == bytes.fromhex("00000007 00000003 00000001 4142")
     with pytest.raises(Exception, match="does not fit"):
         chunks.frame(chunk.replace(7, 2**31, "message_id")).collect()
@@ -80,7 +82,9 @@ def test_transfer_time_quantiles(spark, data_dir):
         times[receiver].append(milliseconds)
 
     found = messages.transfer_time_quantiles(spark, data_dir).collect()
-    assert {(row.receiver, row.n_messages, row.max_ms) for row in found} == {(r, len(t), max(t)) for r, t in times.items()}
+    assert {(row.receiver, row.n_messages, row.max_ms) for row in found} == {
+        (r, len(t), max(t)) for r, t in times.items()
+    }
     for row in found:
         own = times[row.receiver]
         for share, estimate in ((0.5, row.p50_ms), (0.95, row.p95_ms)):

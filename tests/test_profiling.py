@@ -37,7 +37,11 @@ def test_estimates_hold_beyond_the_size_of_the_sketches(spark):
     assert all(estimate == pytest.approx(200_000, rel=0.03) for _, estimate in estimates)
     assert estimates == bag(profiling.estimate_distinct(twice).drop("n_cells"))
     two_thirds = pytest.approx(2 / 3, abs=0.05)
-    assert sorted(bag(profiling.similar_columns(cells))) == [("a", "b", 1), ("a", "c", two_thirds), ("b", "c", two_thirds)]
+    assert sorted(bag(profiling.similar_columns(cells))) == [
+        ("a", "b", 1),
+        ("a", "c", two_thirds),
+        ("b", "c", two_thirds),
+    ]
 
 
 def test_orphan_records_are_quarantined_with_their_key(spark, data_dir, tmp_path):

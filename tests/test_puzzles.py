@@ -33,7 +33,9 @@ def test_hint_space_has_every_ordering_once(spark):
 def test_word_space_has_every_word_once(spark):
     spaces = [("a", 1), ("a", 64), ("ab", 1), ("ab", 15), (" é🜁", 4), ("abcdefghijklmnopqrst", 3)]
     words = keyspace.word_space(spark.createDataFrame(spaces, "letters STRING, word_length INT"), 100_000)
-    expected = [(*space, word, digest(word)) for space in spaces for word in map("".join, product(space[0], repeat=space[1]))]
+    expected = [
+        (*space, word, digest(word)) for space in spaces for word in map("".join, product(space[0], repeat=space[1]))
+    ]
     assert bag(words) == bag(expected)
 
 
@@ -43,7 +45,9 @@ def test_budget_is_exact_for_every_size(spark):
         return threshold, next((k for k in range(n_hints) if (n - k) ** length < threshold), n_hints)
 
     sizes = list(product(range(1, 21), range(1, 65), [0, 9, 25]))
-    rows = [(nth, "abcdefghijklmnopqrst"[:n], length, digest(""), ["h"] * h) for nth, (n, length, h) in enumerate(sizes)]
+    rows = [
+        (nth, "abcdefghijklmnopqrst"[:n], length, digest(""), ["h"] * h) for nth, (n, length, h) in enumerate(sizes)
+    ]
 
     found = hint_budgets(spark.createDataFrame(rows, PUZZLE)).select("puzzle_id", "threshold", "budget")
     assert bag(found) == bag((nth, *budget(*size)) for nth, size in enumerate(sizes))
@@ -53,7 +57,11 @@ def test_budget_is_exact_for_every_size(spark):
 def test_largest_alphabet_and_largest_word_space(spark):
     alphabet = "ABCDEFGHIJK"
     hints = [digest(alphabet.replace(letter, "")[::-1]) for letter in alphabet if letter not in "CJ"]
-    rows = [(1, alphabet, 10, digest("JCCJCJJJCC"), hints), (2, "0123456789", 7, digest("9081726"), []), (3, alphabet, 7, digest("A" * 7), [])]
+    rows = [
+        (1, alphabet, 10, digest("JCCJCJJJCC"), hints),
+        (2, "0123456789", 7, digest("9081726"), []),
+        (3, alphabet, 7, digest("A" * 7), []),
+    ]
 
     solved = recovery.solve(spark.createDataFrame(rows, PUZZLE)).select("puzzle_id", "status", "plaintext")
     assert bag(solved) == bag([(1, "solved", "JCCJCJJJCC"), (2, "solved", "9081726"), (3, "too_large", None)])
@@ -74,7 +82,10 @@ def test_many_puzzles_over_few_candidates(spark):
     ("dialect", "line"),
     [
         (Dialect(), '{id};  "N; N";éb;2;{digest}'),
-        (Dialect(separator=",", quote="'", escape="'", charset="ISO-8859-1", has_header=False), "{id},'N''N',éb,2,{digest}"),
+        (
+            Dialect(separator=",", quote="'", escape="'", charset="ISO-8859-1", has_header=False),
+            "{id},'N''N',éb,2,{digest}",
+        ),
         (Dialect(charset="UTF-16LE", strict_quotes=True), 'no."{id}";N;"é" and "b";"2";"{digest}"'),
     ],
 )
@@ -86,7 +97,11 @@ def test_files_in_any_dialect_give_a_report_sorted_by_id(spark, tmp_path, dialec
     results = puzzles.recover_files(spark, str(tmp_path / "puzzles.csv"), dialect, str(tmp_path / "out"))
 
     assert bag(results.select("status")) == {("solved",): 3, ("not_found",): 1, ("invalid",): 1}
-    assert text_lines(tmp_path / "out/report") == ["ID: -1 | Password: bé", "ID: 9 | Password: bb", "ID: 10 | Password: éb"]
+    assert text_lines(tmp_path / "out/report") == [
+        "ID: -1 | Password: bé",
+        "ID: 9 | Password: bb",
+        "ID: 10 | Password: éb",
+    ]
     quarantine = spark.read.parquet(str(tmp_path / "out/records/table=quarantine"))
     assert bag(quarantine.select("verdict", "line_text")) == bag([("too_short", "broken")])
 
@@ -107,7 +122,9 @@ def test_hint_table_use(spark, data_dir):
 def test_hint_table_grows_only_by_new_alphabets(spark, tmp_path):
     hints = HintTable(spark, str(tmp_path))
     for load, alphabets in enumerate([["abc"], ["cba", "xy"], ["yx"]]):
-        hints.extend(load, spark.createDataFrame([(1, alphabet, 1, digest(""), None) for alphabet in alphabets], PUZZLE))
+        hints.extend(
+            load, spark.createDataFrame([(1, alphabet, 1, digest(""), None) for alphabet in alphabets], PUZZLE)
+        )
 
     assert bag(hints.table.read_loads(hints.table.loads()).select("letters", "load")) == {("abc", 0): 6, ("xy", 1): 2}
 

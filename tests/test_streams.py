@@ -81,7 +81,9 @@ def test_reassembly_ignores_batch_boundaries_and_keeps_only_live_state(spark, od
 
     assert len(job.inbox.loads()) == 8
     assert bag(job.dead_letters.read()) == bag(sql(odd_dir, streams_sql.STREAM_EXPIRED_MESSAGES))
-    assert bag(streams.stream_reassemble(spark, odd_dir, str(tmp_path))) == bag(sql(odd_dir, streams_sql.STREAM_REASSEMBLE))
+    assert bag(streams.stream_reassemble(spark, odd_dir, str(tmp_path))) == bag(
+        sql(odd_dir, streams_sql.STREAM_REASSEMBLE)
+    )
     assert sorted(path.name for path in (tmp_path / "pending").iterdir()) == ["load=6", "load=7"]
 
 
