@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.ordered import BLOCK, cut_into_blocks
-from tablelens.operators.relational import aggregate, lookup_join, union_all
+from tablelens.operators.relational import aggregate, lookup_join
 
 _TURN = "struct(changed_at, change_id)"
 _SINGLE_BIT_OPS = "('set', 'clear', 'flip')"
@@ -37,21 +37,18 @@ def changed_words(words: DataFrame, changes: DataFrame, keys: Sequence[str], fro
     ``words`` is only what the outcome is compared with.
     """
     place = [*keys, "word_idx"]
-    stored = words.selectExpr(*place, "NULL AS turn", "0L AS keep", "word AS toggle", "word AS stored")
-    steps = union_all([_single_bit_steps(changes, keys), _range_steps(changes, keys), stored])
-
     wipes = aggregate(changes.where("op = 'clear_all'"), keys, f"max({_TURN}) AS wiped")
-    starts_empty = f"turn IS NULL AND ({from_empty} OR wiped IS NOT NULL)"
-    steps = (
-        lookup_join(steps, wipes, keys, "left")
-        .where("coalesce(turn > wiped, true)")
-        .selectExpr(*place, "turn", "keep", f"IF({starts_empty}, 0L, toggle) AS toggle", "stored")
-    )
-
-    steps = cut_into_blocks(steps, place, ["turn"])
+    steps = lookup_join(_single_bit_steps(changes, keys).union(_range_steps(changes, keys)), wipes, keys, "left")
+    steps = cut_into_blocks(steps.where("coalesce(turn > wiped, true)").drop("wiped"), place, ["turn"])
     if BLOCK in steps.columns:
         steps = _fold(steps, [*place, BLOCK]).withColumnRenamed(BLOCK, "turn")
-    return _fold(steps, place).where("toggle != stored").selectExpr(*place, "toggle AS word")
+
+    stored = lookup_join(words, wipes, keys, "left").selectExpr(
+        *place, "word AS stored", f"IF({from_empty} OR wiped IS NOT NULL, 0L, word) AS start"
+    )
+    both = stored.join(_fold(steps, place), place, "full").fillna({"stored": 0, "start": 0, "keep": -1, "toggle": 0})
+    outcome = "((start & keep) ^ toggle)"
+    return both.where(f"{outcome} != stored").selectExpr(*place, f"{outcome} AS word")
 
 
 def _single_bit_steps(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,7 +59,6 @@ def _single_bit_steps(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"{_TURN} AS turn",
         f"IF(op = 'flip', -1L, ~{bits.bit_mask('pos')}) AS keep",
         f"IF(op = 'clear', 0L, {bits.bit_mask('pos')}) AS toggle",
-        "0L AS stored",
     )
 
 
@@ -70,9 +66,7 @@ def _range_steps(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of the ranges that cover the same piece of a segment, only the last one matters."""
     pieces = bitmaps.cut_ranges(changes.where("op = 'set_range'"), "pos", "pos_end")
     latest = aggregate(pieces, [*keys, "first_pos", "last_pos"], f"max({_TURN}) AS turn")
-    return bitmaps.covered_words(latest).selectExpr(
-        *keys, "word_idx", "turn", "~word AS keep", "word AS toggle", "0L AS stored"
-    )
+    return bitmaps.covered_words(latest).selectExpr(*keys, "word_idx", "turn", "~word AS keep", "word AS toggle")
 
 
 def _fold(steps: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -81,5 +75,4 @@ def _fold(steps: DataFrame, group: Sequence[str]) -> DataFrame:
         named_struct('keep', -1L, 'toggle', 0L),
         (done, step) -> named_struct(
             'keep', done.keep & step.keep, 'toggle', (done.toggle & step.keep) ^ step.toggle))"""
-    folded = aggregate(steps, group, f"{composed} AS effect", "bit_or(stored) AS stored")
-    return folded.selectExpr(*group, "inline(array(effect))", "stored")
+    return aggregate(steps, group, f"{composed} AS effect").selectExpr(*group, "inline(array(effect))")

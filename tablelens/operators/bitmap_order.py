@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tablelens.operators import bitmaps
-from tablelens.operators.ordered import cut_into_blocks, max_before, min_after
+from tablelens.operators.ordered import cut_into_blocks, max_before, min_after, with_running
 from tablelens.operators.relational import aggregate, lookup_join
 
 _LAST_WORD_IDX = (1 << 57) - 1
@@ -30,7 +30,7 @@ def edges(words: DataFrame, keys: Sequence[str]) -> DataFrame:
 def runs(words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, run_start, run_end, gap_after)`` for each maximal run; the end is exclusive."""
     rows = cut_into_blocks(edges(words, keys), keys, ["pos"])
-    ahead = min_after(rows, keys, ["pos"], run_end="pos", next_start="IF(opens, pos, NULL)")
+    ahead = with_running(rows, keys, ["pos"], run_end=min_after("pos"), next_start=min_after("IF(opens, pos, NULL)"))
     return ahead.where("opens").selectExpr(*keys, "pos AS run_start", "run_end", "next_start - run_end AS gap_after")
 
 
@@ -65,9 +65,14 @@ def nearest_gaps(probes: DataFrame, words: DataFrame, sizes: DataFrame, keys: Se
 def _locate(probes: DataFrame, words: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sort probes in among the edges; an edge has no ``probe_id`` and so comes first at its position."""
     order = ["pos", "probe_id"]
-    rows = cut_into_blocks(probes.unionByName(edges(words, keys), allowMissingColumns=True), keys, order)
-    rows = max_before(rows, keys, order, opened="IF(opens, pos, NULL)", edge_before="nvl2(opens, pos, NULL)")
-    rows = min_after(rows, keys, order, edge_after="nvl2(opens, pos, NULL)")
+    rows = with_running(
+        cut_into_blocks(probes.unionByName(edges(words, keys), allowMissingColumns=True), keys, order),
+        keys,
+        order,
+        opened=max_before("IF(opens, pos, NULL)"),
+        edge_before=max_before("nvl2(opens, pos, NULL)"),
+        edge_after=min_after("nvl2(opens, pos, NULL)"),
+    )
     return rows.where("opens IS NULL").selectExpr("*", "coalesce(opened = edge_before, false) AS is_member")
 
 

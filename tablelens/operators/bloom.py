@@ -17,7 +17,7 @@ from tablelens.operators.bitmap_exchange import valid_blobs
 from tablelens.operators.relational import aggregate, broadcast_if_small, lookup_join, with_computed
 from tablelens.sources import files
 from tablelens.sources.stores import KeyedTable
-from tablelens.sources.workspace import write_table
+from tablelens.sources.workspace import materialize, write_table
 
 # 20 MiB of bits.
 DEFAULT_NUM_BITS = 167_772_160
@@ -146,7 +146,7 @@ def flag_first_seen(
 ) -> DataFrame:
     """Add ``bucket``, and ``is_new`` for the row that sets it when rows are added in a unique ``order``."""
     turn = f"struct({', '.join(order)})"
-    hashed = rows.selectExpr("*", f"{spec.bucket(element)} AS bucket")
+    hashed = materialize(rows.selectExpr("*", f"{spec.bucket(element)} AS bucket"))
     firsts = aggregate(hashed, [*keys, "bucket"], f"min({turn}) AS _first")
     flagged = lookup_join(hashed, firsts, [*keys, "bucket"], "left")
     return flagged.selectExpr(*hashed.columns, f"{turn} = _first AS is_new")

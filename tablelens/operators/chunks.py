@@ -17,6 +17,8 @@ FRAME_BYTES = 260_000
 HEADER_BYTES = 12
 CHUNK_BYTES = FRAME_BYTES - HEADER_BYTES
 
+RESTORED_BYTES_PER_TASK = 64 << 20
+
 ID_FITS_HEADER = "message_id BETWEEN 0 AND 2147483647"
 JOINED_DATA = "listagg(data) WITHIN GROUP (ORDER BY chunk_index)"
 
@@ -86,3 +88,23 @@ def unframe(frames: DataFrame) -> DataFrame:
 def valid_chunks(frames: DataFrame) -> DataFrame:
     """The chunks of the frames whose header makes sense."""
     return unframe(frames).where("verdict = 'ok'").drop("verdict", "frame_bytes")
+
+
+def deduplicate(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A store with each distinct ``data`` once, and a manifest: the chunks with ``data_sha256`` for data."""
+    addressed = chunks.selectExpr("*", "length(data) AS n_bytes", "sha2(data, 256) AS data_sha256")
+    return aggregate(addressed, ["data_sha256"], "any_value(data) AS data"), addressed.drop("data")
+
+
+def restore(store: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Undo ``deduplicate``: the manifest's chunks with their ``data``.
+
+    A chunk that many messages share is small as a list of uses but large once copied out to them. It is
+    therefore handed to one task per ``RESTORED_BYTES_PER_TASK`` of copies.
+    """
+    lanes = aggregate(manifest, ["data_sha256"], f"sum(n_bytes + 64L) div {RESTORED_BYTES_PER_TASK} + 1 AS n_lanes")
+    uses = lookup_join(manifest, lanes, ["data_sha256"]).selectExpr(
+        *manifest.columns, "pmod(xxhash64(message_id, chunk_index), n_lanes) AS lane"
+    )
+    copies = store.join(lanes, "data_sha256").selectExpr(*store.columns, "explode(sequence(0, n_lanes - 1)) AS lane")
+    return uses.join(copies.hint("merge"), ["data_sha256", "lane"]).drop("lane")

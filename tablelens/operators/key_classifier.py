@@ -16,7 +16,7 @@ from tablelens.sources.text_tables import TextTables
 TRAITS = {
     "any": "true",
     "names_table": "names_table",
-    "same_name": "lower(lhs.column_name) = lower(rhs.column_name)",
+    "same_name": "same_name",
     "coverage": "floor(log(3, coverage))",
     "best_coverage": "candidate_rank = 1",
     "repeats_values": "n_cells > 1.05 * n_values",
@@ -25,18 +25,22 @@ TRAITS = {
 _CANDIDATE = ["dependent", "referenced", "declared"]
 
 
-def described_candidates(tables: TextTables, pairs: DataFrame) -> DataFrame:
-    """The rows of ``containment`` that nearly point at a key, with what names say about them.
+def with_name_evidence(pairs: DataFrame, tables: TextTables) -> DataFrame:
+    """Add to rows of ``containment`` where the columns lie, ``lhs`` and ``rhs``, and what their names say.
 
-    ``lhs`` and ``rhs`` tell where the two columns lie. ``names_table`` is true if a word of the
-    dependent column's name begins a word of the key's table name, as in CURRENCY and currencies.
+    ``names_table`` is true if a word of the dependent column's name begins a word of the other table's
+    name, as in CURRENCY and currencies; ``same_name`` if the two columns are called alike.
     """
-    located = pointing_at_keys(pairs, NEARLY_ALL_PERCENT).selectExpr(
+    located = pairs.selectExpr(
         "*", f"{tables.origin_of('dependent_id')} AS lhs", f"{tables.origin_of('referenced_id')} AS rhs"
     )
     stem = "left(word, greatest(length(word) - 1, 3))"
     in_table_name = f"exists({_words('rhs.table_name')}, table_word -> startswith(table_word, {stem}))"
-    return located.selectExpr("*", f"exists({_words('lhs.column_name')}, word -> {in_table_name}) AS names_table")
+    return located.selectExpr(
+        "*",
+        f"exists({_words('lhs.column_name')}, word -> {in_table_name}) AS names_table",
+        "lower(lhs.column_name) = lower(rhs.column_name) AS same_name",
+    )
 
 
 def labelled_candidates(tables: TextTables) -> DataFrame:
@@ -44,7 +48,8 @@ def labelled_candidates(tables: TextTables) -> DataFrame:
     listed = constant([header.foreign_keys is not None for header in tables.headers], "ARRAY<BOOLEAN>")
     keys = constant(tables.foreign_keys(), "ARRAY<ARRAY<STRING>>")
     traits = ", ".join(f"concat('{name}=', {value})" for name, value in TRAITS.items())
-    return described_candidates(tables, containment(tables.cells())).selectExpr(
+    candidates = pointing_at_keys(containment(tables.cells()), NEARLY_ALL_PERCENT)
+    return with_name_evidence(candidates, tables).selectExpr(
         "dependent",
         "referenced",
         f"IF({listed}[lhs.table_no], array_contains({keys}, array(dependent, referenced)), NULL) AS declared",
@@ -73,7 +78,8 @@ def score_held_out(candidates: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _words(name: str) -> str:
-    return f"regexp_extract_all(lower({name}), {literal(r'\p{L}{3,}')}, 0)"
+    """A name's words of three letters or more, without an ending that only says it is a key."""
+    return f"regexp_extract_all(regexp_replace(lower({name}), '(key|id)$', ''), {literal(r'\p{L}{3,}')}, 0)"
 
 
 def _traits(candidates: DataFrame) -> DataFrame:

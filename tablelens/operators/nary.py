@@ -10,7 +10,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tablelens.functions.text import comparison_key
 from tablelens.operators.inclusion import attribute_sets, included_ids
 from tablelens.operators.relational import aggregate, broadcast_if_small, union_all, with_computed
 from tablelens.sources.text_tables import TextTables
@@ -24,9 +23,8 @@ _SUB_MAPPINGS = "explode(transform(pairs, pair -> array_remove(pairs, pair)))"
 def nary_inclusions(tables: TextTables) -> DataFrame:
     """Every holding mapping of two or more pairs, and whether a larger one contains it."""
     # Prefixing each value with its length lets values be strung together without ambiguity.
-    keys = f"transform(fields, field -> {comparison_key(tables.value_of('field'))})"
-    delimited = f"transform({keys}, key -> concat(length(key), ':', key)) AS fields"
-    tables = replace(tables, records=materialize(tables.records.selectExpr("table_no", delimited)))
+    delimited = "transform(fields, key -> concat(length(key), ':', key)) AS fields"
+    tables = replace(tables, records=materialize(tables.compact().records.selectExpr("table_no", delimited)))
 
     levels = [materialize(_single_pairs(tables))]
     while True:

@@ -5,7 +5,8 @@ consecutive rows; each block runs its own window, and one summary row per block
 from block to block.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,49 +18,57 @@ BLOCK = "_block"
 MAX_BLOCK_ROWS = 500_000
 
 
+class Running(NamedTuple):
+    """The extreme of a SQL expression over the rows that come before a row, in one direction."""
+
+    value: str
+    direction: Callable[[str], Column]
+    extreme: Callable[[Column], Column]
+    combine: Callable[[Column, str], Column]
+
+    def over(self, group: Sequence[str], order: Sequence[str]) -> Column:
+        """The running value as a plain window function."""
+        window = Window.partitionBy(*group).orderBy(*map(self.direction, order))
+        return self.extreme(F.expr(self.value)).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def max_before(value: str) -> Running:
+    """The greatest value among a group's earlier rows."""
+    return Running(value, F.asc, F.max, F.greatest)
+
+
+def min_after(value: str) -> Running:
+    """The least value among a group's later rows."""
+    return Running(value, F.desc, F.min, F.least)
+
+
 def cut_into_blocks(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Materialize the rows and, if some group is too large for one task, number them by block.
+    """Materialize the rows and, only if some group is too large for one task, number them by ``BLOCK``.
 
     Blocks follow ``order``, which must tell a group's rows apart. They also serve any finer grouping.
     """
     rows, n_rows = materialize_measured(df, "count(*)")
     if n_rows <= MAX_BLOCK_ROWS or rows.groupBy(*keys).count().where(f"count > {MAX_BLOCK_ROWS}").isEmpty():
         return rows
-    ranges = rows.repartitionByRange(2 * n_rows // MAX_BLOCK_ROWS, *keys, *order)
-    # Range bounds are sampled anew by every evaluation, so the block numbers must be stored.
-    return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
-
-
-def max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
-    """Add the greatest of each value among the group's earlier rows, to rows cut into blocks."""
-    return _running(rows, keys, order, values, F.asc, F.max, F.greatest)
-
-
-def min_after(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: str) -> DataFrame:
-    """Add the least of each value among the group's later rows, to rows cut into blocks."""
-    return _running(rows, keys, order, values, F.desc, F.min, F.least)
-
+    return rows.repartitionByRange(4 * n_rows // MAX_BLOCK_ROWS, *keys, *order).withColumn(
+        BLOCK, F.spark_partition_id()
+    )
 
-def _running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    values: Mapping[str, str],
-    direction: Callable[[str], Column],
-    extreme: Callable[[Column], Column],
-    combine: Callable[[Column, str], Column],
-) -> DataFrame:
-    def so_far(value: str, group: Sequence[str], by: Sequence[str]) -> Column:
-        window = Window.partitionBy(*group).orderBy(*map(direction, by))
-        return extreme(F.expr(value)).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Add running values to rows that have been through ``cut_into_blocks``."""
     if BLOCK not in rows.columns:
-        return rows.withColumns({name: so_far(value, keys, order) for name, value in values.items()})
+        return rows.withColumns({name: running.over(keys, order) for name, running in columns.items()})
 
+    # The rows are read twice, and every evaluation would sample other bounds for the blocks.
+    rows = materialize(rows)
     block = [*keys, BLOCK]
-    carried = {name: f"_carried_{name}" for name in values}
-    summaries = rows.groupBy(*block).agg(*(extreme(F.expr(value)).alias(name) for name, value in values.items()))
-    carries = summaries.select(*block, *(so_far(name, keys, [BLOCK]).alias(carried[name]) for name in values))
-    carries = carries.dropna(how="all", subset=list(carried.values()))
-    running = {name: combine(so_far(value, block, order), carried[name]) for name, value in values.items()}
-    return materialize(lookup_join(rows, carries, block, "left").withColumns(running).drop(*carried.values()))
+    summaries = rows.groupBy(*block).agg(
+        *(running.extreme(F.expr(running.value)).alias(name) for name, running in columns.items())
+    )
+    carried = summaries.select(
+        *block, *(running._replace(value=name).over(keys, [BLOCK]).alias(name) for name, running in columns.items())
+    )
+    return lookup_join(rows, carried.dropna(how="all", subset=list(columns)), block, "left").withColumns(
+        {name: running.combine(running.over(block, order), name) for name, running in columns.items()}
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.functions.text import comparison_key
 from tablelens.operators.chunks import JOINED_DATA
 from tablelens.operators.graphs import follow_chains
-from tablelens.operators.ordered import cut_into_blocks, max_before, min_after
+from tablelens.operators.ordered import cut_into_blocks, max_before, min_after, with_running
 from tablelens.operators.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, SnapshotTable
 from tablelens.sources.workspace import concurrently, materialize, temporary_tables
@@ -81,7 +81,7 @@ def missing_ranges(chunks: DataFrame) -> DataFrame:
     held = _kept_headers(chunks, MESSAGE).where("NOT complete")
     borders = "explode(IF(first = opened, array(chunk_index, chunk_count), array(chunk_index))) AS border"
     rows = cut_into_blocks(held.selectExpr(*MESSAGE, borders), MESSAGE, ["border"])
-    gaps = max_before(rows, MESSAGE, ["border"], previous="border").selectExpr(
+    gaps = with_running(rows, MESSAGE, ["border"], previous=max_before("border")).selectExpr(
         *MESSAGE, "coalesce(previous + 1, 0) AS first_index", "border - 1 AS last_index"
     )
     return gaps.where("first_index <= last_index")
@@ -125,7 +125,7 @@ def deliveries_with_reuse(chunks: DataFrame) -> DataFrame:
         "ends_with.turn.frame_id", "struct(ends_with.turn, int(n_steps + 1) AS delivery_no) AS closes"
     )
 
-    ahead = min_after(rows.join(ends, "frame_id", "left"), same_count, ARRIVAL, closed_later="closes")
+    ahead = with_running(rows.join(ends, "frame_id", "left"), same_count, ARRIVAL, closed_later=min_after("closes"))
     used = (
         ahead.selectExpr("frame_id", "next_copy", "coalesce(closes, closed_later) AS delivery")
         .where("delivery IS NOT NULL AND coalesce(next_copy.turn > delivery.turn, true)")
@@ -180,14 +180,16 @@ def _possible_messages(chunks: DataFrame) -> DataFrame:
     """
     same_count = [*MESSAGE, "chunk_count"]
     rows = cut_into_blocks(chunks.select(*same_count, "chunk_index", *ARRIVAL), MESSAGE, ARRIVAL)
-    rows = min_after(rows, MESSAGE, ARRIVAL, following=_TURN)
+    rows = with_running(rows, MESSAGE, ARRIVAL, following=min_after(_TURN))
     rows = rows.selectExpr("*", f"struct({_TURN} AS turn, following.frame_id AS next_id) AS chunk").drop("following")
 
     firsts = aggregate(rows, [*same_count, "chunk_index"], "min(chunk) AS first")
     covered = aggregate(firsts, same_count, "IF(count(*) = chunk_count, max(first), NULL) AS first_end")
 
-    rows = min_after(rows, [*same_count, "chunk_index"], ARRIVAL, next_copy="chunk")
-    rows = max_before(rows, same_count, ARRIVAL, awaited="next_copy", misses_index="next_copy IS NULL")
+    rows = with_running(rows, [*same_count, "chunk_index"], ARRIVAL, next_copy=min_after("chunk"))
+    rows = with_running(
+        rows, same_count, ARRIVAL, awaited=max_before("next_copy"), misses_index=max_before("next_copy IS NULL")
+    )
     ends_with = "IF(first_end IS NULL OR misses_index <=> true, NULL, greatest(first_end, awaited)) AS ends_with"
     possible = lookup_join(rows, covered, same_count).selectExpr("*", ends_with)
     return possible.drop("chunk", "awaited", "misses_index", "first_end")

@@ -5,99 +5,103 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tablelens.functions.text import comparison_key
-from tablelens.operators.key_classifier import described_candidates
-from tablelens.operators.overlap import containment
-from tablelens.operators.relational import aggregate, broadcast_if_small
+from tablelens.operators.key_classifier import with_name_evidence
+from tablelens.operators.overlap import containment, nearly_included
+from tablelens.operators.relational import aggregate, broadcast_if_small, with_computed
 from tablelens.sources.tables import literal_table
 from tablelens.sources.text_tables import TextTables
 from tablelens.sources.workspace import materialize
 
+# Exports are dirty, so a key need only tell this share of the records apart.
+MIN_UNIQUENESS = 0.98
 MIN_CONFIDENCE = 0.6
 
 # Three independent reasons to believe in a foreign key, each with how far it goes on its own: the names
 # agree, most of the key is in use, or no other key would do. Orphan values then lower the result.
 CONFIDENCE = """n_shared / n_values * (1
-    - (1 - 0.8 * int(names_table OR lhs.column_name = rhs.column_name))
-    * (1 - IF(is_primary_key, 0.5, 0.9) * coverage)
-    * (1 - 0.7 * int(n_rivals = 0)))"""
+    - (1 - 0.8 * int(names_table OR same_name))
+    * (1 - IF(is_primary_key, 0.5, 0.9) * n_shared / referenced_values)
+    * (1 - 0.7 * int(n_rivals = 0 AND NOT is_primary_key)))"""
 
 
 def propose_schema(tables: TextTables) -> DataFrame:
-    """``(table_name, kind, column_names, referenced_table, referenced_column, confidence)``.
+    """``(table_name, kind, column_names, confidence, referenced_table, referenced_column)``.
 
-    Every table gets a row of kind ``primary_key``, for one or two columns, or ``no_key``. Rows of kind
-    ``foreign_key`` are consistent with those: a column has at most one, it points at a proposed primary
-    key, and primary keys never point at each other in a circle. Repeated records count once.
+    Every table gets a row of kind ``primary_key``, whose confidence is the share of records that it tells
+    apart, or ``no_key`` if it has no values. Rows of kind ``foreign_key`` are consistent with those: a
+    column has at most one, it points at a proposed primary key of one column, and primary keys never
+    point at each other in a circle. Repeated records count once.
     """
-    keys = f"transform(fields, field -> {comparison_key(tables.value_of('field'))}) AS fields"
-    tables = replace(tables, records=materialize(tables.records.selectExpr("table_no", keys).distinct()))
+    tables = replace(tables, records=materialize(tables.compact().records.distinct()))
     pairs = materialize(containment(tables.cells()))
     primary_keys = materialize(_primary_keys(tables, pairs))
 
     names = [{"table_name": header.table} for header in tables.headers]
     per_table = literal_table(pairs.sparkSession, names, "table_name STRING").join(primary_keys, "table_name", "left")
     return per_table.selectExpr(
-        "table_name", "nvl2(column_names, 'primary_key', 'no_key') AS kind", "column_names"
+        "table_name", "nvl2(column_names, 'primary_key', 'no_key') AS kind", "column_names", "confidence"
     ).unionByName(_foreign_keys(tables, pairs, primary_keys), allowMissingColumns=True)
 
 
 def _primary_keys(tables: TextTables, pairs: DataFrame) -> DataFrame:
-    """The key that ends furthest left in each header; a late unique column is often so by accident."""
-    filled = pairs.where("dependent_id = referenced_id AND n_cells = n_records").selectExpr(
-        "dependent_id AS column_id", f"inline(array({tables.origin_of('dependent_id')}))", "n_values", "n_records"
-    )
+    """Of single columns and runs of leading columns, the key that ends furthest left.
+
+    A late column that is unique is often so by accident. If nothing is unique enough, the best will do.
+    """
     in_header = "OVER (PARTITION BY table_no ORDER BY place)"
-    columns = filled.selectExpr(
-        "*",
-        f"bool_or(n_values = n_records) {in_header} AS has_key",
-        f"collect_list(struct(place, column_name, n_values)) {in_header} AS so_far",
-    )
-    singles = filled.where("n_values = n_records").selectExpr(
-        "table_name", "array(place) AS rank", "column_name", "column_id"
+    columns = pairs.where("dependent_id = referenced_id").selectExpr(
+        "dependent_id AS column_id", f"inline(array({tables.origin_of('dependent_id')}))", "n_values", "n_records"
     )
+    runs = columns.selectExpr(
+        "table_no",
+        "table_name",
+        "place",
+        "n_records",
+        f"array_join(collect_list(column_name) {in_header}, ', ') AS column_name",
+        f"max(n_values / n_records) {in_header} < {MIN_UNIQUENESS} AS lacks_key",
+    ).where("place > 0 AND lacks_key")
 
-    twos = columns.where("NOT has_key").selectExpr("* EXCEPT (so_far)", "explode(so_far) AS first")
-    twos = twos.where("first.place < place AND double(first.n_values) * n_values >= n_records").selectExpr(
-        "table_no", "table_name", "place", "first.place AS first_place", "concat(first.column_name, ', ', column_name) AS names"
+    run = ["table_no", "place"]
+    leading = with_computed(
+        tables.records.join(broadcast_if_small(runs.select(*run), len(tables.column_names())), "table_no"),
+        values="array_compact(slice(fields, 1, place + 1))",
     )
-    n_possible = sum(len(header.columns) ** 2 for header in tables.headers)
-    candidate = ["table_no", "first_place", "place"]
-    projected = tables.records.join(broadcast_if_small(twos.select(*candidate), n_possible), "table_no")
-    repeats = aggregate(projected, [*candidate, "fields[first_place]", "fields[place]"], "count(*) AS n").where("n > 1")
-    unique = twos.join(repeats.select(*candidate).distinct(), candidate, "left_anti")
-
-    found = singles.union(unique.selectExpr("table_name", "array(place, first_place)", "names", "NULL"))
-    return aggregate(
-        found, ["table_name"], "min_by(column_name, rank) AS column_names", "min_by(column_id, rank) AS column_id"
+    counted = aggregate(
+        leading.where(
+            "size(values) = place + 1"
+        ), run, f"count(DISTINCT {comparison_key('to_json(values)')}) AS n_values"
     )
 
+    candidates = columns.where("n_values > 0").unionByName(runs.join(counted, run), allowMissingColumns=True)
+    rank = f"struct(-least(n_values / n_records, {MIN_UNIQUENESS}), place, column_id IS NULL)"
+    key = "struct(column_name AS column_names, column_id, n_values / n_records AS confidence)"
+    return aggregate(candidates, ["table_name"], f"min_by({key}, {rank}) AS best").select("table_name", "best.*")
+
 
 def _foreign_keys(tables: TextTables, pairs: DataFrame, primary_keys: DataFrame) -> DataFrame:
-    to_keys = pairs.join(primary_keys.selectExpr("column_id AS referenced_id"), "referenced_id", "left_semi")
+    key_ids = primary_keys.select("column_id")
     candidates = (
-        described_candidates(tables, to_keys)
-        .join(primary_keys.selectExpr("column_id AS dependent_id", "true AS is_primary_key"), "dependent_id", "left")
+        with_name_evidence(nearly_included(pairs), tables)
+        .join(key_ids.toDF("referenced_id"), "referenced_id")
+        .join(key_ids.selectExpr("column_id AS dependent_id", "true AS is_primary_key"), "dependent_id", "left")
         .fillna({"is_primary_key": False})
         .selectExpr("*", "count(*) OVER (PARTITION BY dependent_id) - 1 AS n_rivals")
-        .selectExpr("*", f"round({CONFIDENCE}, 3) AS confidence")
+        .selectExpr("*", f"{CONFIDENCE} AS confidence")
     )
     # Among primary keys, links only go up one order of size, popularity and name, so none can loop.
     support = aggregate(candidates, ["referenced_id"], "count_if(names_table) AS support")
-    ranked = candidates.join(support, "referenced_id").join(
-        support.toDF("dependent_id", "own_support"), "dependent_id", "left"
-    )
     goes_up = "(referenced_values, support, referenced_id) > (n_values, coalesce(own_support, 0), dependent_id)"
-    best = aggregate(
-        ranked.where(f"confidence >= {MIN_CONFIDENCE} AND (NOT is_primary_key OR {goes_up})"),
-        ["lhs"],
-        "max_by(rhs, struct(confidence, support, referenced_id)) AS rhs",
-        "max(confidence) AS confidence",
+    allowed = (
+        candidates.join(support, "referenced_id")
+        .join(support.toDF("dependent_id", "own_support"), "dependent_id", "left")
+        .where(f"confidence >= {MIN_CONFIDENCE} AND (NOT is_primary_key OR {goes_up})")
     )
-    return best.selectExpr(
+    best = "max_by(rhs, struct(confidence, support, referenced_id)) AS rhs"
+    return aggregate(allowed, ["lhs"], best, "max(confidence) AS confidence").selectExpr(
         "lhs.table_name",
         "'foreign_key' AS kind",
         "lhs.column_name AS column_names",
+        "confidence",
         "rhs.table_name AS referenced_table",
         "rhs.column_name AS referenced_column",
-        "confidence",
     )

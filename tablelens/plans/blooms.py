@@ -60,7 +60,7 @@ def bloom_probe(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 
 def bloom_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag each element as new if its bucket was still unset: deduplication in fixed space."""
-    elements = offered_elements(spark, data_dir)
+    elements = offered_elements(spark, data_dir).select("blob_id", "filter_id", "offered_at", "fingerprint")
     flagged = bloom.flag_first_seen(elements, "fingerprint", BloomSpec(), ["filter_id"], ["offered_at", "blob_id"])
     return flagged.select("blob_id", "filter_id", "bucket", "is_new")
 

@@ -29,11 +29,19 @@ def split_payloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, chunk_bytes: int = 1024
 ) -> DataFrame:
     """Store the UTF-8 bytes of every document as numbered chunks."""
-    documents = read_table(spark, data_dir, "documents").selectExpr("doc_id AS message_id", "binary(text) AS payload")
-    stored = write_table(chunks.split(documents, chunk_bytes), out_dir or new_folder(spark, "document-chunks"))
+    pieces = chunks.split(_document_payloads(spark, data_dir), chunk_bytes)
+    stored = write_table(pieces, out_dir or new_folder(spark, "document-chunks"))
     return stored.selectExpr("message_id", "chunk_index", "chunk_count", *DATA_SUMMARY)
 
 
+def document_round_trip(spark: SparkSession, data_dir: str, chunk_bytes: int = 1024) -> DataFrame:
+    """Cut every document into small chunks, through its characters if need be, and decode it again."""
+    joined = chunks.join(materialize(chunks.split(_document_payloads(spark, data_dir), chunk_bytes)))
+    return joined.selectExpr(
+        "message_id AS doc_id", "chunk_count", "length(decode(payload, 'UTF-8')) AS n_chars", *PAYLOAD_SUMMARY
+    )
+
+
 def message_send(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cut payloads into frames for an outbox, and quarantine the messages whose id fits no header."""
     messages = read_table(spark, data_dir, "messages")
@@ -128,14 +136,9 @@ def reassemble_incremental(
 
 def chunk_dedup_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each distinct chunk once, with a manifest to rebuild every message, and show the sharing."""
-    addressed = chunks.split(read_table(spark, data_dir, "messages")).selectExpr("*", *DATA_SUMMARY)
-    stored = write_tables(
-        out_dir or new_folder(spark, "chunk-store"),
-        chunks=aggregate(addressed, ["data_sha256"], "any_value(data) AS data"),
-        manifest=addressed.drop("data"),
-    )
+    _, manifest = _write_chunk_store(spark, data_dir, out_dir)
     return aggregate(
-        stored["manifest"],
+        manifest,
         ["data_sha256", "n_bytes"],
         "count(*) AS n_uses",
         "count(DISTINCT message_id) AS n_messages",
@@ -143,6 +146,12 @@ def chunk_dedup_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def chunk_store_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the payloads deduplicated, and rebuild every one of them from the store and its manifest alone."""
+    restored = chunks.join(chunks.restore(*_write_chunk_store(spark, data_dir, out_dir)))
+    return restored.selectExpr("message_id", *PAYLOAD_SUMMARY)
+
+
 def transfer_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and slow transfer times of whole messages per receiver, from mergeable summaries."""
     return aggregate(
@@ -171,3 +180,13 @@ def received_filter_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
         "n_members AS n_bits_set",
         "sha2(set_bytes, 256) AS merged_sha256",
     )
+
+
+def _document_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").selectExpr("doc_id AS message_id", "binary(text) AS payload")
+
+
+def _write_chunk_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    store, manifest = chunks.deduplicate(chunks.split(read_table(spark, data_dir, "messages")))
+    stored = write_tables(out_dir or new_folder(spark, "chunk-store"), chunks=store, manifest=manifest)
+    return stored["chunks"], stored["manifest"]

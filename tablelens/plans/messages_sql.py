@@ -44,6 +44,11 @@ SPLIT_PAYLOADS = f"""
 SELECT message_id, chunk_index, chunk_count, (strlen(data) // 2)::INT AS n_bytes, sha256(unhex(data)) AS data_sha256
 FROM {chunks_of("(SELECT doc_id AS message_id, hex(encode(text)) AS digits FROM documents)", 1024)}"""
 
+DOCUMENT_ROUND_TRIP = """
+SELECT doc_id, greatest(ceil(strlen(text) / 1024), 1)::INT AS chunk_count, length(text)::INT AS n_chars,
+    strlen(text) AS n_bytes, sha256(text) AS payload_sha256
+FROM documents WHERE text IS NOT NULL"""
+
 MESSAGE_SEND = f"""
 SELECT message_id, chunk_index, chunk_count, sender, receiver,
     octet_length({FRAME})::INT AS frame_length, sha256({FRAME}) AS frame_sha256
@@ -63,6 +68,10 @@ SELECT sha256(unhex(data)) AS data_sha256, (strlen(data) // 2)::INT AS n_bytes,
     count(DISTINCT message_id) AS n_messages, count(DISTINCT receiver) AS n_receivers
 FROM {_MESSAGE_CHUNKS} GROUP BY data"""
 
+CHUNK_STORE_RESTORE = """
+SELECT message_id, octet_length(payload) AS n_bytes, sha256(payload) AS payload_sha256
+FROM messages WHERE payload IS NOT NULL"""
+
 UNFRAME_CHUNKS = f"""{VALID_FRAMES}
 SELECT frame_id,
     CASE WHEN data IS NULL THEN 'no_header' WHEN message_id < 0 THEN 'bad_id' WHEN chunk_count < 1 THEN 'bad_count'

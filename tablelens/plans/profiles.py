@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.operators import foreign_keys, key_classifier, overlap, profiling
 from tablelens.operators.inclusion import attribute_sets
 from tablelens.operators.schema_proposal import propose_schema
+from tablelens.plans.inclusions import WAREHOUSE_TABLES
 from tablelens.plans.inputs import export_tables
+from tablelens.sources.tables import read_tables
+from tablelens.sources.text_tables import TextTables
 from tablelens.sources.workspace import materialize, new_folder, write_table
 
 
@@ -53,6 +56,13 @@ def foreign_key_classifier(spark: SparkSession, data_dir: str, out_dir: str | No
     return key_classifier.score_held_out(candidates, model)
 
 
+def warehouse_key_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the candidate foreign keys of the typed warehouse tables with a model learned from the export."""
+    model = key_classifier.train(key_classifier.labelled_candidates(export_tables(spark, data_dir)))
+    warehouse = TextTables.of(read_tables(spark, data_dir, WAREHOUSE_TABLES, spread=True))
+    return key_classifier.score(key_classifier.labelled_candidates(warehouse), model).drop("declared")
+
+
 def table_join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which tables each table reaches over discovered foreign keys, and in how few joins."""
     return foreign_keys.join_paths(export_tables(spark, data_dir))

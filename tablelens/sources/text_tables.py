@@ -91,6 +91,11 @@ class TextTables:
         """SQL for the value that an element of ``fields`` stands for."""
         return f"IF({field} != '', {field}, NULL)" if self.empty_is_null else field
 
+    def compact(self) -> Self:
+        """Just the records' values, with long ones replaced by digests, for jobs that only compare them."""
+        keys = f"transform(fields, field -> {comparison_key(self.value_of('field'))}) AS fields"
+        return replace(self, records=self.records.selectExpr("table_no", keys))
+
     def column_names(self, qualified: bool = True) -> list[str]:
         """All column names in code point order; a column's number is its place in this list."""
         return sorted({name for header in self.headers for name in header.names(qualified)})

@@ -6,13 +6,11 @@ import struct
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tablelens.operators.chunks import CHUNK_BYTES
 from tablelens.sources.tables import SCHEMAS
+from tests.support import arrow_table
 
 INT_MAX = 2**31 - 1
 START = datetime(2025, 3, 1)
@@ -53,9 +51,7 @@ def quoted(text: str) -> str:
 def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Store tables as Parquet files; returns the folder."""
     for name, table in tables.items():
-        schema = to_arrow_schema(StructType.fromDDL((SCHEMAS | OTHER_SCHEMAS)[name]))
-        records = [dict(zip(schema.names, row, strict=True)) for row in table]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(table, (SCHEMAS | OTHER_SCHEMAS)[name]), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -6,8 +6,22 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def arrow_table(rows: Iterable[Iterable], schema: str) -> pa.Table:
+    """Python rows under a Spark schema."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
+    """Python rows as a DataFrame that needs no Python workers to be read."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def sql(data_dir: str, query: str) -> list[tuple]:

@@ -7,7 +7,7 @@ from tablelens.plans import bitmaps as jobs
 from tablelens.plans import bitmaps_sql
 from tablelens.sources.tables import read_table
 from tests.odd_tables import blob
-from tests.support import bag, sql
+from tests.support import bag, frame_of, sql
 
 SET = ["set_id"]
 
@@ -15,7 +15,7 @@ SET = ["set_id"]
 @pytest.fixture
 def bitmap(spark):
     return lambda *members: bitmaps.build(
-        spark.createDataFrame([(1, m) for m in members], "set_id INT, pos BIGINT"), SET
+        frame_of(spark, [(1, m) for m in members], "set_id INT, pos BIGINT"), SET
     )
 
 
@@ -35,7 +35,7 @@ def test_set_algebra(bitmap, operation, expected):
 
 def test_known_words_sizes_fingerprints_and_bytes(spark, bitmap):
     words = bitmap(0, 3, 64)
-    sizes = bitmaps.sized(spark.createDataFrame([(1, 128), (2, 0)], "set_id INT, capacity BIGINT"), SET)
+    sizes = bitmaps.sized(frame_of(spark, [(1, 128), (2, 0)], "set_id INT, capacity BIGINT"), SET)
 
     assert bag(words) == bag([(1, 0, 9), (1, 1, 1)])
     assert bag(bitmaps.statistics(words, sizes, SET)) == bag([(1, 3, False, 65, 2, 20), (2, 0, True, 0, 0, 4)])
@@ -45,20 +45,20 @@ def test_known_words_sizes_fingerprints_and_bytes(spark, bitmap):
 
 def test_ranges_cross_words_and_segments(spark):
     ranges = [(62, 66), (5, 5), (9, 2), (16_000, 50_000), (20_000, 50_001)]
-    words = bitmaps.from_ranges(spark.createDataFrame(ranges, "lo INT, hi INT"), [], "lo", "hi")
+    words = bitmaps.from_ranges(frame_of(spark, ranges, "lo INT, hi INT"), [], "lo", "hi")
     assert bag(bitmaps.members(words, [])) == bag(zip({pos for span in ranges for pos in range(*span)}))
 
 
 def test_seeking_next_to_the_highest_position(spark, bitmap):
     top = 2**63 - 1
-    probes = spark.createDataFrame([(1, 1, 5), (2, 1, top)], "probe_id INT, set_id INT, pos BIGINT")
+    probes = frame_of(spark, [(1, 1, 5), (2, 1, top)], "probe_id INT, set_id INT, pos BIGINT")
     assert bag(bitmap_order.nearest_members(probes, bitmap(top), SET)) == bag([(1, top, -1), (2, top, top)])
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 3, 8, 13, 300])
 def test_chunks_of_any_size_spell_the_blob_and_give_the_words_back(spark, chunk_bytes):
     original = blob(-1, 0, 0x0102030405060708, *[0] * 70, -(2**63), 1)
-    valid = bitmap_exchange.valid_blobs(spark.createDataFrame([(1, original)], "set_id INT, set_bytes BINARY"))
+    valid = bitmap_exchange.valid_blobs(frame_of(spark, [(1, original)], "set_id INT, set_bytes BINARY"))
     words = bitmap_exchange.from_blobs(valid, SET)
     chunks = bitmap_exchange.to_chunks(words, valid, SET, chunk_bytes)
 

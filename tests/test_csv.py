@@ -11,7 +11,7 @@ from tablelens.sources import line_files
 from tablelens.sources.csv_folder import read_csv_folder, read_csv_tables, write_csv_folder
 from tablelens.sources.delimited_files import read_delimited
 from tablelens.sources.tables import SCHEMAS, read_table
-from tests.support import bag, sql
+from tests.support import bag, frame_of, sql
 
 
 def parse(upload) -> list[list] | None:
@@ -162,6 +162,6 @@ def test_large_files_are_written_and_read_in_parts(spark, odd_dir, tmp_path, mon
 
 @pytest.mark.parametrize("path", ["../up.csv", "/root.csv"])
 def test_paths_may_not_leave_the_folder(spark, tmp_path, path):
-    catalog = spark.createDataFrame([(1, path, "A", None)], SCHEMAS["export_files"])
+    catalog = frame_of(spark, [(1, path, "A", None)], SCHEMAS["export_files"])
     with pytest.raises(ValueError, match="inside the folder"):
-        write_csv_folder(catalog, spark.createDataFrame([], SCHEMAS["export_lines"]), str(tmp_path))
+        write_csv_folder(catalog, frame_of(spark, [], SCHEMAS["export_lines"]), str(tmp_path))

@@ -4,7 +4,7 @@ import random
 from itertools import pairwise
 
 from tablelens.operators import graphs
-from tests.support import bag
+from tests.support import bag, frame_of
 
 EDGES = "a BIGINT, b BIGINT"
 
@@ -13,7 +13,7 @@ def test_components_of_a_shuffled_chain_a_hub_and_loners(spark):
     chain = random.Random(3).sample(range(300), 300)
     edges = [*pairwise(chain), *((399, spoke) for spoke in range(300, 399)), (400, 400), (402, 401), (401, 402)]
 
-    found = graphs.connected_components(spark.range(404), spark.createDataFrame(edges, EDGES), "id")
+    found = graphs.connected_components(spark.range(404), frame_of(spark, edges, EDGES), "id")
     assert bag(found) == bag(enumerate([0] * 300 + [300] * 100 + [400, 401, 401, 403]))
 
 
@@ -23,10 +23,10 @@ def test_shortest_paths_around_a_ring_and_through_a_diamond(spark):
 
     expected = [(a, b, (b - a) % 9, (a + 1) % 9) for a in range(9) for b in range(9) if a != b]
     expected += [(a, b, 1, b) for a, b in diamond] + [(20, 23, 2, 21)]
-    assert bag(graphs.shortest_paths(spark.createDataFrame(ring + diamond, EDGES))) == bag(expected)
+    assert bag(graphs.shortest_paths(frame_of(spark, ring + diamond, EDGES))) == bag(expected)
 
 
 def test_chains_are_followed_from_their_starts_only(spark):
     successors = spark.range(100).selectExpr("id", "id + 3")
-    reached = graphs.follow_chains(spark.createDataFrame([(1,), (500,)], "id BIGINT"), successors)
+    reached = graphs.follow_chains(frame_of(spark, [(1,), (500,)], "id BIGINT"), successors)
     assert bag(reached) == bag([(1 + 3 * n, n) for n in range(34)] + [(500, 0)])

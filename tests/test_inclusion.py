@@ -13,7 +13,11 @@ from tablelens.operators.nary import nary_inclusions
 from tablelens.plans.inclusions import ind_bloom_candidates, ind_nary, report_folder
 from tablelens.plans.inclusions_sql import EXPORT
 from tablelens.sources.text_tables import TextTables
-from tests.support import bag, fails_once, sql, text_lines
+from tests.support import bag, fails_once, frame_of, sql, text_lines
+
+
+def as_strings(names) -> str:
+    return ", ".join(f"{name} STRING" for name in names)
 
 
 def included(columns: dict[str, set]) -> list[tuple]:
@@ -64,19 +68,19 @@ def test_many_columns_with_masks_and_with_sets(spark, monkeypatch, max_mask_colu
     monkeypatch.setattr(inclusion, "MAX_MASK_COLUMNS", max_mask_columns)
     rng = random.Random(1)
     columns = {f"c.{n}`": rng.choices([None, "", *"abcdef"], k=4) for n in range(130)}
-    table = spark.createDataFrame(zip(*columns.values()), ", ".join(f"c{n} STRING" for n in range(130))).toDF(*columns)
+    table = frame_of(spark, zip(*columns.values()), as_strings(f"c{n}" for n in range(130))).toDF(*columns)
 
     expected = included({name: set(values) - {None} for name, values in columns.items()})
     assert bag(discover_inclusions({"t": table}, qualified=False)) == bag(expected)
 
 
 def test_typed_values_compare_as_their_text(spark):
-    typed = spark.createDataFrame(
-        [(1, 1, 1.0, 1e21, -1.25e-5, datetime(2025, 3, 9, 2, 30, 0, 500_000))],
+    typed = frame_of(
+        spark, [(1, 1, 1.0, 1e21, -1.25e-5, datetime(2025, 3, 9, 2, 30, 0, 500_000))],
         "i INT, l BIGINT, d DOUBLE, big DOUBLE, small DOUBLE, t TIMESTAMP_NTZ",
     )
     texts = {"d": "1.0", "big": "1" + "0" * 21 + ".0", "small": "-0.0000125", "t": "2025-03-09 02:30:00.5"}
-    written = spark.createDataFrame([tuple(texts.values())], list(texts))
+    written = frame_of(spark, [tuple(texts.values())], as_strings(texts))
 
     equal = [("typed.i", "typed.l"), *((f"typed.{name}", f"text.{name}") for name in texts)]
     assert bag(discover_inclusions({"typed": typed, "text": written})) == bag(equal + [pair[::-1] for pair in equal])
@@ -100,7 +104,7 @@ def test_composite_inclusion_needs_all_its_parts_and_whole_values(spark):
         "glued": (["u", "v"], [("ab", "c")]),
         "cut_elsewhere": (["u", "v"], [("a", "bc"), ("ab", "d"), ("e", "c")]),
     }
-    frames = {name: spark.createDataFrame(rows, header) for name, (header, rows) in tables.items()}
+    frames = {name: frame_of(spark, rows, as_strings(header)) for name, (header, rows) in tables.items()}
 
     found = bag(nary_inclusions(TextTables.of(frames)))
     assert found == bag(holding_mappings(tables))
@@ -121,7 +125,7 @@ def test_bloom_shortlist_misses_nothing_and_adds_little(spark, data_dir):
 def test_index_takes_new_tables_and_survives_stops_and_repeats(spark, tmp_path):
     def cells(**tables: list[str]):
         return TextTables.of(
-            {name: spark.createDataFrame(zip(values), "v STRING") for name, values in tables.items()}
+            {name: frame_of(spark, zip(values), "v STRING") for name, values in tables.items()}
         ).cells()
 
     index = InclusionIndex(spark, str(tmp_path))

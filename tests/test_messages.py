@@ -11,7 +11,7 @@ from tablelens.operators.reassembly import Mailbox
 from tablelens.plans import messages, messages_sql
 from tablelens.plans.inputs import received_chunks
 from tablelens.sources.tables import read_table
-from tests.support import bag, fails_once, sql
+from tests.support import bag, fails_once, frame_of, sql
 
 MESSAGE = "message_id BIGINT, payload BINARY"
 
@@ -35,8 +35,8 @@ def deliveries(data_dir: str) -> list[tuple]:
 
 
 def test_frame_layout(spark):
-    chunk = spark.createDataFrame(
-        [(7, 3, 1, b"AB")], "message_id BIGINT, chunk_count INT, chunk_index INT, data BINARY"
+    chunk = frame_of(
+        spark, [(7, 3, 1, b"AB")], "message_id BIGINT, chunk_count INT, chunk_index INT, data BINARY"
     )
     assert chunks.frame(chunk).first().frame_bytes == bytes.fromhex("00000007 00000003 00000001 4142")
     with pytest.raises(Exception, match="does not fit"):
@@ -45,7 +45,7 @@ def test_frame_layout(spark):
 
 def test_twenty_mebibytes_survive_shuffling_and_copies(spark):
     payload = random.Random(0).randbytes(20 << 20)
-    frames = chunks.send(spark.createDataFrame([(1, payload)], MESSAGE)).select("frame_bytes")
+    frames = chunks.send(frame_of(spark, [(1, payload)], MESSAGE)).select("frame_bytes")
 
     assert bag(frames.selectExpr("length(frame_bytes)")) == {(260_000,): 80, (172_492,): 1}
     assert chunks.join(chunks.valid_chunks(frames.union(frames).repartition(5))).first().payload == payload
@@ -54,7 +54,7 @@ def test_twenty_mebibytes_survive_shuffling_and_copies(spark):
 @pytest.mark.parametrize("chunk_bytes", [1, 3, 1024])
 def test_join_undoes_split_for_complete_messages_only(spark, chunk_bytes):
     rows = list(enumerate([b"", b"\0", "é🜁".encode() * 700]))
-    pieces = chunks.split(spark.createDataFrame([*rows, (8, None), (9, bytes(2000))], MESSAGE), chunk_bytes)
+    pieces = chunks.split(frame_of(spark, [*rows, (8, None), (9, bytes(2000))], MESSAGE), chunk_bytes)
 
     joined = chunks.join(pieces.where("NOT (message_id = 9 AND chunk_index = 1)"))
     assert bag(joined.drop("chunk_count")) == bag(rows)
@@ -104,13 +104,14 @@ def test_receiving_keeps_the_incomplete_and_the_invalid(spark, odd_dir, tmp_path
     assert bag(quarantine) == bag(sql(odd_dir, invalid))
 
 
-def test_manifest_rebuilds_every_message_from_the_chunk_store(spark, odd_dir, tmp_path):
+def test_manifest_rebuilds_every_message_from_the_chunk_store(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(chunks, "RESTORED_BYTES_PER_TASK", 100_000)
     messages.chunk_dedup_store(spark, odd_dir, str(tmp_path))
     store, manifest = (spark.read.parquet(str(tmp_path / name)) for name in ("chunks", "manifest"))
 
     assert store.count() == store.select("data").distinct().count() < manifest.count()
     sent = read_table(spark, odd_dir, "messages").select("message_id", "payload").dropna()
-    assert bag(chunks.join(manifest.join(store, "data_sha256")).drop("chunk_count")) == bag(sent)
+    assert bag(chunks.join(chunks.restore(store, manifest)).drop("chunk_count")) == bag(sent)
 
 
 def test_mailbox_delivers_once_across_stops_and_repeats(spark, odd_dir, tmp_path):

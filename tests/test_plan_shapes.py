@@ -28,7 +28,7 @@ def test_large_group_is_cut_into_bounded_blocks(spark, monkeypatch):
 
     blocks = ordered.cut_into_blocks(rows, ["key"], ["id"])
     assert blocks.groupBy(ordered.BLOCK).count().where("count > 1000").isEmpty()
-    previous = ordered.max_before(blocks, ["key"], ["id"], previous="id")
+    previous = ordered.with_running(blocks, ["key"], ["id"], previous=ordered.max_before("id"))
     assert previous.where("NOT previous <=> IF(key = 0 AND id > 0, id - 3, NULL)").isEmpty()
 
 

@@ -84,6 +84,21 @@ def test_held_out_scores_are_those_of_a_model_trained_without_the_table(spark, s
     assert apart and apart <= bag(key_classifier.score_held_out(candidates, key_classifier.train(candidates)))
 
 
+def test_model_carries_over_to_other_tables(spark, sample_dir):
+    scored = profiles.warehouse_key_scores(spark, sample_dir).orderBy("score").collect()
+    best = {row.dependent: row.referenced for row in scored if row.score > 0.5}
+
+    assert best.items() >= {
+        ("nation.n_regionkey", "region.r_regionkey"),
+        ("customer.c_nationkey", "nation.n_nationkey"),
+        ("supplier.s_nationkey", "nation.n_nationkey"),
+        ("orders.o_custkey", "customer.c_custkey"),
+        ("lineitem.l_orderkey", "orders.o_orderkey"),
+        ("lineitem.l_partkey", "part.p_partkey"),
+        ("lineitem.l_suppkey", "supplier.s_suppkey"),
+    }
+
+
 def test_proposal_is_consistent(spark, data_dir):
     proposal = profiles.schema_proposal(spark, data_dir).collect()
     headers = dict(sql(data_dir, f"{EXPORT} SELECT table_name, header FROM export_tables"))
@@ -92,10 +107,11 @@ def test_proposal_is_consistent(spark, data_dir):
     links = [row for row in proposal if row.kind == "foreign_key"]
 
     assert sorted(row.table_name for row in proposal if row.kind != "foreign_key") == sorted(headers)
-    for table, key in primary.items():
-        places = [headers[table].index(name) for name in key.split(", ")]
-        values = [tuple(fields[place] for place in places) for name, fields in records if name == table]
-        assert len(set(values)) == len(values) and not any(None in value for value in values)
+    for row in (row for row in proposal if row.kind == "primary_key"):
+        own = [dict(zip(headers[name], fields)) for name, fields in records if name == row.table_name]
+        keys = {tuple(map(record.get, row.column_names.split(", "))) for record in own}
+        assert row.confidence == sum(None not in key for key in keys) / len(own)
+    assert set(primary) == {name for name, _ in records}
     assert all(primary[row.referenced_table] == row.referenced_column for row in links)
     targets = {(row.table_name, row.column_names): [(row.referenced_table, row.referenced_column)] for row in links}
     assert len(targets) == len(links)
@@ -105,11 +121,13 @@ def test_proposal_is_consistent(spark, data_dir):
 def test_proposal_finds_the_declared_keys_without_reading_them(spark, sample_dir):
     tables = export_tables(spark, sample_dir)
     documented = {header.table for header in tables.headers if header.foreign_keys is not None}
+    proposal = profiles.schema_proposal(spark, sample_dir).collect()
     proposed = {
         (f"{row.table_name}.{row.column_names}", f"{row.referenced_table}.{row.referenced_column}")
-        for row in profiles.schema_proposal(spark, sample_dir).collect()
+        for row in proposal
         if row.kind == "foreign_key" and row.table_name in documented
     }
 
     right = proposed & set(tables.foreign_keys())
     assert len(right) >= 0.85 * len(proposed) and len(right) >= 0.85 * len(tables.foreign_keys())
+    assert all(row.confidence >= 0.95 for row in proposal if row.kind == "primary_key")

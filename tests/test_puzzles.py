@@ -15,7 +15,7 @@ from tablelens.plans import puzzles, puzzles_sql
 from tablelens.sources import files
 from tablelens.sources.tables import read_table
 from tests.odd_tables import digest
-from tests.support import bag, fails_once, final_plan, sql, text_lines
+from tests.support import bag, fails_once, final_plan, frame_of, sql, text_lines
 
 PUZZLE = "puzzle_id BIGINT, alphabet STRING, word_length INT, digest STRING, hints ARRAY<STRING>"
 
@@ -26,13 +26,13 @@ def orderings(letters: str) -> list[tuple]:
 
 def test_hint_space_has_every_ordering_once(spark):
     alphabets = ["a", "ab", " ;é🜁", "abcde", "*abcde🜁"]
-    space = keyspace.hint_space(spark.createDataFrame(zip(alphabets), "letters STRING"), 100_000)
+    space = keyspace.hint_space(frame_of(spark, zip(alphabets), "letters STRING"), 100_000)
     assert bag(space) == bag(row for letters in alphabets for row in orderings(letters))
 
 
 def test_word_space_has_every_word_once(spark):
     spaces = [("a", 1), ("a", 64), ("ab", 1), ("ab", 15), (" é🜁", 4), ("abcdefghijklmnopqrst", 3)]
-    words = keyspace.word_space(spark.createDataFrame(spaces, "letters STRING, word_length INT"), 100_000)
+    words = keyspace.word_space(frame_of(spark, spaces, "letters STRING, word_length INT"), 100_000)
     expected = [
         (*space, word, digest(word)) for space in spaces for word in map("".join, product(space[0], repeat=space[1]))
     ]
@@ -49,7 +49,7 @@ def test_budget_is_exact_for_every_size(spark):
         (nth, "abcdefghijklmnopqrst"[:n], length, digest(""), ["h"] * h) for nth, (n, length, h) in enumerate(sizes)
     ]
 
-    found = hint_budgets(spark.createDataFrame(rows, PUZZLE)).select("puzzle_id", "threshold", "budget")
+    found = hint_budgets(frame_of(spark, rows, PUZZLE)).select("puzzle_id", "threshold", "budget")
     assert bag(found) == bag((nth, *budget(*size)) for nth, size in enumerate(sizes))
     assert budget(11, 10, 9) == (39_916_800, 6)
 
@@ -63,7 +63,7 @@ def test_largest_alphabet_and_largest_word_space(spark):
         (3, alphabet, 7, digest("A" * 7), []),
     ]
 
-    solved = recovery.solve(spark.createDataFrame(rows, PUZZLE)).select("puzzle_id", "status", "plaintext")
+    solved = recovery.solve(frame_of(spark, rows, PUZZLE)).select("puzzle_id", "status", "plaintext")
     assert bag(solved) == bag([(1, "solved", "JCCJCJJJCC"), (2, "solved", "9081726"), (3, "too_large", None)])
 
 
@@ -75,7 +75,7 @@ def test_same_answers_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch)
 
 def test_many_puzzles_over_few_candidates(spark):
     rows = [(n, "abc", 2, digest("ba"), [digest("ab")]) for n in range(50)]
-    assert bag(recovery.solve(spark.createDataFrame(rows, PUZZLE)).select("plaintext")) == {("ba",): 50}
+    assert bag(recovery.solve(frame_of(spark, rows, PUZZLE)).select("plaintext")) == {("ba",): 50}
 
 
 @pytest.mark.parametrize(
@@ -123,14 +123,14 @@ def test_hint_table_grows_only_by_new_alphabets(spark, tmp_path):
     hints = HintTable(spark, str(tmp_path))
     for load, alphabets in enumerate([["abc"], ["cba", "xy"], ["yx"]]):
         hints.extend(
-            load, spark.createDataFrame([(1, alphabet, 1, digest(""), None) for alphabet in alphabets], PUZZLE)
+            load, frame_of(spark, [(1, alphabet, 1, digest(""), None) for alphabet in alphabets], PUZZLE)
         )
 
     assert bag(hints.table.read_loads(hints.table.loads()).select("letters", "load")) == {("abc", 0): 6, ("xy", 1): 2}
 
 
 def test_stopped_run_leaves_nothing_and_finished_puzzles_are_not_redone(spark, tmp_path):
-    queue = spark.createDataFrame([(n % 3, "ab", 1, digest("abc"[n % 3]), None) for n in range(6)], PUZZLE)
+    queue = frame_of(spark, [(n % 3, "ab", 1, digest("abc"[n % 3]), None) for n in range(6)], PUZZLE)
     solutions = Solutions(spark, str(tmp_path))
     solutions.finish(1, queue.where("puzzle_id = 0"))
     with fails_once(files, "publish"):

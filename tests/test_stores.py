@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from tablelens.plans.catalog import JOBS
 from tablelens.sources import files, workspace
 from tablelens.sources.stores import AppendTable, KeyedTable, SnapshotTable
-from tests.support import bag, fails_once
+from tests.support import bag, fails_once, frame_of
 
 
 def test_load_is_whole_or_absent_and_counts_once(spark, tmp_path):
@@ -41,7 +41,7 @@ def test_upserts_and_deletes_across_snapshots(spark, tmp_path):
     loads = [{1: "a", 2: "b"}, {1: None, 3: "c"}, {1: "d", 3: None}, {2: None}, {}, {2: "e", 9: None}]
     current = {}
     for load, changes in enumerate(loads):
-        rows = spark.createDataFrame(changes.items(), "key INT, value STRING")
+        rows = frame_of(spark, changes.items(), "key INT, value STRING")
         assert table.upsert(load, rows, delete_when="value IS NULL")
         assert not table.upsert(load, rows) and not table.upsert(0, rows)
 

@@ -16,7 +16,7 @@ from tablelens.streaming import replay
 from tablelens.streaming.foreign_keys import OrphanMonitor
 from tablelens.streaming.messages import Reassembler
 from tests.odd_tables import START
-from tests.support import bag, sql
+from tests.support import bag, frame_of, sql
 
 STREAM_JOBS = jobs_of(streams)
 
@@ -91,9 +91,9 @@ def test_orphans_are_current_after_each_batch(spark, tmp_path):
     catalog = [(1, "child.csv", "P", [("P", "parent", "ID")]), (2, "parent.csv", "ID", None)]
 
     def land(*lines):
-        rows = spark.createDataFrame([(0, file_id, text, START) for file_id, text in lines], SCHEMAS["export_lines"])
+        rows = frame_of(spark, [(0, file_id, text, START) for file_id, text in lines], SCHEMAS["export_lines"])
         rows.write.mode("append").parquet(str(tmp_path / "lines"))
-        job = OrphanMonitor(spark, str(tmp_path / "job"), spark.createDataFrame(catalog, SCHEMAS["export_files"]))
+        job = OrphanMonitor(spark, str(tmp_path / "job"), frame_of(spark, catalog, SCHEMAS["export_files"]))
         job.drain(spark.readStream.schema(rows.schema).parquet(str(tmp_path / "lines")))
         return dict(job.orphans.read().select("orphan_value", "n_cells").collect())
 
