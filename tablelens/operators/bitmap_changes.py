@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.ordered import BLOCK, cut_into_blocks
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 
 _TURN = "struct(changed_at, change_id)"
 _SINGLE_BIT_OPS = "('set', 'clear', 'flip')"

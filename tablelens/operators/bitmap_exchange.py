@@ -9,7 +9,7 @@ from tablelens.functions.binary import int32_hex, int64_hex, read_int64, slices
 from tablelens.functions.sql import ceil_div
 from tablelens.operators import bitmaps
 from tablelens.operators.chunks import CHUNK_BYTES, JOINED_DATA
-from tablelens.operators.relational import aggregate, with_computed
+from tablelens.relational import aggregate, with_computed
 from tablelens.sources.workspace import materialize
 
 # Sparse sets are mostly zeros, which are skipped this many words at a time.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.operators import bitmaps
 from tablelens.operators.ordered import cut_into_blocks, max_before, min_after, with_running
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 
 _LAST_WORD_IDX = (1 << 57) - 1
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.graphs import connected_components
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.workspace import materialize
 
 # Where the result itself is a list of pairs, about this many sets are paired up in one piece of work.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.functions import bits, blobs
 from tablelens.functions.sql import ceil_div
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 
 # Long ranges and whole sets are handled in segments of 2^14 positions, or 256 words.
 SEGMENT_BITS = 14

@@ -14,7 +14,7 @@ from tablelens.functions.sql import literal
 from tablelens.functions.text import comparison_key
 from tablelens.operators import bitmaps
 from tablelens.operators.bitmap_exchange import valid_blobs
-from tablelens.operators.relational import aggregate, broadcast_if_small, lookup_join, with_computed
+from tablelens.relational import aggregate, broadcast_if_small, lookup_join, with_computed
 from tablelens.sources import files
 from tablelens.sources.stores import KeyedTable
 from tablelens.sources.workspace import materialize, write_table

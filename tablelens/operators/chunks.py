@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from tablelens.functions.binary import int32_hex, read_int32, slices
 from tablelens.functions.sql import ceil_div
-from tablelens.operators.relational import aggregate, lookup_join, with_computed
+from tablelens.relational import aggregate, lookup_join, with_computed
+from tablelens.sources.workspace import materialize
 
 # The channel's limit on a frame, and how it divides into header and data.
 FRAME_BYTES = 260_000
@@ -40,9 +41,12 @@ def join(chunks: DataFrame, keys: Sequence[str] = ("message_id",)) -> DataFrame:
     Chunks may come in any order and more than once. Only complete messages are ever gathered.
     """
     message = [*keys, "chunk_count"]
-    complete = aggregate(chunks, message, "count(DISTINCT chunk_index) AS n_chunks").where("n_chunks = chunk_count")
-    once = aggregate(chunks, [*message, "chunk_index"], "min(data) AS data")
-    return aggregate(lookup_join(once, complete, message), message, f"{JOINED_DATA} AS payload")
+    counts = aggregate(chunks, message, "count(DISTINCT chunk_index) AS n_chunks")
+    # Once stored, the few incomplete messages are known to be few, and cost the data no shuffle.
+    incomplete = materialize(counts.where("n_chunks < chunk_count"))
+    whole = lookup_join(chunks, incomplete, message, "left_anti")
+    once = aggregate(whole, [*message, "chunk_index"], "min(data) AS data")
+    return aggregate(once, message, f"{JOINED_DATA} AS payload")
 
 
 def frame(chunks: DataFrame) -> DataFrame:

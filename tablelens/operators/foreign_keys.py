@@ -8,7 +8,7 @@ from tablelens.functions.sql import constant
 from tablelens.functions.text import comparison_key
 from tablelens.operators.graphs import shortest_paths
 from tablelens.operators.overlap import containment, nearly_included
-from tablelens.operators.relational import aggregate, broadcast_if_small
+from tablelens.relational import aggregate, broadcast_if_small
 from tablelens.sources.text_tables import Cells, TextTables
 from tablelens.sources.workspace import materialize_measured
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.workspace import materialize_measured
 
 

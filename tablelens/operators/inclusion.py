@@ -16,7 +16,7 @@ from tablelens.functions.bits import WORD_BITS, bit_mask, has_bit, word_index
 from tablelens.functions.sql import constant, indexes
 from tablelens.functions.text import normalized
 from tablelens.operators import bitmaps
-from tablelens.operators.relational import aggregate
+from tablelens.relational import aggregate
 from tablelens.sources.text_tables import Cells, NumberedColumns, TextTables
 from tablelens.sources.workspace import materialize
 

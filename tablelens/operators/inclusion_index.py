@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.functions.sql import constant
 from tablelens.operators.inclusion import AttributeSets, inclusions
-from tablelens.operators.relational import aggregate
+from tablelens.relational import aggregate
 from tablelens.sources.stores import AppendTable, KeyedTable, SnapshotTable
 from tablelens.sources.text_tables import Cells
 from tablelens.sources.workspace import concurrently, materialize, temporary_tables

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from tablelens.functions.sql import constant, literal
 from tablelens.operators.foreign_keys import pointing_at_keys
 from tablelens.operators.overlap import NEARLY_ALL_PERCENT, containment
-from tablelens.operators.relational import aggregate
+from tablelens.relational import aggregate
 from tablelens.sources.text_tables import TextTables
 
 # What the model knows of a candidate. The trait "any" is shared by all and so counts the examples.

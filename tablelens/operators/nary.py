@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tablelens.operators.inclusion import attribute_sets, included_ids
-from tablelens.operators.relational import aggregate, broadcast_if_small, union_all, with_computed
+from tablelens.relational import aggregate, broadcast_if_small, union_all, with_computed
 from tablelens.sources.text_tables import TextTables
 from tablelens.sources.workspace import materialize, materialize_measured
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelens.operators.relational import lookup_join
+from tablelens.relational import lookup_join
 from tablelens.sources.workspace import materialize, materialize_measured
 
 BLOCK = "_block"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.operators.graphs import connected_components
 from tablelens.operators.inclusion import AttributeSets
-from tablelens.operators.relational import aggregate, broadcast_if_small
+from tablelens.relational import aggregate, broadcast_if_small
 from tablelens.sources.text_tables import Cells
 from tablelens.sources.workspace import materialize
 

@@ -6,7 +6,7 @@ from tablelens.operators import bitmaps
 from tablelens.operators.bloom import BloomFilters, BloomSpec
 from tablelens.operators.inclusion import attribute_sets, inclusions
 from tablelens.operators.overlap import overlaps
-from tablelens.operators.relational import aggregate
+from tablelens.relational import aggregate
 from tablelens.sources.text_tables import Cells, TextTables
 from tablelens.sources.workspace import materialize
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import recovery
-from tablelens.operators.relational import aggregate
+from tablelens.relational import aggregate
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.workspace import materialize_measured, temporary_tables
 

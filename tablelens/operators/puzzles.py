@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.functions.delimited import Dialect
 from tablelens.functions.text import is_digest, parse_int
-from tablelens.operators.relational import with_computed
+from tablelens.relational import with_computed
 
 MAX_WORD_LENGTH = 64
 

@@ -15,7 +15,7 @@ from tablelens.functions.text import comparison_key
 from tablelens.operators.chunks import JOINED_DATA
 from tablelens.operators.graphs import follow_chains
 from tablelens.operators.ordered import cut_into_blocks, max_before, min_after, with_running
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, SnapshotTable
 from tablelens.sources.workspace import concurrently, materialize, temporary_tables
 
@@ -57,9 +57,24 @@ def progress(chunks: DataFrame) -> DataFrame:
     )
 
 
-def kept_chunks(chunks: DataFrame, message: Sequence[str] = MESSAGE) -> DataFrame:
+def kept_headers(chunks: DataFrame, message: Sequence[str] = MESSAGE) -> DataFrame:
+    """The header and ``frame_id`` of each chunk that counts, and whether its message is ``complete``.
+
+    ``opens`` marks the chunk that fixed the count.
+    """
+    slots = _slots(chunks, message)
+    by_count = aggregate(slots, [*message, "chunk_count"], "min(first) AS opened", "count(*) = chunk_count AS complete")
+    fixed = aggregate(by_count, message, "min(struct(opened, chunk_count AS expected, complete)) AS fixed")
+    # A plain = would add a null filter to one side only, and the two could no longer share their scan.
+    kept = lookup_join(slots, fixed.select(*message, "fixed.*"), message).where("chunk_count <=> expected")
+    return kept.selectExpr(
+        *message, "chunk_count", "chunk_index", "first.frame_id", "complete", "first = opened AS opens"
+    )
+
+
+def kept_chunks(chunks: DataFrame) -> DataFrame:
     """The chunks that count, each with whether its message is ``complete``. ``frame_id`` must be unique."""
-    return chunks.join(_kept_headers(chunks, message).select("frame_id", "complete"), "frame_id")
+    return chunks.join(kept_headers(chunks).select("frame_id", "complete"), "frame_id")
 
 
 def whole_messages(kept: DataFrame, message: Sequence[str] = MESSAGE) -> DataFrame:
@@ -78,8 +93,8 @@ def missing_ranges(chunks: DataFrame) -> DataFrame:
 
     The gaps are read off the chunks that did come, so a count of two billion costs nothing.
     """
-    held = _kept_headers(chunks, MESSAGE).where("NOT complete")
-    borders = "explode(IF(first = opened, array(chunk_index, chunk_count), array(chunk_index))) AS border"
+    held = kept_headers(chunks).where("NOT complete")
+    borders = "explode(IF(opens, array(chunk_index, chunk_count), array(chunk_index))) AS border"
     rows = cut_into_blocks(held.selectExpr(*MESSAGE, borders), MESSAGE, ["border"])
     gaps = with_running(rows, MESSAGE, ["border"], previous=max_before("border")).selectExpr(
         *MESSAGE, "coalesce(previous + 1, 0) AS first_index", "border - 1 AS last_index"
@@ -164,14 +179,6 @@ def _slots(chunks: DataFrame, message: Sequence[str], *aggregates: str) -> DataF
     return aggregate(chunks, [*message, "chunk_count", "chunk_index"], f"min({_TURN}) AS first", *aggregates)
 
 
-def _kept_headers(chunks: DataFrame, message: Sequence[str]) -> DataFrame:
-    slots = _slots(chunks, message)
-    by_count = aggregate(slots, [*message, "chunk_count"], "min(first) AS opened", "count(*) = chunk_count AS complete")
-    fixed = aggregate(by_count, message, "min(struct(opened, chunk_count AS expected, complete)) AS fixed")
-    kept = lookup_join(slots, fixed.select(*message, "fixed.*"), message).where("chunk_count <=> expected")
-    return kept.selectExpr("*", "first.frame_id")
-
-
 def _possible_messages(chunks: DataFrame) -> DataFrame:
     """Headers with ``ends_with``, the chunk that would complete a message opened by this one, if any.
 

@@ -16,7 +16,7 @@ from tablelens.functions.text import DIGEST_LENGTH
 from tablelens.operators import keyspace
 from tablelens.operators.keyspace import N_ORDERINGS, N_WORDS
 from tablelens.operators.puzzles import DECODING_COST, IS_VALID, MAX_FACTORIAL, N_HINTS
-from tablelens.operators.relational import aggregate, broadcast_if_small
+from tablelens.relational import aggregate, broadcast_if_small
 from tablelens.sources.workspace import materialize, materialize_measured
 
 # A puzzle beyond either limit is reported as too_large instead of being searched.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tablelens.functions.text import comparison_key
 from tablelens.operators.key_classifier import with_name_evidence
 from tablelens.operators.overlap import containment, nearly_included
-from tablelens.operators.relational import aggregate, broadcast_if_small, with_computed
+from tablelens.relational import aggregate, broadcast_if_small, with_computed
 from tablelens.sources.tables import literal_table
 from tablelens.sources.text_tables import TextTables
 from tablelens.sources.workspace import materialize

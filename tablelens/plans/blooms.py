@@ -6,10 +6,10 @@ from tablelens.functions.bits import WORD_BITS
 from tablelens.functions.sql import earlier_than, literal
 from tablelens.operators import bitmap_exchange, bitmaps, bloom, chunks
 from tablelens.operators.bloom import DEFAULT_NUM_BITS, BloomFilters, BloomSpec, MergedFilters
-from tablelens.operators.relational import aggregate, lookup_join
 from tablelens.plans import DEFAULT_CUTOFF
 from tablelens.plans.inputs import offered_elements
 from tablelens.plans.messages import FRAME_SUMMARY
+from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable
 from tablelens.sources.tables import literal_table, read_table, read_tables
 from tablelens.sources.workspace import materialize, materialize_measured, new_folder, write_table, write_tables

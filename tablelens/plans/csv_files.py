@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.operators.relational import aggregate
 from tablelens.plans.inputs import export_tables, write_export_folder
+from tablelens.relational import aggregate
 from tablelens.sources import delimited_files
 from tablelens.sources.csv_folder import load_csv_folder
 from tablelens.sources.tables import read_table

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.operators import bitmaps, chunks
 from tablelens.operators.bloom import bit_set_elements
 from tablelens.operators.puzzles import PUZZLE_COLUMNS
-from tablelens.operators.relational import aggregate
+from tablelens.relational import aggregate
 from tablelens.sources.csv_folder import read_landed_folder, write_csv_folder
 from tablelens.sources.line_files import write_line_files
 from tablelens.sources.tables import read_table

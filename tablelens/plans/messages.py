@@ -6,9 +6,9 @@ from tablelens.functions import blobs
 from tablelens.functions.sql import earlier_than
 from tablelens.operators import bitmap_exchange, chunks, reassembly
 from tablelens.operators.reassembly import MESSAGE, Mailbox
-from tablelens.operators.relational import aggregate
 from tablelens.plans import DEFAULT_CUTOFF
 from tablelens.plans.inputs import received_chunks
+from tablelens.relational import aggregate
 from tablelens.sources.tables import read_table
 from tablelens.sources.workspace import (
     materialize,

@@ -7,9 +7,9 @@ from tablelens.functions.sql import earlier_than
 from tablelens.operators import keyspace, recovery
 from tablelens.operators.puzzle_stores import CurrentPuzzles, HintTable, Solutions
 from tablelens.operators.puzzles import RECORD_FIELDS, hint_budgets, parse_records
-from tablelens.operators.relational import aggregate, union_all
 from tablelens.plans import DEFAULT_CUTOFF
 from tablelens.plans.inputs import write_puzzle_files
+from tablelens.relational import aggregate, union_all
 from tablelens.sources.line_files import record_lines, scan_lines
 from tablelens.sources.tables import read_table, read_tables
 from tablelens.sources.workspace import new_folder, temporary_tables, write_routed, write_table

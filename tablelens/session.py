@@ -17,7 +17,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and iterative jobs run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablelens.functions.delimited import Dialect
 from tablelens.functions.sql import constant, literal
 from tablelens.functions.text import matches
-from tablelens.operators.relational import union_all
+from tablelens.relational import broadcast_if_small, union_all
 from tablelens.sources import files
 from tablelens.sources.line_files import write_line_files
 from tablelens.sources.tables import literal_table
@@ -71,11 +71,10 @@ def read_csv_folder(spark: SparkSession, folder: str) -> TextTables:
         if not entry.is_file
     ]
     if plain := [entry.path for entry in entries if entry.is_file]:
-        names = constant([entry.name for entry in entries], "ARRAY<STRING>")
-        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        scans.append(
-            _scan(spark, plain).selectExpr(f"int(array_position({names}, {name}) - 1) AS table_no", "line_text")
-        )
+        numbers = [{"name": entry.name, "table_no": table_no} for table_no, entry in enumerate(entries)]
+        known = broadcast_if_small(literal_table(spark, numbers, "name STRING, table_no INT"), len(numbers))
+        lines = _scan(spark, plain).selectExpr("*", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name")
+        scans.append(lines.join(known, "name").drop("name"))
     return TextTables(headers, _parse(union_all(scans)), empty_is_null=True)
 
 

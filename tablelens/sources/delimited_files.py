@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.delimited import Dialect, Syntax, try_decode
-from tablelens.operators.relational import with_computed
+from tablelens.relational import with_computed
 
 # The descriptor column for each setting of a ``Dialect``.
 DESCRIPTOR = {

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tablelens.functions.delimited import Dialect, try_decode
 from tablelens.functions.sql import literal
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 
 PART_BYTES = 256 << 20
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tablelens.sources import files
 from tablelens.sources.tables import literal_table
-from tablelens.sources.workspace import materialize
+from tablelens.sources.workspace import materialize, parquet_writer
 
 _LOAD_PREFIX = "load="
 
@@ -47,7 +47,7 @@ class AppendTable:
 
     def append(self, load: int, rows: DataFrame) -> bool:
         """Add a load; returns False, and computes nothing, if the table already has it."""
-        remover = files.write_once(self.spark, self._folder(load), rows.selectExpr(*self.columns).write.parquet)
+        remover = files.write_once(self.spark, self._folder(load), parquet_writer(rows.selectExpr(*self.columns)).save)
         if remover:
             self._removers[load] = remover
         return remover is not None

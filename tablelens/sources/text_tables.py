@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.sql import constant, identifier
 from tablelens.functions.text import as_text, comparison_key
-from tablelens.operators.relational import union_all
+from tablelens.relational import union_all
 
 
 class ForeignKey(NamedTuple):

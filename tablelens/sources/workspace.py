@@ -11,7 +11,7 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.sources import files
@@ -50,9 +50,14 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _scratch_folder.reset(token)
 
 
+def parquet_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that minds its buffers from the first row on; by default it takes 100 rows, however large."""
+    return df.write.format("parquet").option("parquet.page.size.row.check.min", 1)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
-    df.write.parquet(path, partitionBy=partition_by)
+    parquet_writer(df).save(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(files.escape_glob(path))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablelens.operators import bitmaps
 from tablelens.operators.bitmap_changes import changed_words, check_changes
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.tables import SCHEMAS
 from tablelens.sources.workspace import concurrently

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators.bloom import BloomFilters, BloomSpec, bit_set_elements
-from tablelens.operators.relational import aggregate
+from tablelens.relational import aggregate
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.tables import SCHEMAS
 from tablelens.sources.workspace import concurrently, materialize

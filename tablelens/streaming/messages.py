@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import chunks
-from tablelens.operators.reassembly import CHUNK_SCHEMA, INBOX_SCHEMA, MESSAGE, kept_chunks, whole_messages
-from tablelens.operators.relational import aggregate, lookup_join
+from tablelens.operators.reassembly import CHUNK_SCHEMA, INBOX_SCHEMA, MESSAGE, kept_headers, whole_messages
+from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, SnapshotTable
 from tablelens.sources.tables import SCHEMAS
 from tablelens.sources.workspace import concurrently, materialize, materialize_measured
@@ -37,9 +37,10 @@ class Sender(StreamJob):
 class Reassembler(StreamJob):
     """Delivers each message to the ``inbox`` once it is whole, and gives up on those that go quiet.
 
-    Batches must follow the order of arrival. The frames of one receiver and id form an *attempt* until
-    none comes for longer than ``idle``; an attempt that then still lacks chunks goes to
-    ``dead_letters``. The clock is the latest valid frame, so batch boundaries change nothing.
+    The frames of one receiver and id form an *attempt* until none arrives for longer than ``idle``; an
+    attempt that then still lacks chunks goes to ``dead_letters``. The clock is the latest ``arrived_at``
+    of a valid frame, so if batches follow the order of arrival, their boundaries change nothing. A frame
+    that is read out of order still joins its attempt as long as that is live.
 
     The state is two tables: the live ``attempts``, and the ``pending`` chunks of the undelivered ones.
     Unlike per-key state in a task, tables let a flood of frames under one id be reduced in parallel,
@@ -64,7 +65,8 @@ class Reassembler(StreamJob):
         waiting = self.pending.read(before=load).selectExpr("*", f"{self._period('started_at')} AS period")
         offered = arrived.unionByName(waiting.drop("started_at"))
         undelivered = lookup_join(offered, periods.where("NOT delivered"), [*MESSAGE, "period"])
-        kept = materialize(kept_chunks(undelivered, _ATTEMPT))
+        headers = kept_headers(undelivered, _ATTEMPT).select("frame_id", "started_at", "last_at", "complete")
+        kept = materialize(offered.join(headers, "frame_id"))
 
         unfinished = kept.where("NOT complete")
         expired = aggregate(
@@ -99,11 +101,12 @@ class Reassembler(StreamJob):
             "max(until) AS until",
             "bool_or(delivered) AS delivered",
         )
-        in_order = "OVER (PARTITION BY receiver, message_id ORDER BY period)"
+        in_order = "PARTITION BY receiver, message_id ORDER BY period"
+        quiet_since = f"max(until) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
         per_attempt = "OVER (PARTITION BY receiver, message_id, started_at)"
         return (
-            spans.selectExpr("*", f"IF(since <= lag(until) {in_order} + {self._idle}, NULL, since) AS opening")
-            .selectExpr("*", f"max(opening) {in_order} AS started_at")
+            spans.selectExpr("*", f"IF(since <= {quiet_since} + {self._idle}, NULL, since) AS opening")
+            .selectExpr("*", f"max(opening) OVER ({in_order}) AS started_at")
             .selectExpr(
                 *MESSAGE,
                 "period",

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tablelens.operators import relational
+from tablelens import relational
 from tablelens.operators.bloom import BloomFilters, BloomSpec, MergedFilters
 from tablelens.plans import blooms
 from tests.support import bag, final_plan, sql

@@ -7,8 +7,9 @@ from math import factorial
 
 import pytest
 
+from tablelens import relational
 from tablelens.functions.delimited import Dialect
-from tablelens.operators import keyspace, recovery, relational
+from tablelens.operators import keyspace, recovery
 from tablelens.operators.puzzle_stores import HintTable, Solutions
 from tablelens.operators.puzzles import hint_budgets
 from tablelens.plans import puzzles, puzzles_sql

@@ -15,7 +15,7 @@ from tablelens.sources.tables import SCHEMAS
 from tablelens.streaming import replay
 from tablelens.streaming.foreign_keys import OrphanMonitor
 from tablelens.streaming.messages import Reassembler
-from tests.odd_tables import START
+from tests.odd_tables import START, frame
 from tests.support import bag, frame_of, sql
 
 STREAM_JOBS = jobs_of(streams)
@@ -87,6 +87,18 @@ def test_reassembly_ignores_batch_boundaries_and_keeps_only_live_state(spark, od
     assert sorted(path.name for path in (tmp_path / "pending").iterdir()) == ["load=6", "load=7"]
 
 
+def test_frame_read_out_of_order_still_completes_its_live_attempt(spark, tmp_path):
+    job = Reassembler(spark, str(tmp_path))
+    for load, minutes in enumerate([{0: 0, 2: 55, 3: 110, 4: 165}, {1: 70, 5: 200}]):
+        rows = [
+            (n, None, "r", None, START + timedelta(minutes=at), frame(1, 6, n, b"%d" % n)) for n, at in minutes.items()
+        ]
+        job.store(frame_of(spark, rows, SCHEMAS["frames"]), load)
+
+    assert bag(job.inbox.read().select("payload")) == bag([(b"012345",)])
+    assert job.dead_letters.read().isEmpty()
+
+
 def test_orphans_are_current_after_each_batch(spark, tmp_path):
     catalog = [(1, "child.csv", "P", [("P", "parent", "ID")]), (2, "parent.csv", "ID", None)]
 
