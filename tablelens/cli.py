@@ -26,7 +26,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    spark = spark or build_session(arguments.cores, {"spark.log.level": "ERROR"})
+    settings = dict(setting.split("=", 1) for setting in arguments.conf)
+    spark = spark or build_session(arguments.cores, {"spark.log.level": "ERROR"} | settings)
     out_dir = arguments.out or new_folder(spark, arguments.command)
     with temporary_tables(spark):
         arguments.run(spark, arguments, out_dir)
@@ -61,6 +62,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--out", help="a new folder for the output (default: under spark.checkpoint.dir)")
     common.add_argument("--cores", type=int, help="run locally on so many cores")
+    common.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     common.add_argument("--show", type=int, default=100, help="how many lines to print (default: %(default)s)")
 
     parser = argparse.ArgumentParser(prog="tablelens")

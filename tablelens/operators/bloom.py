@@ -8,13 +8,14 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablelens.functions import blobs
-from tablelens.functions.sql import literal
+from tablelens.functions import bits, blobs
+from tablelens.functions.sql import let, literal
 from tablelens.functions.text import comparison_key
 from tablelens.operators import bitmaps
 from tablelens.operators.bitmap_exchange import valid_blobs
-from tablelens.relational import aggregate, broadcast_if_small, lookup_join, with_computed
+from tablelens.relational import aggregate, is_small, lookup_join, with_computed
 from tablelens.sources import files
 from tablelens.sources.stores import KeyedTable
 from tablelens.sources.workspace import materialize, write_table
@@ -23,6 +24,10 @@ from tablelens.sources.workspace import materialize, write_table
 DEFAULT_NUM_BITS = 167_772_160
 MIN_NUM_BITS = 1 << 16
 
+# A single filter of up to 128 MiB is broadcast however full it is, packed into rows of so many words.
+MAX_BROADCAST_BITS = 1 << 30
+PAGE_WORDS = 64
+
 # How each hash turns an element into a bucket. "fingerprint" takes the 32-bit fingerprint of a bit
 # set; "xxhash64" takes any value as text, so that keys of different integer widths agree.
 BUCKETS = {
@@ -48,6 +53,10 @@ class BloomSpec:
         """A filter for plain values through which at most one stranger in ``bits_per_element`` passes."""
         return cls(max(MIN_NUM_BITS, 1 << (n_elements * bits_per_element).bit_length()), "xxhash64")
 
+    def broadcastable(self) -> Self:
+        """The spec shrunk, if need be, so that probing never shuffles. More strangers may then pass."""
+        return replace(self, num_bits=min(self.num_bits, MAX_BROADCAST_BITS))
+
     def bucket(self, element: str) -> str:
         """SQL for an element's bucket; null for a null element."""
         return BUCKETS[self.hash_name].format(element=element, num_bits=self.num_bits)
@@ -65,8 +74,7 @@ class BloomFilters:
     @classmethod
     def build(cls, rows: DataFrame, element: str, spec: BloomSpec, keys: Sequence[str] = ()) -> Self:
         """Add each row's element to its key's filter."""
-        buckets = rows.selectExpr(*keys, f"explode(array({spec.bucket(element)})) AS bucket")
-        return cls(bitmaps.build(buckets, keys, "bucket"), spec, keys)
+        return cls(bitmaps.build(with_computed(rows, _bucket=spec.bucket(element)), keys, "_bucket"), spec, keys)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
@@ -100,9 +108,13 @@ class BloomFilters:
         return replace(self, words=bitmaps.unite(self.words, keys), keys=keys)
 
     def probe(self, rows: DataFrame, element: str) -> DataFrame:
-        """Add ``might_contain``. Filters counted as small are broadcast, so the rows are not shuffled."""
-        words = self.words if self.n_words is None else broadcast_if_small(self.words, self.n_words)
-        hashed = rows.selectExpr("*", f"{self.spec.bucket(element)} AS _bucket")
+        """Add ``might_contain``. The rows are shuffled only if the filters are too large to broadcast."""
+        hashed = with_computed(rows, _bucket=self.spec.bucket(element))
+        words = self.words
+        if self.n_words is not None and is_small(self.n_words):
+            words = F.broadcast(words)
+        elif not self.keys and self.spec.num_bits <= MAX_BROADCAST_BITS:
+            return _probe_pages(hashed, words).drop("_bucket")
         return bitmaps.contains(hashed, words, self.keys, "_bucket", "might_contain").drop("_bucket")
 
     def passing(self, rows: DataFrame, element: str) -> DataFrame:
@@ -169,3 +181,17 @@ def size_audit(elements: DataFrame, keys: Sequence[str], sizes: Sequence[int]) -
         "sum(n_fingerprints) AS n_fingerprints",
         "count(*) AS n_bits_set",
     ).selectExpr("*", "n_elements - n_bits_set AS n_hidden", "n_bits_set / num_bits AS fill_ratio")
+
+
+def _probe_pages(hashed: DataFrame, words: DataFrame) -> DataFrame:
+    """Probe one filter as dense pages, which take a fraction of the memory of one row per word."""
+    entries = f"map_from_entries(collect_list(struct(int(word_idx % {PAGE_WORDS}), word)))"
+    page = let("held", entries, f"transform(sequence(0, {PAGE_WORDS - 1}), nth -> held[nth])")
+    pages = aggregate(words, [f"word_idx div {PAGE_WORDS} AS _page_no"], f"{page} AS _page")
+
+    word_idx = bits.word_index("_bucket")
+    placed = hashed.selectExpr("*", f"{word_idx} div {PAGE_WORDS} AS _page_no")
+    is_set = bits.has_bit(f"_page[int({word_idx} % {PAGE_WORDS})]", "_bucket")
+    return placed.join(F.broadcast(pages), "_page_no", "left").selectExpr(
+        "* EXCEPT (_page_no, _page)", f"{is_set} AS might_contain"
+    )

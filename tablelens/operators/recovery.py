@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from tablelens.functions.text import DIGEST_LENGTH
 from tablelens.operators import keyspace
+from tablelens.operators.bloom import BloomFilters, BloomSpec
 from tablelens.operators.keyspace import N_ORDERINGS, N_WORDS
 from tablelens.operators.puzzles import DECODING_COST, IS_VALID, MAX_FACTORIAL, N_HINTS
-from tablelens.relational import aggregate, broadcast_if_small
+from tablelens.relational import aggregate, broadcast_if_small, is_small
 from tablelens.sources.workspace import materialize, materialize_measured
 
 # A puzzle beyond either limit is reported as too_large instead of being searched.
@@ -33,15 +34,20 @@ class Candidates(NamedTuple):
     n_rows: int
     n_sought: int
 
-    def find(self, sought: DataFrame, on: Sequence[str]) -> DataFrame:
-        """Join the sought digests to the candidates.
+    def find(self, sought: DataFrame, digest: str, space: Sequence[str] = ()) -> DataFrame:
+        """Join the sought digests to the candidates, of any space or only of the same one.
 
         Spark cannot foresee how far generators multiply rows, so the counts choose the join: the
-        smaller side is broadcast if it is small, and otherwise both are shuffled by digest.
+        smaller side is broadcast if it is small, and otherwise both are shuffled by digest. Where most
+        candidates are not sought, a Bloom filter drops them before that shuffle.
         """
-        if self.n_sought <= self.n_rows:
-            return self.rows.join(broadcast_if_small(sought, self.n_sought), list(on))
-        return sought.join(broadcast_if_small(self.rows, self.n_rows), list(on))
+        rows, on = self.rows, [*space, digest]
+        if self.n_sought > self.n_rows:
+            return sought.join(broadcast_if_small(rows, self.n_rows), on)
+        if not is_small(self.n_sought) and self.n_rows > 2 * self.n_sought:
+            spec = BloomSpec.sized(self.n_sought, bits_per_element=16).broadcastable()
+            rows = BloomFilters.build(sought, digest, spec).passing(rows, digest)
+        return rows.join(broadcast_if_small(sought, self.n_sought), on)
 
 
 def decodable(puzzles: DataFrame) -> DataFrame:
@@ -128,21 +134,21 @@ def match_digests(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     targets, n_targets = materialize_measured(hinted_targets(puzzles, key), "count(*)")
     digests = aggregate(targets.where("digest IS NOT NULL"), ["digest"], "count(*) AS n_puzzles")
     sought = digests.selectExpr(f"{_digest_sized('digest')} AS word_digest")
-    found = possible_words(targets)._replace(n_sought=n_targets).find(sought, ["word_digest"])
+    found = possible_words(targets)._replace(n_sought=n_targets).find(sought, "word_digest")
     words = found.selectExpr("word_digest AS digest", "word AS plaintext").distinct()
     return digests.join(words.hint("shuffle_hash"), "digest", "left")
 
 
 def _matched_hints(puzzles: DataFrame, key: str) -> DataFrame:
     hinted = decodable(puzzles).where("size(hints) > 0")
-    matched = possible_hints(hinted).find(listed_hints(hinted, key), ["letters", "hint_digest"])
+    matched = possible_hints(hinted).find(listed_hints(hinted, key), "hint_digest", ["letters"])
     return matched.select(key, "hint_index", "hint_text", "excluded_letter")
 
 
 def _search(targets: DataFrame, key: str) -> DataFrame:
     targets = materialize(targets)
     sought = _open(targets).selectExpr(key, "letters", "word_length", "digest AS word_digest")
-    found = possible_words(targets).find(sought, ["letters", "word_length", "word_digest"])
+    found = possible_words(targets).find(sought, "word_digest", ["letters", "word_length"])
     return targets.join(found.select(key, "word").hint("shuffle_hash"), key, "left").selectExpr(
         *targets.drop("letters", "status").columns,
         "coalesce(status, IF(word IS NULL, 'not_found', 'solved')) AS status",

@@ -76,7 +76,8 @@ def bloom_semi_join(
     """Store a filter of one segment's customers, and keep the orders that pass it; no match is lost."""
     customers, orders = read_tables(spark, data_dir, ["customer", "orders"]).values()
     selected = customers.where(f"c_mktsegment = {literal(segment)}")
-    stored = _store_key_filter(selected, "c_custkey", out_dir or new_folder(spark, "customer-filter"))
+    built = BloomFilters.build(selected, "c_custkey", BloomSpec.sized(selected.count()))
+    stored = built.write(out_dir or new_folder(spark, "customer-filter"))
     return stored.passing(orders.select("o_orderkey", "o_custkey"), "o_custkey")
 
 
@@ -85,7 +86,8 @@ def bloom_pruned_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "pruned-join")
     orders, lines = read_tables(spark, data_dir, ["orders", "lineitem"]).values()
     selected = orders.where("o_orderpriority = '1-URGENT' AND o_orderstatus = 'F'").select("o_orderkey", "o_custkey")
-    passed = _store_key_filter(selected, "o_orderkey", f"{out_dir}/filter").passing(lines, "l_orderkey")
+    built = BloomFilters.build(selected, "o_orderkey", BloomSpec.sized(selected.count()).broadcastable())
+    passed = built.write(f"{out_dir}/filter").passing(lines, "l_orderkey")
     totals, n_passed = materialize_measured(
         aggregate(passed, ["l_orderkey AS o_orderkey"], "count(*) AS n_lines", "sum(l_quantity) AS total_quantity"),
         "coalesce(sum(n_lines), 0)",
@@ -122,7 +124,3 @@ def bloom_filter_shipment(spark: SparkSession, data_dir: str, out_dir: str | Non
     if not bitmaps.symmetric_difference(built.words, rebuilt, message).isEmpty():
         raise RuntimeError(f"the frames in {out_dir} do not give back the filter")
     return frames.selectExpr("chunk_index", *FRAME_SUMMARY)
-
-
-def _store_key_filter(rows: DataFrame, key: str, path: str) -> BloomFilters:
-    return BloomFilters.build(rows, key, BloomSpec.sized(rows.count())).write(path)

@@ -5,13 +5,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most rows that any operator broadcasts. All broadcast rows are narrow, under 200 bytes or so.
+# Meant for narrow rows, of up to 200 bytes or so.
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_small(max_rows: int) -> bool:
+    """Whether a frame of at most so many narrow rows may be broadcast."""
+    return max_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a frame whose row count is proven to be small; any other is joined by a shuffle."""
-    return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df.hint("merge")
+    return F.broadcast(df) if is_small(max_rows) else df.hint("merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

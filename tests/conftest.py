@@ -19,9 +19,10 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         # Clocks change in this zone on 9 March 2025; zoneless timestamps must not notice.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans, for which Java's quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    # The tests run thousands of tiny plans, for which the quick compiler alone is faster.
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = build_session(os.cpu_count(), settings)
     yield session
     session.stop()

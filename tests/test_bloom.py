@@ -3,14 +3,18 @@
 import pytest
 
 from tablelens import relational
+from tablelens.operators import bloom
 from tablelens.operators.bloom import BloomFilters, BloomSpec, MergedFilters
 from tablelens.plans import blooms
 from tests.support import bag, final_plan, sql
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [500_000, 0])
-def test_semi_join_loses_no_match_and_passes_few_others(spark, data_dir, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize(
+    ("max_bits", "max_rows"), [(1 << 30, 0), (0, 500_000), (0, 0)], ids=["pages", "words", "shuffle"]
+)
+def test_semi_join_loses_no_match_and_passes_few_others(spark, data_dir, monkeypatch, max_bits, max_rows):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_BITS", max_bits)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", max_rows)
     orders = sql(data_dir, "SELECT o_orderkey, o_custkey FROM orders WHERE o_custkey IS NOT NULL")
     wanted = {key for (key,) in sql(data_dir, "SELECT c_custkey FROM customer WHERE c_mktsegment = 'BUILDING'")}
     others = {key for _, key in orders} - wanted

@@ -1,5 +1,6 @@
 """Candidate spaces against itertools, and puzzle runs that stop and resume. All words are made up."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from itertools import permutations, product
@@ -68,9 +69,12 @@ def test_largest_alphabet_and_largest_word_space(spark):
     assert bag(solved) == bag([(1, "solved", "JCCJCJJJCC"), (2, "solved", "9081726"), (3, "too_large", None)])
 
 
-def test_same_answers_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch):
+def test_same_answers_when_neither_side_may_be_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
-    assert "Broadcast" not in final_plan(puzzles.decode_hints(spark, odd_dir))
+    plan = final_plan(puzzles.decode_hints(spark, odd_dir))
+
+    assert re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan) == ["_page_no"]
+    assert "SortMergeJoin" in plan and plan.count("sha2(") == 1
     assert bag(puzzles.recover_plaintexts(spark, odd_dir)) == bag(sql(odd_dir, puzzles_sql.RECOVER_PLAINTEXTS))
 
 
