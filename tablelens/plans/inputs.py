@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.operators import bitmaps, chunks
 from tablelens.operators.bloom import bit_set_elements
 from tablelens.operators.puzzles import PUZZLE_COLUMNS
-from tablelens.relational import aggregate
 from tablelens.sources.csv_folder import read_landed_folder, write_csv_folder
 from tablelens.sources.line_files import write_line_files
 from tablelens.sources.tables import read_table
@@ -28,11 +27,9 @@ def write_export_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 def write_puzzle_files(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Lay ``puzzle_lines`` out as files, giving a header to those that lack one; returns the folder."""
-    lines = read_table(spark, data_dir, "puzzle_lines").selectExpr(
-        "url_encode(file_name) AS file", "line_no", "line_text"
-    )
-    header = f"coalesce(max(line_text) FILTER (WHERE line_no = 0), '{';'.join(PUZZLE_COLUMNS)}') AS header"
-    write_line_files(aggregate(lines, ["file"], header), lines.where("line_no > 0"), folder)
+    lines = read_table(spark, data_dir, "puzzle_lines").where("line_no >= 0")
+    named = lines.selectExpr("url_encode(file_name) AS file", "nullif(line_no, 0) AS line_no", "line_text")
+    write_line_files(named, folder, default_header=";".join(PUZZLE_COLUMNS))
     return folder
 
 

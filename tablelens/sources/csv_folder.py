@@ -123,12 +123,9 @@ def write_csv_folder(catalog: DataFrame, lines: DataFrame, folder: str) -> None:
     if outside := [path for path in paths.values() if {"", ".."} & set(path.split("/"))]:
         raise ValueError(f"these paths do not lie inside the folder: {outside}")
 
+    headers = catalog.selectExpr("file_id AS file", "NULL AS line_no", "header_line AS line_text")
     with files.scratch_folder(spark, folder) as staged:
-        write_line_files(
-            catalog.selectExpr("file_id AS file", "header_line AS header"),
-            lines.selectExpr("file_id AS file", "line_id AS line_no", "line_text"),
-            staged,
-        )
+        write_line_files(headers.union(lines.select("file_id", "line_id", "line_text")), staged)
         for file_id, path in paths.items():
             written = f"{staged}/file={file_id}"
             parts = files.list_folder(spark, written)

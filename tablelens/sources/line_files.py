@@ -6,28 +6,29 @@ from pyspark.sql.streaming import DataStreamReader
 from tablelens.functions.delimited import Dialect, try_decode
 from tablelens.functions.sql import literal
 from tablelens.relational import aggregate, lookup_join
+from tablelens.sources.workspace import materialize
 
 PART_BYTES = 256 << 20
 
 
-def write_line_files(headers: DataFrame, lines: DataFrame, path: str) -> None:
-    """Write ``(file, header)`` and ``(file, line_no, line_text)`` as ``path/file=<file>/part=<n>/``.
+def write_line_files(lines: DataFrame, path: str, default_header: str = "") -> None:
+    """Write ``(file, line_no, line_text)`` as ``path/file=<file>/part=<n>/``; a header has no ``line_no``.
 
     A file of up to ``PART_BYTES`` is one part with its lines in order. A larger one is dealt out to
     several parts, each with the header, so that no task writes a large file alone.
     """
-    sizes = aggregate(lines, ["file"], "sum(octet_length(line_text)) + count(*) AS n_bytes")
-    sized = headers.join(sizes, "file", "left").selectExpr(
-        "file", "header", f"coalesce(n_bytes, 0) div {PART_BYTES} + 1 AS n_parts"
-    )
-    first_lines = sized.selectExpr(
+    own_header = "get(collect_list(line_text) FILTER (WHERE line_no IS NULL), 0)"
+    header = f"coalesce({own_header}, {literal(default_header)}) AS header"
+    n_parts = f"sum(coalesce(octet_length(line_text), 0) + 1) div {PART_BYTES} + 1 AS n_parts"
+    sized = materialize(aggregate(lines, ["file"], header, n_parts))
+    headers = sized.selectExpr(
         "file", "explode(sequence(0, n_parts - 1)) AS part", "NULL AS line_no", "header AS line_text"
     )
-    other_lines = lookup_join(lines, sized.drop("header"), ["file"]).selectExpr(
+    others = lookup_join(lines.where("line_no IS NOT NULL"), sized.drop("header"), ["file"]).selectExpr(
         "file", "pmod(xxhash64(line_no), n_parts) AS part", "line_no", "line_text"
     )
-    parts = first_lines.union(other_lines).repartition("file", "part")
-    parts.sortWithinPartitions("file", "part", "line_no").drop("line_no").write.partitionBy("file", "part").text(path)
+    parts = headers.union(others).repartition("file", "part").sortWithinPartitions("file", "part", "line_no")
+    parts.drop("line_no").write.partitionBy("file", "part").text(path)
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect) -> DataFrame:

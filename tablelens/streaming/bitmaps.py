@@ -8,7 +8,7 @@ from tablelens.operators.bitmap_changes import changed_words, check_changes
 from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.tables import SCHEMAS
-from tablelens.sources.workspace import concurrently
+from tablelens.sources.workspace import concurrently, materialize
 from tablelens.streaming.job import StreamJob, advance_state
 
 _SET = ["set_id"]
@@ -67,7 +67,8 @@ class BitmapUpdater(StreamJob):
             "bool_or(segment IS NULL) AS is_cleared",
         )
         stored = self.words.read(before=load).selectExpr("*", f"{bitmaps.SEGMENT_OF_WORD} AS segment")
-        changed = changed_words(_within(stored, touched), _within(self.log.read(), touched), _SET, from_empty=True)
+        history = materialize(_within(self.log.read(), touched))
+        changed = changed_words(_within(stored, touched), history, _SET, from_empty=True)
         self.words.upsert(load, changed, delete_when="word = 0")
 
 
