@@ -14,10 +14,13 @@ def byte_size(n_words: str) -> str:
 
 
 def word_count(blob: str) -> str:
-    """The word count of a valid blob, else null. Bytes after the last word are tolerated."""
-    count = read_int32(blob)
-    fits = f"{count} >= 0 AND length({blob}) >= {byte_size(count)}"
-    return f"IF({fits}, {count}, NULL)"
+    """The word count that a blob states."""
+    return read_int32(blob)
+
+
+def is_valid(blob: str, n_words: str) -> str:
+    """Whether a blob holds as many words as it states; never null. Further bytes are tolerated."""
+    return f"coalesce({n_words} >= 0 AND length({blob}) >= {byte_size(n_words)}, false)"
 
 
 def words(blob: str, n_words: str) -> str:

@@ -48,7 +48,10 @@ def normalized(text: str) -> str:
     a_to_z = f"translate({trimmed}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
     lowered = f"IF(octet_length({text}) = length({text}), lower({trimmed}), {a_to_z})"
     whole_number = literal(r"\A(?:0(?=[0-9]))*+([0-9]++)(?:\.0++)?\z")
-    return f"IF({trimmed} != '', regexp_replace({lowered}, {whole_number}, '$1'), NULL)"
+    return f"""CASE
+        WHEN startswith({trimmed}, '0') OR endswith({trimmed}, '0') THEN regexp_replace({lowered}, {whole_number}, '$1')
+        WHEN {trimmed} != '' THEN {lowered}
+    END"""
 
 
 def as_text(value: str, data_type: DataType) -> str:

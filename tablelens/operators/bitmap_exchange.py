@@ -16,19 +16,14 @@ from tablelens.sources.workspace import materialize
 _STRETCH_WORDS = 32
 
 
-def check_blobs(rows: DataFrame, blob: str = "set_bytes") -> DataFrame:
-    """Add ``n_words``: the word count of a valid blob, and null for any other."""
-    return with_computed(rows, n_words=blobs.word_count(blob))
-
-
 def valid_blobs(rows: DataFrame, blob: str = "set_bytes") -> DataFrame:
     """The rows whose blob is valid, with its ``n_words``."""
-    return check_blobs(rows, blob).where("n_words IS NOT NULL")
+    return with_computed(rows, n_words=blobs.word_count(blob)).where(blobs.is_valid(blob, "n_words"))
 
 
 def invalid_blobs(rows: DataFrame, blob: str = "set_bytes") -> DataFrame:
     """The rows whose blob is null, cut short or has a negative word count."""
-    return check_blobs(rows, blob).where("n_words IS NULL").drop("n_words")
+    return rows.where(f"NOT {blobs.is_valid(blob, blobs.word_count(blob))}")
 
 
 def from_blobs(valid: DataFrame, keys: Sequence[str], blob: str = "set_bytes") -> DataFrame:

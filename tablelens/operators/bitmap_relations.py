@@ -49,11 +49,17 @@ def indexed(words: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def overlapping_pairs(words: DataFrame) -> DataFrame:
-    """``(set_a, set_b, index_id, n_shared)`` for the sets of an index that share members."""
-    words = materialize(words)
+    """``(set_a, set_b, index_id, n_shared)`` for the sets of an index that share members.
+
+    Sets meet only at the words in which some bit is set twice. An index whose sets are disjoint, however
+    many they are, forms no pairs at all.
+    """
+    slot = ["index_id", "word_idx"]
+    contested = aggregate(words, slot, "sum(bit_count(word)) > bit_count(bit_or(word)) AS is_contested")
+    words = materialize(lookup_join(words, contested.where("is_contested"), slot, "left_semi"))
     a = words.selectExpr("index_id", "word_idx", "set_id AS set_a", "word AS a")
     b = words.selectExpr("index_id", "word_idx", "set_id AS set_b", "word AS b")
-    shared = _tiled_join(a, b, ["index_id", "word_idx"], "set_a").where("set_a < set_b AND (a & b) != 0")
+    shared = _tiled_join(a, b, slot, "set_a").where("set_a < set_b AND (a & b) != 0")
     return aggregate(shared, ["set_a", "set_b", "index_id"], "sum(bit_count(a & b)) AS n_shared")
 
 

@@ -29,7 +29,8 @@ def with_name_evidence(pairs: DataFrame, tables: TextTables) -> DataFrame:
     """Add to rows of ``containment`` where the columns lie, ``lhs`` and ``rhs``, and what their names say.
 
     ``names_table`` is true if a word of the dependent column's name begins a word of the other table's
-    name, as in CURRENCY and currencies; ``same_name`` if the two columns are called alike.
+    name, as in CURRENCY and currencies; ``same_name`` if the two columns are called alike, and
+    ``share_word`` if their names have a word in common.
     """
     located = pairs.selectExpr(
         "*", f"{tables.origin_of('dependent_id')} AS lhs", f"{tables.origin_of('referenced_id')} AS rhs"
@@ -40,6 +41,7 @@ def with_name_evidence(pairs: DataFrame, tables: TextTables) -> DataFrame:
         "*",
         f"exists({_words('lhs.column_name')}, word -> {in_table_name}) AS names_table",
         "lower(lhs.column_name) = lower(rhs.column_name) AS same_name",
+        f"arrays_overlap({_words('lhs.column_name')}, {_words('rhs.column_name')}) AS share_word",
     )
 
 

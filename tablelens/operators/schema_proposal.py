@@ -4,13 +4,12 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from tablelens.functions.text import comparison_key
 from tablelens.operators.key_classifier import with_name_evidence
-from tablelens.operators.overlap import containment, nearly_included
+from tablelens.operators.overlap import NEARLY_ALL_PERCENT, containment, nearly_included
 from tablelens.relational import aggregate, broadcast_if_small, with_computed
 from tablelens.sources.tables import literal_table
 from tablelens.sources.text_tables import TextTables
-from tablelens.sources.workspace import materialize
+from tablelens.sources.workspace import concurrently, materialize
 
 # Exports are dirty, so a key need only tell this share of the records apart.
 MIN_UNIQUENESS = 0.98
@@ -25,22 +24,28 @@ CONFIDENCE = """n_shared / n_values * (1
 
 
 def propose_schema(tables: TextTables) -> DataFrame:
-    """``(table_name, kind, column_names, confidence, referenced_table, referenced_column)``.
+    """``(table_name, kind, column_names, confidence, referenced_table, referenced_columns)``.
 
     Every table gets a row of kind ``primary_key``, whose confidence is the share of records that it tells
-    apart, or ``no_key`` if it has no values. Rows of kind ``foreign_key`` are consistent with those: a
-    column has at most one, it points at a proposed primary key of one column, and primary keys never
-    point at each other in a circle. Repeated records count once.
+    apart, or ``no_key`` if it has no values. Rows of kind ``foreign_key`` are consistent with those: the
+    same columns have at most one, it points at a proposed primary key, and primary keys never point at
+    each other in a circle. Repeated records count once.
     """
     tables = replace(tables, records=materialize(tables.compact().records.distinct()))
     pairs = materialize(containment(tables.cells()))
     primary_keys = materialize(_primary_keys(tables, pairs))
+    included = with_name_evidence(nearly_included(pairs), tables)
+    single, composite = concurrently(
+        pairs.sparkSession,
+        lambda: _single_foreign_keys(included, primary_keys),
+        lambda: _composite_foreign_keys(included, primary_keys, tables),
+    )
 
     names = [{"table_name": header.table} for header in tables.headers]
     per_table = literal_table(pairs.sparkSession, names, "table_name STRING").join(primary_keys, "table_name", "left")
     return per_table.selectExpr(
         "table_name", "nvl2(column_names, 'primary_key', 'no_key') AS kind", "column_names", "confidence"
-    ).unionByName(_foreign_keys(tables, pairs, primary_keys), allowMissingColumns=True)
+    ).unionByName(single.union(composite).selectExpr("*", "'foreign_key' AS kind"), allowMissingColumns=True)
 
 
 def _primary_keys(tables: TextTables, pairs: DataFrame) -> DataFrame:
@@ -62,27 +67,19 @@ def _primary_keys(tables: TextTables, pairs: DataFrame) -> DataFrame:
     ).where("place > 0 AND lacks_key")
 
     run = ["table_no", "place"]
-    leading = with_computed(
-        tables.records.join(broadcast_if_small(runs.select(*run), len(tables.column_names())), "table_no"),
-        values="array_compact(slice(fields, 1, place + 1))",
-    )
-    counted = aggregate(
-        leading.where(
-            "size(values) = place + 1"
-        ), run, f"count(DISTINCT {comparison_key('to_json(values)')}) AS n_values"
-    )
+    tuples = _tuples(tables, runs.selectExpr(*run, "sequence(0, place) AS places"), len(tables.column_names()))
+    counted = aggregate(tuples, run, "count(DISTINCT value) AS n_values")
 
     candidates = columns.where("n_values > 0").unionByName(runs.join(counted, run), allowMissingColumns=True)
     rank = f"struct(-least(n_values / n_records, {MIN_UNIQUENESS}), place, column_id IS NULL)"
-    key = "struct(column_name AS column_names, column_id, n_values / n_records AS confidence)"
+    key = "struct(column_name AS column_names, column_id, place, n_values / n_records AS confidence)"
     return aggregate(candidates, ["table_name"], f"min_by({key}, {rank}) AS best").select("table_name", "best.*")
 
 
-def _foreign_keys(tables: TextTables, pairs: DataFrame, primary_keys: DataFrame) -> DataFrame:
+def _single_foreign_keys(included: DataFrame, primary_keys: DataFrame) -> DataFrame:
     key_ids = primary_keys.select("column_id")
-    candidates = (
-        with_name_evidence(nearly_included(pairs), tables)
-        .join(key_ids.toDF("referenced_id"), "referenced_id")
+    candidates = materialize(
+        included.join(key_ids.toDF("referenced_id"), "referenced_id")
         .join(key_ids.selectExpr("column_id AS dependent_id", "true AS is_primary_key"), "dependent_id", "left")
         .fillna({"is_primary_key": False})
         .selectExpr("*", "count(*) OVER (PARTITION BY dependent_id) - 1 AS n_rivals")
@@ -99,9 +96,51 @@ def _foreign_keys(tables: TextTables, pairs: DataFrame, primary_keys: DataFrame)
     best = "max_by(rhs, struct(confidence, support, referenced_id)) AS rhs"
     return aggregate(allowed, ["lhs"], best, "max(confidence) AS confidence").selectExpr(
         "lhs.table_name",
-        "'foreign_key' AS kind",
         "lhs.column_name AS column_names",
         "confidence",
         "rhs.table_name AS referenced_table",
-        "rhs.column_name AS referenced_column",
+        "rhs.column_name AS referenced_columns",
+    )
+
+
+def _composite_foreign_keys(included: DataFrame, primary_keys: DataFrame, tables: TextTables) -> DataFrame:
+    """Match each column of a composite key with a fittingly named one, then check the tuples themselves."""
+    link = ["lhs_no", "rhs_no"]
+    composite = primary_keys.where("column_id IS NULL").selectExpr("table_name", "place + 1 AS arity")
+    alike = included.where("lhs.table_no != rhs.table_no AND (names_table OR same_name OR share_word)")
+    partners = aggregate(
+        alike.selectExpr("*", "rhs.table_name").join(composite, "table_name").where("rhs.place < arity"),
+        ["lhs.table_no AS lhs_no", "rhs.table_no AS rhs_no", "rhs", "arity"],
+        "max_by(lhs, struct(n_shared, dependent_id)) AS lhs",
+    )
+    mappings = aggregate(partners, [*link, "arity"], "sort_array(collect_list(struct(rhs, lhs))) AS pairs")
+    mappings = materialize(mappings.where("size(array_distinct(pairs.lhs)) = arity"))
+
+    sides = "stack(2, lhs_no, pairs.lhs.place, true, rhs_no, pairs.rhs.place, false) AS (table_no, places, is_lhs)"
+    tuples = _tuples(tables, mappings.selectExpr(*link, sides), 2 * len(tables.headers) ** 2)
+    held = aggregate(tuples, [*link, "value"], "bool_or(is_lhs) AS in_lhs", "bool_or(NOT is_lhs) AS in_rhs")
+    shares = aggregate(
+        held,
+        link,
+        "try_divide(count_if(in_lhs AND in_rhs), count_if(in_lhs)) AS confidence",
+        "(count_if(in_rhs), rhs_no) > (count_if(in_lhs), lhs_no) AS goes_up",
+    )
+    named = mappings.join(shares.where(f"100 * confidence >= {NEARLY_ALL_PERCENT}"), link).selectExpr(
+        "pairs[0].lhs.table_name AS table_name",
+        "array_join(pairs.lhs.column_name, ', ') AS column_names",
+        "struct(confidence, pairs[0].rhs.table_name AS target, array_join(pairs.rhs.column_name, ', ') AS key) AS link",
+        "goes_up",
+    )
+    own_keys = primary_keys.selectExpr("table_name", "column_names", "true AS is_primary_key")
+    allowed = named.join(own_keys, ["table_name", "column_names"], "left").where("is_primary_key IS NULL OR goes_up")
+    best = aggregate(allowed, ["table_name", "column_names"], "max(link) AS link")
+    return best.select("table_name", "column_names", "link.*")
+
+
+def _tuples(tables: TextTables, projections: DataFrame, max_projections: int) -> DataFrame:
+    """For each ``(table_no, places)``, a ``value`` per record of the table that has no null in these places."""
+    projected = with_computed(
+        tables.records.join(broadcast_if_small(projections, max_projections), "table_no"),
+        parts="array_compact(transform(places, nth -> get(fields, nth)))",
     )
+    return projected.where("size(parts) = size(places)").selectExpr(*projections.columns, "to_json(parts) AS value")

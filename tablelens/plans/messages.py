@@ -167,7 +167,7 @@ def transfer_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def received_filter_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reassemble the filters among the messages, and store the merge of equally sized ones per receiver."""
     messages = reassembly.whole_messages(reassembly.kept_chunks(received_chunks(spark, data_dir)))
-    filters = bitmap_exchange.check_blobs(messages.selectExpr("receiver", "payload AS set_bytes")).where(
+    filters = bitmap_exchange.valid_blobs(messages.selectExpr("receiver", "payload AS set_bytes")).where(
         f"n_words >= 1 AND length(set_bytes) = {blobs.byte_size('n_words')}"
     )
     with temporary_tables(spark):

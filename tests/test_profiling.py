@@ -5,6 +5,7 @@ from graphlib import TopologicalSorter
 import pytest
 
 from tablelens.operators import key_classifier, profiling
+from tablelens.operators.schema_proposal import propose_schema
 from tablelens.plans import profiles
 from tablelens.plans.inclusions_sql import EXPORT
 from tablelens.plans.inputs import export_tables
@@ -112,8 +113,8 @@ def test_proposal_is_consistent(spark, data_dir):
         keys = {tuple(map(record.get, row.column_names.split(", "))) for record in own}
         assert row.confidence == sum(None not in key for key in keys) / len(own)
     assert set(primary) == {name for name, _ in records}
-    assert all(primary[row.referenced_table] == row.referenced_column for row in links)
-    targets = {(row.table_name, row.column_names): [(row.referenced_table, row.referenced_column)] for row in links}
+    assert all(primary[row.referenced_table] == row.referenced_columns for row in links)
+    targets = {(row.table_name, row.column_names): [(row.referenced_table, row.referenced_columns)] for row in links}
     assert len(targets) == len(links)
     TopologicalSorter(targets).prepare()
 
@@ -123,11 +124,26 @@ def test_proposal_finds_the_declared_keys_without_reading_them(spark, sample_dir
     documented = {header.table for header in tables.headers if header.foreign_keys is not None}
     proposal = profiles.schema_proposal(spark, sample_dir).collect()
     proposed = {
-        (f"{row.table_name}.{row.column_names}", f"{row.referenced_table}.{row.referenced_column}")
+        (f"{row.table_name}.{row.column_names}", f"{row.referenced_table}.{row.referenced_columns}")
         for row in proposal
-        if row.kind == "foreign_key" and row.table_name in documented
+        if row.kind == "foreign_key" and row.table_name in documented and "," not in row.column_names
     }
 
     right = proposed & set(tables.foreign_keys())
     assert len(right) >= 0.85 * len(proposed) and len(right) >= 0.85 * len(tables.foreign_keys())
     assert all(row.confidence >= 0.95 for row in proposal if row.kind == "primary_key")
+
+
+def test_proposal_links_composite_keys_by_their_tuples_and_in_one_direction(spark):
+    items = spark.range(200).selectExpr("id div 2 AS order_no", "id % 2 + id div 2 % 2 AS line")
+    notes = items.selectExpr("concat('n', order_no, '-', line) AS id", "line AS item_line", "order_no")
+    mismatched = notes.selectExpr("concat('m', id) AS id", "2 - item_line AS line", "order_no")
+    tables = TextTables.of({"copy": items, "items": items, "notes": notes, "mismatched": mismatched})
+
+    links = propose_schema(tables).where("kind = 'foreign_key'").drop("kind")
+    assert bag(links) == bag(
+        [
+            ("copy", "order_no, line", 1.0, "items", "order_no, line"),
+            ("notes", "order_no, item_line", 1.0, "items", "order_no, line"),
+        ]
+    )
