@@ -9,64 +9,71 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.ordered import BLOCK, cut_into_blocks
 from tablelens.relational import aggregate, lookup_join
 
-_TURN = "struct(changed_at, change_id)"
-_SINGLE_BIT_OPS = "('set', 'clear', 'flip')"
+EDIT_SCHEMA = """op STRING, turn STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT>, segment BIGINT,
+    first_pos BIGINT, last_pos BIGINT"""
 
 
 def check_changes(changes: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``problem``: why a change cannot be applied, or null if it can."""
-    problem = f"""CASE
+    problem = """CASE
         WHEN n_words IS NULL THEN 'unknown_set'
         WHEN op = 'clear_all' THEN NULL
-        WHEN op IN {_SINGLE_BIT_OPS} THEN IF(0 <= pos AND pos < n_words * 64, NULL, 'bad_position')
+        WHEN op IN ('set', 'clear', 'flip') THEN IF(0 <= pos AND pos < n_words * 64, NULL, 'bad_position')
         WHEN op = 'set_range' THEN IF(0 <= pos AND pos <= pos_end AND pos_end <= n_words * 64, NULL, 'bad_range')
         ELSE 'unknown_op'
     END"""
     return lookup_join(changes, sizes, keys, "left").selectExpr(*changes.columns, f"{problem} AS problem")
 
 
-def changed_words(words: DataFrame, changes: DataFrame, keys: Sequence[str], from_empty: bool = False) -> DataFrame:
-    """The words that differ after applying valid changes, those that became zero included.
+def to_edits(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Valid changes as *edits* (``keys`` and ``EDIT_SCHEMA``), each within one segment of a set.
 
-    Copies of a change apply once. With ``from_empty`` the changes are the sets' whole history, and
+    ``clear_all`` is the exception: it concerns the whole set, and is filed under position 0.
+    """
+    spans = changes.selectExpr(
+        *keys,
+        "op",
+        "struct(changed_at, change_id) AS turn",
+        "IF(op = 'clear_all', 0, pos) AS start",
+        "CASE op WHEN 'clear_all' THEN 1 WHEN 'set_range' THEN pos_end ELSE try_add(pos, 1) END AS stop",
+    )
+    return bitmaps.cut_ranges(spans, "start", "stop").drop("start", "stop")
+
+
+def changed_words(words: DataFrame, edits: DataFrame, keys: Sequence[str], from_empty: bool = False) -> DataFrame:
+    """The words that differ after applying edits in turn, those that became zero included.
+
+    Copies of an edit apply once. With ``from_empty`` the edits are the sets' whole history, and
     ``words`` is only what the outcome is compared with.
     """
     place = [*keys, "word_idx"]
-    wipes = aggregate(changes.where("op = 'clear_all'"), keys, f"max({_TURN}) AS wiped")
-    steps = lookup_join(_single_bit_steps(changes, keys).union(_range_steps(changes, keys)), wipes, keys, "left")
-    steps = cut_into_blocks(steps.where("coalesce(turn > wiped, true)").drop("wiped"), place, ["turn"])
-    if BLOCK in steps.columns:
-        steps = _fold(steps, [*place, BLOCK]).withColumnRenamed(BLOCK, "turn")
-
+    wipes = aggregate(edits.where("op = 'clear_all'"), keys, "max(turn) AS wiped")
+    live = lookup_join(edits.where("op != 'clear_all'"), wipes, keys, "left").where("coalesce(turn > wiped, true)")
     stored = lookup_join(words, wipes, keys, "left").selectExpr(
         *place, "word AS stored", f"IF({from_empty} OR wiped IS NOT NULL, 0L, word) AS start"
     )
-    both = stored.join(_fold(steps, place), place, "full").fillna({"stored": 0, "start": 0, "keep": -1, "toggle": 0})
+    both = stored.join(_effects(live, keys), place, "full").fillna({"stored": 0, "start": 0, "keep": -1, "toggle": 0})
     outcome = "((start & keep) ^ toggle)"
     return both.where(f"{outcome} != stored").selectExpr(*place, f"{outcome} AS word")
 
 
-def _single_bit_steps(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    once = changes.where(f"op IN {_SINGLE_BIT_OPS}").select(*keys, "op", "pos", "changed_at", "change_id").distinct()
-    return once.selectExpr(
-        *keys,
-        f"{bits.word_index('pos')} AS word_idx",
-        f"{_TURN} AS turn",
-        f"IF(op = 'flip', -1L, ~{bits.bit_mask('pos')}) AS keep",
-        f"IF(op = 'clear', 0L, {bits.bit_mask('pos')}) AS toggle",
-    )
-
+def _effects(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(keys, word_idx, keep, toggle)``: what all edits together do to each word."""
+    # Every flip counts, but of the edits that set or clear the same positions only the last one does.
+    same = [*keys, "segment", "op", "first_pos", "last_pos"]
+    needed = aggregate(edits, [*same, "IF(op = 'flip', turn.change_id, NULL)"], "max(turn) AS turn")
+    blocks = cut_into_blocks(needed.select(*same, "turn"), [*keys, "segment"], ["turn"])
 
-def _range_steps(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of the ranges that cover the same piece of a segment, only the last one matters."""
-    pieces = bitmaps.cut_ranges(changes.where("op = 'set_range'"), "pos", "pos_end")
-    latest = aggregate(pieces, [*keys, "first_pos", "last_pos"], f"max({_TURN}) AS turn")
-    return bitmaps.covered_words(latest).selectExpr(*keys, "word_idx", "turn", "~word AS keep", "word AS toggle")
+    steps = bitmaps.covered_words(blocks).selectExpr(
+        "*", "IF(op = 'flip', -1L, ~word) AS keep", "IF(op = 'clear', 0L, word) AS toggle"
+    )
+    if BLOCK in steps.columns:
+        steps = _fold(steps, [*keys, "word_idx", BLOCK]).withColumnRenamed(BLOCK, "turn")
+    return _fold(steps, [*keys, "word_idx"])
 
 
 def _fold(steps: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -75,4 +82,6 @@ def _fold(steps: DataFrame, group: Sequence[str]) -> DataFrame:
         named_struct('keep', -1L, 'toggle', 0L),
         (done, step) -> named_struct(
             'keep', done.keep & step.keep, 'toggle', (done.toggle & step.keep) ^ step.toggle))"""
-    return aggregate(steps, group, f"{composed} AS effect").selectExpr(*group, "inline(array(effect))")
+    # Lists do not shrink by being built before the shuffle, so the rows are shuffled as they are.
+    folded = aggregate(steps.repartition(*group), group, f"{composed} AS effect")
+    return folded.selectExpr(*group, "inline(array(effect))")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.functions import blobs
 from tablelens.operators import bitmap_exchange, bitmap_order, bitmap_relations, bitmaps
-from tablelens.operators.bitmap_changes import changed_words, check_changes
+from tablelens.operators.bitmap_changes import changed_words, check_changes, to_edits
 from tablelens.plans.inputs import SET, set_sizes
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.tables import read_table, read_tables
@@ -75,7 +75,7 @@ def bitmap_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     if not stored.has(1):
         with temporary_tables(spark):
-            changed = changed_words(stored.read(), checked.where("problem IS NULL"), SET)
+            changed = changed_words(stored.read(), to_edits(checked.where("problem IS NULL"), SET), SET)
             stored.upsert(1, changed, delete_when="word = 0")
     return stored.read()
 

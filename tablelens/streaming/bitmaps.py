@@ -1,10 +1,9 @@
 """Bitmap tables kept current from streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablelens.operators import bitmaps
-from tablelens.operators.bitmap_changes import changed_words, check_changes
+from tablelens.operators.bitmap_changes import EDIT_SCHEMA, changed_words, check_changes, to_edits
 from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.tables import SCHEMAS
@@ -50,37 +49,26 @@ class BitmapUpdater(StreamJob):
         super().__init__(spark, folder)
         self.sizes = sizes
         self.words = _bitmap_table(spark, folder)
-        self.log = AppendTable(spark, f"{folder}/log", f"{SCHEMAS['set_changes']}, segment BIGINT")
+        self.log = AppendTable(spark, f"{folder}/log", f"set_id BIGINT, {EDIT_SCHEMA}")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['set_changes']}, problem STRING")
 
     def store(self, batch: DataFrame, load: int) -> None:
         checked = check_changes(batch, self.sizes, _SET)
         concurrently(
             self.spark,
-            lambda: self.log.append(load, _by_segment(checked.where("problem IS NULL"))),
+            lambda: self.log.append(load, to_edits(checked.where("problem IS NULL"), _SET)),
             lambda: self.quarantine.append(load, checked.where("problem IS NOT NULL")),
         )
         touched = aggregate(
             self.log.read_loads([load]),
             _SET,
             "collect_set(segment) AS segments",
-            "bool_or(segment IS NULL) AS is_cleared",
+            "bool_or(op = 'clear_all') AS is_cleared",
         )
+        # Clearing a set touches all its segments, and belongs to the history of each.
+        is_touched = "is_cleared OR array_contains(segments, segment)"
+        history = lookup_join(self.log.read(), touched, _SET).where(f"{is_touched} OR op = 'clear_all'")
         stored = self.words.read(before=load).selectExpr("*", f"{bitmaps.SEGMENT_OF_WORD} AS segment")
-        history = materialize(_within(self.log.read(), touched))
-        changed = changed_words(_within(stored, touched), history, _SET, from_empty=True)
+        affected = lookup_join(stored, touched, _SET).where(is_touched)
+        changed = changed_words(affected, materialize(history.select(*self.log.columns)), _SET, from_empty=True)
         self.words.upsert(load, changed, delete_when="word = 0")
-
-
-def _within(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    """The rows that concern a touched segment; clearing a set touches and concerns all its segments."""
-    is_concerned = "is_cleared OR segment IS NULL OR array_contains(segments, segment)"
-    return lookup_join(rows, touched, _SET).where(is_concerned).drop("segment", "segments", "is_cleared")
-
-
-def _by_segment(changes: DataFrame) -> DataFrame:
-    """Each change with the one ``segment`` that it affects, which is null for ``clear_all``."""
-    pieces = bitmaps.cut_ranges(changes.where("op = 'set_range'"), "pos", "pos_end")
-    ranges = pieces.withColumns({"pos": F.expr("first_pos"), "pos_end": F.expr("last_pos + 1")})
-    segment = f"IF(op = 'clear_all', NULL, shiftright(pos, {bitmaps.SEGMENT_BITS})) AS segment"
-    return changes.where("op != 'set_range'").selectExpr("*", segment).unionByName(ranges.drop("first_pos", "last_pos"))
