@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.graphs import connected_components
-from tablelens.relational import aggregate, lookup_join
-from tablelens.sources.workspace import materialize
+from tablelens.relational import aggregate, broadcast_if_small, lookup_join
+from tablelens.sources.workspace import materialize, materialize_measured
 
 # Where the result itself is a list of pairs, about this many sets are paired up in one piece of work.
 TILE_SETS = 256
 
+_POSITION = ["index_id", "pos"]
+
 
 def equal_groups(words: DataFrame, sizes: DataFrame) -> DataFrame:
     """``(set_id, fingerprint, group_id, group_size)`` for every set in ``sizes``.
@@ -70,14 +72,15 @@ def subset_pairs(words: DataFrame) -> DataFrame:
     that every set has makes no candidates unless some set has nothing rarer.
     """
     words = materialize(words)
-    position = ["index_id", "pos"]
     members = bitmaps.members(words, ["index_id", "set_id"])
-    ranked = lookup_join(members, members.groupBy(*position).count(), position)
-    sets = materialize(aggregate(ranked, ["index_id", "set_id"], "min_by(pos, count) AS pos", "count(*) AS n_members"))
+    ranked = _join_per_position(members, members.groupBy(*_POSITION).count())
+    sets, n_sets = materialize_measured(
+        aggregate(ranked, ["index_id", "set_id"], "min_by(pos, count) AS pos", "count(*) AS n_members"), "count(*)"
+    )
 
-    holders = members.selectExpr(*position, "set_id AS superset_id")
     candidates = (
-        sets.join(holders, position)
+        broadcast_if_small(sets, n_sets)
+        .join(members.selectExpr(*_POSITION, "set_id AS superset_id"), _POSITION)
         .join(sets.selectExpr("set_id AS superset_id", "n_members AS n_superset"), "superset_id")
         .where("set_id != superset_id AND n_members <= n_superset")
         .selectExpr("set_id", "superset_id", "n_superset - n_members AS n_extra")
@@ -99,10 +102,9 @@ def overlap_groups(words: DataFrame, catalog: DataFrame) -> DataFrame:
     linking all pairs would.
     """
     words = materialize(words)
-    position = ["index_id", "pos"]
     members = bitmaps.members(indexed(words, catalog), ["index_id", "set_id"])
-    shared = aggregate(members, position, "min(set_id) AS first_holder", "count(*) AS n").where("n > 1")
-    links = lookup_join(members, shared, position).select("set_id", "first_holder")
+    shared = aggregate(members, _POSITION, "min(set_id) AS first_holder", "count(*) AS n").where("n > 1")
+    links = _join_per_position(members, shared).select("set_id", "first_holder")
     sets = connected_components(catalog.select("set_id"), links, "set_id").withColumnRenamed("component", "group_id")
 
     united = bitmaps.unite(lookup_join(words, sets, ["set_id"]), ["group_id"])
@@ -174,6 +176,11 @@ def retention(daily: DataFrame, day: str) -> DataFrame:
     )
 
 
+def _join_per_position(members: DataFrame, per_position: DataFrame) -> DataFrame:
+    """Spark sizes members by their words, which may be 64 times fewer, so it must not choose to broadcast."""
+    return lookup_join(members, per_position.hint("merge"), _POSITION)
+
+
 def _tiled_join(a: DataFrame, b: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """A many-to-many join in which the rows of a crowded key are dealt out to several tasks."""
     tiles = aggregate(a, keys, f"count(*) div {TILE_SETS} + 1 AS n_tiles").where("n_tiles > 1")
