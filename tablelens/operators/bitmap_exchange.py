@@ -9,7 +9,7 @@ from tablelens.functions.binary import int32_hex, int64_hex, read_int64, slices
 from tablelens.functions.sql import ceil_div
 from tablelens.operators import bitmaps
 from tablelens.operators.chunks import CHUNK_BYTES, JOINED_DATA
-from tablelens.relational import aggregate, with_computed
+from tablelens.relational import aggregate, never_broadcast, with_computed
 from tablelens.sources.workspace import materialize
 
 # Sparse sets are mostly zeros, which are skipped this many words at a time.
@@ -44,8 +44,7 @@ def merge_blobs(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
     sizes = aggregate(valid, same_size, "count(*) AS n_blobs")
     words = bitmaps.unite(from_blobs(valid, same_size), same_size)
     counted = sizes.join(bitmaps.cardinalities(words, same_size), same_size, "left")
-    # Zeros are filled in after the shuffle, so Spark would underrate the blobs and might broadcast them.
-    merged = counted.join(to_blobs(words, sizes, same_size).hint("merge"), same_size)
+    merged = counted.join(never_broadcast(to_blobs(words, sizes, same_size)), same_size)
     return merged.selectExpr(*same_size, "n_blobs", "coalesce(n_members, 0) AS n_members", "set_bytes")
 
 

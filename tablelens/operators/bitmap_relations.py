@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.graphs import connected_components
-from tablelens.relational import aggregate, broadcast_if_small, lookup_join
+from tablelens.relational import aggregate, broadcast_if_small, lookup_join, never_broadcast
 from tablelens.sources.workspace import materialize, materialize_measured
 
 # Where the result itself is a list of pairs, about this many sets are paired up in one piece of work.
@@ -73,7 +73,7 @@ def subset_pairs(words: DataFrame) -> DataFrame:
     """
     words = materialize(words)
     members = bitmaps.members(words, ["index_id", "set_id"])
-    ranked = _join_per_position(members, members.groupBy(*_POSITION).count())
+    ranked = lookup_join(members, never_broadcast(members.groupBy(*_POSITION).count()), _POSITION)
     sets, n_sets = materialize_measured(
         aggregate(ranked, ["index_id", "set_id"], "min_by(pos, count) AS pos", "count(*) AS n_members"), "count(*)"
     )
@@ -86,7 +86,7 @@ def subset_pairs(words: DataFrame) -> DataFrame:
         .selectExpr("set_id", "superset_id", "n_superset - n_members AS n_extra")
     )
     supersets = words.selectExpr("set_id AS superset_id", "word_idx", "word AS superset_word")
-    compared = candidates.hint("merge").join(words, "set_id").join(supersets, ["superset_id", "word_idx"], "left")
+    compared = never_broadcast(candidates).join(words, "set_id").join(supersets, ["superset_id", "word_idx"], "left")
     verdicts = aggregate(
         compared,
         ["set_id AS subset_id", "superset_id", "n_extra"],
@@ -104,7 +104,7 @@ def overlap_groups(words: DataFrame, catalog: DataFrame) -> DataFrame:
     words = materialize(words)
     members = bitmaps.members(indexed(words, catalog), ["index_id", "set_id"])
     shared = aggregate(members, _POSITION, "min(set_id) AS first_holder", "count(*) AS n").where("n > 1")
-    links = _join_per_position(members, shared).select("set_id", "first_holder")
+    links = lookup_join(members, never_broadcast(shared), _POSITION).select("set_id", "first_holder")
     sets = connected_components(catalog.select("set_id"), links, "set_id").withColumnRenamed("component", "group_id")
 
     united = bitmaps.unite(lookup_join(words, sets, ["set_id"]), ["group_id"])
@@ -176,11 +176,6 @@ def retention(daily: DataFrame, day: str) -> DataFrame:
     )
 
 
-def _join_per_position(members: DataFrame, per_position: DataFrame) -> DataFrame:
-    """Spark sizes members by their words, which may be 64 times fewer, so it must not choose to broadcast."""
-    return lookup_join(members, per_position.hint("merge"), _POSITION)
-
-
 def _tiled_join(a: DataFrame, b: DataFrame, keys: Sequence[str], salt: str) -> DataFrame:
     """A many-to-many join in which the rows of a crowded key are dealt out to several tasks."""
     tiles = aggregate(a, keys, f"count(*) div {TILE_SETS} + 1 AS n_tiles").where("n_tiles > 1")
@@ -190,4 +185,4 @@ def _tiled_join(a: DataFrame, b: DataFrame, keys: Sequence[str], salt: str) -> D
     copied = lookup_join(b, tiles, keys, "left").selectExpr(
         *b.columns, "explode(sequence(0, nvl(n_tiles, 1) - 1)) AS tile"
     )
-    return dealt.hint("merge").join(copied, [*keys, "tile"])
+    return never_broadcast(dealt).join(copied, [*keys, "tile"])

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.functions.binary import int32_hex, read_int32, slices
 from tablelens.functions.sql import ceil_div
-from tablelens.relational import aggregate, lookup_join, with_computed
+from tablelens.relational import aggregate, lookup_join, never_broadcast, with_computed
 from tablelens.sources.workspace import materialize
 
 # The channel's limit on a frame, and how it divides into header and data.
@@ -111,4 +111,4 @@ def restore(store: DataFrame, manifest: DataFrame) -> DataFrame:
         *manifest.columns, "pmod(xxhash64(message_id, chunk_index), n_lanes) AS lane"
     )
     copies = store.join(lanes, "data_sha256").selectExpr(*store.columns, "explode(sequence(0, n_lanes - 1)) AS lane")
-    return uses.join(copies.hint("merge"), ["data_sha256", "lane"]).drop("lane")
+    return uses.join(never_broadcast(copies), ["data_sha256", "lane"]).drop("lane")

@@ -17,7 +17,7 @@ from tablelens.operators import keyspace
 from tablelens.operators.bloom import BloomFilters, BloomSpec
 from tablelens.operators.keyspace import N_ORDERINGS, N_WORDS
 from tablelens.operators.puzzles import DECODING_COST, IS_VALID, MAX_FACTORIAL, N_HINTS
-from tablelens.relational import aggregate, broadcast_if_small, is_small
+from tablelens.relational import aggregate, broadcast_if_small, is_small, never_broadcast
 from tablelens.sources.workspace import materialize, materialize_measured
 
 # A puzzle beyond either limit is reported as too_large instead of being searched.
@@ -89,7 +89,7 @@ def reduce_alphabets(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     )
     details = puzzles.selectExpr("* EXCEPT (hints)", f"{N_HINTS} AS n_hints").distinct()
     excluded = "coalesce(decoded.excluded_letter, array())"
-    return details.join(ruled_out.hint("shuffle_hash"), key, "left").selectExpr(
+    return details.join(never_broadcast(ruled_out), key, "left").selectExpr(
         *details.columns,
         f"array_join(array_except(split(alphabet, ''), {excluded}), '') AS letters_left",
         f"n_hints - size({excluded}) AS n_unmatched",
@@ -136,7 +136,7 @@ def match_digests(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     sought = digests.selectExpr(f"{_digest_sized('digest')} AS word_digest")
     found = possible_words(targets)._replace(n_sought=n_targets).find(sought, "word_digest")
     words = found.selectExpr("word_digest AS digest", "word AS plaintext").distinct()
-    return digests.join(words.hint("shuffle_hash"), "digest", "left")
+    return digests.join(never_broadcast(words), "digest", "left")
 
 
 def _matched_hints(puzzles: DataFrame, key: str) -> DataFrame:
@@ -149,7 +149,7 @@ def _search(targets: DataFrame, key: str) -> DataFrame:
     targets = materialize(targets)
     sought = _open(targets).selectExpr(key, "letters", "word_length", "digest AS word_digest")
     found = possible_words(targets).find(sought, "word_digest", ["letters", "word_length"])
-    return targets.join(found.select(key, "word").hint("shuffle_hash"), key, "left").selectExpr(
+    return targets.join(never_broadcast(found.select(key, "word")), key, "left").selectExpr(
         *targets.drop("letters", "status").columns,
         "coalesce(status, IF(word IS NULL, 'not_found', 'solved')) AS status",
         "word AS plaintext",

@@ -16,7 +16,12 @@ def is_small(max_rows: int) -> bool:
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast a frame whose row count is proven to be small; any other is joined by a shuffle."""
-    return F.broadcast(df) if is_small(max_rows) else df.hint("merge")
+    return F.broadcast(df) if is_small(max_rows) else never_broadcast(df)
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Have a frame joined by a shuffle. Spark sizes generated rows by their source and may underrate them."""
+    return df.hint("merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import string
 import struct
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -15,6 +16,9 @@ from tests.support import arrow_table
 INT_MAX = 2**31 - 1
 START = datetime(2025, 3, 1)
 
+# Positions that are missing, negative, or on the edges of words and segments.
+EDGES = [None, -1, -64, 0, 1, 62, 63, 64, 65, 127, 128, 191, 192, 16383, 16384]
+
 OTHER_SCHEMAS = {
     "region": "r_regionkey INT, r_name STRING",
     "nation": "n_nationkey INT, n_name STRING, n_regionkey INT",
@@ -58,7 +62,20 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
 def rows(seed: int = 7) -> dict[str, list[tuple]]:
     """The rows of every table."""
     rng = random.Random(seed)
-    return _export(rng) | _uploads(rng) | _puzzles(rng) | _messages(rng) | _sets(rng) | _warehouse(rng)
+    puzzles = _puzzles(rng)
+    return {
+        **_export(rng),
+        "uploads": [_upload(rng, upload_id) for upload_id in range(600)],
+        "puzzles": puzzles + rng.choices(puzzles, k=20),
+        "puzzle_lines": _puzzle_lines(rng, puzzles),
+        "messages": _messages(rng),
+        "frames": _frames(rng),
+        **_sets(rng),
+        "set_changes": _set_changes(rng),
+        "set_probes": _set_probes(),
+        "set_blobs": _set_blobs(rng),
+        **_warehouse(rng),
+    }
 
 
 def _day(rng: random.Random) -> datetime:
@@ -66,6 +83,7 @@ def _day(rng: random.Random) -> datetime:
 
 
 def _export(rng: random.Random) -> dict[str, list[tuple]]:
+    """Parents, children and near misses, with awkward names, values, declarations and ragged lines."""
     long = "x" * 30_000
     awkward = ["a;b", 'say "hi"', "back\\", '\\"', ";", " pad ", "PAD", "É", "é", "NULL", "🜁", "～", long, long + "y"]
     numbers = ["1", "01", "1.0", "1.", "00", "0", "2", "2.00", "2.50", " ", ""]
@@ -108,191 +126,154 @@ def _export(rng: random.Random) -> dict[str, list[tuple]]:
     }
 
 
-def _uploads(rng: random.Random) -> dict[str, list[tuple]]:
-    dialects = [';"\\', ',""', "|'\\", "\t$^", "]\\\\", ".%-", "dQE", "§«»"]
-    uploads = []
-    for upload_id in range(600):
-        separator, quote, escape = rng.choice(dialects)
-        charset = rng.choice(["UTF-8", "UTF-16LE", "ISO-8859-1", "US-ASCII"])
+def _upload(rng: random.Random, upload_id: int) -> tuple:
+    """Mostly well-formed fields in a dialect that is awkward for patterns; every third file is noise."""
+    separator, quote, escape = rng.choice([';"\\', ',""', "|'\\", "\t$^", "]\\\\", ".%-", "dQE", "§«»"])
+    if upload_id % 3 == 0:
+        text = "".join(rng.choices(["a", " ", "\n", "\r", separator, quote, quote, escape], k=rng.randrange(9)))
+    else:
         inside = ["a", " ", separator, "\n", "\r\n", escape + quote, escape + escape, "é", "\x85", "🜁"]
         fields = [quote + "".join(rng.choices(inside, k=rng.randrange(4))) + quote for _ in range(6)]
         fields += ["", " ", "b ", " c", "x\ry", " " + fields[0]]
         text = "".join(rng.choice(fields) + rng.choice([separator] * 3 + ["\n", "\r\n", "\n\n"]) for _ in range(8))
-        if upload_id % 3 == 0:
-            text = "".join(rng.choices(["a", " ", "\n", "\r", separator, quote, quote, escape], k=rng.randrange(9)))
-        data = text.encode(charset, "ignore") + rng.choice([b""] * 12 + [b"\xff", b"\x00\xd8", b"\xed\xa0\x80"])
-        flags = [rng.random() < 0.5 for _ in range(4)]
-        data = None if upload_id % 50 == 1 else data
-        uploads.append((upload_id, "upload.csv", charset, flags[0], separator, quote, escape, *flags[1:], data))
-    return {"uploads": uploads}
+
+    charset = rng.choice(["UTF-8", "UTF-16LE", "ISO-8859-1", "US-ASCII"])
+    stray_bytes = rng.choice([b""] * 12 + [b"\xff", b"\x00\xd8", b"\xed\xa0\x80"])
+    data = None if upload_id % 50 == 1 else text.encode(charset, "ignore") + stray_bytes
+    has_header, *other_flags = (rng.random() < 0.5 for _ in range(4))
+    return (upload_id, "upload.csv", charset, has_header, separator, quote, escape, *other_flags, data)
 
 
-def _puzzles(rng: random.Random) -> dict[str, list[tuple]]:
+def _puzzles(rng: random.Random) -> list[tuple]:
+    """Puzzles with true, false and useless hints, followed by one for each way to be at or over a limit."""
     alphabets = ["a", "ba", "ab", "xyz", 'q ;"\\', "🜁é～Z", "ABCDEF", "FEDCBA", "GFEDCBA", "abcdefghijkl"]
+    deviations = [
+        *[{}] * 90,
+        *({"alphabet": alphabet} for alphabet in (None, "", "aba")),
+        *({"alphabet": string.ascii_letters[:n], "length": length} for n in (20, 21) for length in (2, 9, 30)),
+        *({"length": length} for length in (None, 0, -1, 64, 65, INT_MAX, -INT_MAX - 1)),
+        *({"digest": text} for text in (None, "abc", digest("a").upper(), digest("no such word"))),
+        {"hints": None},
+        {"alphabet": "z", "length": 64, "digest": digest("z" * 64), "hints": []},
+    ]
     puzzles = []
-    for puzzle_id in range(-3, 120):
+    for puzzle_id, deviation in enumerate(deviations, start=-3):
         alphabet, length = rng.choice(alphabets), rng.choice([1, 2, 3, 5])
         used = rng.sample(alphabet, rng.randint(1, min(len(alphabet), 3)))
+        word = "".join(rng.choices(used, k=length))
         excluded = [letter for letter in alphabet if rng.random() < (0.1 if letter in used else 0.8)]
         hints = [digest("".join(rng.sample(alphabet.replace(x, ""), len(alphabet) - 1))) for x in excluded]
         hints += rng.choice([[], [], hints[:1], [None], ["", "junk"], [hint.upper() for hint in hints[:1]]])
-        fields = [puzzle_id, "player", alphabet, length, digest("".join(rng.choices(used, k=length))), hints]
-        place, value = rng.choice(
-            [(1, None)] * 25
-            + [(2, v) for v in (None, "", "aba", "abcdefghijklmnopqrst", "abcdefghijklmnopqrstu")]
-            + [(3, v) for v in (None, 0, -1, 64, 65, INT_MAX, -INT_MAX - 1)]
-            + [(4, v) for v in (None, "abc", fields[4].upper(), digest("no such word"))]
-            + [(5, None)]
-        )
-        fields[place] = value
-        if len(fields[2] or "") > 12:
-            fields[3] = rng.choice([2, 9, 30])
-        puzzles.append((*fields, _day(rng)))
-    puzzles.append((200, None, "z", 64, digest("z" * 64), [], START))
-
-    def line(puzzle: tuple) -> str:
-        values = [puzzle[0] % 90, *puzzle[1:5], *(puzzle[5] or [])]
-        written = (
-            "" if v is None else quoted(str(v)) if rng.random() < 0.3 or " " in str(v) else str(v) for v in values
-        )
-        return rng.choice([";", ";  "]).join(written)
-
-    tail = f";p;ab;2;{digest('ba')}"
-    ids = [
-        "+007",
-        "-0",
-        "1.0",
-        "7 ",
-        "",
-        "٧",
-        str(INT_MAX),
-        str(INT_MAX + 1),
-        str(-INT_MAX - 1),
-        '"open',
-        'a"b',
-        '"1" ',
-    ]
+        fields = {"alphabet": alphabet, "length": length, "digest": digest(word), "hints": hints} | deviation
+        puzzles.append((puzzle_id, rng.choice([None, "player"]), *fields.values(), _day(rng)))
+    return puzzles
+
+
+def _puzzle_lines(rng: random.Random, puzzles: list[tuple]) -> list[tuple]:
+    """The puzzles under ids that come again, and broken lines, in files with odd or missing headers."""
+
+    def written(value: object) -> str:
+        if value is None:
+            return ""
+        return quoted(str(value)) if rng.random() < 0.3 or " " in str(value) else str(value)
+
     texts = [
-        *map(line, puzzles),
-        *(text + tail for text in ids),
-        None,
-        "",
-        "  ",
-        "\t",
-        "1;p;ab",
-        f"5{tail};;",
-        f"5{tail};;",
+        rng.choice([";", ";  "]).join(map(written, [puzzle_id % 90, *fields, *(hints or [])]))
+        for puzzle_id, *fields, hints, _ in puzzles
     ]
+    rest = f";p;ab;2;{digest('ba')}"
+    texts += [text + rest for text in ("+007", "-0", "1.0", "7 ", "", "٧", '"open', 'a"b', '"1" ')]
+    texts += [f"{puzzle_id}{rest}" for puzzle_id in (INT_MAX, INT_MAX + 1, -INT_MAX - 1)]
+    texts += [None, "", "  ", "\t", "1;p;ab", f"5{rest};;", f"5{rest};;"]
+
     arrivals = [_day(rng) for _ in range(5)]
-    lines = [(n, f"file {n % 5}/é.csv", n // 5 + 1, text, arrivals[n % 5]) for n, text in enumerate(texts)]
-    headers = [(-1 - n, f"file {n}/é.csv", 0, text, arrivals[n]) for n, text in enumerate(["id", None, "", f"9{tail}"])]
-    return {"puzzles": puzzles + rng.choices(puzzles, k=20), "puzzle_lines": lines + headers}
+    headers = [(-1 - n, f"file {n}/é.csv", 0, text, arrivals[n]) for n, text in enumerate(["id", None, "", f"9{rest}"])]
+    return headers + [(n, f"file {n % 5}/é.csv", n // 5 + 1, text, arrivals[n % 5]) for n, text in enumerate(texts)]
 
 
-def _messages(rng: random.Random) -> dict[str, list[tuple]]:
+def _messages(rng: random.Random) -> list[tuple]:
+    """Payloads around the chunk size, and ids around the header's limits."""
     sizes = [0, 1, 31, CHUNK_BYTES - 1, CHUNK_BYTES, CHUNK_BYTES + 1]
-    payloads = [*map(rng.randbytes, sizes), None, bytes(2 * CHUNK_BYTES), b"same", b"same", b"", None, b"same"]
-    ids = [*range(9), INT_MAX, INT_MAX + 1, -1, 2**40]
-    messages = [(n, rng.choice(["s", None]), rng.choice("rR"), _day(rng), data) for n, data in zip(ids, payloads)]
+    payloads = dict(enumerate([*map(rng.randbytes, sizes), None, bytes(2 * CHUNK_BYTES), b"same"]))
+    payloads |= {INT_MAX: b"same", INT_MAX + 1: b"", -1: None, 2**40: b"same"}
+    return [(n, rng.choice(["s", None]), rng.choice("rR"), _day(rng), data) for n, data in payloads.items()]
+
 
+def _frames(rng: random.Random) -> list[tuple]:
+    """Clashing and garbled chunks that tie in time or lie just an hour apart; filters; invalid frames."""
     hour, tick = timedelta(hours=1), timedelta(microseconds=1)
     arrivals = []
     for message_id in [*range(50), INT_MAX]:
         at = rng.choice([datetime(2025, 3, 9, 0, 30), datetime(2025, 3, 14, 22), datetime(2025, 3, 20)])
         counts = rng.choice([[1], [2], [3], [1, 2], [2, 2, 3], [40]])
-        for _ in range(rng.choice([1, 3, 6, 12, 60])):
-            at += rng.choice([0 * tick] * 3 + [hour / 30] * 6 + [hour, hour + tick])
-            count = rng.choice(counts)
-            arrivals.append(
-                (
-                    rng.choice("rrrR"),
-                    at,
-                    frame(message_id, count, rng.randrange(count), rng.randbytes(rng.randrange(3))),
-                )
-            )
+        for count in rng.choices(counts, k=rng.choice([1, 3, 6, 12, 60])):
+            at += rng.choice([timedelta()] * 3 + [hour / 30] * 6 + [hour, hour + tick])
+            chunk = frame(message_id, count, rng.randrange(count), rng.randbytes(rng.randrange(3)))
+            arrivals.append((rng.choice("rrrR"), at, chunk))
+
+    others = [None, b"", b"short"]
+    others += [frame(*header) for header in [(-1, 1, 0), (1, 0, 0), (1, -INT_MAX - 1, 0), (1, 2, 2), (1, 2, -1)]]
+    others += [frame(200, INT_MAX, index) for index in (0, 5, INT_MAX - 1)]
     for message_id, data in enumerate([blob(5, -1), blob(2, 0), blob(0), blob(), blob(1) + b"x", blob(1, 2)[:-1]], 100):
-        arrivals += [("r", _day(rng), frame(message_id, 2, n, part)) for n, part in enumerate([data[:3], data[3:]])]
-    broken = [
-        None,
-        b"",
-        b"short",
-        frame(-1, 1, 0),
-        frame(1, 0, 0),
-        frame(1, -INT_MAX - 1, 0),
-        frame(1, 2, 2),
-        frame(1, 2, -1),
-    ]
-    endless = [frame(200, INT_MAX, index) for index in (0, 5, INT_MAX - 1)]
-    arrivals += [("r", _day(rng), data) for data in broken + endless]
+        others += [frame(message_id, 2, 0, data[:3]), frame(message_id, 2, 1, data[3:])]
+    arrivals += [("r", _day(rng), data) for data in others]
+
     rng.shuffle(arrivals)
-    frames = [
-        (
-            n - 9,
-            rng.choice(["s"] * 9 + ["t", None]),
-            receiver,
-            rng.choice([None, at - hour, at + 1500 * tick]),
-            at,
-            data,
-        )
-        for n, (receiver, at, data) in enumerate(arrivals)
+    senders = ["s"] * 9 + ["t", None]
+    return [
+        (frame_id, rng.choice(senders), receiver, rng.choice([None, at - hour, at + 1500 * tick]), at, data)
+        for frame_id, (receiver, at, data) in enumerate(arrivals, start=-9)
     ]
-    return {"messages": messages, "frames": frames}
 
 
 def _sets(rng: random.Random) -> dict[str, list[tuple]]:
-    spots = [None, -1, -64, 0, 1, 62, 63, 64, 65, 127, 128, 191, 192, 16383, 16384]
+    """Random sets; a full, a long and an empty one; two that share a fingerprint; and a chain of overlaps."""
     bitsets = [(n, rng.choice([None, 1, 1, 2]), None, rng.choice([0, 1, 64, 65, 192, 40_000])) for n in range(-2, 24)]
-    members = {n: rng.sample(spots, rng.randrange(6)) for n in range(-2, 26)}
-    bitsets += [
-        (30, 3, "full", 128),
-        (31, 3, "long", 40_000),
-        (32, 4, "empty", 9),
-        (33, None, "a", 128),
-        (34, None, "b", 100),
-    ]
-    members |= {30: range(128), 31: [*range(5, 700), *range(1000, 1200, 3), 2**40, 2**62], 33: [1], 34: [64]}
+    members = {n: rng.sample(EDGES, rng.randrange(6)) for n in range(-2, 26)}
+    bitsets += [(30, 3, "full", 128), (31, 3, "long", 40_000), (32, 4, "empty", 9)]
+    members |= {30: range(128), 31: [*range(5, 700), *range(1000, 1200, 3), 2**40, 2**62]}
+    bitsets += [(33, None, "lookalike", 128), (34, None, "lookalike", 100)]
+    members |= {33: [1], 34: [64]}
     chain = rng.sample(range(40, 60), 20)
     bitsets += [(n, 5, "chain", 64) for n in chain]
     members |= {n: [place, place + 1] for place, n in enumerate(chain)}
+
     feeds = ["main", "main", "mirror", "mirror", "MAIN", None]
     sightings = [(n, pos, feed, _day(rng)) for n in members for pos in members[n] for feed in rng.choices(feeds, k=2)]
+    return {"bitsets": bitsets, "set_members": sightings}
+
 
+def _set_changes(rng: random.Random) -> list[tuple]:
+    """Changes that crowd on few positions, tie in time and come out of order, with copies."""
     ops = ["set", "clear", "flip", "flip", "set_range"] * 8 + ["clear_all", "FLIP", None]
+    set_ids = [rng.choice([30, 31, 31, rng.randrange(26)]) for _ in range(900)]
     changes = [
-        (
-            n,
-            rng.choice([30, 31, 31, rng.randrange(26)]),
-            rng.choice(ops),
-            rng.choice(spots),
-            rng.choice([*spots, 40_000]),
-            _day(rng),
-        )
-        for n in range(900)
+        (change_id, set_id, rng.choice(ops), rng.choice(EDGES), rng.choice([*EDGES, 40_000]), _day(rng))
+        for change_id, set_id in enumerate(set_ids)
     ]
-    questions = [(n, pos) for n in [None, *range(-2, 35)] for pos in [*spots, 699, 700, 1001, 2**63 - 1, -(2**63)]]
+    changes += [(900, 31, "set", 2**63 - 1, None, START), (901, 31, "set_range", -(2**63), 2**63 - 1, START)]
+    return changes + rng.choices(changes, k=200)
+
 
+def _set_probes() -> list[tuple]:
+    """Every edge in every set, known or not, and one question many times."""
+    questions = [(n, pos) for n in [None, *range(-2, 35)] for pos in [*EDGES, 699, 700, 1001, 2**63 - 1, -(2**63)]]
+    return [(probe_id, *question) for probe_id, question in enumerate(questions + [(31, 699)] * 80, start=-3)]
+
+
+def _set_blobs(rng: random.Random) -> list[tuple]:
+    """Blobs whose fingerprints overflow, collide or are the least int32; invalid ones; one filter that starts late."""
     words = [0, 1, 2, -1, -(2**63), 2**63 - 1, 1 << 32, (1 << 31) ^ 1234, rng.getrandbits(63)]
-    blobs = [blob(*rng.choices(words, k=rng.randrange(4))) + rng.choice([b"", b"", b"tail"]) for _ in range(200)]
-    blobs += [
-        blob(*range(-150, 150)),
-        None,
-        b"",
-        b"\0\0\0",
-        blob(1, 2)[:-1],
-        struct.pack(">i", -1),
-        struct.pack(">iq", INT_MAX, 1),
-    ]
-    return {
-        "bitsets": bitsets,
-        "set_members": sightings,
-        "set_changes": changes + rng.choices(changes, k=200),
-        "set_probes": [(n - 3, *question) for n, question in enumerate(questions + [(31, 699)] * 80)],
-        "set_blobs": [(n, rng.randrange(3), rng.randrange(2), data, _day(rng)) for n, data in enumerate(blobs)]
-        + [(999, 9, 0, blob(1), datetime(2025, 3, 15))],
-    }
+    valid = [blob(*rng.choices(words, k=rng.randrange(4))) + rng.choice([b"", b"", b"tail"]) for _ in range(200)]
+    invalid = [None, b"", b"\0\0\0", blob(1, 2)[:-1], struct.pack(">i", -1), struct.pack(">iq", INT_MAX, 1)]
+    blobs = [*valid, blob(*range(-150, 150)), *invalid]
+    offers = [(n, rng.randrange(3), rng.randrange(2), data, _day(rng)) for n, data in enumerate(blobs)]
+    return [*offers, (999, 9, 0, blob(1), datetime(2025, 3, 15))]
 
 
 def _warehouse(rng: random.Random) -> dict[str, list[tuple]]:
+    """Typed tables with nulls, negative keys, and texts that spell numbers and times."""
+
     def maybe(*values: object) -> object:
         return rng.choice([None, *values])
 
