@@ -7,6 +7,7 @@ Inside quotes, separators and line breaks are text, and the escape character bef
 escape yields that character. Outside quotes the escape character is ordinary text.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from tablelens.functions.sql import literal
@@ -142,8 +143,19 @@ class Dialect:
                 raise ValueError(f"{character!r} is not one character other than a space or line break")
         if self.separator in (self.quote, self.escape):
             raise ValueError("the separator must differ from the quote and the escape")
-        if self.charset.upper() not in CHARSETS:
-            raise ValueError(f"charset {self.charset!r} is not one of {', '.join(CHARSETS)}")
+        try:
+            codecs.lookup(self.charset)
+        except LookupError as unknown:
+            raise ValueError(f"there is no charset {self.charset!r}") from unknown
+
+    def decoded(self, data: str) -> str:
+        """SQL for bytes as text; null if they are invalid in one of ``CHARSETS``.
+
+        Any other charset needs ``spark.sql.legacy.javaCharsets``, and invalid bytes then fail the job.
+        """
+        if self.charset.upper() in CHARSETS:
+            return try_decode(data, literal(self.charset))
+        return f"decode({data}, {literal(self.charset)})"
 
     @property
     def syntax(self) -> Syntax:

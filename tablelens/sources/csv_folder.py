@@ -31,6 +31,9 @@ _PLAIN_FIELDS = r'(?:(?:"[^";\\]*"|[^";]*)(?:;|\z))*+'
 # Marks a folder as one table in parts, the way Spark writes CSV. Other subfolders are ignored.
 PARTS_MARKER = "_SUCCESS"
 
+# A folder's list of files is its schema and becomes part of the plans. The files may be of any size.
+MAX_CATALOG_FILES = 100_000
+
 LOAD_REPORT = """table_name STRING, n_columns INT, column_names STRING, n_records BIGINT, n_short BIGINT,
     n_long BIGINT, n_null_cells BIGINT"""
 
@@ -106,7 +109,7 @@ def read_landed_folder(catalog: DataFrame, lines: DataFrame) -> TextTables:
     It is the folder's schema and is read while planning. ``lines``, which may be a stream, has
     ``file_id`` and ``line_text``.
     """
-    tables = sorted(catalog.where(f"endswith(file_path, '{SUFFIX}') AND NOT contains(file_path, '/')").collect())
+    tables = _catalog_rows(catalog.where(f"endswith(file_path, '{SUFFIX}') AND NOT contains(file_path, '/')"))
     headers = [_header(row.file_path, row.header_line, row.declared_refs) for row in tables]
     file_ids = constant([row.file_id for row in tables], "ARRAY<BIGINT>")
     numbered = lines.selectExpr("*", f"int(array_position({file_ids}, file_id) - 1) AS table_no")
@@ -119,7 +122,7 @@ def write_csv_folder(catalog: DataFrame, lines: DataFrame, folder: str) -> None:
     A file too large for one task becomes a marked folder of parts under the file's name.
     """
     spark = lines.sparkSession
-    paths = dict(catalog.select("file_id", "file_path").collect())
+    paths = dict(_catalog_rows(catalog.select("file_id", "file_path")))
     if outside := [path for path in paths.values() if {"", ".."} & set(path.split("/"))]:
         raise ValueError(f"these paths do not lie inside the folder: {outside}")
 
@@ -136,6 +139,13 @@ def write_csv_folder(catalog: DataFrame, lines: DataFrame, folder: str) -> None:
             files.publish(spark, written, f"{folder}/{path}")
 
 
+def _catalog_rows(catalog: DataFrame) -> list[Row]:
+    rows = catalog.take(MAX_CATALOG_FILES + 1)
+    if len(rows) > MAX_CATALOG_FILES:
+        raise ValueError(f"a folder of more than {MAX_CATALOG_FILES} files is too large to plan as one schema")
+    return sorted(rows, key=lambda row: row.file_id)
+
+
 def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines after each file's header.
 

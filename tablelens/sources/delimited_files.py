@@ -5,7 +5,7 @@ file is parsed in one piece and many files are parsed side by side, without a sh
 large for that, ``line_files`` reads one record per line in splits.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +26,16 @@ DESCRIPTOR = {
 }
 SYNTAX = Syntax("sep_char", "quote_char", "escape_char", "strict_quotes", "skip_leading_space", "patterns")
 
+# Stands in for a file that was invalid in its own charset, so that it stays unreadable.
+_INVALID_UTF8 = "X'FF'"
+
 
 def scan_files(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The files at a path as rows of ``file_path``, ``file_bytes`` and one shared descriptor."""
-    found = spark.read.format("binaryFile").load(path).selectExpr("path AS file_path", "content AS file_bytes")
-    return found.withColumns({DESCRIPTOR[name]: F.lit(value) for name, value in asdict(dialect).items()})
+    """The files at a path as rows of ``file_path``, ``file_bytes`` in UTF-8 and one shared descriptor."""
+    found = spark.read.format("binaryFile").load(path)
+    as_utf8 = f"coalesce(binary({dialect.decoded('content')}), {_INVALID_UTF8})"
+    descriptor = {DESCRIPTOR[name]: F.lit(value) for name, value in asdict(replace(dialect, charset="UTF-8")).items()}
+    return found.selectExpr("path AS file_path", f"{as_utf8} AS file_bytes").withColumns(descriptor)
 
 
 def read_delimited(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from tablelens.functions.delimited import Dialect, try_decode
+from tablelens.functions.delimited import Dialect
 from tablelens.functions.sql import literal
 from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.workspace import materialize
@@ -40,7 +40,7 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, dialect: D
     decoded = raw.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split_start",
-        f"{try_decode('binary(value)', literal(dialect.charset))} AS line",
+        f"{dialect.decoded('binary(value)')} AS line",
     )
     line_text = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text"
     return decoded.selectExpr("file_path", "split_start", line_text)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.sources import files
 from tablelens.sources.tables import SCHEMAS, read_table, table_path
+from tablelens.sources.workspace import parquet_writer
 from tablelens.streaming.job import StreamJob
 
 N_BATCHES = 3
@@ -32,7 +33,7 @@ def replay(job: StreamJob, data_dir: str, name: str, order: Sequence[str], where
 def _write_in_order(ranges: DataFrame, folder: str) -> None:
     """A file stream goes by modification time, while the tasks that write the files finish in any order."""
     spark = ranges.sparkSession
-    ranges.write.parquet(folder)
+    parquet_writer(ranges).save(folder)
     parts = [entry for entry in files.list_folder(spark, folder) if entry.name.startswith("part-")]
     now = int(time.time())
     for age, part in enumerate(sorted(parts, key=lambda part: int(part.name.split("-")[1]), reverse=True)):

@@ -93,16 +93,17 @@ def test_ragged_records_of_uploads(spark, data_dir, tmp_path):
     assert bag(stored.select("upload_id", "fields")) == bag(kept_records)
 
 
-def test_file_at_a_path_is_read_by_its_dialect(spark, tmp_path):
+@pytest.mark.parametrize("charset", ["utf-16be", "windows-1252"])
+def test_file_at_a_path_is_read_by_its_dialect(spark, tmp_path, charset):
     path = tmp_path / "data.txt"
-    path.write_text('a;b;c\n1;;""\n2;  "x;y";z\n3;"q\\"r";"p  "\n4;short\n5;l;o;ng\n6;"two\nlines";é', "UTF-16BE")
+    path.write_text('a;b;c\n1;;""\n2;  "x;y";z\n3;"q\\"r";"p  "\n4;short\n5;l;o;ng\n6;"two\nlines";€', charset)
 
-    records = read_delimited(spark, str(path), Dialect(charset="utf-16be", skip_ragged=True))
+    records = read_delimited(spark, str(path), Dialect(charset=charset, skip_ragged=True))
     assert [row.fields for row in records.orderBy("record_no").collect()] == [
         ["1", None, ""],
         ["2", "x;y", "z"],
         ["3", 'q"r', "p  "],
-        ["6", "two\nlines", "é"],
+        ["6", "two\nlines", "€"],
     ]
 
 
@@ -116,6 +117,12 @@ def test_long_fields_need_no_stack_and_open_quotes_fail_loudly(spark, tmp_path):
         read_delimited(spark, str(tmp_path / "cut.csv")).collect()
 
 
+def test_file_that_is_invalid_in_its_charset_fails_loudly(spark, tmp_path):
+    (tmp_path / "data.csv").write_text("a\né", "UTF-8")
+    with pytest.raises(Exception, match="unreadable: bad_encoding"):
+        read_delimited(spark, str(tmp_path), Dialect(charset="US-ASCII")).collect()
+
+
 @pytest.mark.parametrize("settings", [{"separator": '"'}, {"quote": ""}, {"separator": " "}, {"charset": "nonesuch"}])
 def test_senseless_dialects_are_refused(settings):
     with pytest.raises(ValueError):

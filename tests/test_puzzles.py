@@ -86,6 +86,7 @@ def test_many_puzzles_over_few_candidates(spark):
 @pytest.mark.parametrize(
     ("dialect", "line"),
     [
+        (Dialect(charset="IBM850"), "{id};N;éb;2;{digest}"),
         (Dialect(), '{id};  "N; N";éb;2;{digest}'),
         (
             Dialect(separator=",", quote="'", escape="'", charset="ISO-8859-1", has_header=False),
