@@ -1,7 +1,7 @@
 """Candidate tables for digest puzzles: every ordering and every word over some letters, with digests.
 
 A space is cut into numbered *heads*, which are dealt out to the tasks. Each task spells its heads and
-appends all their tails in generated code, so the candidates themselves are never shuffled or held.
+appends all their tails in generated code, so no large space is held in memory or left to one task.
 """
 
 from itertools import permutations
@@ -37,6 +37,7 @@ def hint_space(alphabets: DataFrame, n_candidates: int) -> DataFrame:
     tail_size = f"least(length(letters), {TAIL_LETTERS})"
     heads = _deal_heads(alphabets.select("letters"), N_ORDERINGS, f"factorial({tail_size})", n_candidates)
 
+    # A head's number picks letter after letter from those not yet used, like digits of a shrinking base.
     pick = "substring(state.rest, int(state.head_no % length(state.rest)) + 1, 1)"
     spelled = f"""aggregate(
         {indexes(f"(length(letters) - {tail_size})")},

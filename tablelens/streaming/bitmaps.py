@@ -59,16 +59,17 @@ class BitmapUpdater(StreamJob):
             lambda: self.log.append(load, to_edits(checked.where("problem IS NULL"), _SET)),
             lambda: self.quarantine.append(load, checked.where("problem IS NOT NULL")),
         )
-        touched = aggregate(
-            self.log.read_loads([load]),
-            _SET,
-            "collect_set(segment) AS segments",
-            "bool_or(op = 'clear_all') AS is_cleared",
-        )
-        # Clearing a set touches all its segments, and belongs to the history of each.
-        is_touched = "is_cleared OR array_contains(segments, segment)"
-        history = lookup_join(self.log.read(), touched, _SET).where(f"{is_touched} OR op = 'clear_all'")
+        new_edits = self.log.read_loads([load])
+        history = _with_touched(self.log.read(), new_edits).where("is_touched OR op = 'clear_all'")
         stored = self.words.read(before=load).selectExpr("*", f"{bitmaps.SEGMENT_OF_WORD} AS segment")
-        affected = lookup_join(stored, touched, _SET).where(is_touched)
-        changed = changed_words(affected, materialize(history.select(*self.log.columns)), _SET, from_empty=True)
+        affected = _with_touched(stored, new_edits).where("is_touched")
+        changed = changed_words(affected, materialize(history), _SET, from_empty=True)
         self.words.upsert(load, changed, delete_when="word = 0")
+
+
+def _with_touched(rows: DataFrame, edits: DataFrame) -> DataFrame:
+    """The rows of the edited sets, with whether an edit touches their segment; clearing a set touches all."""
+    sets = aggregate(edits, _SET, "bool_or(op = 'clear_all') AS is_cleared")
+    segments = edits.selectExpr(*_SET, "segment", "true AS is_edited").distinct()
+    marked = lookup_join(lookup_join(rows, sets, _SET), segments, [*_SET, "segment"], "left")
+    return marked.selectExpr(*rows.columns, "is_cleared OR is_edited IS NOT NULL AS is_touched")
