@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tablelens.relational import aggregate, lookup_join
-from tablelens.sources.workspace import materialize_measured
+from tablelens.sources.workspace import Relay, keeps_only_result, materialize, materialize_measured
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
@@ -13,24 +13,30 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataF
     Components in MapReduce and Beyond" (2014): it never adds edges and never gathers a node's
     neighbours, so a hub or a giant component costs no more than its edges.
     """
-    links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    links, n_links = materialize_measured(links.distinct(), "count(*)")
-    while n_links:
-        ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-        hubs = aggregate(
-            ends,
-            ["node"],
-            "least(node, min(neighbour)) AS hub",
-            "min(neighbour) < node AND count(*) > 1 AS is_loose",
-        )
-        hubs, n_loose = materialize_measured(hubs, "count_if(is_loose)")
-        if n_loose == 0:
-            break
-        links, n_links = materialize_measured(_small_star(_large_star(links, hubs)), "count(*)")
-    labelled = nodes.join(links.toDF(node, "_root"), node, "left")
+    labelled = nodes.join(_roots(edges).toDF(node, "_root"), node, "left")
     return labelled.selectExpr(*nodes.columns, f"coalesce(_root, {node}) AS component")
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    """``(high, low)`` for every node that is connected to a lesser one, with the least of those."""
+    links = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    with Relay(edges.sparkSession) as link_tables, Relay(edges.sparkSession) as hub_tables:
+        links, n_links = link_tables.advance(links.distinct(), "count(*)")
+        while n_links:
+            ends = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+            hubs = aggregate(
+                ends,
+                ["node"],
+                "least(node, min(neighbour)) AS hub",
+                "min(neighbour) < node AND count(*) > 1 AS is_loose",
+            )
+            hubs, n_loose = hub_tables.advance(hubs, "count_if(is_loose)")
+            if n_loose == 0:
+                break
+            links, n_links = link_tables.advance(_small_star(_large_star(links, hubs)), "count(*)")
+        return materialize(links)
+
+
 def _large_star(links: DataFrame, hubs: DataFrame) -> DataFrame:
     """Move each node's greater neighbours to the least node that it knows."""
     return lookup_join(links, hubs.selectExpr("node AS low", "hub"), ["low"]).selectExpr("high", "hub AS low")
@@ -48,18 +54,20 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Of several shortest chains, the one with the least first hop is named.
     """
     direct = edges.toDF("source", "target").where("source != target").distinct()
-    paths, longest = materialize_measured(direct.selectExpr("*", "1 AS n_hops", "target AS first_hop"), "max(n_hops)")
-    reach = 1
-    while longest == reach:
-        onward = paths.selectExpr("source AS via", "target", "n_hops AS more_hops")
-        longer = paths.withColumnRenamed("target", "via").join(onward, "via").where("source != target")
-        known = paths.union(longer.selectExpr("source", "target", "n_hops + more_hops", "first_hop"))
-        best = aggregate(known, ["source", "target"], "min(struct(n_hops, first_hop)) AS best")
-        paths, longest = materialize_measured(best.select("source", "target", "best.*"), "max(n_hops)")
-        reach *= 2
-    return paths
+    with Relay(edges.sparkSession) as tables:
+        paths, longest = tables.advance(direct.selectExpr("*", "1 AS n_hops", "target AS first_hop"), "max(n_hops)")
+        reach = 1
+        while longest == reach:
+            onward = paths.selectExpr("source AS via", "target", "n_hops AS more_hops")
+            longer = paths.withColumnRenamed("target", "via").join(onward, "via").where("source != target")
+            known = paths.union(longer.selectExpr("source", "target", "n_hops + more_hops", "first_hop"))
+            best = aggregate(known, ["source", "target"], "min(struct(n_hops, first_hop)) AS best")
+            paths, longest = tables.advance(best.select("source", "target", "best.*"), "max(n_hops)")
+            reach *= 2
+        return materialize(paths)
 
 
+@keeps_only_result
 def follow_chains(starts: DataFrame, successors: DataFrame) -> DataFrame:
     """``(node, n_steps)`` for every node reached from a start by following successors.
 

@@ -5,9 +5,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablelens.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_JOBS = 8
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -61,6 +62,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(files.escape_glob(path))
 
 
+def write_measured(df: DataFrame, path: str, *aggregates: str) -> tuple[Any, ...]:
+    """Write a new table; returns it followed by SQL aggregates that were measured in the same pass."""
+    observation = Observation()
+    metrics = {f"metric_{nth}": aggregate for nth, aggregate in enumerate(aggregates)}
+    stored = write_table(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())), path)
+    measured = observation.get
+    return (stored, *(measured[name] for name in metrics))
+
+
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Write independent tables side by side, each under its name, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
@@ -84,11 +94,50 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_measured(df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
     """Materialize a frame; returns it followed by SQL aggregates that were measured in the same pass."""
-    observation = Observation()
-    metrics = {f"metric_{nth}": aggregate for nth, aggregate in enumerate(aggregates)}
-    stored = materialize(df.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in metrics.items())))
-    measured = observation.get
-    return (stored, *(measured[name] for name in metrics))
+    return write_measured(df, _scratch_path(df.sparkSession), *aggregates)
+
+
+def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a frame materialize its result and remove the tables that it wrote on the way."""
+
+    @wraps(build)
+    def built(df: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        path = _scratch_path(df.sparkSession)
+        with temporary_tables(df.sparkSession):
+            return write_table(build(df, *arguments, **options), path)
+
+    return built
+
+
+class Relay:
+    """The latest table of a loop. Each one is removed as soon as the next has been written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._held = spark, ExitStack()
+
+    def __enter__(self) -> "Relay":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._held.close()
+
+    def advance(self, df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
+        """Like ``materialize_measured``; ``df`` may read the table that it replaces."""
+        with self._held:
+            self._held = ExitStack()
+            path = self._held.enter_context(files.scratch_folder(self._spark, shared_folder(self._spark)))
+            return write_measured(df, f"{path}/table", *aggregates)
+
+
+@contextmanager
+def eager_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees a query's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _scratch_path(spark: SparkSession) -> str:
