@@ -70,15 +70,18 @@ def map_rows(
     """
     added = StructType.fromDDL(outputs)
     kept = df.drop(*added.names, *(() if keep_inputs else inputs)).schema
-    sent = df.select(*map(identifier, dict.fromkeys([*kept.names, *inputs])))
-    apply = partial(_apply_to_rows, function, inputs, kept.names, to_arrow_schema(added))
-    return map_batches(sent, apply, StructType([*kept, *added]))
+    names = list(dict.fromkeys([*kept.names, *inputs]))
+    # Columns travel by position, since Spark misreads names with dots or backticks on the way to Python.
+    sent = df.selectExpr(*(f"{identifier(name)} AS column_{nth}" for nth, name in enumerate(names)))
+    result = StructType([*kept, *added])
+    apply = partial(_apply_to_rows, function, list(map(names.index, inputs)), result.names, to_arrow_schema(added))
+    return map_batches(sent, apply, result)
 
 
 def _apply_to_rows(
-    function: Callable[..., tuple], inputs: Sequence[str], kept: list[str], added: pa.Schema, batches: Batches
+    function: Callable[..., tuple], inputs: list[int], names: list[str], added: pa.Schema, batches: Batches
 ) -> Batches:
     for batch in batches:
-        results = map(function, *(batch[name].to_numpy(zero_copy_only=False) for name in inputs))
+        results = map(function, *(batch[nth].to_numpy(zero_copy_only=False) for nth in inputs))
         columns = [pa.array(values, field.type) for values, field in zip(zip(*results), added, strict=True)]
-        yield pa.record_batch([*batch.select(kept).columns, *columns], [*kept, *added.names])
+        yield pa.record_batch([*batch.columns[: len(names) - len(added)], *columns], names)
