@@ -4,7 +4,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.llm import bpe, jaccard, line_dedup, mixing, quality, substring_dedup
+from tablelens.llm import (
+    bpe,
+    html_templates,
+    jaccard,
+    line_dedup,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    secret_scan,
+    substring_dedup,
+)
 from tablelens.llm.corpus import text_of, words
 from tablelens.llm.shingles import Similarity
 from tablelens.relational import with_computed
@@ -14,6 +25,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 RECIPE = mixing.Recipe(weights=(3, 1, 2), scale=1.5, max_rate=2)
 CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.9)
 PASSAGE_WORDS = 35
+QUERY_EVERY = 100
 
 TOKEN_DIGESTS = (
     "length(packed_ids) div 4 AS n_tokens",
@@ -66,5 +78,39 @@ def close_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.group_similar(_documents(spark, data_dir), CLOSE_COPIES)
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten nearest rows of all embeddings for each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, embeddings.where(f"vec_id % {QUERY_EVERY} = 0"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with the help of its host's template."""
+    pages = read_table(spark, data_dir, "pages", spread=True).select("page_id", "url", "html")
+    return html_templates.extract_main_text(pages).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def secret_findings(spark: SparkSession, data_dir: str, reviewed: DataFrame) -> DataFrame:
+    """Learn from reviewed findings, then score every candidate credential. A document's source serves as its path."""
+    docs = _documents(spark, data_dir)
+    return secret_scan.scan(docs, secret_scan.train_model(reviewed, secret_scan.common_words(docs)), path_col="source")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Learn from labelled spans, then list every document's personal data and count what the patterns found."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.train_tagger(labelled))
+
+    def listed(spans: str) -> str:
+        return f"concat_ws(',', transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)))"
+
+    return found.selectExpr("doc_id", "spans", "filter(spans, span -> span.by_pattern) AS matched").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(matched, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii.PATTERNS),
+        f"sha2({listed('matched')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread=True)
