@@ -53,9 +53,10 @@ class BloomSpec:
         """A filter for plain values through which at most one stranger in ``bits_per_element`` passes."""
         return cls(max(MIN_NUM_BITS, 1 << (n_elements * bits_per_element).bit_length()), "xxhash64")
 
-    def broadcastable(self) -> Self:
-        """The spec shrunk, if need be, so that probing never shuffles. More strangers may then pass."""
-        return replace(self, num_bits=min(self.num_bits, MAX_BROADCAST_BITS))
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether one such filter can be broadcast however full it is, so that probing never shuffles."""
+        return self.num_bits <= MAX_BROADCAST_BITS
 
     def bucket(self, element: str) -> str:
         """SQL for an element's bucket; null for a null element."""
@@ -113,7 +114,7 @@ class BloomFilters:
         words = self.words
         if self.n_words is not None and is_small(self.n_words):
             words = F.broadcast(words)
-        elif not self.keys and self.spec.num_bits <= MAX_BROADCAST_BITS:
+        elif not self.keys and self.spec.fits_broadcast:
             return _probe_pages(hashed, words).drop("_bucket")
         return bitmaps.contains(hashed, words, self.keys, "_bucket", "might_contain").drop("_bucket")
 
@@ -147,6 +148,15 @@ class MergedFilters:
         self.table.upsert(load, BloomFilters(gained, spec).to_table())
 
 
+def pruned(rows: DataFrame, wanted: DataFrame, n_wanted: int, key: str) -> DataFrame:
+    """Drop most rows whose ``key`` is not wanted, ahead of an exact join that would shuffle them all.
+
+    A filter that is too large to broadcast would cost that very shuffle, so the join then gets every row.
+    """
+    spec = BloomSpec.sized(n_wanted, bits_per_element=16)
+    return BloomFilters.build(wanted, key, spec).passing(rows, key) if spec.fits_broadcast else rows
+
+
 def bit_set_elements(rows: DataFrame, blob: str = "set_bytes") -> DataFrame:
     """The rows with a valid blob, with its ``fingerprint`` and an ``identity`` that equal sets share."""
     hashed = with_computed(valid_blobs(rows, blob), fingerprint=blobs.fingerprint(blob, "n_words"))

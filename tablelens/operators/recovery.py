@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tablelens.functions.text import DIGEST_LENGTH
 from tablelens.operators import keyspace
-from tablelens.operators.bloom import BloomFilters, BloomSpec
+from tablelens.operators.bloom import pruned
 from tablelens.operators.keyspace import N_ORDERINGS, N_WORDS
 from tablelens.operators.puzzles import DECODING_COST, IS_VALID, MAX_FACTORIAL, N_HINTS
 from tablelens.relational import aggregate, broadcast_if_small, is_small, never_broadcast
@@ -45,8 +45,7 @@ class Candidates(NamedTuple):
         if self.n_sought > self.n_rows:
             return sought.join(broadcast_if_small(rows, self.n_rows), on)
         if not is_small(self.n_sought) and self.n_rows > 2 * self.n_sought:
-            spec = BloomSpec.sized(self.n_sought, bits_per_element=16).broadcastable()
-            rows = BloomFilters.build(sought, digest, spec).passing(rows, digest)
+            rows = pruned(rows, sought, self.n_sought, digest)
         return rows.join(broadcast_if_small(sought, self.n_sought), on)
 
 

@@ -86,12 +86,17 @@ def bloom_pruned_join(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or new_folder(spark, "pruned-join")
     orders, lines = read_tables(spark, data_dir, ["orders", "lineitem"]).values()
     selected = orders.where("o_orderpriority = '1-URGENT' AND o_orderstatus = 'F'").select("o_orderkey", "o_custkey")
-    built = BloomFilters.build(selected, "o_orderkey", BloomSpec.sized(selected.count()).broadcastable())
-    passed = built.write(f"{out_dir}/filter").passing(lines, "l_orderkey")
-    totals, n_passed = materialize_measured(
-        aggregate(passed, ["l_orderkey AS o_orderkey"], "count(*) AS n_lines", "sum(l_quantity) AS total_quantity"),
-        "coalesce(sum(n_lines), 0)",
-    )
+    known = BloomFilters.build(selected, "o_orderkey", BloomSpec.sized(selected.count())).write(f"{out_dir}/filter")
+
+    def per_order(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, ["l_orderkey AS o_orderkey"], "count(*) AS n_lines", "sum(l_quantity) AS total_quantity")
+
+    # The filter keeps its size. If that rules out a broadcast, one row per order is shuffled to it, not every line.
+    if known.spec.fits_broadcast:
+        passed = per_order(known.passing(lines, "l_orderkey"))
+    else:
+        passed = known.passing(per_order(lines), "o_orderkey")
+    totals, n_passed = materialize_measured(passed, "coalesce(sum(n_lines), 0)")
     write_table(literal_table(spark, [{"n_passed": n_passed}], "n_passed BIGINT"), f"{out_dir}/report")
     return selected.join(totals, "o_orderkey")
 

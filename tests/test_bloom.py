@@ -37,6 +37,17 @@ def test_pruned_join_reports_how_many_lines_passed(spark, sample_dir, tmp_path):
     assert BloomFilters.read(spark, str(tmp_path / "filter")).spec.hash_name == "xxhash64"
 
 
+def test_pruned_join_keeps_its_filter_when_that_cannot_be_broadcast(spark, sample_dir, tmp_path, monkeypatch):
+    def outputs(folder):
+        joined = bag(blooms.bloom_pruned_join(spark, sample_dir, str(folder)))
+        return joined, *(bag(spark.read.parquet(str(folder / name))) for name in ("filter", "report"))
+
+    broadcast = outputs(tmp_path / "small")
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_BITS", 64)
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 0)
+    assert outputs(tmp_path / "large") == broadcast
+
+
 def test_distinct_users_from_merged_filters(spark, data_dir):
     exact = """
         SELECT event_type, count(DISTINCT [ts::DATE]), count(DISTINCT user_id) FROM events
