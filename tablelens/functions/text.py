@@ -60,4 +60,15 @@ def as_text(value: str, data_type: DataType) -> str:
         return f"string({value})"
     size = f"abs({value})"
     has_exponent = f"({size} >= 1E7 AND {size} < double('inf')) OR ({size} < 1E-3 AND {size} > 0)"
-    return f"IF({has_exponent}, format_number({value}, {_ALL_DIGITS}), string({value}))"
+    spelled = f"IF({has_exponent}, format_number({value}, {_ALL_DIGITS}), string({value}))"
+    if isinstance(data_type, FloatType):
+        return spelled
+    # Before version 19, Java gives large doubles more digits than it takes to tell them from their neighbours.
+    roundings = (f"bround(bigint({value}), {-n})" for n in (4, 3, 2, 1))
+    whole = " ".join(f"WHEN double({rounded}) = {value} THEN {rounded}" for rounded in roundings)
+    precision = " ".join(f"WHEN double(format_string('%.{n}e', {value})) = {value} THEN '%.{n}e'" for n in (14, 15))
+    return f"""CASE
+        WHEN {size} < 1E16 OR {size} >= 1E37 THEN {spelled}
+        WHEN {size} < 9.223372E18 THEN concat(CASE {whole} ELSE bigint({value}) END, '.0')
+        WHEN {size} < 1E37 THEN string(CAST(format_string(CASE {precision} ELSE '%.16e' END, {value}) AS DECIMAL(38, 1)))
+    END"""

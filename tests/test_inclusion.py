@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime
+from decimal import Decimal
 from itertools import combinations, permutations
 
 import pytest
@@ -139,3 +140,12 @@ def test_index_takes_new_tables_and_survives_stops_and_repeats(spark, tmp_path):
 
     assert bag(index.compare(1, 3)) == bag([("a.v", "b.v", "broken"), ("a.v", "c.v", "new"), ("b.v", "c.v", "new")])
     assert bag(index.sets.read().select("n_values")) == bag([(1,)] * 3)
+
+
+def test_doubles_are_spelled_as_their_shortest_decimal(spark):
+    rng = random.Random(0)
+    numbers = [2e23, 1e23, 2.82879384806159e17, -(2.0**60), 1e15, 0.00012, 12345678.5]
+    numbers += [round(rng.uniform(-9, 9), rng.randint(0, 17)) * 10.0 ** rng.randint(-20, 35) for _ in range(3000)]
+    spelled = TextTables.of({"t": frame_of(spark, zip(numbers), "x DOUBLE")}).cells().frame.select("value")
+    plain = (f"{Decimal(repr(number)):f}" for number in numbers)
+    assert bag(spelled) == bag((text if "." in text else f"{text}.0",) for text in plain)
