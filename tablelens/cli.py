@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _inclusions(spark: SparkSession, arguments: argparse.Namespace, out_dir: str) -> None:
-    report = report_folder(spark, arguments.path, out_dir, arguments.qualified)
+    report = report_folder(spark, arguments.path, out_dir, arguments.qualified, arguments.in_parts)
     _preview(report.orderBy("dependent"), arguments.show)
 
 
@@ -72,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     inclusions = commands.add_parser("inclusions", parents=[common], help="report the inclusions in a CSV folder")
     inclusions.add_argument("path")
     inclusions.add_argument("--qualified", action="store_true", help="keep same-named columns apart by table")
+    inclusions.add_argument("--in-parts", action="store_true", help="each table is a subfolder of files with headers")
     inclusions.set_defaults(run=_inclusions)
 
     recover = commands.add_parser("recover", parents=[common], help="solve the puzzles in a file or folder")

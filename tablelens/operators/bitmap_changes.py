@@ -44,6 +44,19 @@ def to_edits(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bitmaps.cut_ranges(spans, "start", "stop").drop("start", "stop")
 
 
+def mark_overridden(edits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``is_overridden``: a later edit sets or clears the same positions, or the whole set.
+
+    Such an edit can never matter again, whatever still arrives late.
+    """
+    span = [*keys, "first_pos", "last_pos"]
+    wipes = aggregate(edits.where("op = 'clear_all'"), keys, "max(turn) AS wiped")
+    fixes = aggregate(edits.where("op IN ('set', 'clear', 'set_range')"), span, "max(turn) AS fixed")
+    marked = lookup_join(lookup_join(edits, wipes, keys, "left"), fixes, span, "left")
+    is_overridden = "coalesce(turn < greatest(wiped, IF(op = 'clear_all', NULL, fixed)), false)"
+    return marked.selectExpr(*edits.columns, f"{is_overridden} AS is_overridden")
+
+
 def changed_words(words: DataFrame, edits: DataFrame, keys: Sequence[str], from_empty: bool = False) -> DataFrame:
     """The words that differ after applying edits in turn, those that became zero included.
 

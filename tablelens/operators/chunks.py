@@ -4,14 +4,14 @@ A *chunk table* has ``message_id``, ``chunk_count``, ``chunk_index`` (from 0) an
 those three numbers as big-endian int32, followed by the data.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from tablelens.functions.binary import int32_hex, read_int32, slices
 from tablelens.functions.sql import ceil_div
-from tablelens.relational import aggregate, lookup_join, never_broadcast, with_computed
-from tablelens.sources.workspace import materialize
+from tablelens.relational import aggregate, broadcast_if_small, lookup_join, never_broadcast, with_computed
+from tablelens.sources.workspace import materialize, materialize_measured
 
 # The channel's limit on a frame, and how it divides into header and data.
 FRAME_BYTES = 260_000
@@ -19,10 +19,14 @@ HEADER_BYTES = 12
 CHUNK_BYTES = FRAME_BYTES - HEADER_BYTES
 
 RESTORED_BYTES_PER_TASK = 64 << 20
+# The chunks of a message meet in one task unchecked if they take no more than this, copies and headers included.
+MAX_ORDINARY_BYTES = 64 << 20
 
 ID_FITS_HEADER = "message_id BETWEEN 0 AND 2147483647"
 JOINED_DATA = "listagg(data) WITHIN GROUP (ORDER BY chunk_index)"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def split(messages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Replace ``payload`` by its chunks. An empty payload gives one empty chunk, a null one none."""
@@ -38,15 +42,37 @@ def split(messages: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
 def join(chunks: DataFrame, keys: Sequence[str] = ("message_id",)) -> DataFrame:
     """Undo ``split``: ``(keys, chunk_count, payload)`` for each message that has all its chunks.
 
-    Chunks may come in any order and more than once. Only complete messages are ever gathered.
+    Chunks may come in any order and more than once. A crowded message is gathered only if it is complete, and
+    only after its copies have been dropped in parallel.
     """
     message = [*keys, "chunk_count"]
-    counts = aggregate(chunks, message, "count(DISTINCT chunk_index) AS n_chunks")
-    # Once stored, the few incomplete messages are known to be few, and cost the data no shuffle.
-    incomplete = materialize(counts.where("n_chunks < chunk_count"))
-    whole = lookup_join(chunks, incomplete, message, "left_anti")
-    once = aggregate(whole, [*message, "chunk_index"], "min(data) AS data")
-    return aggregate(once, message, f"{JOINED_DATA} AS payload")
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        once = aggregate(rows, [*message, "chunk_index"], "min(data) AS data")
+        joined = aggregate(once, message, "count(*) AS n_chunks", f"{JOINED_DATA} AS payload")
+        return joined.where("n_chunks = chunk_count").drop("n_chunks")
+
+    def checked_first(rows: DataFrame) -> DataFrame:
+        counts = aggregate(rows, message, "count(DISTINCT chunk_index) AS n_chunks")
+        return gathered(lookup_join(rows, materialize(counts.where("n_chunks < chunk_count")), message, "left_anti"))
+
+    return per_message(chunks, message, gathered, checked_first)
+
+
+def per_message(chunks: DataFrame, message: Sequence[str], ordinary: Step, crowded: Step) -> DataFrame:
+    """The union of two steps that give the same result, on ordinary messages and on the few crowded ones.
+
+    One pass adds up the sizes. ``ordinary`` then gets its chunks partitioned by message, so that their bytes are
+    shuffled once, whatever it groups or ranks within a message. ``crowded`` has to spread its work itself.
+    """
+    key = f"struct({', '.join(message)}) AS _message"
+    sizes = aggregate(chunks, [key], "sum(length(data) + 64L) AS n_bytes")
+    large, n_large = materialize_measured(sizes.where(f"n_bytes > {MAX_ORDINARY_BYTES}"), "count(*)")
+    if not n_large:
+        return ordinary(chunks.repartition(*message))
+    keyed, large = chunks.selectExpr("*", key), broadcast_if_small(large, n_large)
+    others, crowds = (lookup_join(keyed, large, ["_message"], how).drop("_message") for how in ("anti", "semi"))
+    return ordinary(others.repartition(*message)).unionByName(crowded(crowds))
 
 
 def frame(chunks: DataFrame) -> DataFrame:

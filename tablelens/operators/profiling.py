@@ -1,10 +1,12 @@
 """Column statistics, exact and from small summaries."""
 
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tablelens.operators import bitmaps
 from tablelens.operators.bloom import BloomFilters, BloomSpec
-from tablelens.operators.inclusion import attribute_sets, inclusions
+from tablelens.operators.inclusion import attribute_sets
 from tablelens.operators.overlap import overlaps
 from tablelens.relational import aggregate
 from tablelens.sources.text_tables import Cells, TextTables
@@ -17,8 +19,11 @@ SIMILARITY_SKETCH_BITS = 12
 # Columns of similarity s differ in all their min-hashes with probability (1 - s) ** N_MIN_HASHES.
 N_MIN_HASHES = 32
 
-# A value that a column lacks still finds its bit set once in this many times, at worst.
-BITS_PER_RECORD = 512
+# The share of false pairs that column filters may be expected to let through, among those that lack half their
+# values. A few false pairs are taken off that, since with few columns a single one would be too many.
+FALSE_PAIR_SHARE = 0.0025
+SPARE_FALSE_PAIRS = 5
+MIN_FALSE_PAIRS = 0.001
 
 
 def profile_columns(cells: Cells) -> DataFrame:
@@ -83,15 +88,39 @@ def similar_columns(cells: Cells, min_jaccard: float = 0.5) -> DataFrame:
 
 
 def column_filters(tables: TextTables) -> BloomFilters:
-    """One Bloom filter per ``column_id`` and ``column_name``, all sized for the largest table."""
-    largest = tables.records.groupBy("table_no").count().selectExpr("coalesce(max(count), 0)").first()[0]
-    cells = tables.cells()
-    filters = BloomFilters.build(cells.frame, "value", BloomSpec.sized(largest, BITS_PER_RECORD), ["column_id"])
-    named = filters.words.selectExpr(f"{cells.name_of('column_id')} AS column_name", "*")
-    return BloomFilters(named, filters.spec, ["column_name", "column_id"])
-
-
-def possible_inclusions(filters: BloomFilters, tables: TextTables) -> DataFrame:
-    """The pairs of columns whose filters are included in one another; no true inclusion is missing."""
-    buckets = bitmaps.members(filters.words, ["column_id"]).selectExpr("column_id", "string(pos) AS value")
-    return inclusions(attribute_sets(Cells(buckets, tables.column_names())))
+    """One Bloom filter per ``column_id`` and ``column_name``, all as small as the columns' distinct values allow."""
+    cells = tables.cells().filled()
+    counts = aggregate(cells.frame, ["column_id"], "approx_count_distinct(value, 0.1) AS n_values").collect()
+    spec = BloomSpec(_bits_for([row.n_values for row in counts]), "xxhash64")
+    words = BloomFilters.build(cells.frame, "value", spec, ["column_id"]).words
+    named = words.selectExpr(f"{cells.name_of('column_id')} AS column_name", "*")
+    return BloomFilters(named, spec, ["column_name", "column_id"])
+
+
+def _bits_for(n_values: Sequence[int]) -> int:
+    """The least size with few enough false pairs. Each lacking value has to find its bit set by chance."""
+    allowed = max(FALSE_PAIR_SHARE * len(n_values) ** 2 - SPARE_FALSE_PAIRS, MIN_FALSE_PAIRS)
+    n_lacking, num_bits = Counter(min((n + 1) // 2, 64) for n in n_values), 1024
+
+    def false_pairs() -> float:
+        return sum(n * min(held / num_bits, 1) ** lacking for lacking, n in n_lacking.items() for held in n_values)
+
+    while false_pairs() > allowed:
+        num_bits += num_bits // 8
+    return num_bits
+
+
+def possible_inclusions(filters: BloomFilters) -> DataFrame:
+    """The pairs of columns whose filters are included in one another; no true inclusion is missing.
+
+    Whole words are compared. At each place, a word lists the columns whose word covers it, and a column must be
+    on the lists of all the dependent's words.
+    """
+    places = aggregate(filters.words, ["word_idx"], "collect_list(struct(column_name, word)) AS held")
+    covering = "sort_array(filter(held, other -> (own.word & ~other.word) = 0).column_name)"
+    words = places.selectExpr(f"inline(transform(held, own -> struct(own.column_name, {covering}))) AS (dependent, covering)")
+    listed = words.distinct().selectExpr("dependent", "explode_outer(covering) AS referenced")
+    pairs = aggregate(listed, ["dependent", "referenced"], "count(*) AS n_lists").selectExpr(
+        "*", "n_lists = max(n_lists) OVER (PARTITION BY dependent) AS is_on_all"
+    )
+    return pairs.where("is_on_all AND dependent != referenced").select("dependent", "referenced")

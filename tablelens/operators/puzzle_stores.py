@@ -1,12 +1,20 @@
 """Puzzle work that carries over from one run to the next."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.operators import recovery
+from tablelens.operators.keyspace import N_ORDERINGS, hint_space
+from tablelens.operators.puzzles import N_HINTS
 from tablelens.relational import aggregate
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.workspace import materialize_measured, temporary_tables
 
+# Alphabets of at least so many letters are dealt over that many partitions; the small ones share another.
+MIN_SHELVED_LETTERS = 9
+N_SHELVES = 1024
+_SHELF = f"IF(length(letters) < {MIN_SHELVED_LETTERS}, -1, pmod(hash(letters), {N_SHELVES}))"
+
 
 class Solutions:
     """The outcome of every puzzle that some run has finished."""
@@ -28,28 +36,42 @@ class Solutions:
 
 
 class HintTable:
-    """Every possible hint of every alphabet seen so far, so that each alphabet is hashed only once."""
+    """Every possible hint of every alphabet seen so far, so that each alphabet is hashed only once.
+
+    The hints are partitioned by load and by alphabet, and ``alphabets`` tells which load has which.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = AppendTable(
-            spark, path, "letters STRING, hint_text STRING, excluded_letter STRING, hint_digest STRING"
-        )
+        schema = "letters STRING, hint_text STRING, excluded_letter STRING, hint_digest STRING, shelf INT"
+        self.table = AppendTable(spark, f"{path}/hints", schema, partition_by="shelf")
+        self.alphabets = AppendTable(spark, f"{path}/alphabets", "letters STRING")
 
     def extend(self, load: int, puzzles: DataFrame) -> None:
         """Add the alphabets of these puzzles that the table lacks."""
-        if self.table.has(load):
+        if self.alphabets.has(load):
             return
-        known = self.table.read().select("letters").distinct()
+        used = recovery.decodable(puzzles).select("letters").distinct()
         with temporary_tables(self.spark):
-            lacking = recovery.possible_hints(recovery.decodable(puzzles).join(known, "letters", "left_anti"))
-            if lacking.n_rows:
-                self.table.append(load, lacking.rows)
+            lacking = used.join(self.alphabets.read(), "letters", "left_anti")
+            lacking, n_hints = materialize_measured(lacking, f"sum({N_ORDERINGS})")
+            if n_hints:
+                self.table.append(load, hint_space(lacking, n_hints).selectExpr("*", f"{_SHELF} AS shelf"))
+                self.alphabets.append(load, lacking)
+
+    def possible_hints(self, lettered: DataFrame) -> recovery.Candidates:
+        """The stored hints for the ``letters`` of decodable puzzles, from only the partitions that hold them."""
+        used = aggregate(lettered, ["letters"], f"sum({N_HINTS}) AS n_sought")
+        located = used.join(self.alphabets.read_loads(self.alphabets.loads()), "letters", "left")
+        needs = located.selectExpr("collect_set(load)", f"collect_set({_SHELF})", "sum(n_sought)")
+        loads, shelves, n_sought = needs.first()
+        hints = self.table.read_loads(loads).where(F.col("shelf").isin(shelves)).drop("load", "shelf")
+        return recovery.Candidates(hints, hints.count(), n_sought or 0)
 
     def decode(self, puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
         """``(key, letters, hint_index, hint_text, excluded_letter)``, without hashing anything."""
-        listed = recovery.listed_hints(recovery.decodable(puzzles), key)
-        matched = listed.join(self.table.read(), ["letters", "hint_digest"])
+        lettered = recovery.decodable(puzzles)
+        matched = self.possible_hints(lettered).find(recovery.listed_hints(lettered, key), "hint_digest", ["letters"])
         return matched.select(key, "letters", "hint_index", "hint_text", "excluded_letter").distinct()
 
 

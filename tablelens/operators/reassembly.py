@@ -3,8 +3,9 @@
 A message is a receiver and an id. Chunks count in order of arrival: a message's first chunk fixes its
 count, chunks with another count are ignored, and each index keeps its first chunk.
 
-All of this is decided by aggregating headers, which adds up copies before any shuffle. The data is
-fetched afterwards by the unique ``frame_id``, and gathered only for messages known to be whole.
+The chunks of an ordinary message are shuffled once, and judged and joined where they meet. For a crowded
+one, all is decided by aggregating headers, which adds up copies before any shuffle. Its data is fetched
+afterwards by the unique ``frame_id``, and gathered only if it is known to be whole.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.functions.text import comparison_key
-from tablelens.operators.chunks import JOINED_DATA
+from tablelens.operators.chunks import JOINED_DATA, per_message
 from tablelens.operators.graphs import follow_chains
 from tablelens.operators.ordered import cut_into_blocks, max_before, min_after, with_running
 from tablelens.relational import aggregate, lookup_join
@@ -22,8 +23,9 @@ from tablelens.sources.workspace import concurrently, materialize, temporary_tab
 MESSAGE = ("receiver", "message_id")
 ARRIVAL = ("arrived_at", "frame_id")
 
-CHUNK_SCHEMA = """receiver STRING, message_id BIGINT, chunk_count INT, chunk_index INT, frame_id BIGINT,
-    sender STRING, sent_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ, data BINARY"""
+HEADER_SCHEMA = """receiver STRING, message_id BIGINT, chunk_count INT, chunk_index INT, frame_id BIGINT,
+    sender STRING, sent_at TIMESTAMP_NTZ, arrived_at TIMESTAMP_NTZ"""
+CHUNK_SCHEMA = f"{HEADER_SCHEMA}, data BINARY"
 INBOX_SCHEMA = """receiver STRING, message_id BIGINT, chunk_count INT, sender STRING,
     completed_at TIMESTAMP_NTZ, payload BINARY"""
 
@@ -72,9 +74,40 @@ def kept_headers(chunks: DataFrame, message: Sequence[str] = MESSAGE) -> DataFra
     )
 
 
-def kept_chunks(chunks: DataFrame) -> DataFrame:
-    """The chunks that count, each with whether its message is ``complete``. ``frame_id`` must be unique."""
-    return chunks.join(kept_headers(chunks).select("frame_id", "complete"), "frame_id")
+def receive(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complete messages, and the chunks that count of the others, from one pass. ``frame_id`` must be unique."""
+
+    def by_headers(rows: DataFrame) -> DataFrame:
+        return _joined_if_complete(rows.join(kept_headers(rows).select("frame_id", "complete"), "frame_id"))
+
+    settled = materialize(per_message(chunks, MESSAGE, lambda rows: _joined_if_complete(_kept(rows)), by_headers))
+    whole = settled.where("chunk_index IS NULL").selectExpr(
+        *MESSAGE, "chunk_count", "sender", "arrived_at AS completed_at", "data AS payload"
+    )
+    return whole, settled.where("chunk_index IS NOT NULL")
+
+
+def _kept(chunks: DataFrame) -> DataFrame:
+    """The chunks that count, each with whether its message is ``complete``, by ranking within messages."""
+    same_message = f"PARTITION BY {', '.join(MESSAGE)}"
+    ranked = chunks.selectExpr(
+        "*",
+        f"min_by(chunk_count, {_TURN}) OVER ({same_message}) AS expected",
+        f"row_number() OVER ({same_message}, chunk_count, chunk_index ORDER BY {', '.join(ARRIVAL)}) AS copy_no",
+    )
+    kept = ranked.where("chunk_count = expected AND copy_no = 1")
+    return kept.selectExpr("*", f"count(*) OVER ({same_message}) = chunk_count AS complete")
+
+
+def _joined_if_complete(kept: DataFrame) -> DataFrame:
+    """Each complete message as one chunk without an index, under the header of the chunk that completed it."""
+    joined = aggregate(
+        kept.selectExpr("*", "IF(complete, NULL, chunk_index) AS waiting_index"),
+        [*MESSAGE, "chunk_count", "waiting_index"],
+        "max(struct(arrived_at, frame_id, sender, sent_at)) AS last",
+        f"{JOINED_DATA} AS data",
+    )
+    return joined.selectExpr(*MESSAGE, "chunk_count", "waiting_index AS chunk_index", "last.*", "data")
 
 
 def whole_messages(kept: DataFrame, message: Sequence[str] = MESSAGE) -> DataFrame:
@@ -167,12 +200,8 @@ class Mailbox:
         waiting = self.pending.read(before=load)
         unseen = lookup_join(chunks, delivered, MESSAGE, "left_anti").join(waiting, "frame_id", "left_anti")
         with temporary_tables(self.spark):
-            kept = materialize(kept_chunks(waiting.union(unseen.select(*waiting.columns))))
-            concurrently(
-                self.spark,
-                lambda: self.inbox.append(load, whole_messages(kept)),
-                lambda: self.pending.replace(load, kept.where("NOT complete")),
-            )
+            whole, unfinished = receive(waiting.union(unseen.select(*waiting.columns)))
+            concurrently(self.spark, lambda: self.inbox.append(load, whole), lambda: self.pending.replace(load, unfinished))
 
 
 def _slots(chunks: DataFrame, message: Sequence[str], *aggregates: str) -> DataFrame:

@@ -7,7 +7,7 @@ of distinct search spaces, not with the number of puzzles.
 ``key`` names the column that identifies a puzzle; rows with the same key are copies and count once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -62,6 +62,10 @@ def possible_hints(lettered: DataFrame) -> Candidates:
     return Candidates(keyspace.hint_space(alphabets, n_rows or 0), n_rows or 0, n_sought or 0)
 
 
+# Where the possible hints of some puzzles come from: generated anew, or from a stored table.
+HintSource = Callable[[DataFrame], Candidates]
+
+
 def possible_words(targets: DataFrame) -> Candidates:
     """Every word for the ``letters`` and ``word_length`` of the targets that are still to be searched."""
     spaces, n_rows, n_sought = materialize_measured(
@@ -78,13 +82,13 @@ def listed_hints(lettered: DataFrame, key: str) -> DataFrame:
 
 def decode_hints(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     """``(key, hint_index, hint_text, excluded_letter)`` for each hint that rules out a letter."""
-    return _matched_hints(puzzles, key).distinct()
+    return _matched_hints(puzzles, key, possible_hints).distinct()
 
 
-def reduce_alphabets(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
+def reduce_alphabets(puzzles: DataFrame, key: str = "puzzle_id", hints: HintSource = possible_hints) -> DataFrame:
     """One row per puzzle, with ``letters_left``, ``n_hints``, ``n_unmatched`` and ``n_excluded`` for hints."""
     ruled_out = aggregate(
-        _matched_hints(puzzles, key), [key], "collect_set(struct(hint_index, excluded_letter)) AS decoded"
+        _matched_hints(puzzles, key, hints), [key], "collect_set(struct(hint_index, excluded_letter)) AS decoded"
     )
     details = puzzles.selectExpr("* EXCEPT (hints)", f"{N_HINTS} AS n_hints").distinct()
     excluded = "coalesce(decoded.excluded_letter, array())"
@@ -96,25 +100,25 @@ def reduce_alphabets(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     )
 
 
-def hinted_targets(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
+def hinted_targets(puzzles: DataFrame, key: str = "puzzle_id", hints: HintSource = possible_hints) -> DataFrame:
     """One row per puzzle with the ``letters`` that its hints leave, or the ``status`` that bars a search."""
     status = f"""CASE
         WHEN NOT {IS_VALID} THEN 'invalid'
         WHEN length(alphabet) > {MAX_LETTERS} OR {N_WORDS} > {MAX_WORDS} THEN 'too_large'
     END"""
-    reduced = reduce_alphabets(puzzles, key).selectExpr("*", f"{_in_order('letters_left')} AS letters")
+    reduced = reduce_alphabets(puzzles, key, hints).selectExpr("*", f"{_in_order('letters_left')} AS letters")
     return reduced.selectExpr(*puzzles.drop("hints").columns, "letters", f"{status} AS status")
 
 
-def solve(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
+def solve(puzzles: DataFrame, key: str = "puzzle_id", hints: HintSource = possible_hints) -> DataFrame:
     """One row per puzzle with its ``plaintext`` and ``status``: solved, not_found, too_large or invalid."""
-    return _search(hinted_targets(puzzles, key), key)
+    return _search(hinted_targets(puzzles, key, hints), key)
 
 
-def solve_records(records: DataFrame) -> DataFrame:
+def solve_records(records: DataFrame, hints: HintSource = possible_hints) -> DataFrame:
     """Like ``solve`` for parsed, stored records of files, where ids may be missing or come again."""
     puzzles = records.select("record_id", "puzzle_id", "alphabet", "word_length", "digest", "hints")
-    return solve(puzzles, "record_id").select("record_id", "puzzle_id", "status", "plaintext")
+    return solve(puzzles, "record_id", hints).select("record_id", "puzzle_id", "status", "plaintext")
 
 
 def solve_without_hints(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
@@ -138,9 +142,9 @@ def match_digests(puzzles: DataFrame, key: str = "puzzle_id") -> DataFrame:
     return digests.join(never_broadcast(words), "digest", "left")
 
 
-def _matched_hints(puzzles: DataFrame, key: str) -> DataFrame:
+def _matched_hints(puzzles: DataFrame, key: str, hints: HintSource) -> DataFrame:
     hinted = decodable(puzzles).where("size(hints) > 0")
-    matched = possible_hints(hinted).find(listed_hints(hinted, key), "hint_digest", ["letters"])
+    matched = hints(hinted).find(listed_hints(hinted, key), "hint_digest", ["letters"])
     return matched.select(key, "hint_index", "hint_text", "excluded_letter")
 
 

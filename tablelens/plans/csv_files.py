@@ -13,7 +13,8 @@ from tablelens.sources.workspace import new_folder, write_routed, write_table
 def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the export out as CSV files, store each as a table of its own and account for its records."""
     out_dir = out_dir or new_folder(spark, "folder-load")
-    return load_csv_folder(spark, write_export_folder(spark, data_dir, f"{out_dir}/folder"), f"{out_dir}/tables")
+    folder = write_export_folder(spark, data_dir, f"{out_dir}/folder")
+    return load_csv_folder(spark, folder, f"{out_dir}/tables", in_parts=True)
 
 
 def csv_folder_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

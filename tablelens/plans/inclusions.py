@@ -17,10 +17,12 @@ WAREHOUSE_TABLES = ("region", "nation", "customer", "supplier", "part", "orders"
 TEXT_TABLES = ("documents", "labels", "benchmark", "pages", "conversations")
 
 
-def report_folder(spark: SparkSession, folder: str, out_dir: str | None = None, qualified: bool = False) -> DataFrame:
+def report_folder(
+    spark: SparkSession, folder: str, out_dir: str | None = None, qualified: bool = False, in_parts: bool = False
+) -> DataFrame:
     """Find all inclusions in a folder of CSV files; writes them as a table and as a sorted text report."""
     out_dir = out_dir or new_folder(spark, "folder-report")
-    sets = inclusion.attribute_sets(read_csv_folder(spark, folder).cells(qualified=qualified))
+    sets = inclusion.attribute_sets(read_csv_folder(spark, folder, in_parts).cells(qualified=qualified))
     report = write_table(inclusion.inclusion_report(inclusion.inclusions(sets)), f"{out_dir}/inclusions")
     report.orderBy("dependent").select("report_line").write.text(f"{out_dir}/report")
     return report
@@ -29,7 +31,7 @@ def report_folder(spark: SparkSession, folder: str, out_dir: str | None = None,
 def ind_folder_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lay the export out as CSV files and report its inclusions, pooling columns of the same name."""
     out_dir = out_dir or new_folder(spark, "folder-report")
-    return report_folder(spark, write_export_folder(spark, data_dir, f"{out_dir}/folder"), out_dir)
+    return report_folder(spark, write_export_folder(spark, data_dir, f"{out_dir}/folder"), out_dir, in_parts=True)
 
 
 def ind_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -109,7 +111,7 @@ def ind_bloom_candidates(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store one Bloom filter per column and shortlist possible inclusions from the filters, missing none."""
     tables = export_tables(spark, data_dir)
     filters = profiling.column_filters(tables).write(out_dir or new_folder(spark, "column-filters"))
-    return profiling.possible_inclusions(filters, tables)
+    return profiling.possible_inclusions(filters)
 
 
 def _export_sets(spark: SparkSession, data_dir: str) -> inclusion.AttributeSets:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tablelens.operators import bitmaps, chunks
 from tablelens.operators.bloom import bit_set_elements
 from tablelens.operators.puzzles import PUZZLE_COLUMNS
+from tablelens.relational import aggregate
 from tablelens.sources.csv_folder import read_landed_folder, write_csv_folder
-from tablelens.sources.line_files import write_line_files
+from tablelens.sources.line_files import escaped, write_line_files
 from tablelens.sources.tables import read_table
 from tablelens.sources.text_tables import TextTables
 
@@ -20,16 +21,21 @@ def export_tables(spark: SparkSession, data_dir: str) -> TextTables:
 
 
 def write_export_folder(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Lay ``export_files`` and ``export_lines`` out as files; returns the folder."""
+    """Lay ``export_files`` and ``export_lines`` out as files in parts; returns the folder."""
     write_csv_folder(read_table(spark, data_dir, "export_files"), read_table(spark, data_dir, "export_lines"), folder)
     return folder
 
 
 def write_puzzle_files(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Lay ``puzzle_lines`` out as files, giving a header to those that lack one; returns the folder."""
+    """Lay ``puzzle_lines`` out as files in parts, giving a header to those that lack one; returns the folder.
+
+    A line may hold line breaks and unclosed quotes, which plain CSV cannot tell apart, so records are escaped.
+    """
     lines = read_table(spark, data_dir, "puzzle_lines").where("line_no >= 0")
-    named = lines.selectExpr("url_encode(file_name) AS file", "nullif(line_no, 0) AS line_no", "line_text")
-    write_line_files(named, folder, default_header=";".join(PUZZLE_COLUMNS))
+    lines = lines.selectExpr("file_name AS file_id", "line_no", f"{escaped('line_text')} AS line_text")
+    own_header = "get(collect_list(line_text) FILTER (WHERE line_no = 0), 0)"
+    headers = aggregate(lines, ["file_id"], f"coalesce({own_header}, '{';'.join(PUZZLE_COLUMNS)}') AS header")
+    write_line_files(headers.selectExpr("*", "file_id AS file_name"), lines.where("line_no > 0"), folder)
     return folder
 
 

@@ -10,14 +10,7 @@ from tablelens.plans import DEFAULT_CUTOFF
 from tablelens.plans.inputs import received_chunks
 from tablelens.relational import aggregate
 from tablelens.sources.tables import read_table
-from tablelens.sources.workspace import (
-    materialize,
-    new_folder,
-    temporary_tables,
-    write_routed,
-    write_table,
-    write_tables,
-)
+from tablelens.sources.workspace import new_folder, temporary_tables, write_routed, write_table, write_tables
 
 # Results describe payloads and frames instead of carrying them; the bytes are in the written tables.
 PAYLOAD_SUMMARY = ("bigint(length(payload)) AS n_bytes", "sha2(payload, 256) AS payload_sha256")
@@ -36,7 +29,7 @@ def split_payloads(
 
 def document_round_trip(spark: SparkSession, data_dir: str, chunk_bytes: int = 1024) -> DataFrame:
     """Cut every document into small chunks, through its characters if need be, and decode it again."""
-    joined = chunks.join(materialize(chunks.split(_document_payloads(spark, data_dir), chunk_bytes)))
+    joined = chunks.join(chunks.split(_document_payloads(spark, data_dir), chunk_bytes))
     return joined.selectExpr(
         "message_id AS doc_id", "chunk_count", "length(decode(payload, 'UTF-8')) AS n_chars", *PAYLOAD_SUMMARY
     )
@@ -64,11 +57,11 @@ def message_receive(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Deliver each whole message once to an inbox; keep the rest pending and quarantine invalid frames."""
     frames = read_table(spark, data_dir, "frames")
     with temporary_tables(spark):
-        kept = materialize(reassembly.kept_chunks(chunks.valid_chunks(frames)))
+        whole, unfinished = reassembly.receive(chunks.valid_chunks(frames))
         stored = write_tables(
             out_dir or new_folder(spark, "receive"),
-            inbox=reassembly.whole_messages(kept),
-            pending=kept.where("NOT complete").drop("complete"),
+            inbox=whole,
+            pending=unfinished,
             quarantine=chunks.unframe(frames).where("verdict != 'ok'").select(*frames.columns, "verdict"),
         )
     return stored["inbox"].selectExpr(*MESSAGE, "chunk_count", "sender", "completed_at", *PAYLOAD_SUMMARY)
@@ -166,11 +159,11 @@ def transfer_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def received_filter_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reassemble the filters among the messages, and store the merge of equally sized ones per receiver."""
-    messages = reassembly.whole_messages(reassembly.kept_chunks(received_chunks(spark, data_dir)))
-    filters = bitmap_exchange.valid_blobs(messages.selectExpr("receiver", "payload AS set_bytes")).where(
-        f"n_words >= 1 AND length(set_bytes) = {blobs.byte_size('n_words')}"
-    )
     with temporary_tables(spark):
+        messages, _ = reassembly.receive(received_chunks(spark, data_dir))
+        filters = bitmap_exchange.valid_blobs(messages.selectExpr("receiver", "payload AS set_bytes")).where(
+            f"n_words >= 1 AND length(set_bytes) = {blobs.byte_size('n_words')}"
+        )
         merged = bitmap_exchange.merge_blobs(filters, ["receiver"])
         stored = write_table(merged, out_dir or new_folder(spark, "merged-filters"))
     return stored.selectExpr(

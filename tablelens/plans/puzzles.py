@@ -10,7 +10,8 @@ from tablelens.operators.puzzles import RECORD_FIELDS, hint_budgets, parse_recor
 from tablelens.plans import DEFAULT_CUTOFF
 from tablelens.plans.inputs import write_puzzle_files
 from tablelens.relational import aggregate, union_all
-from tablelens.sources.line_files import record_lines, scan_lines
+from tablelens.sources.line_files import escaped_records, scan_lines
+from tablelens.sources.record_files import whole_records
 from tablelens.sources.tables import read_table, read_tables
 from tablelens.sources.workspace import new_folder, temporary_tables, write_routed, write_table
 
@@ -25,11 +26,25 @@ _RECORD_ROUTE = "IF(verdict = 'ok', 'puzzles', 'quarantine')"
 def recover_files(
     spark: SparkSession, path: str, dialect: Dialect = Dialect(), out_dir: str | None = None
 ) -> DataFrame:
-    """Solve the puzzle files at a path; writes their records, the results and a report sorted by id."""
-    out_dir = out_dir or new_folder(spark, "recovery")
-    lines = record_lines(scan_lines(spark.read, path, dialect), dialect)
-    records = write_routed(parse_records(lines, dialect), f"{out_dir}/records", _RECORD_ROUTE)
+    """Solve the puzzle files at a path; writes their records, the results and a report sorted by id.
+
+    A record may have line breaks inside quotes. A quote that is never closed makes only its own line invalid.
+    """
     with temporary_tables(spark):
+        records = whole_records(scan_lines(spark.read, path, dialect), dialect, forgiving=True)
+        return _recover(records.where("record_no > 0"), dialect, out_dir or new_folder(spark, "recovery"))
+
+
+def puzzle_file_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lay the puzzle lines out as files, find the word behind each digest and write the report."""
+    out_dir, dialect = out_dir or new_folder(spark, "recovery"), Dialect()
+    lines = scan_lines(spark.read, write_puzzle_files(spark, data_dir, f"{out_dir}/files"), dialect)
+    return _recover(escaped_records(lines, dialect), dialect, out_dir)
+
+
+def _recover(texts: DataFrame, dialect: Dialect, out_dir: str) -> DataFrame:
+    records = write_routed(parse_records(texts, dialect), f"{out_dir}/records", _RECORD_ROUTE)
+    with temporary_tables(texts.sparkSession):
         solved = recovery.solve_records(records).selectExpr("*", f"{REPORT_LINE} AS report_line")
         results = write_table(solved, f"{out_dir}/results")
     report = results.where("status = 'solved'").orderBy("puzzle_id", "record_id")
@@ -37,12 +52,6 @@ def recover_files(
     return results.drop("record_id")
 
 
-def puzzle_file_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Lay the puzzle lines out as files, find the word behind each digest and write the report."""
-    out_dir = out_dir or new_folder(spark, "recovery")
-    return recover_files(spark, write_puzzle_files(spark, data_dir, f"{out_dir}/files"), out_dir=out_dir)
-
-
 def recover_plaintexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve the whole puzzle queue in one go."""
     return recovery.solve(_queue(spark, data_dir)).select("puzzle_id", "status", "plaintext")

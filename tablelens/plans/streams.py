@@ -17,17 +17,17 @@ from tablelens.streaming.bloom import FirstSeen, Screen
 from tablelens.streaming.foreign_keys import OrphanMonitor
 from tablelens.streaming.messages import Reassembler, Sender
 from tablelens.streaming.puzzles import PuzzleSolver
-from tablelens.streaming.replay import N_BATCHES, replay
+from tablelens.streaming.replay import batch_bytes, replay
 
 _OFFER_ORDER = ("offered_at", "blob_id")
 
 
 def stream_recover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Solve puzzle files batch by batch while more are still arriving."""
-    job = PuzzleSolver(spark, out_dir or new_folder(spark, "stream-recover"))
+    job = PuzzleSolver(spark, out_dir or new_folder(spark, "stream-recover"), is_escaped=True)
     source = f"{job.folder}/source"
     files.write_once(spark, source, lambda staged: write_puzzle_files(spark, data_dir, staged))
-    reader = spark.readStream.option("maxFilesPerTrigger", files.count_entries(spark, source) // N_BATCHES + 1)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes(spark, files.total_bytes(spark, source)))
     job.drain(scan_lines(reader, source, job.dialect))
     return job.results.read()
 
@@ -84,7 +84,7 @@ def stream_bitmap_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Keep bitmaps current from a stream of changes that may come late or twice."""
     job = BitmapUpdater(spark, out_dir or new_folder(spark, "stream-changes"), set_sizes(spark, data_dir))
     replay(job, data_dir, "set_changes", ["change_id"])
-    return job.words.read()
+    return job.words.read().select("set_id", "word_idx", "word")
 
 
 def stream_ind_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,15 @@
 """A folder of CSV tables, as files or as landing tables of headers and lines.
 
-Every top-level ``*.csv`` is a table of text columns named by its first line. Fields are separated by
-``;`` and may be in ``"`` quotes; nothing is trimmed, an empty field is null and blank lines are no
-records.
+Every top-level ``*.csv`` is a table of text columns named by its first non-blank line. Fields are
+separated by ``;`` and may be in ``"`` quotes. Nothing is trimmed, an empty field is null, and every line is
+a record unless it is empty or only spaces.
+
+Subfolders are never tables, unless the caller says with ``in_parts`` that the folder's files are stored in
+parts, as ``write_csv_folder`` and Spark's own CSV writer store them.
 """
 
 import csv
+import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import partial
@@ -15,11 +19,11 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablelens.functions.delimited import Dialect
-from tablelens.functions.sql import constant, literal
+from tablelens.functions.sql import literal
 from tablelens.functions.text import matches
-from tablelens.relational import broadcast_if_small, union_all
+from tablelens.relational import aggregate, broadcast_if_small
 from tablelens.sources import files
-from tablelens.sources.line_files import write_line_files
+from tablelens.sources.line_files import name_of_parts, write_line_files
 from tablelens.sources.tables import literal_table
 from tablelens.sources.text_tables import ForeignKey, Header, TextTables
 from tablelens.sources.workspace import concurrently
@@ -28,77 +32,71 @@ SUFFIX = ".csv"
 DIALECT = Dialect(skip_leading_space=False)
 _PLAIN_FIELDS = r'(?:(?:"[^";\\]*"|[^";]*)(?:;|\z))*+'
 
-# Marks a folder as one table in parts, the way Spark writes CSV. Other subfolders are ignored.
-PARTS_MARKER = "_SUCCESS"
-
-# A folder's list of files is its schema and becomes part of the plans. The files may be of any size.
-MAX_CATALOG_FILES = 100_000
-
 LOAD_REPORT = """table_name STRING, n_columns INT, column_names STRING, n_records BIGINT, n_short BIGINT,
     n_long BIGINT, n_null_cells BIGINT"""
 
 
 class CsvFile(NamedTuple):
-    """One table of a folder."""
+    """One table of a folder: a file, or a folder of parts that each start with the header line."""
 
     entry: files.Entry
+    header_line: str | None
     header: Header
 
 
-def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
-    """The folder's tables with their headers."""
-    tables = [
-        entry
-        for entry in files.list_folder(spark, folder)
-        if entry.name.endswith(SUFFIX) and (entry.is_file or files.exists(spark, f"{entry.path}/{PARTS_MARKER}"))
-    ]
+def list_csv_files(spark: SparkSession, folder: str, in_parts: bool = False) -> list[CsvFile]:
+    """The folder's tables with their headers, which are read side by side."""
+
+    def opened(name: str, entry: files.Entry) -> CsvFile:
+        path = files.any_visible_file(spark, entry.path) if in_parts else entry.path
+        line = path and files.first_line(spark, path, skip_blank=not in_parts)
+        return CsvFile(entry, line, _header(name, line))
+
+    entries = (entry for entry in files.list_folder(spark, folder) if entry.is_file != in_parts)
+    named = ((name_of_parts(entry.name) if in_parts else entry.name, entry) for entry in entries)
+    tables = [(name, entry) for name, entry in named if name.endswith(SUFFIX) and "/" not in name]
     if not tables:
         raise FileNotFoundError(f"there is no {SUFFIX} file in {folder}")
-    if hidden := [entry.name for entry in tables if entry.name.startswith(("_", "."))]:
-        raise ValueError(f"Spark does not read files whose names start with _ or a dot: {hidden}")
-    return [CsvFile(entry, _header(entry.name, _header_line(spark, entry))) for entry in tables]
+    if refused := [name for name, entry in tables if entry.name.startswith(files.HIDING_PREFIXES) or ":" in entry.name]:
+        raise ValueError(f"Spark does not read files whose names hold a colon or start with _ or a dot: {refused}")
+    return concurrently(spark, *(partial(opened, *table) for table in tables))
 
 
-def read_csv_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_csv_tables(spark: SparkSession, folder: str, in_parts: bool = False) -> dict[str, DataFrame]:
     """Each table of the folder as a DataFrame with the schema of its own header."""
-    found = list_csv_files(spark, folder)
-    return {header.table: _named(_parse(_scan(spark, [entry.path])), header) for entry, header in found}
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> TextTables:
-    """All tables of the folder in one frame, from one scan for all that are plain files."""
-    entries, headers = zip(*list_csv_files(spark, folder))
-    scans = [
-        _scan(spark, [entry.path]).selectExpr(f"{table_no} AS table_no", "line_text")
-        for table_no, entry in enumerate(entries)
-        if not entry.is_file
-    ]
-    if plain := [entry.path for entry in entries if entry.is_file]:
-        numbers = [{"name": entry.name, "table_no": table_no} for table_no, entry in enumerate(entries)]
-        known = broadcast_if_small(literal_table(spark, numbers, "name STRING, table_no INT"), len(numbers))
-        lines = _scan(spark, plain).selectExpr("*", "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name")
-        scans.append(lines.join(known, "name").drop("name"))
-    return TextTables(headers, _parse(union_all(scans)), empty_is_null=True)
-
-
-def load_csv_folder(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
-    """Store each table as Parquet in ``out_dir/<table>.parquet``; returns what was counted on the way."""
-
-    def load(entry: files.Entry, header: Header) -> dict:
+    found = list_csv_files(spark, folder, in_parts)
+    return {file.header.table: _named(_parse(_scan(spark, [file])), file.header) for file in found}
+
+
+def read_csv_folder(spark: SparkSession, folder: str, in_parts: bool = False) -> TextTables:
+    """All tables of the folder in one frame, whatever their number and widths."""
+    found = list_csv_files(spark, folder, in_parts)
+    return TextTables([file.header for file in found], _parse(_scan(spark, found)), empty_is_null=True)
+
+
+def load_csv_folder(spark: SparkSession, folder: str, out_dir: str, in_parts: bool = False) -> DataFrame:
+    """Store each table as Parquet in ``out_dir/<table>.parquet``; returns what was counted on the way.
+
+    Where a table's name holds a colon or a percent sign, or starts with _ or a dot, that is written as ``%XX``.
+    """
+
+    def load(file: CsvFile) -> dict:
+        header = file.header
         width = len(header.columns)
         n_values = f"size(array_remove(array_compact(slice(fields, 1, {width})), ''))"
         counts = Observation()
-        records = _parse(_scan(spark, [entry.path])).observe(
+        records = _parse(_scan(spark, [file])).observe(
             counts,
             F.expr("count(*) AS n_records"),
             F.expr(f"count_if(size(fields) < {width}) AS n_short"),
             F.expr(f"count_if(size(fields) > {width}) AS n_long"),
             F.expr(f"coalesce(sum({width} - {n_values}), 0) AS n_null_cells"),
         )
-        _named(records, header).write.parquet(f"{out_dir}/{header.table}.parquet")
+        name = re.sub(r"^[_.]|[:%]", lambda found: f"%{ord(found[0]):02X}", f"{header.table}.parquet")
+        _named(records, header).write.parquet(f"{out_dir}/{name}")
         return {"table_name": header.table, "n_columns": width, "column_names": ", ".join(header.columns), **counts.get}
 
-    loads = (partial(load, *file) for file in list_csv_files(spark, folder) if file.header.columns)
+    loads = (partial(load, file) for file in list_csv_files(spark, folder, in_parts) if file.header.columns)
     return literal_table(spark, concurrently(spark, *loads), LOAD_REPORT)
 
 
@@ -106,55 +104,47 @@ def read_landed_folder(catalog: DataFrame, lines: DataFrame) -> TextTables:
     """The tables of a folder that has landed as rows.
 
     ``catalog`` has one row per file: ``file_id``, ``file_path``, ``header_line`` and ``declared_refs``.
-    It is the folder's schema and is read while planning. ``lines``, which may be a stream, has
-    ``file_id`` and ``line_text``.
+    The headers of the tables among them are the folder's schema, and are read while planning. ``lines``,
+    which may be a stream, has ``file_id`` and ``line_text``.
     """
-    tables = _catalog_rows(catalog.where(f"endswith(file_path, '{SUFFIX}') AND NOT contains(file_path, '/')"))
+    is_table = f"endswith(file_path, '{SUFFIX}') AND NOT contains(file_path, '/')"
+    tables = sorted(catalog.where(is_table).collect(), key=lambda row: row.file_id)
     headers = [_header(row.file_path, row.header_line, row.declared_refs) for row in tables]
-    file_ids = constant([row.file_id for row in tables], "ARRAY<BIGINT>")
-    numbered = lines.selectExpr("*", f"int(array_position({file_ids}, file_id) - 1) AS table_no")
-    return TextTables(headers, _parse(numbered.where("table_no >= 0")), empty_is_null=True)
+    numbers = _table_numbers(lines.sparkSession, [{"file_id": row.file_id} for row in tables], "file_id BIGINT")
+    return TextTables(headers, _parse(lines.join(numbers, "file_id")), empty_is_null=True)
 
 
 def write_csv_folder(catalog: DataFrame, lines: DataFrame, folder: str) -> None:
-    """Lay landed headers and lines out as files, in the order of ``line_id``.
+    """Lay landed headers and lines out as files in parts, in the order of ``line_id``."""
+    leaves = "arrays_overlap(split(file_path, '/'), array('', '..'))"
+    checked = f"IF({leaves}, raise_error(concat(file_path, ' does not lie inside the folder')), file_path)"
+    headers = catalog.selectExpr("file_id", f"{checked} AS file_name", "header_line AS header")
+    write_line_files(headers, lines.withColumnRenamed("line_id", "line_no"), folder)
 
-    A file too large for one task becomes a marked folder of parts under the file's name.
-    """
-    spark = lines.sparkSession
-    paths = dict(_catalog_rows(catalog.select("file_id", "file_path")))
-    if outside := [path for path in paths.values() if {"", ".."} & set(path.split("/"))]:
-        raise ValueError(f"these paths do not lie inside the folder: {outside}")
-
-    headers = catalog.selectExpr("file_id AS file", "NULL AS line_no", "header_line AS line_text")
-    with files.scratch_folder(spark, folder) as staged:
-        write_line_files(headers.union(lines.select("file_id", "line_id", "line_text")), staged)
-        for file_id, path in paths.items():
-            written = f"{staged}/file={file_id}"
-            parts = files.list_folder(spark, written)
-            if len(parts) == 1:
-                written = _first_file(spark, parts[0])
-            else:
-                files.touch(spark, f"{written}/{PARTS_MARKER}")
-            files.publish(spark, written, f"{folder}/{path}")
-
-
-def _catalog_rows(catalog: DataFrame) -> list[Row]:
-    rows = catalog.take(MAX_CATALOG_FILES + 1)
-    if len(rows) > MAX_CATALOG_FILES:
-        raise ValueError(f"a folder of more than {MAX_CATALOG_FILES} files is too large to plan as one schema")
-    return sorted(rows, key=lambda row: row.file_id)
-
-
-def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines after each file's header.
-
-    Spark's CSV reader serves only to drop the headers without a shuffle: no line holds the separator
-    or the quote given here. Splitting the lines afterwards lets files of any width share a scan, and
-    keeps the field counts that the reader would hide.
+
+def _table_numbers(spark: SparkSession, tables: Sequence[dict], schema: str) -> DataFrame:
+    numbered = [table | {"table_no": table_no} for table_no, table in enumerate(tables)]
+    return broadcast_if_small(literal_table(spark, numbered, f"{schema}, table_no INT"), len(numbered))
+
+
+def _scan(spark: SparkSession, tables: Sequence[CsvFile]) -> DataFrame:
+    """``(table_no, line_text)`` for all lines but each file's header.
+
+    Spark's CSV reader would drop lines of tabs or control characters, and its text reader does not number
+    lines. So the lines that read like the header are counted per file, and all but one are put back. No
+    other line is shuffled.
     """
-    reader = spark.read.schema("line_text STRING").option("recursiveFileLookup", True)
-    return reader.csv([files.escape_glob(path) for path in paths], header=True, sep="\n", quote="\r")
+    scanned = spark.read.text([files.escape_glob(table.entry.path) for table in tables], recursiveFileLookup=True)
+    path_end = f"substring_index(_metadata.file_path, '/', {-1 if tables[0].entry.is_file else -2})"
+    name = f"url_decode(replace(substring_index({path_end}, '/', 1), '+', '%2B')) AS name"
+    headers = [{"name": table.entry.name, "header_line": table.header_line} for table in tables]
+    lines = scanned.selectExpr("value AS line_text", "_metadata.file_path", name).join(
+        _table_numbers(spark, headers, "name STRING, header_line STRING"), "name"
+    )
+    alike = lines.where(F.col("line_text").isin([table.header_line for table in tables])).where("line_text = header_line")
+    counted = aggregate(alike, ["table_no", "line_text", "file_path"], "int(count(*)) - 1 AS n_records")
+    repeats = counted.selectExpr("table_no", "explode(array_repeat(line_text, n_records))")
+    return lines.where("line_text != header_line").select("table_no", "line_text").union(repeats)
 
 
 def _parse(lines: DataFrame) -> DataFrame:
@@ -186,15 +176,3 @@ def _header(file_name: str, line: str | None, declared: list[Row] | None = None)
     complete = (key for key in declared if key is not None and None not in tuple(key))
     keys = [ForeignKey(f"{table}.{key.column_name}", f"{key.ref_table}.{key.ref_column}") for key in complete]
     return Header(table, columns, keys)
-
-
-def _header_line(spark: SparkSession, entry: files.Entry) -> str | None:
-    path = _first_file(spark, entry)
-    return path and files.first_line(spark, path)
-
-
-def _first_file(spark: SparkSession, entry: files.Entry) -> str | None:
-    if entry.is_file:
-        return entry.path
-    visible = (inner for inner in files.list_folder(spark, entry.path) if not inner.name.startswith(("_", ".")))
-    return next((_first_file(spark, inner) for inner in visible), None)

@@ -1,49 +1,17 @@
 """Whole delimited files, each read by the descriptor that it came with.
 
-A file is one row, with ``file_bytes`` and the columns of ``DESCRIPTOR``. Records may span lines, so a
-file is parsed in one piece and many files are parsed side by side, without a shuffle. For files too
-large for that, ``line_files`` reads one record per line in splits.
+A file is one row, with ``file_bytes`` and the settings of its dialect. Records may span lines, so a
+file is parsed in one piece and many files are parsed side by side, without a shuffle. Files at a
+path, which may have any size, are read by ``record_files``.
 """
 
-from dataclasses import asdict, replace
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tablelens.functions.delimited import Dialect, Syntax, try_decode
+from tablelens.functions.delimited import Syntax, try_decode
 from tablelens.relational import with_computed
 
-# The descriptor column for each setting of a ``Dialect``.
-DESCRIPTOR = {
-    "separator": "sep_char",
-    "quote": "quote_char",
-    "escape": "escape_char",
-    "charset": "charset_name",
-    "has_header": "has_header",
-    "strict_quotes": "strict_quotes",
-    "skip_leading_space": "skip_leading_space",
-    "skip_ragged": "skip_ragged",
-}
 SYNTAX = Syntax("sep_char", "quote_char", "escape_char", "strict_quotes", "skip_leading_space", "patterns")
 
-# Stands in for a file that was invalid in its own charset, so that it stays unreadable.
-_INVALID_UTF8 = "X'FF'"
-
-
-def scan_files(spark: SparkSession, path: str, dialect: Dialect) -> DataFrame:
-    """The files at a path as rows of ``file_path``, ``file_bytes`` in UTF-8 and one shared descriptor."""
-    found = spark.read.format("binaryFile").load(path)
-    as_utf8 = f"coalesce(binary({dialect.decoded('content')}), {_INVALID_UTF8})"
-    descriptor = {DESCRIPTOR[name]: F.lit(value) for name, value in asdict(replace(dialect, charset="UTF-8")).items()}
-    return found.selectExpr("path AS file_path", f"{as_utf8} AS file_bytes").withColumns(descriptor)
-
-
-def read_delimited(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> DataFrame:
-    """``(file_path, record_no, fields)`` for the data records at a path; an unreadable file fails the job."""
-    records = read_records(scan_files(spark, path, dialect), "file_path")
-    is_kept = "IF(width IS NULL, raise_error(concat(file_path, ' is unreadable: ', verdict)), verdict = 'kept')"
-    return records.where(is_kept).select("file_path", "record_no", "fields")
-
 
 def unreadable_files(delimited: DataFrame) -> DataFrame:
     """The files that cannot be read, as they came, with their ``problem``."""

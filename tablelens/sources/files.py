@@ -10,6 +10,9 @@ from typing import NamedTuple
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark does not read files whose names start like this.
+HIDING_PREFIXES = ("_", ".")
+
 
 class Entry(NamedTuple):
     """A file or folder inside a folder."""
@@ -43,28 +46,33 @@ def list_folder(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(Entry(name, f"{path}/{name}", is_file) for name, is_file in found)
 
 
-def count_entries(spark: SparkSession, path: str) -> int:
-    """How many files and folders lie directly in a folder."""
-    file_system, resolved = _resolve(spark, path)
-    return len(file_system.listStatus(resolved))
-
-
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, resolved = _resolve(spark, path)
     return file_system.getContentSummary(resolved).getLength()
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 file, without a byte order mark; None for an empty file."""
+def first_line(spark: SparkSession, path: str, skip_blank: bool = False) -> str | None:
+    """The first line of a UTF-8 file, or the first with more than spaces; None if there is none."""
     file_system, resolved = _resolve(spark, path)
     stream = file_system.open(resolved)
     try:
         text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-        line = getattr(spark._jvm, "java.io.BufferedReader")(text).readLine()
+        lines = iter(getattr(spark._jvm, "java.io.BufferedReader")(text).readLine, None)
+        unmarked = (line if nth else line.removeprefix("\N{BYTE ORDER MARK}") for nth, line in enumerate(lines))
+        return next((line for line in unmarked if line.strip(" ") or not skip_blank), None)
     finally:
         stream.close()
-    return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+
+def any_visible_file(spark: SparkSession, folder: str) -> str | None:
+    """One of the files in a folder that Spark's readers would read, found without listing them all."""
+    file_system, resolved = _resolve(spark, folder)
+    entries = file_system.listStatusIterator(resolved)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(HIDING_PREFIXES):
+            return f"{folder}/{name}"
+    return None
 
 
 def publish(spark: SparkSession, staged: str, target: str) -> None:
@@ -108,12 +116,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(resolved)
 
 
-def set_modified(spark: SparkSession, path: str, epoch_ms: int) -> None:
-    """Set a file's modification time, by which a file stream orders its input."""
-    file_system, resolved = _resolve(spark, path)
-    file_system.setTimes(resolved, epoch_ms, -1)
-
-
 def escape_glob(path: str) -> str:
     """A path that Spark's readers take literally rather than as a pattern."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)

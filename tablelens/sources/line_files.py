@@ -1,59 +1,85 @@
-"""Text files of a header and one record per line, which Spark can write and read in parallel."""
+"""Text files that many tasks write and read at once.
+
+A file of any size is written *in parts*: as a folder ``file=<encoded name>`` of files that each start with
+the header and hold one range of its lines. Reading goes split by split, and never gathers a file.
+"""
+
+from urllib.parse import unquote_plus
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tablelens.functions.delimited import Dialect
 from tablelens.functions.sql import literal
-from tablelens.relational import aggregate, lookup_join
-from tablelens.sources.workspace import materialize
+from tablelens.relational import lookup_join
+
+FOLDER_PREFIX = "file="
+# How a record that may hold line breaks is spelled on one line; the escape character comes first.
+LINE_ESCAPES = {"%": "%25", "\r": "%0D", "\n": "%0A"}
 
-PART_BYTES = 256 << 20
+# Spark numbers the rows of a task in the low 33 bits of this id.
+_IS_FIRST_OF_TASK = f"(monotonically_increasing_id() & {2**33 - 1}) = 0"
 
 
-def write_line_files(lines: DataFrame, path: str, default_header: str = "") -> None:
-    """Write ``(file, line_no, line_text)`` as ``path/file=<file>/part=<n>/``; a header has no ``line_no``.
+def write_line_files(headers: DataFrame, lines: DataFrame, folder: str) -> None:
+    """Write files in parts from ``(file_id, file_name, header)`` and ``(file_id, line_no, line_text)``.
 
-    A file of up to ``PART_BYTES`` is one part with its lines in order. A larger one is dealt out to
-    several parts, each with the header, so that no task writes a large file alone.
+    Any name can be stored, also those that Spark would hide or Hadoop refuse. Lines of unknown files are left out.
     """
-    own_header = "get(collect_list(line_text) FILTER (WHERE line_no IS NULL), 0)"
-    header = f"coalesce({own_header}, {literal(default_header)}) AS header"
-    n_parts = f"sum(coalesce(octet_length(line_text), 0) + 1) div {PART_BYTES} + 1 AS n_parts"
-    sized = materialize(aggregate(lines, ["file"], header, n_parts))
-    headers = sized.selectExpr(
-        "file", "explode(sequence(0, n_parts - 1)) AS part", "NULL AS line_no", "header AS line_text"
-    )
-    others = lookup_join(lines.where("line_no IS NOT NULL"), sized.drop("header"), ["file"]).selectExpr(
-        "file", "pmod(xxhash64(line_no), n_parts) AS part", "line_no", "line_text"
-    )
-    parts = headers.union(others).repartition("file", "part").sortWithinPartitions("file", "part", "line_no")
-    parts.drop("line_no").write.partitionBy("file", "part").text(path)
+    named = headers.selectExpr("file_id", "replace(url_encode(file_name), '%', '~') AS file", "header")
+    body = lookup_join(lines, named, ["file_id"]).select("file", "header", "line_no", "line_text")
+    ranges = body.unionByName(named.drop("file_id"), allowMissingColumns=True).repartitionByRange("file", "line_no")
+    ordered = ranges.sortWithinPartitions("file", "line_no").selectExpr("*", f"{_IS_FIRST_OF_TASK} AS opens_part")
+    text = r"""CASE
+        WHEN line_no IS NULL THEN header
+        WHEN opens_part THEN concat(header, '\n', coalesce(line_text, ''))
+        ELSE line_text
+    END"""
+    ordered.selectExpr("file", f"{text} AS text").write.partitionBy("file").text(folder)
+
+
+def name_of_parts(folder_name: str) -> str:
+    """The name of the file whose parts a folder holds. A folder that another program wrote bears it as it is."""
+    if not folder_name.startswith(FOLDER_PREFIX):
+        return folder_name
+    return unquote_plus(folder_name.removeprefix(FOLDER_PREFIX).replace("~", "%"))
+
+
+def escaped(text: str) -> str:
+    """SQL for a text on one line, from which ``escaped_records`` restores it exactly."""
+    for character, spelling in LINE_ESCAPES.items():
+        text = f"replace({text}, {literal(character)}, '{spelling}')"
+    return text
+
+
+def without_return(line: str) -> str:
+    """SQL for a line without the CR of a CRLF."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, dialect: Dialect) -> DataFrame:
-    """The lines of a file, or of all files below a folder, with the split that each came from.
+    """``(file_path, split_start, line)`` for a file, or for all files below a folder.
 
-    Lines end at LF or CRLF. ``line_text`` is null where the bytes are invalid in the charset.
+    Lines end at LF and keep a CR before it. A line is null where its bytes are invalid in the charset.
     """
     raw = reader.options(encoding=dialect.charset, lineSep="\n", recursiveFileLookup=True).text(path)
-    decoded = raw.selectExpr(
-        "_metadata.file_path",
-        "_metadata.file_block_start AS split_start",
-        f"{dialect.decoded('binary(value)')} AS line",
-    )
-    line_text = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text"
-    return decoded.selectExpr("file_path", "split_start", line_text)
+    line = f"{dialect.decoded('binary(value)')} AS line"
+    return raw.selectExpr("_metadata.file_path", "_metadata.file_block_start AS split_start", line)
 
 
-def record_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Scanned lines without headers and empty lines, with ``line_in_split`` and a unique ``record_id``.
+def escaped_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """``(file_path, split_start, line_in_split, record_id, line_text)`` of files with one ``escaped`` record per line.
 
-    Spark's CSV reader would also drop lines of spaces, which have to be reported as bad records. Lines
-    are numbered split by split, so a large file is never gathered.
+    Headers and empty lines are left out. Spark's CSV reader would also drop lines of spaces, which have to be
+    reported as bad records.
     """
+    text = "line"
+    for character, spelling in reversed(LINE_ESCAPES.items()):
+        text = f"replace({text}, '{spelling}', {literal(character)})"
     numbered = lines.selectExpr("*", "monotonically_increasing_id() AS record_id").selectExpr(
-        "*", "row_number() OVER (PARTITION BY file_path, split_start ORDER BY record_id) AS line_in_split"
+        "* EXCEPT (line)",
+        "row_number() OVER (PARTITION BY file_path, split_start ORDER BY record_id) AS line_in_split",
+        f"{text} AS line_text",
     )
     is_header = f"{dialect.has_header} AND split_start = 0 AND line_in_split = 1"
     return numbered.where(f"NOT ({is_header}) AND NOT line_text <=> ''")

@@ -7,8 +7,8 @@ or none. Writing a number again does nothing, and ``read(before=n)`` shows a tab
 Like Spark's own checkpoints, this needs one writer per table and a file system with atomic renames.
 """
 
-from collections.abc import Callable, Sequence
-from functools import cached_property
+from collections.abc import Callable, Collection, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,16 @@ _LOAD_PREFIX = "load="
 
 
 class AppendTable:
-    """A table to which each load adds rows. Any Parquet reader can read its folder."""
+    """A table to which each load adds rows. Any Parquet reader can read its folder.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``partition_by``, which must be the last column, a filter on that column reads only the matching files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.partition_by = partition_by
         self._removers: dict[int, Callable[[], None]] = {}
 
     @cached_property
@@ -47,7 +51,8 @@ class AppendTable:
 
     def append(self, load: int, rows: DataFrame) -> bool:
         """Add a load; returns False, and computes nothing, if the table already has it."""
-        remover = files.write_once(self.spark, self._folder(load), parquet_writer(rows.selectExpr(*self.columns)).save)
+        write = partial(parquet_writer(rows.selectExpr(*self.columns)).save, partitionBy=self.partition_by)
+        remover = files.write_once(self.spark, self._folder(load), write)
         if remover:
             self._removers[load] = remover
         return remover is not None
@@ -64,9 +69,9 @@ class AppendTable:
         """The rows of all loads."""
         return self.read_loads(self.loads(before)).drop("load")
 
-    def discard_own_loads(self, before: int) -> None:
+    def discard_own_loads(self, before: int, keep: Collection[int] = ()) -> None:
         """Remove earlier loads that this very object wrote. Those of other runs are never touched."""
-        for load in [load for load in self._removers if load < before]:
+        for load in [load for load in self._removers if load < before and load not in keep]:
             self._removers.pop(load)()
 
     def _folder(self, load: int) -> str:
@@ -99,14 +104,23 @@ class KeyedTable:
     """A table with one current row per key, to which each load writes only the rows that it changes.
 
     Reading lays the changes over the last snapshot. Once ``max_changes`` loads have piled up, the
-    next one writes a new snapshot instead. Keys must not be null, and load numbers must ascend.
+    next one writes a new snapshot instead. Keys must not be null, and load numbers must ascend. A column
+    to partition by must be one of the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        partition_by: str | None = None,
+    ):
         self.keys = list(keys)
         self.max_changes = max_changes
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, is_deleted BOOLEAN")
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partition_by)
+        self._changes = AppendTable(spark, f"{path}/changes", f"is_deleted BOOLEAN, {schema}", partition_by)
 
     def has(self, load: int) -> bool:
         """Whether the table has reached a load."""

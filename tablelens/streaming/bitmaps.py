@@ -1,20 +1,20 @@
 """Bitmap tables kept current from streams."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablelens.operators import bitmaps
-from tablelens.operators.bitmap_changes import EDIT_SCHEMA, changed_words, check_changes, to_edits
+from tablelens.operators.bitmap_changes import EDIT_SCHEMA, changed_words, check_changes, mark_overridden, to_edits
 from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, KeyedTable
 from tablelens.sources.tables import SCHEMAS
-from tablelens.sources.workspace import concurrently, materialize
+from tablelens.sources.workspace import concurrently, materialize, materialize_measured
 from tablelens.streaming.job import StreamJob, advance_state
 
 _SET = ["set_id"]
-
-
-def _bitmap_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, f"{folder}/bitmaps", "set_id BIGINT, word_idx BIGINT, word BIGINT", [*_SET, "word_idx"])
+_WORD_SCHEMA = "set_id BIGINT, word_idx BIGINT, word BIGINT"
 
 
 class BitmapBuilder(StreamJob):
@@ -24,7 +24,7 @@ class BitmapBuilder(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.words = _bitmap_table(spark, folder)
+        self.words = KeyedTable(spark, f"{folder}/bitmaps", _WORD_SCHEMA, [*_SET, "word_idx"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return bitmaps.build(stream, _SET)
@@ -41,30 +41,44 @@ class BitmapBuilder(StreamJob):
 class BitmapUpdater(StreamJob):
     """Keeps ``words`` current from changes that may come late or twice; the sets of ``sizes`` start empty.
 
-    A late change has to take its place in the order, so valid changes are kept in a ``log``, cut by
-    segment. A batch replays the history of only the segments that it touches.
+    A late change has to take its place in the order, so the changes that still matter are kept in a ``log``,
+    cut by segment; those that later ones override are deleted. Log and words are partitioned into
+    ``n_buckets`` by set, which is fixed by the first run. A batch reads only the buckets of its sets, and
+    replays only the segments that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, sizes: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, sizes: DataFrame, n_buckets: int = 8):
         super().__init__(spark, folder)
         self.sizes = sizes
-        self.words = _bitmap_table(spark, folder)
-        self.log = AppendTable(spark, f"{folder}/log", f"set_id BIGINT, {EDIT_SCHEMA}")
+        self._bucket = f"pmod(hash(set_id), {n_buckets}) AS bucket"
+        self.words = self._bucketed("bitmaps", _WORD_SCHEMA, "word_idx")
+        self.log = self._bucketed("log", f"set_id BIGINT, {EDIT_SCHEMA}", "segment", "turn")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['set_changes']}, problem STRING")
 
     def store(self, batch: DataFrame, load: int) -> None:
         checked = check_changes(batch, self.sizes, _SET)
+        edits = to_edits(checked.where("problem IS NULL"), _SET).selectExpr("*", self._bucket)
+        new_edits, buckets = materialize_measured(edits, "to_json(collect_set(bucket))")
+        is_needed = F.col("bucket").isin(json.loads(buckets))
+
+        logged = _with_touched(self.log.read(before=load).where(is_needed), new_edits)
+        logged = logged.where("is_touched OR op = 'clear_all'").selectExpr(*new_edits.columns, "true AS is_logged")
+        both = logged.union(new_edits.selectExpr("*", "false"))
+        history = materialize(mark_overridden(aggregate(both, new_edits.columns, "max(is_logged) AS is_logged"), _SET))
+
+        stored = self.words.read(before=load).where(is_needed).selectExpr("*", f"{bitmaps.SEGMENT_OF_WORD} AS segment")
+        affected = _with_touched(stored, new_edits).where("is_touched")
+        changed = changed_words(affected, history.where("NOT is_overridden"), _SET, from_empty=True)
         concurrently(
             self.spark,
-            lambda: self.log.append(load, to_edits(checked.where("problem IS NULL"), _SET)),
+            lambda: self.words.upsert(load, changed.selectExpr("*", self._bucket), delete_when="word = 0"),
+            lambda: self.log.upsert(load, history.where("is_logged = is_overridden"), delete_when="is_overridden"),
             lambda: self.quarantine.append(load, checked.where("problem IS NOT NULL")),
         )
-        new_edits = self.log.read_loads([load])
-        history = _with_touched(self.log.read(), new_edits).where("is_touched OR op = 'clear_all'")
-        stored = self.words.read(before=load).selectExpr("*", f"{bitmaps.SEGMENT_OF_WORD} AS segment")
-        affected = _with_touched(stored, new_edits).where("is_touched")
-        changed = changed_words(affected, materialize(history), _SET, from_empty=True)
-        self.words.upsert(load, changed, delete_when="word = 0")
+
+    def _bucketed(self, name: str, schema: str, *keys: str) -> KeyedTable:
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, f"{schema}, bucket INT", [*_SET, *keys, "bucket"], partition_by="bucket")
 
 
 def _with_touched(rows: DataFrame, edits: DataFrame) -> DataFrame:

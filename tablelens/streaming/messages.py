@@ -1,15 +1,16 @@
 """Sending and reassembling messages as they come."""
 
+import json
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.operators import chunks
-from tablelens.operators.reassembly import CHUNK_SCHEMA, INBOX_SCHEMA, MESSAGE, kept_headers, whole_messages
+from tablelens.operators.reassembly import HEADER_SCHEMA, INBOX_SCHEMA, MESSAGE, kept_headers, whole_messages
 from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.stores import AppendTable, SnapshotTable
 from tablelens.sources.tables import SCHEMAS
-from tablelens.sources.workspace import concurrently, materialize, materialize_measured
+from tablelens.sources.workspace import concurrently, materialize_measured
 from tablelens.streaming.job import StreamJob
 
 _ATTEMPT = (*MESSAGE, "started_at", "last_at")
@@ -42,9 +43,10 @@ class Reassembler(StreamJob):
     of a valid frame, so if batches follow the order of arrival, their boundaries change nothing. A frame
     that is read out of order still joins its attempt as long as that is live.
 
-    The state is two tables: the live ``attempts``, and the ``pending`` chunks of the undelivered ones.
-    Unlike per-key state in a task, tables let a flood of frames under one id be reduced in parallel,
-    and the bytes never pass through Python.
+    The state that a batch rewrites has no bytes: the live ``attempts``, and the headers of the ``pending``
+    chunks. A chunk that has to wait is written to ``held`` once, with its batch, and read once, when its
+    message is whole. A batch's bytes are removed as soon as none of them is waited for. Unlike per-key state
+    in a task, tables let a flood of frames under one id be reduced in parallel.
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle: timedelta = timedelta(hours=1)):
@@ -55,7 +57,10 @@ class Reassembler(StreamJob):
             spark, f"{folder}/dead_letters", f"{_ATTEMPT_SCHEMA}, expected INT, received BIGINT"
         )
         self.attempts = SnapshotTable(spark, f"{folder}/attempts", f"{_ATTEMPT_SCHEMA}, delivered BOOLEAN")
-        self.pending = SnapshotTable(spark, f"{folder}/pending", f"{CHUNK_SCHEMA}, started_at TIMESTAMP_NTZ")
+        self.pending = SnapshotTable(
+            spark, f"{folder}/pending", f"{HEADER_SCHEMA}, started_at TIMESTAMP_NTZ, held_in BIGINT"
+        )
+        self.held = AppendTable(spark, f"{folder}/held", "frame_id BIGINT, data BINARY")
 
     def store(self, batch: DataFrame, load: int) -> None:
         arrived = chunks.valid_chunks(batch).selectExpr("*", f"{self._period('arrived_at')} AS period")
@@ -63,10 +68,15 @@ class Reassembler(StreamJob):
         is_live = f"last_at + {self._idle} >= TIMESTAMP_NTZ'{clock}'" if clock else "true"
 
         waiting = self.pending.read(before=load).selectExpr("*", f"{self._period('started_at')} AS period")
-        offered = arrived.unionByName(waiting.drop("started_at"))
+        offered = arrived.selectExpr("* EXCEPT (data)", f"{load}L AS held_in").unionByName(waiting.drop("started_at"))
         undelivered = lookup_join(offered, periods.where("NOT delivered"), [*MESSAGE, "period"])
         headers = kept_headers(undelivered, _ATTEMPT).select("frame_id", "started_at", "last_at", "complete")
-        kept = materialize(offered.join(headers, "frame_id"))
+        kept, completing_loads, waiting_loads = materialize_measured(
+            offered.join(headers, "frame_id"),
+            f"to_json(collect_set(IF(complete AND held_in < {load}, held_in, NULL)))",
+            f"to_json(collect_set(IF(NOT complete AND {is_live}, held_in, NULL)))",
+        )
+        new_data = arrived.select("frame_id", "data")
 
         unfinished = kept.where("NOT complete")
         expired = aggregate(
@@ -76,11 +86,19 @@ class Reassembler(StreamJob):
         live = aggregate(outcomes.where(is_live), _ATTEMPT, "bool_or(delivered) AS delivered")
         concurrently(
             self.spark,
-            lambda: self.inbox.append(load, whole_messages(kept, _ATTEMPT)),
+            lambda: self._deliver(load, kept.where("complete"), new_data, json.loads(completing_loads)),
+            lambda: self.held.append(load, new_data.join(unfinished.where(is_live), "frame_id", "left_semi")),
             lambda: self.dead_letters.append(load, expired),
             lambda: self.attempts.replace(load, live),
             lambda: self.pending.replace(load, unfinished.where(is_live)),
         )
+        self.held.discard_own_loads(before=load + 1, keep=json.loads(waiting_loads))
+
+    def _deliver(self, load: int, headers: DataFrame, new_data: DataFrame, held_loads: list[int]) -> None:
+        """A batch that is run again may find its bytes removed, but only after they were delivered."""
+        if not self.inbox.has(load):
+            data = new_data.union(self.held.read_loads(held_loads).drop("load"))
+            self.inbox.append(load, whole_messages(headers.join(data, "frame_id"), _ATTEMPT))
 
     def _period(self, time: str) -> str:
         return f"(({time} - TIMESTAMP_NTZ'0001-01-01') div {self._idle})"

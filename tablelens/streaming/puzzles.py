@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.functions.delimited import Dialect
 from tablelens.operators import recovery
+from tablelens.operators.puzzle_stores import HintTable
 from tablelens.operators.puzzles import parse_records
-from tablelens.sources.line_files import record_lines
+from tablelens.sources.line_files import escaped_records
+from tablelens.sources.record_files import whole_records
 from tablelens.sources.stores import AppendTable
 from tablelens.sources.workspace import concurrently, materialize
 from tablelens.streaming.job import StreamJob
@@ -14,20 +16,29 @@ from tablelens.streaming.job import StreamJob
 class PuzzleSolver(StreamJob):
     """Takes a stream from ``scan_lines``: every record gets a row in ``results``, invalid ones too.
 
-    The invalid ones are also kept in ``quarantine``, with their text and where they came from.
+    The invalid ones are also kept in ``quarantine``, with their text and where they came from. An alphabet's
+    orderings are hashed into ``hints`` when it first comes, and later batches only look them up. With
+    ``is_escaped``, the files hold one escaped record per line.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = Dialect()):
+    def __init__(self, spark: SparkSession, folder: str, dialect: Dialect = Dialect(), is_escaped: bool = False):
         super().__init__(spark, folder)
         self.dialect = dialect
+        self.is_escaped = is_escaped
+        self.hints = HintTable(spark, f"{folder}/hint_table")
         rejected = "file_path STRING, split_start BIGINT, line_in_split INT, verdict STRING, line_text STRING"
         self.results = AppendTable(spark, f"{folder}/results", "puzzle_id BIGINT, status STRING, plaintext STRING")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", rejected)
 
     def store(self, batch: DataFrame, load: int) -> None:
-        records = materialize(parse_records(record_lines(batch, self.dialect), self.dialect))
+        if self.is_escaped:
+            texts = escaped_records(batch, self.dialect)
+        else:
+            texts = whole_records(batch, self.dialect, forgiving=True).where("record_no > 0")
+        records = materialize(parse_records(texts, self.dialect))
+        self.hints.extend(load, records.where("size(hints) > 0"))
         concurrently(
             self.spark,
-            lambda: self.results.append(load, recovery.solve_records(records)),
+            lambda: self.results.append(load, recovery.solve_records(records, self.hints.possible_hints)),
             lambda: self.quarantine.append(load, records.where("verdict != 'ok'")),
         )

@@ -1,40 +1,48 @@
 """Feeding a stored table to a stream job, as for a backfill."""
 
-import time
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from tablelens.sources import files
 from tablelens.sources.tables import SCHEMAS, read_table, table_path
 from tablelens.sources.workspace import parquet_writer
 from tablelens.streaming.job import StreamJob
 
-N_BATCHES = 3
+MIN_BATCHES = 3
 MIN_FILE_BYTES = 1 << 20
 MAX_FILE_BYTES = 128 << 20
 
 
+def batch_bytes(spark: SparkSession, n_bytes: int) -> int:
+    """How much of an input goes into one batch: a full file per core at most, so larger inputs take more batches."""
+    return min(n_bytes // MIN_BATCHES + 1, spark.sparkContext.defaultParallelism * MAX_FILE_BYTES)
+
+
 def replay(job: StreamJob, data_dir: str, name: str, order: Sequence[str], where: str = "true") -> None:
-    """Run a job over a table in batches that follow ``order``. Called again after a stop, it resumes."""
-    spark, source = job.spark, f"{job.folder}/source"
-    batch_bytes = files.total_bytes(spark, table_path(data_dir, name)) // N_BATCHES
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = max(1, min(cores, batch_bytes // MIN_FILE_BYTES), batch_bytes // MAX_FILE_BYTES)
-    n_files = N_BATCHES * files_per_batch
+    """Run a job over a table in batches that follow ``order``. Called again after a stop, it resumes.
+
+    All batches are written to a queue first. Each is moved into the stream's folder only when the one before it
+    is done, so their order does not depend on file times.
+    """
+    spark, queue, source = job.spark, f"{job.folder}/queue", f"{job.folder}/source"
+    n_bytes, cores = files.total_bytes(spark, table_path(data_dir, name)), spark.sparkContext.defaultParallelism
+    files_per_batch = max(1, min(cores, batch_bytes(spark, n_bytes) // MIN_FILE_BYTES))
+    n_files = (n_bytes // batch_bytes(spark, n_bytes) + 1) * files_per_batch
 
     ranges = read_table(spark, data_dir, name).where(where).repartitionByRange(n_files, *order)
-    files.write_once(spark, source, partial(_write_in_order, ranges))
-    stream = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    job.drain(stream, n_partitions=max(min(cores, n_files), N_BATCHES * batch_bytes // MAX_FILE_BYTES))
-
-
-def _write_in_order(ranges: DataFrame, folder: str) -> None:
-    """A file stream goes by modification time, while the tasks that write the files finish in any order."""
-    spark = ranges.sparkSession
-    parquet_writer(ranges).save(folder)
-    parts = [entry for entry in files.list_folder(spark, folder) if entry.name.startswith("part-")]
-    now = int(time.time())
-    for age, part in enumerate(sorted(parts, key=lambda part: int(part.name.split("-")[1]), reverse=True)):
-        files.set_modified(spark, part.path, (now - age) * 1000)
+    batches = ranges.selectExpr("*", f"format_string('%09d', spark_partition_id() div {files_per_batch}) AS batch")
+    files.write_once(spark, queue, partial(parquet_writer(batches).save, partitionBy="batch"))
+    files.touch(spark, f"{source}/_open")
+
+    stream = spark.readStream.schema(SCHEMAS[name]).parquet(source, recursiveFileLookup=True)
+    query = job.start(stream, n_partitions=max(min(cores, n_files), n_bytes // MAX_FILE_BYTES))
+    try:
+        query.processAllAvailable()
+        for batch in files.list_folder(spark, queue):
+            if not batch.is_file:
+                files.publish(spark, batch.path, f"{source}/{batch.name}")
+                query.processAllAvailable()
+    finally:
+        query.stop()

@@ -7,11 +7,11 @@ from tablelens.plans import csv_files, csv_files_sql
 from tablelens.plans.inclusions import ind_folder_report
 from tablelens.plans.inclusions_sql import IND_FOLDER_REPORT
 from tablelens.plans.inputs import write_export_folder
-from tablelens.sources import line_files
 from tablelens.sources.csv_folder import read_csv_folder, read_csv_tables, write_csv_folder
-from tablelens.sources.delimited_files import read_delimited
+from tablelens.sources.line_files import name_of_parts
+from tablelens.sources.record_files import read_delimited
 from tablelens.sources.tables import SCHEMAS, read_table
-from tests.support import bag, frame_of, sql
+from tests.support import bag, frame_of, settings, sql
 
 
 def parse(upload) -> list[list] | None:
@@ -131,38 +131,43 @@ def test_senseless_dialects_are_refused(settings):
 
 def test_only_top_level_csv_files_are_tables(spark, tmp_path):
     (tmp_path / "sub.csv").mkdir()
-    for name in ("x.CSV", "x.txt", "x.csv.bak", "sub.csv/inner.csv"):
+    for name in ("x.CSV", "x.txt", "x.csv.bak", "sub.csv/inner.csv", "sub.csv/_SUCCESS"):
         (tmp_path / name).write_text("A\n1\n")
     with pytest.raises(FileNotFoundError, match="no .csv file"):
         read_csv_folder(spark, str(tmp_path))
 
-    (tmp_path / "t.csv").write_text('A;"b c";a\n5" disk;"";7" disk\n\n1\n', "utf-8-sig")
+    (tmp_path / "t.csv").write_text('\n  \nA;"b c";a\n5" disk;"";7" disk\n\n1\n\t\nA;"b c";a', "utf-8-sig")
     ((name, table),) = read_csv_tables(spark, str(tmp_path)).items()
     assert (name, table.columns) == ("t", ["A_0", "b c", "a_2"])
-    assert bag(table) == bag([('5" disk', None, '7" disk'), ("1", None, None)])
+    assert bag(table) == bag([('5" disk', None, '7" disk'), ("1", None, None), ("\t", None, None), ("A", "b c", "a")])
 
 
-def test_landed_lines_become_files_in_order(spark, odd_dir, tmp_path):
-    write_export_folder(spark, odd_dir, str(tmp_path))
+@pytest.fixture
+def many_parts(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+def test_landed_lines_become_files_in_order(spark, odd_dir, tmp_path, many_parts):
+    write_export_folder(spark, odd_dir, str(tmp_path / "folder"))
 
     contents = """
         SELECT file_path, header_line || chr(10) || coalesce((
             SELECT string_agg(concat(line_text, chr(10)), '' ORDER BY line_id)
             FROM export_lines WHERE file_id = f.file_id), '')
         FROM export_files f"""
-    on_disk = (path for path in tmp_path.rglob("[!.]*") if path.is_file())
-    assert {str(path.relative_to(tmp_path)): path.read_text("utf-8") for path in on_disk} == dict(
-        sql(odd_dir, contents)
-    )
-
+    on_disk = {}
+    for folder in (tmp_path / "folder").glob("file=*"):
+        headers, bodies = zip(*(part.read_text("utf-8").split("\n", 1) for part in sorted(folder.glob("part-*"))))
+        on_disk[name_of_parts(folder.name)] = "\n".join([*set(headers), "".join(bodies)])
+    assert on_disk == dict(sql(odd_dir, contents))
 
-def test_large_files_are_written_and_read_in_parts(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(line_files, "PART_BYTES", 20_000)
 
+def test_large_files_are_written_and_read_in_parts(spark, odd_dir, tmp_path, many_parts):
     assert bag(csv_files.csv_folder_load(spark, odd_dir, str(tmp_path))) == bag(
         sql(odd_dir, csv_files_sql.CSV_FOLDER_LOAD)
     )
-    assert len(list((tmp_path / "folder/children.csv").glob("part=*"))) > 1
+    assert len(list((tmp_path / "folder/file=children.csv").glob("part-*"))) > 1
     assert spark.read.parquet(str(tmp_path / "tables/children.parquet")).columns == ["PARENT", "A", "B", "NOTE", "VOID"]
     assert bag(ind_folder_report(spark, odd_dir)) == bag(sql(odd_dir, IND_FOLDER_REPORT))
 
@@ -170,5 +175,5 @@ def test_large_files_are_written_and_read_in_parts(spark, odd_dir, tmp_path, mon
 @pytest.mark.parametrize("path", ["../up.csv", "/root.csv"])
 def test_paths_may_not_leave_the_folder(spark, tmp_path, path):
     catalog = frame_of(spark, [(1, path, "A", None)], SCHEMAS["export_files"])
-    with pytest.raises(ValueError, match="inside the folder"):
-        write_csv_folder(catalog, frame_of(spark, [], SCHEMAS["export_lines"]), str(tmp_path))
+    with pytest.raises(Exception, match="inside the folder"):
+        write_csv_folder(catalog, frame_of(spark, [], SCHEMAS["export_lines"]), str(tmp_path / "folder"))

@@ -6,16 +6,20 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablelens.operators import keyspace, puzzle_stores
 from tablelens.operators.reassembly import ARRIVAL, MESSAGE
 from tablelens.plans import streams, streams_sql
 from tablelens.plans.blooms_sql import ELEMENTS
 from tablelens.plans.catalog import jobs_of
 from tablelens.sources import files
+from tablelens.sources.line_files import scan_lines
 from tablelens.sources.tables import SCHEMAS
 from tablelens.streaming import replay
+from tablelens.streaming.bitmaps import BitmapUpdater
 from tablelens.streaming.foreign_keys import OrphanMonitor
 from tablelens.streaming.messages import Reassembler
-from tests.odd_tables import START, frame
+from tablelens.streaming.puzzles import PuzzleSolver
+from tests.odd_tables import START, digest, frame
 from tests.support import bag, frame_of, sql
 
 STREAM_JOBS = jobs_of(streams)
@@ -75,7 +79,7 @@ def test_first_seen_passes_one_element_per_bucket(spark, sample_dir):
 
 
 def test_reassembly_ignores_batch_boundaries_and_keeps_only_live_state(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(replay, "N_BATCHES", 8)
+    monkeypatch.setattr(replay, "MIN_BATCHES", 8)
     job = CheckedReassembler(spark, str(tmp_path))
     replay.replay(job, odd_dir, "frames", ARRIVAL)
 
@@ -99,6 +103,50 @@ def test_frame_read_out_of_order_still_completes_its_live_attempt(spark, tmp_pat
     assert job.dead_letters.read().isEmpty()
 
 
+def test_waiting_bytes_are_written_once_and_freed_on_delivery(spark, tmp_path):
+    job, held = Reassembler(spark, str(tmp_path)), []
+    for load, chunk in enumerate([(1, 2, 0, b"a"), (2, 2, 0, b"b"), (1, 2, 1, b"c")]):
+        job.store(frame_of(spark, [(load, None, "r", None, START, frame(*chunk))], SCHEMAS["frames"]), load)
+        held.append(bag(job.held.read_loads(job.held.loads()).select("load", "data")))
+
+    assert held == [bag([(0, b"a")]), bag([(0, b"a"), (1, b"b")]), bag([(1, b"b")])]
+    assert bag(job.inbox.read().select("payload")) == bag([(b"ac",)])
+
+
+def test_batches_do_not_grow_with_the_input(spark):
+    assert replay.batch_bytes(spark, 10**14) == spark.sparkContext.defaultParallelism * replay.MAX_FILE_BYTES
+
+
+def test_a_known_alphabet_is_not_hashed_again(spark, tmp_path, monkeypatch):
+    job = PuzzleSolver(spark, str(tmp_path / "job"))
+    for load, alphabet in enumerate(["abc", "cba"]):
+        # The hidden words are made up; the second hint rules out a letter that its word needs.
+        (tmp_path / f"{load}.csv").write_text(f'head\n{load};"A\nB";{alphabet};1;{digest("ac"[load])};{digest("ab")}')
+        job.store(scan_lines(spark.read, str(tmp_path / f"{load}.csv"), job.dialect), load)
+        for module in (keyspace, puzzle_stores):
+            monkeypatch.setattr(module, "hint_space", None)
+
+    assert bag(job.results.read()) == bag([(0, "solved", "a"), (1, "not_found", None)])
+
+
+def test_a_batch_reads_only_its_sets_part_of_a_compacted_log(spark, tmp_path):
+    job = BitmapUpdater(spark, str(tmp_path), frame_of(spark, [(1, 1), (2, 1)], "set_id BIGINT, n_words BIGINT"), 1000)
+
+    def store(load, *changes):
+        rows = [(change_id, set_id, op, pos, None, START) for change_id, set_id, op, pos in changes]
+        job.store(frame_of(spark, rows, SCHEMAS["set_changes"]), load)
+
+    store(0, (1, 1, "flip", 0), (2, 1, "flip", 1), (3, 2, "set", 5))
+    other = job.log.read().where("set_id = 2").first().bucket
+    # The other set's files are deliberately corrupted, so that reading them would fail.
+    for path in tmp_path.rglob(f"bucket={other}/*.parquet"):
+        path.write_bytes(b"no Parquet file")
+    store(1, (5, 1, "clear", 0), (4, 1, "set", 0), (6, 1, "set", 2))
+
+    assert bag(job.log.read().where(f"bucket != {other}").select("turn.change_id")) == bag([(2,), (5,), (6,)])
+    assert bag(job.words.read().where(f"bucket != {other}").select("word")) == bag([(0b110,)])
+
+
 def test_orphans_are_current_after_each_batch(spark, tmp_path):
     catalog = [(1, "child.csv", "P", [("P", "parent", "ID")]), (2, "parent.csv", "ID", None)]
 
