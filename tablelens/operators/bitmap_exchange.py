@@ -15,6 +15,9 @@ from tablelens.sources.workspace import materialize
 # Sparse sets are mostly zeros, which are skipped this many words at a time.
 _STRETCH_WORDS = 32
 
+# How many bytes of blobs one task fills in.
+BYTES_PER_TASK = 16 << 20
+
 
 def valid_blobs(rows: DataFrame, blob: str = "set_bytes") -> DataFrame:
     """The rows whose blob is valid, with its ``n_words``."""
@@ -34,7 +37,7 @@ def from_blobs(valid: DataFrame, keys: Sequence[str], blob: str = "set_bytes") -
 
 def to_blobs(words: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``(keys, set_bytes)``: one blob for every set in ``sizes``, whose words must lie within its room."""
-    return aggregate(to_chunks(words, sizes, keys), keys, f"{JOINED_DATA} AS set_bytes")
+    return aggregate(_filled_chunks(words, sizes, keys, CHUNK_BYTES, keys), keys, f"{JOINED_DATA} AS set_bytes")
 
 
 def merge_blobs(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,10 +52,19 @@ def merge_blobs(valid: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def to_chunks(words: DataFrame, sizes: DataFrame, keys: Sequence[str], chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``(keys, chunk_index, chunk_count, data)``: each set's blob in chunks, without ever being whole.
+    """``(keys, chunk_index, chunk_count, data)``: each set's blob in chunks, without ever being whole."""
+    return _filled_chunks(words, sizes, keys, chunk_bytes, [*keys, "chunk_index"])
+
+
+def _filled_chunks(
+    words: DataFrame, sizes: DataFrame, keys: Sequence[str], chunk_bytes: int, dealt_by: Sequence[str]
+) -> DataFrame:
+    """Only non-zero words travel, and each chunk fills in its own zeros. Offsets here count hex digits.
 
-    Only non-zero words travel; each chunk fills in its own zeros. Offsets here count hex digits.
+    Adaptive execution would size the tasks by the few bytes that are shuffled, so the blobs' size sets their number.
     """
+    n_tasks = (sizes.selectExpr(f"sum({blobs.byte_size('n_words')})").first()[0] or 0) // BYTES_PER_TASK + 1
+    n_tasks = max(n_tasks, words.sparkSession.sparkContext.defaultParallelism)
     size = 2 * chunk_bytes
     numbers = words.selectExpr(*keys, f"2 * {blobs.byte_size('word_idx')} AS start", f"{int64_hex('word')} AS digits")
     numbers = numbers.union(sizes.selectExpr(*keys, "0L", int32_hex("n_words")))
@@ -74,7 +86,7 @@ def to_chunks(words: DataFrame, sizes: DataFrame, keys: Sequence[str], chunk_byt
     )
 
     chunks = aggregate(
-        pieces.union(ends),
+        pieces.union(ends).repartition(n_tasks, *dealt_by),
         [*keys, "chunk_index"],
         "max(chunk_count) AS chunk_count",
         "sort_array(collect_list(struct(offset, digits))) AS pieces",

@@ -12,7 +12,7 @@ from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.graphs import connected_components
 from tablelens.relational import aggregate, broadcast_if_small, lookup_join, never_broadcast
-from tablelens.sources.workspace import materialize, materialize_measured
+from tablelens.sources.workspace import keeps_only_result, materialize, materialize_measured
 
 # Where the result itself is a list of pairs, about this many sets are paired up in one piece of work.
 TILE_SETS = 256
@@ -95,6 +95,7 @@ def subset_pairs(words: DataFrame) -> DataFrame:
     return verdicts.where("lacking = 0").drop("lacking")
 
 
+@keeps_only_result
 def overlap_groups(words: DataFrame, catalog: DataFrame) -> DataFrame:
     """``(set_id, group_id, n_sets, n_members)``: the sets of an index that are chained by shared members.
 

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from tablelens.operators.inclusion import attribute_sets, included_ids
 from tablelens.relational import aggregate, broadcast_if_small, union_all, with_computed
 from tablelens.sources.text_tables import TextTables
-from tablelens.sources.workspace import materialize, materialize_measured
+from tablelens.sources.workspace import keeps_only_result, materialize, materialize_measured
 
 _TABLES = ["dependent_table", "referenced_table"]
 _MAPPING = [*_TABLES, "pairs"]
 _SUB_MAPPINGS = "explode(transform(pairs, pair -> array_remove(pairs, pair)))"
 
 
+@keeps_only_result
 def nary_inclusions(tables: TextTables) -> DataFrame:
     """Every holding mapping of two or more pairs, and whether a larger one contains it."""
     # Prefixing each value with its length lets values be strung together without ambiguity.

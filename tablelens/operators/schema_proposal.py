@@ -9,7 +9,7 @@ from tablelens.operators.overlap import NEARLY_ALL_PERCENT, containment, nearly_
 from tablelens.relational import aggregate, broadcast_if_small, with_computed
 from tablelens.sources.tables import literal_table
 from tablelens.sources.text_tables import TextTables
-from tablelens.sources.workspace import concurrently, materialize
+from tablelens.sources.workspace import concurrently, keeps_only_result, materialize
 
 # Exports are dirty, so a key need only tell this share of the records apart.
 MIN_UNIQUENESS = 0.98
@@ -23,6 +23,7 @@ CONFIDENCE = """n_shared / n_values * (1
     * (1 - 0.7 * int(n_rivals = 0 AND NOT is_primary_key)))"""
 
 
+@keeps_only_result
 def propose_schema(tables: TextTables) -> DataFrame:
     """``(table_name, kind, column_names, confidence, referenced_table, referenced_columns)``.
 

@@ -98,13 +98,17 @@ def materialize_measured(df: DataFrame, *aggregates: str) -> tuple[Any, ...]:
 
 
 def keeps_only_result(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a frame materialize its result and remove the tables that it wrote on the way."""
+    """Make a function materialize its result and remove the tables that it wrote on the way.
+
+    Its first argument is a frame, or holds one as ``records``.
+    """
 
     @wraps(build)
-    def built(df: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
-        path = _scratch_path(df.sparkSession)
-        with temporary_tables(df.sparkSession):
-            return write_table(build(df, *arguments, **options), path)
+    def built(source: Any, *arguments: Any, **options: Any) -> DataFrame:
+        spark = (source if isinstance(source, DataFrame) else source.records).sparkSession
+        path = _scratch_path(spark)
+        with temporary_tables(spark):
+            return write_table(build(source, *arguments, **options), path)
 
     return built
 

@@ -1,11 +1,19 @@
 """Properties of physical plans on which the jobs depend at scale."""
 
+import hashlib
+import re
+
 import pytest
 
-from tablelens.operators import bitmaps, chunks, ordered
+from tablelens.operators import bitmap_exchange, bitmaps, chunks, ordered, reassembly
+from tablelens.plans import messages_sql
 from tablelens.plans.catalog import JOBS
+from tablelens.plans.inputs import export_tables, received_chunks
+from tablelens.sources import files
 from tablelens.sources.tables import read_table
-from tests.support import final_plan, settings
+from tablelens.sources.workspace import shared_folder
+from tests.odd_tables import blob
+from tests.support import bag, final_plan, settings, sql
 
 
 def test_hot_probe_is_split_over_tasks(spark):
@@ -51,3 +59,49 @@ def test_set_algebra_shuffles_each_side_once_and_filters_at_the_scan(spark, odd_
         plan = final_plan(JOBS["bitmap_xor"](spark, odd_dir))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "EqualTo(feed,mirror)" in plan and "seen_at" not in plan
+
+
+def test_ordinary_messages_are_shuffled_once(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(reassembly, "materialize", lambda df: df)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        arrived = received_chunks(spark, odd_dir)
+        for joined in (chunks.join(arrived), reassembly.receive(arrived)[0]):
+            plan = final_plan(joined)
+            assert (plan.count("Exchange "), plan.count("FileScan")) == (1, 1)
+
+
+def test_a_flood_of_copies_is_reduced_before_it_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(chunks, "MAX_ORDINARY_BYTES", 1_000)
+    flood = spark.range(0, 9_002, 1, 6).selectExpr(
+        "id div 9000 AS message_id", "2 AS chunk_count", "int(id % 2) AS chunk_index", "binary(string(id % 2)) AS data"
+    )
+    joined = chunks.join(flood)
+    assert re.search(r"Exchange hashpartitioning\([^)]*chunk_index.*\n.*partial_min\(data", final_plan(joined))
+    assert bag(joined) == bag([(0, 2, b"01"), (1, 2, b"01")])
+
+
+def test_crowded_messages_are_received_like_ordinary_ones(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(chunks, "MAX_ORDINARY_BYTES", 400)
+    assert bag(JOBS["message_receive"](spark, odd_dir)) == bag(sql(odd_dir, messages_sql.MESSAGE_RECEIVE))
+
+
+def test_sparse_sets_are_filled_in_by_several_tasks(spark):
+    sizes = spark.range(32).selectExpr("id AS set_id", "1000000L AS n_words")
+    words = sizes.selectExpr("set_id", "999999L AS word_idx", "5L AS word")
+    blobs = bitmap_exchange.to_blobs(words, sizes, ["set_id"])
+    tasks, digests = zip(*blobs.selectExpr("spark_partition_id()", "sha2(set_bytes, 256)").collect())
+    assert len(set(tasks)) >= 8
+    assert digests == (hashlib.sha256(blob(*[0] * 999_999, 5)).hexdigest(),) * 32
+
+
+def test_column_filters_are_much_smaller_than_the_values(spark, sample_dir, tmp_path):
+    JOBS["ind_bloom_candidates"](spark, sample_dir, str(tmp_path / "filters"))
+    n_distinct_cells = export_tables(spark, sample_dir).cells().filled().frame.distinct().count()
+    assert spark.read.parquet(str(tmp_path / "filters")).count() < n_distinct_cells / 3
+
+
+@pytest.mark.parametrize("name", ["bitmap_overlap_groups", "ind_nary", "schema_proposal", "document_round_trip"])
+def test_a_job_leaves_one_table_at_most(spark, odd_dir, name):
+    before = set(files.list_folder(spark, shared_folder(spark)))
+    JOBS[name](spark, odd_dir).collect()
+    assert len(set(files.list_folder(spark, shared_folder(spark))) - before) <= 1
