@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelens.operators import foreign_keys, key_classifier, overlap, profiling
+from tablelens.operators import dependencies, foreign_keys, key_classifier, overlap, profiling
 from tablelens.operators.inclusion import attribute_sets
 from tablelens.operators.schema_proposal import propose_schema
 from tablelens.plans.inclusions import WAREHOUSE_TABLES
@@ -71,3 +71,13 @@ def table_join_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a primary key per table and one consistent set of foreign keys, from the data and names alone."""
     return propose_schema(export_tables(spark, data_dir))
+
+
+def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find in every table which columns determine which others, to reveal redundancy."""
+    return dependencies.functional_dependencies(export_tables(spark, data_dir))
+
+
+def minimal_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all minimal sets of columns that identify a table's records, the possible targets of foreign keys."""
+    return dependencies.minimal_keys(export_tables(spark, data_dir))
