@@ -3,6 +3,7 @@
 from tablelens.cli import main
 from tablelens.plans.catalog import JOBS
 from tests.odd_tables import digest
+from tests.support import bag, sql
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -27,4 +28,5 @@ def test_recover(spark, tmp_path, capsys):
 def test_run(spark, odd_dir, tmp_path):
     main(["run", "bitmap_build", odd_dir, "--out", str(tmp_path)], spark)
     assert spark.read.parquet(str(tmp_path / "result")).columns == ["set_id", "word_idx", "word"]
-    assert spark.read.parquet(str(tmp_path / "tables/quarantine")).where("pos >= 0").isEmpty()
+    refused = bag(sql(odd_dir, "FROM set_members WHERE pos IS NULL OR pos < 0"))
+    assert refused and bag(spark.read.parquet(str(tmp_path / "tables/quarantine"))) == refused
