@@ -91,8 +91,8 @@ def _verdicts(docs: DataFrame, policy: Policy, id_col: str, text_col: str) -> Da
     counts = materialize(_counts(docs, policy.group_by, id_col, text_col))
     fences, n_groups = materialize_measured(thresholds(counts, policy), "count(*)")
     failed = ", ".join(
-        f"IF(NOT base_failed AND ({rule.signal}) NOT BETWEEN {rule.name}.low AND {rule.name}.high, '{rule.name}', NULL)"
-        for rule in policy.rules
+        f"IF(IF(base_failed, NULL, {r.signal}) NOT BETWEEN {r.name}.low AND {r.name}.high, '{r.name}', NULL)"
+        for r in policy.rules
     )
     return (
         lookup_join(counts, broadcast_if_small(fences, n_groups), ["group"], "left")
