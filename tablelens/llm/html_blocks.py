@@ -39,6 +39,8 @@ MARKUP = re.compile(
 INVISIBLE_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?", re.IGNORECASE) for tag in INVISIBLE}
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# As in class="post-123": no part of a role, since it differs from page to page.
+SERIAL_NUMBER = re.compile(r"(?<![A-Za-z0-9])[0-9]++(?![A-Za-z])|[0-9]{3,}")
 # Python refuses to read a number of thousands of digits, and no character has one of more than seven.
 LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -111,7 +113,7 @@ class Page:
         values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
         names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         is_hidden = "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
-        label = f"{tag} {re.sub(r'[0-9]+', '0', names)}"
+        label = f"{tag} {SERIAL_NUMBER.sub('0', names)}"
         if tag in CONTAINERS:
             # Containers that look alike are told apart by their order; paragraphs are repeats of one role.
             self._n_siblings[self._open, label] += 1

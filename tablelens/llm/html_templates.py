@@ -9,7 +9,6 @@ article is the part of the template whose slots hold the host's prose.
 An occurrence vector is summed up as a hash, page by page, so a host's pages never meet in one task.
 """
 
-import re
 from collections import Counter
 from dataclasses import dataclass
 
@@ -18,35 +17,24 @@ from pyspark.sql import DataFrame
 
 from tablelens.functions.sql import identifier, literal
 from tablelens.llm.batches import map_rows
-from tablelens.llm.corpus import with_facts
-from tablelens.llm.html_blocks import CONTAINERS, Block, Element, Page
+from tablelens.llm.corpus import fresh_name, with_facts
+from tablelens.llm.html_articles import article_text
+from tablelens.llm.html_blocks import Page
 from tablelens.relational import aggregate, broadcast_if_small, lookup_join, never_broadcast
 from tablelens.sources.workspace import keeps_only_result, materialize, materialize_measured
 
 HOST = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]+)"
-TOKENS = "tokens ARRAY<STRUCT<token: BIGINT, parent: BIGINT, is_text: BOOLEAN, n: INT, start: INT, end: INT, n_plain: INT>>"
-
-# Elements, and words in classes, ids and ARIA roles, with which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
-# Shares of an element's prose. A child is the way to the article if it has the first, or the second and the
-# headline; the search ends at an element that has the third in paragraphs of its own.
-DOMINANT_SHARE = 0.6
-HEADED_SHARE = 0.15
-OWN_SHARE = 0.15
-# An element with several links is a menu if less than this share of its text lies outside them.
-MENU_PLAIN_SHARE = 0.25
+TOKENS = """tokens ARRAY<STRUCT<
+    token: BIGINT, parent: BIGINT, is_text: BOOLEAN, n: INT, start: INT, end: INT, n_plain: INT>>"""
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """A class is valid on ``min_pages`` distinct pages and ``min_share`` of its host's, ``min_ordered`` in one order."""
+    """What makes a class valid.
+
+    It occurs on ``min_pages`` distinct pages, which are ``min_share`` of its host's, and its tokens have the same
+    order on the share ``min_ordered`` of those.
+    """
 
     min_pages: int = 4
     min_share: float = 0.1
@@ -71,8 +59,10 @@ def extract_main_text(
         "sum(IF(is_text, -mean_plain, mean_plain)) AS prose",
         "collect_list(token) FILTER (WHERE is_text) AS fixed",
     )
-    hosts = aggregate(slots, ["host"], "flatten(collect_list(fixed)) AS fixed", "collect_list(struct(role, prose)) AS slots")
-    fixed, roles, prose = (name + "_" * max(map(len, pages.columns)) for name in ("fixed", "roles", "prose"))
+    hosts = aggregate(
+        slots, ["host"], "flatten(collect_list(fixed)) AS fixed", "collect_list(struct(role, prose)) AS slots"
+    )
+    fixed, roles, prose = map(fresh_name, ("fixed", "roles", "prose"))
     informed = with_facts(
         pages,
         _host(url_col),
@@ -92,7 +82,9 @@ def deduce_templates(
     enclosing element, and ``mean_plain`` counts the characters outside links right in the token, per page.
     A template has at most 1 / ``min_share`` times as many tokens as its host's average page.
     """
-    hosted = pages.selectExpr(f"{_host(url_col)} AS host", f"{identifier(html_col)} AS html").where("host != '' AND html != ''")
+    hosted = pages.selectExpr(
+        f"{_host(url_col)} AS host", f"{identifier(html_col)} AS html"
+    ).where("host != '' AND html != ''")
     parsed = map_rows(hosted, ["html"], _tokens, TOKENS).selectExpr("*", "xxhash64(tokens) AS page")
     parsed = materialize(parsed.dropDuplicates(["host", "page"]))
     occurrences = parsed.selectExpr("host", "page", "inline(tokens)")
@@ -105,7 +97,9 @@ def deduce_templates(
         "avg(n_plain) AS mean_plain",
     ).where(f"n_pages >= {evidence.min_pages}")
     frequent = lookup_join(vectors, aggregate(parsed, ["host"], "count(*) AS n_host_pages"), ["host"])
-    frequent, n_tokens = materialize_measured(frequent.where(f"n_pages >= {evidence.min_share} * n_host_pages"), "count(*)")
+    frequent, n_tokens = materialize_measured(
+        frequent.where(f"n_pages >= {evidence.min_share} * n_host_pages"), "count(*)"
+    )
 
     classes = broadcast_if_small(frequent.select("host", "token", "class"), n_tokens)
     valid = _valid_classes(lookup_join(never_broadcast(occurrences), classes, ["host", "token"]), evidence)
@@ -159,86 +153,6 @@ def _tokens(source: str) -> tuple[list[tuple]]:
     return (list(tokens.values()),)
 
 
-def _article(source: str | None, fixed: np.ndarray | None, roles: np.ndarray | None, prose: np.ndarray | None) -> tuple[str]:
-    """The slots in the part of a page that holds the prose, going by the host's averages where it has them."""
-    page = Page(source)
-    furniture = _furniture(page)
-    slots = [block for block in page.blocks if block.element not in furniture]
-    usual: dict[int, float] = {}
-    if fixed is not None:
-        template, usual = set(fixed.tolist()), dict(zip(roles.tolist(), prose.tolist()))
-        # Where nothing is left open, all pages showed the same article, and it was mistaken for the template.
-        if any(usual.get(block.element.role, 1) > 0.5 for block in slots) or not _has_headline(slots):
-            slots = [block for block in slots if block.token not in template]
-        else:
-            usual = {}
-
-    n_blocks = Counter(block.element.role for block in slots)
-    weights = Counter()
-    for block in slots:
-        role = block.element.role
-        weights[block.element] += max(usual[role], 0) / n_blocks[role] if role in usual else block.n_plain
-    main = _main_element(page, _subtree_sums(page, weights))
-    kept = [block for block in slots if main.start < block.position < main.end]
-    if not _has_headline(kept):
-        kept = [block for block in slots if block.element.tag == "h1" and block.position < main.start][-1:] + kept
-    return ("\n".join(block.text for block in kept),)
-
-
-def _has_headline(blocks: list[Block]) -> bool:
-    return any(block.element.tag == "h1" for block in blocks)
-
-
-def _subtree_sums(page: Page, own: Counter) -> Counter:
-    sums = Counter(own)
-    for element in reversed(page.elements[1:]):
-        sums[element.parent] += sums[element]
-    return sums
-
-
-def _furniture(page: Page) -> set[Element]:
-    """The elements that a page itself marks as no part of its article, with all that they hold."""
-    n_plain, n_chars = Counter(), Counter()
-    for block in page.blocks:
-        n_plain[block.element] += block.n_plain
-        n_chars[block.element] += len(block.text)
-    n_plain, n_chars = _subtree_sums(page, n_plain), _subtree_sums(page, n_chars)
-    n_landmarks = _subtree_sums(page, Counter(element for element in page.elements if element.tag in ("h1", "main")))
-    furniture, in_article, article_heads = set(), set(), set()
-    for element in page.elements[1:]:
-        words = {word.lower() for word in NAME_WORD.findall(element.names)}
-        marks = words & FURNITURE_WORDS | {element.tag} & FURNITURE_TAGS
-        # A wrapper such as <div class="with-sidebar"> or a page-wide <form> holds the article itself.
-        is_wrapper = n_landmarks[element] and (element.tag in ("article", "main") or 2 * n_plain[element] > n_plain[page.elements[0]])
-        is_menu = element.n_links > 1 and n_plain[element] < MENU_PLAIN_SHARE * n_chars[element] and not n_landmarks[element]
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        if element.parent in article_heads or marks == {"header"} and element in in_article and element.parent not in furniture:
-            article_heads.add(element)
-        if element.tag == "h1" and element in article_heads:
-            continue
-        if element.parent in furniture or element.is_hidden or is_menu and element.tag != "p" or marks and not is_wrapper:
-            furniture.add(element)
-    return furniture
-
-
-def _main_element(page: Page, prose: Counter) -> Element:
-    """Descend from the root for as long as one container stands out as the holder of the prose."""
-    landmarks = (element for element in page.elements if element.tag in ("article", "h1", "main") and prose[element])
-    n_landmarks = _subtree_sums(page, Counter({element: 1 if element.tag == "article" else 1000 for element in landmarks}))
-    main = page.elements[0]
-    while main.tag != "article":
-        containers = [child for child in main.children if child.tag in CONTAINERS and prose[child]]
-        own = prose[main] - sum(prose[child] for child in main.children if child.tag in CONTAINERS or child.tag == "h1")
-        headed = [child for child in containers if n_landmarks[child] and prose[child] >= HEADED_SHARE * prose[main]]
-        best = max(headed or containers, key=lambda child: (n_landmarks[child] >= 1000 and bool(headed), prose[child]), default=None)
-        if best is None:
-            break
-        if not headed:
-            is_one_of_many = (best.names or best.tag in ("section", "tr")) and any(
-                child is not best and (child.tag, child.names) == (best.tag, best.names) for child in containers
-            )
-            if is_one_of_many or prose[best] < DOMINANT_SHARE * prose[main] or own >= OWN_SHARE * prose[main]:
-                break
-        main = best
-    return main
+def _article(source: str | None, *template: np.ndarray | None) -> tuple[str]:
+    fixed, roles, prose = ([] if column is None else column.tolist() for column in template)
+    return (article_text(Page(source), set(fixed), dict(zip(roles, prose))),)

@@ -19,13 +19,18 @@ LAYOUTS = {
         <header><h1>{title}</h1><div>Posted {n} days ago</div></header>{paragraphs}<div class="ad">{noise}</div>
         <form><label>Mail</label></form><footer>Filed under {n}</footer></article>
         <section id="comments"><article><p>{long_noise}</p></article></section></main><aside>{noise}</aside>""",
-    "opaque.example": """<div class=a1>{menu}</div><div class=a2>{noise}</div><div class=a3><div class=b1><h1>{title}</h1>
-        <p>Read us every day.</p>{paragraphs}<div>All rights reserved.</div></div>
+    "opaque.example": """<div class=a1>{menu}</div><div class=a2>{noise}</div><div class=a3><div class=b1>
+        <h1>{title}</h1><p>Read us every day.</p>{paragraphs}<div>All rights reserved.</div></div>
         <div class=b2><h3>Reactions</h3>{reactions}</div></div><div class=a4>Made in {n} ms</div>""",
     "table.example": """<form><table><tr><td>{menu}<td>{noise}<tr><td>Weather<br>{noise}
         <td><h1>{title}</h1>{paragraphs}<tr><td>Imprint</table></form>""",
     "plain.example": """<div>{menu}</div><div><h1>{title}</h1></div><div><div>{noise}</div><div>{divs}</div></div>
         <div>{noise}</div>""",
+    "shifting.example": """{banner}<div>{menu}</div><div>{noise}</div><div><p>{title}</p>{paragraphs}</div>
+        <div>{noise}</div>""",
+    "blog.example": """<div id=top><h1>A blog</h1>{menu}</div><div class="post post-{n}"><div class=post-header>
+        <h1><a href=/{n}>{title}</a></h1><span>{n} views</span></div><div class=text>{sections}</div></div>
+        <div id=c{n}00>{reactions}</div>""",
 }
 
 
@@ -42,6 +47,8 @@ def site_pages(n_pages: int) -> tuple[list[tuple], list[tuple]]:
                 noise=prose(12, n),
                 long_noise=prose(400, n),
                 paragraphs="".join(f"<p>{line}" for line in lines),
+                banner="<div>We use cookies.</div>" * (n % 3 == 0),
+                sections="".join(f"<section><p>{line}</section>" for line in lines),
                 divs="".join(f"<div>{line}</div>" for line in lines),
                 reactions="".join(f"<div class=c><p>{prose(40, (n, k))}</p></div>" for k in range(n % 7)),
             )
@@ -89,7 +96,10 @@ def test_odd_rows(spark):
         (5, "http://deep.example", "<div>" * 20_000 + long_text, long_text),
         (6, "http://tie.example", "<div id=a>left</div><div id=b>rite</div>", "left\nrite"),
         *[(7, "http://same.example", "<p>the same page", "the same page")] * 6,
-        *[(n, "http://copies.example", f"<div class=ad>{n}</div><h1>One</h1><p>story", "One\nstory") for n in range(8, 14)],
+        *[
+            (n, "http://copies.example", f"<div class=ad>{n}</div><h1>One</h1><p>story", "One\nstory")
+            for n in range(8, 14)
+        ],
     ]
     pages = with_clashes(frame_of(spark, [row[:3] for row in rows], PAGES), "text", "host", "fixed", "roles")
     assert bag(extract_main_text(pages).select("page_id", "text", "host")) == bag((r[0], r[3], "mine") for r in rows)
