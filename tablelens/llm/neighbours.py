@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.sql import identifier
 from tablelens.llm.batches import Batches, map_batches, map_rows
-from tablelens.relational import aggregate
+from tablelens.relational import aggregate, lookup_join
 from tablelens.sources.workspace import keeps_only_result, materialize, materialize_measured
 
 ENTRIES_PER_CELL = 16
@@ -52,7 +52,11 @@ class Search:
 
 @keeps_only_result
 def nearest_neighbours(
-    rows: DataFrame, queries: DataFrame, search: Search = Search(), id_col: str = "vec_id", vector_col: str = "embedding"
+    rows: DataFrame,
+    queries: DataFrame,
+    search: Search = Search(),
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the nearest rows found for each query, other than under its own id.
 
@@ -162,8 +166,8 @@ class MultiIndex:
     @classmethod
     def build(cls, vectors: DataFrame, n_rows: int, max_training_rows: int = Search.max_training_rows) -> "MultiIndex":
         """Index ``n_rows`` usable vectors of one length."""
-        sample = _matrix(vectors.orderBy(F.xxhash64("id")).limit(max_training_rows).toArrow()["vector"].combine_chunks())
-        codebooks = Codebooks.fit(sample, min(math.isqrt(n_rows // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS))
+        sample = vectors.orderBy(F.xxhash64("id")).limit(max_training_rows).toArrow()["vector"].combine_chunks()
+        codebooks = Codebooks.fit(_matrix(sample), min(math.isqrt(n_rows // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS))
         schema = vectors.selectExpr("id", "vector", "0L AS cell").schema
         placed = materialize(map_batches(vectors, partial(_with_cells, codebooks), schema))
 
@@ -171,19 +175,19 @@ class MultiIndex:
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
         layout = vectors.sparkSession.sparkContext.broadcast(Layout(codebooks, sizes, SHARD_ENTRIES))
         salted = placed.selectExpr("*", "xxhash64(id, _metadata.file_name, _metadata.row_index) AS shard")
-        return cls(map_batches(salted, partial(_with_shards, layout), salted.schema), layout)
+        return cls(materialize(map_batches(salted, partial(_with_shards, layout), salted.schema)), layout)
 
     def search(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
         """The ``k`` nearest among the ``budget`` or a few more entries in each query's nearest cells."""
         visits = "visits ARRAY<STRUCT<shard: BIGINT, cells: ARRAY<INT>>>"
         routed = map_rows(queries, ["vector"], partial(_visits, self.layout, budget), visits, keep_inputs=True)
-        return self._reranked(routed.selectExpr("id", "vector", "inline(visits)"), queries.count(), k)
+        return self._reranked(routed.selectExpr("id", "vector", "inline(visits)"), k)
 
     def search_exhaustively(self, queries: DataFrame, k: int) -> DataFrame:
         """The true ``k`` nearest: every block of queries against every shard."""
         last_shard = (self.layout.value.cell_sizes.sum() - 1) // self.layout.value.shard_entries
-        visits = queries.selectExpr("*", f"explode(sequence(0L, {last_shard}L)) AS shard", "CAST(NULL AS ARRAY<INT>) AS cells")
-        return self._reranked(visits, queries.count(), k)
+        visits = queries.selectExpr("*", f"explode(sequence(0L, {last_shard}L)) AS shard")
+        return self._reranked(visits.selectExpr("*", "CAST(NULL AS ARRAY<INT>) AS cells"), k)
 
     def budget_for(self, queries: DataFrame, k: int, recall: float) -> int:
         """The least budget with which these queries find the share ``recall`` of their true neighbours."""
@@ -198,15 +202,16 @@ class MultiIndex:
         quantile = f"percentile_disc({float(recall)}D) WITHIN GROUP (ORDER BY budget)"
         return max(int(needs.selectExpr("explode(budgets) AS budget").selectExpr(quantile).first()[0]), k + 1)
 
-    def _reranked(self, visits: DataFrame, n_queries: int, k: int) -> DataFrame:
+    def _reranked(self, visits: DataFrame, k: int) -> DataFrame:
         def rerank(asked: pa.Table, entries: pa.Table) -> pa.Table:
             return _nearest_entries(asked, entries, k)
 
-        visits = visits.selectExpr("*", f"pmod(xxhash64(id), {n_queries // BLOCK_QUERIES + 1}) AS slot")
         visits = materialize(visits)
         # A shard that few queries visit meets them all at once; it is copied only as often as they fill blocks.
         loads = aggregate(visits, ["shard"], f"count(*) div {BLOCK_QUERIES} + 1 AS n_blocks")
-        asked = visits.join(loads, "shard").selectExpr("shard", "slot % n_blocks AS block", "id", "vector", "cells")
+        asked = lookup_join(visits, loads, ["shard"]).selectExpr(
+            "shard", "pmod(xxhash64(id), n_blocks) AS block", "id", "vector", "cells"
+        )
         entries = self.entries.join(loads, "shard").selectExpr(
             "shard", "explode(sequence(0L, n_blocks - 1)) AS block", "id AS entry_id", "vector AS entry", "cell"
         )
@@ -270,15 +275,15 @@ def _nearest_entries(asked: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """Per query, the ``k`` nearest distinct ids in the cells that it visits, or in all cells if those are null."""
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
     if len(asked) and len(entries):
+        entries = entries.sort_by("entry_id")
         ids, cells = entries["entry_id"].to_numpy(), entries["cell"].to_numpy()
         vectors, queries = _matrix(entries["entry"].combine_chunks()), _matrix(asked["vector"].combine_chunks())
         for query_id, query, visited in zip(asked["id"].to_pylist(), queries, asked["cells"].to_pylist()):
-            chosen = (ids != query_id) & (visited is None or np.isin(cells, visited))
-            scores = np.sqrt(((vectors[chosen] - query) ** 2).sum(1))
-            order = np.lexsort((ids[chosen], scores))
-            best: dict[int, float] = {}
-            for vec_id, score in zip(ids[chosen][order], scores[order]):
-                best.setdefault(vec_id, score)
+            chosen = np.flatnonzero((ids != query_id) & (visited is None or np.isin(cells, visited)))
+            differences = vectors[chosen] - query
+            scores, best = np.sqrt(np.einsum("ij,ij->i", differences, differences)), {}
+            for nth in np.argsort(scores, kind="stable"):
+                best.setdefault(ids[chosen[nth]], scores[nth])
                 if len(best) == k:
                     break
             found["query_id"] += [query_id] * len(best)
