@@ -90,10 +90,10 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_templates.extract_main_text(pages).selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
-def secret_findings(spark: SparkSession, data_dir: str, reviewed: DataFrame) -> DataFrame:
+def secret_findings(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
     """Learn from reviewed findings, then score every candidate credential. A document's source serves as its path."""
     docs = _documents(spark, data_dir)
-    return secret_scan.scan(docs, secret_scan.train_model(reviewed, secret_scan.common_words(docs)), path_col="source")
+    return secret_scan.scan(docs, secret_scan.train_model(labelled, secret_scan.common_words(docs)), path_col="source")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
