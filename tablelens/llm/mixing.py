@@ -5,14 +5,14 @@ emitted floor(rate) times, plus once more if its seeded hash falls below the rat
 depends on nothing but the document and the seed, so reruns and retried tasks agree.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.sql import constant, identifier
-from tablelens.llm.corpus import document_key, text_of, with_facts, words
+from tablelens.llm.corpus import document_key, fresh_name, text_of, with_facts, words
 from tablelens.relational import aggregate, broadcast_if_small
 from tablelens.sources.workspace import keeps_only_result, materialize
 
@@ -42,7 +42,7 @@ class Recipe:
 
 def mix(docs: DataFrame, recipe: Recipe, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row as often as ``count_copies`` says, with all its columns unchanged."""
-    copies = "copies_" + "_" * max(map(len, docs.columns))
+    copies = fresh_name("copies")
     counted = _with_rates(docs, recipe, text_col, lambda s: {copies: _n_copies(f"{s}.rate", recipe, id_col, text_col)})
     return counted.withColumn(copies, F.expr(f"explode(array_repeat(true, int({copies})))")).drop(copies)
 
@@ -66,7 +66,7 @@ def count_copies(docs: DataFrame, recipe: Recipe, id_col: str = "doc_id", text_c
     )
 
 
-def _with_rates(docs: DataFrame, recipe: Recipe, text_col: str, outputs) -> DataFrame:
+def _with_rates(docs: DataFrame, recipe: Recipe, text_col: str, outputs: Callable[[str], dict[str, str]]) -> DataFrame:
     rates = source_rates(docs, recipe, text_col)
     keyed = rates.selectExpr("array(source) AS source_key", "source_size", "target", "rate")
     key = f"array(string({identifier(recipe.source_col)}))"
@@ -90,9 +90,8 @@ def source_rates(docs: DataFrame, recipe: Recipe, text_col: str = "text") -> Dat
     sources = _weighted(materialize(aggregate(sized, ["source"], "sum(size) AS source_size")), recipe.weights)
     sources = sources.selectExpr("*", f"{float(recipe.max_rate)}D * source_size AS ceiling")
     target = f"least(ceiling, weight * {_size_per_weight(sources, recipe.scale)}D)"
-    return sources.selectExpr(
-        "source", "weight", "source_size", f"{target} AS target", f"coalesce(try_divide({target}, source_size), 0D) AS rate"
-    )
+    rate = f"coalesce(try_divide({target}, source_size), 0D)"
+    return sources.selectExpr("source", "weight", "source_size", f"{target} AS target", f"{rate} AS rate")
 
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
@@ -108,7 +107,8 @@ def _in_order(sources: DataFrame) -> DataFrame:
     """Add each source's ``position``: ranges of names are numbered apart, and shifted by the earlier ranges' sizes."""
     ranges = sources.repartitionByRange(F.asc_nulls_last("source")).selectExpr("*", "spark_partition_id() AS part")
     ranges = materialize(ranges)
-    offsets = aggregate(ranges, ["part"], "count(*) AS n").selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS offset")
+    sizes = aggregate(ranges, ["part"], "count(*) AS n")
+    offsets = sizes.selectExpr("part", "sum(n) OVER (ORDER BY part) - n AS offset")
     within = "row_number() OVER (PARTITION BY part ORDER BY source NULLS LAST) - 1"
     return ranges.join(offsets, "part").selectExpr(*sources.columns, f"offset + {within} AS position")
 

@@ -35,7 +35,9 @@ STRETCH_TOKENS = 1024
 
 TOKEN = re.compile(r"\w+|\S")
 # Titles and phrases before a name, in English, German, French and Spanish.
-NAME_CUES = "Dr Dra Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra Name name appelle heiße llamo".split()
+NAME_CUES = (
+    "Dr Miss Mr Mrs Ms Name name Prof Frau Herr heiße Madame Mme Monsieur appelle Dra Señor Señora Sr Sra llamo"
+).split()
 ANCHOR = re.compile(rf"[0-9@]+|[\[(]at[\])]|\b(?P<cue>{'|'.join(NAME_CUES)})\b")
 
 Span = tuple[str, int, int]
@@ -51,6 +53,11 @@ def _digits(match: re.Match) -> str:
     return re.sub("[^0-9]", "", match[0])
 
 
+def _is_card(match: re.Match) -> bool:
+    digits = _digits(match)
+    return 12 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def _is_ip(match: re.Match) -> bool:
     parts = [part.lstrip("0") for part in match[0].split(".")]
     return len(parts) == 4 and all(len(part) <= 3 and int(part or 0) <= 255 for part in parts)
@@ -61,7 +68,7 @@ def _is_ip(match: re.Match) -> bool:
 PATTERNS: dict[str, tuple[re.Pattern, Callable[[re.Match], bool]]] = {
     "email": (re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), lambda match: bool(match[1])),
     "ip": (re.compile(r"[0-9]++(?:(?:\.[0-9]++){3})?"), _is_ip),
-    "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), lambda match: 12 <= len(_digits(match)) <= 19 and passes_luhn(_digits(match))),
+    "card": (re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(_digits(match)) <= 15),
 }
 
@@ -74,7 +81,9 @@ class Tagger:
     crf: SemiMarkovCrf
 
 
-def train_tagger(labelled: DataFrame, max_sequences: int = 4000, max_sequence_tokens: int = 256, n_epochs: int = 3) -> Tagger:
+def train_tagger(
+    labelled: DataFrame, max_sequences: int = 4000, max_sequence_tokens: int = 256, n_epochs: int = 3
+) -> Tagger:
     """Fit a model to ``(text, spans)``, where spans are structs of ``kind``, ``start`` and ``end`` in code points.
 
     Executors cut the texts into sequences around their candidates and compute the features. The weights are
@@ -133,7 +142,9 @@ def _all_spans(tagger: Broadcast, text: str | None) -> tuple[list[tuple]]:
     return (sorted(spans, key=lambda span: span[1]),)
 
 
-def _examples(kinds: tuple[str, ...], max_tokens: int, text: str | None, spans: np.ndarray | None) -> tuple[list[tuple]]:
+def _examples(
+    kinds: tuple[str, ...], max_tokens: int, text: str | None, spans: np.ndarray | None
+) -> tuple[list[tuple]]:
     labels, examples, taken = {}, [], 0
     complete = (span for span in (() if spans is None else spans) if span and None not in span.values())
     for span in sorted(complete, key=lambda span: (span["start"], -span["end"])):
@@ -183,14 +194,17 @@ class _Sequence:
         self.offsets = offsets
         self.n_anchors = np.append(0, np.cumsum(is_anchor))
         traits = np.array([_traits(text[start:end]) for start, end in offsets.tolist()], np.uint64)
-        # What parts a token from the one before it: nothing, spaces or a line break.
-        gaps = [(start > end) + ("\n" in text[end:start]) for end, start in zip(offsets[:-1, 1].tolist(), offsets[1:, 0].tolist())]
-        padded = np.pad(np.column_stack([traits[:, :3], np.array([1, *gaps], np.uint64)]), ((0, CONTEXT_TOKENS), (0, 0)))
+        # What parts a token from the one before it: 0 for nothing, 1 for spaces and 2 for a line break.
+        between = (text[end:start] for end, start in zip(offsets[:-1, 1].tolist(), offsets[1:, 0].tolist()))
+        gaps = np.array([1, *(bool(gap) + ("\n" in gap) for gap in between)], np.uint64)
+        # Blank tokens at the end serve as context on both sides, as negative indexes wrap around.
+        padded = np.pad(np.column_stack([traits[:, :3], gaps]), ((0, CONTEXT_TOKENS), (0, 0)))
         self.word, self.shape, self.coarse, self.gap = padded.T
-        n_digits, *sums = traits[:, 3:6].astype(np.int64).T
-        parity = np.cumsum(n_digits) % 2
-        counted = [n_digits, *(np.where(parity == odd, *sums) for odd in (0, 1)), *traits[:, 6:].T, self.gap[: len(offsets)] > 0]
-        self.totals = np.pad(np.cumsum(np.array(counted, np.int64), axis=1), ((0, 0), (1, 0)))
+
+        # Running totals give any span's counts, and its Luhn sum for either parity of its last digit.
+        n_digits, plain_sum, shifted_sum, is_lower, is_titled = traits[:, 3:].astype(np.int64).T
+        luhn_sums = (np.where(np.cumsum(n_digits) % 2 == odd, plain_sum, shifted_sum) for odd in (0, 1))
+        self.totals = np.pad(np.cumsum([n_digits, *luhn_sums, is_lower, is_titled, gaps > 0], axis=1), ((0, 0), (1, 0)))
 
     def stretches(self) -> Iterator[Candidates]:
         """All candidates, a bounded number at a time."""
@@ -205,7 +219,9 @@ class _Sequence:
         # Summed with a factor per distance from the end, the tokens' hashes give those of whole spans.
         factors = np.cumprod(np.full(MAX_SPAN_TOKENS, MULTIPLIERS[0]))
         spaced = self.gap[starts + 1] * (starts + 1 < ends)
-        shapes, outlines = (np.cumsum((kind[starts] + spaced) * factors, 1)[chosen] for kind in (self.shape, self.coarse))
+        shapes, outlines = (
+            np.cumsum((kind[starts] + spaced) * factors, 1)[chosen] for kind in (self.shape, self.coarse)
+        )
         start, end = starts[chosen], np.broadcast_to(ends, starts.shape)[chosen]
 
         n_digits, even_sum, odd_sum, n_lower, n_titled, n_gaps = self.totals[:, end] - self.totals[:, start]

@@ -1,10 +1,11 @@
 """Masking the spans that a scan has found."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelens.functions.sql import identifier
 from tablelens.llm.batches import map_rows
+from tablelens.llm.corpus import fresh_name
 
 
 def redact(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
@@ -12,12 +13,12 @@ def redact(docs: DataFrame, text_col: str = "text", spans_col: str = "spans") ->
 
     Spans are structs with ``kind``, ``start`` and ``end``. Without any, a text stays as it is, null or not.
     """
-    masked = "masked_" + "_" * max(map(len, docs.columns))
+    masked = fresh_name("masked")
     both = map_rows(docs, [text_col, spans_col], _masked, f"{masked} STRING", keep_inputs=True)
-    return both.withColumn(text_col, F.expr(identifier(masked))).drop(masked)
+    return both.withColumn(text_col, F.col(masked)).drop(masked)
 
 
-def _masked(text: str | None, spans) -> tuple[str | None]:
+def _masked(text: str | None, spans: np.ndarray | None) -> tuple[str | None]:
     if text is None or spans is None:
         return (text,)
     pieces, position = [], 0

@@ -36,20 +36,26 @@ PATH_BUCKETS = 8
 
 # Words that announce a credential, that announce something harmless, and that mark a stand-in for one.
 SECRET_WORDS = "auth authorization bearer credential key passphrase passwd password pwd secret token".split()
-HARMLESS_WORDS = "checksum commit digest etag hash id integrity md public request revision sha trace uuid version".split()
-STAND_IN_WORDS = "changeme dummy example fake here insert placeholder redacted replace sample test todo xxxx your".split()
+HARMLESS_WORDS = (
+    "checksum commit digest etag hash id integrity md public request revision sha trace uuid version"
+).split()
+STAND_IN_WORDS = (
+    "changeme dummy example fake here insert placeholder redacted replace sample test todo xxxx your"
+).split()
 # Words in paths, by what such files usually are: settings, tests, documentation and generated files.
 PATH_WORDS = (
-    {"conf", "config", "credentials", "deploy", "env", "ini", "prod", "properties", "secrets", "settings", "yaml", "yml"},
-    {"fixture", "fixtures", "mock", "spec", "test", "testdata", "tests"},
-    {"doc", "docs", "example", "examples", "md", "readme", "rst", "sample", "tutorial"},
-    {"dist", "lock", "min", "sum", "vendor"},
+    set("conf config credentials deploy env ini prod properties secrets settings yaml yml".split()),
+    set("fixture fixtures mock spec test testdata tests".split()),
+    set("doc docs example examples md readme rst sample tutorial".split()),
+    set("dist lock min sum vendor".split()),
 )
 
 _SECRET_NAME = rf"(?i:{'|'.join(SECRET_WORDS)})\w{{0,16}}+"
 # Each pattern's first group is the candidate. Where candidates overlap, the earlier kind wins.
 PATTERNS = {
-    "private_key": re.compile(r"(-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,40}-----)?)"),
+    "private_key": re.compile(
+        r"(-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{0,40}-----)?)"
+    ),
     "url_password": re.compile(r"://[^\s:/@]++:([^\s/@]{4,}+)@"),
     "assigned": re.compile(rf"""{_SECRET_NAME}["'\]]{{0,2}}[ \t]*+(?::=|=>|[:=])[ \t]*+["'`]?([^\s"'`,;]{{6,}}+)"""),
     "long_token": re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+=*+)"),
@@ -121,7 +127,8 @@ def scan(
     texts = docs.selectExpr(f"{identifier(id_col)} AS id", f"{text_of(text_col)} AS text", path)
     schema = "found ARRAY<STRUCT<kind: STRING, start: INT, end: INT, features: ARRAY<DOUBLE>>>"
     found = map_rows(texts, ["text", "path"], partial(_described_candidates, model.dictionary), schema)
-    scored = model.forest.transform(found.selectExpr("id", "inline(found)").withColumn("features", array_to_vector("features")))
+    described = found.selectExpr("id", "inline(found)").withColumn("features", array_to_vector("features"))
+    scored = model.forest.transform(described)
     return scored.withColumn("score", vector_to_array("probability")[1]).selectExpr(
         f"id AS {identifier(id_col)}", "kind", "start", "end", "score", f"score >= {float(min_score)}D AS is_secret"
     )

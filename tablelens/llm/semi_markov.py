@@ -5,6 +5,7 @@ a candidate scores the weights of its features under each other label. Neighbour
 transition weight. Candidates have a bounded length, so all dynamic programs here are linear in the tokens.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -71,9 +72,9 @@ class SemiMarkovCrf:
         for candidates in stretches:
             scores, lengths = self.scores(candidates), candidates.ends - candidates.starts
             viable = scores + 2 * spread >= ((lengths - 1) * outside)[:, None]
-            ending: dict[int, list[tuple[int, int, float]]] = {}
+            ending: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
             for row, column in zip(*np.nonzero(viable)):
-                ending.setdefault(candidates.ends[row], []).append((candidates.starts[row], column + 1, scores[row, column]))
+                ending[candidates.ends[row]].append((candidates.starts[row], column + 1, scores[row, column]))
             earliest = min(candidates.starts.min(initial=position), position)
             entering = {at: state for at, state in entering.items() if at >= earliest}
             for position in range(position + 1, candidates.ends.max(initial=position) + 1):
@@ -95,7 +96,7 @@ class SemiMarkovCrf:
         return onward.max(0), [paths[label] for label in onward.argmax(0)]
 
     def gradient(self, batch: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The log-likelihood's slopes: the features in use, the slopes of their weights, and those of the transitions."""
+        """The log-likelihood's slopes: the features in use, their weights' slopes, and those of the transitions."""
         owner = np.repeat(np.arange(len(batch)), [len(example.labels) for example in batch])
         candidates = Candidates(*map(np.concatenate, zip(*(example.candidates for example in batch))))
         chances, transition_slopes = self._expectations(np.array([e.n_tokens for e in batch]), owner, candidates)
@@ -110,7 +111,9 @@ class SemiMarkovCrf:
         slopes = [np.bincount(flat, np.repeat(column, n_slots))[used] for column in errors.T]
         return used, np.stack(slopes, 1), transition_slopes
 
-    def _expectations(self, n_tokens: np.ndarray, owner: np.ndarray, candidates: Candidates) -> tuple[np.ndarray, np.ndarray]:
+    def _expectations(
+        self, n_tokens: np.ndarray, owner: np.ndarray, candidates: Candidates
+    ) -> tuple[np.ndarray, np.ndarray]:
         """By the forward-backward algorithm: each labelled candidate's chance, and the expected transition counts."""
         n_sequences, longest, n_labels = len(n_tokens), n_tokens.max(), len(self.transitions)
         lengths = candidates.ends - candidates.starts

@@ -69,7 +69,9 @@ def with_outlines(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     frequencies = texts.sparkSession.sparkContext.broadcast(frequency_sketch(texts, similarity.shingle_words))
     outline = partial(_outline, similarity, similarity.ratio, frequencies)
-    return map_rows(texts, ["text"], outline, "size BIGINT, digest BINARY, signature ARRAY<BIGINT>, prefix ARRAY<BIGINT>")
+    return map_rows(
+        texts, ["text"], outline, "size BIGINT, digest BINARY, signature ARRAY<BIGINT>, prefix ARRAY<BIGINT>"
+    )
 
 
 def _outline(similarity: Similarity, ratio: tuple[int, int], frequencies: Broadcast, text: bytes) -> tuple:

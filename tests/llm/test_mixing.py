@@ -43,7 +43,12 @@ def test_copies_follow_the_rate_whatever_the_partitioning(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, None, None), (None, "", "en", None), *[(2, "a b", "en", "s")] * 2, (3, prose(100_000, 1), "en", "s")]
+    rows = [
+        (1, None, None, None),
+        (None, "", "en", None),
+        *[(2, "a b", "en", "s")] * 2,
+        (3, prose(100_000, 1), "en", "s"),
+    ]
     docs = with_clashes(corpus(spark, rows), "size", "rate", "n_copies", "target")
     counted = count_copies(docs, Recipe([1], scale=2)).select("doc_id", "size", "source_size", "n_copies")
     assert bag(counted) == bag([(1, 0, 0, 0), (None, 0, 0, 0), *[(2, 2, 100_004, 2)] * 2, (3, 100_000, 100_004, 2)])
@@ -54,7 +59,10 @@ def test_odd_rows(spark):
 
 
 def test_job(spark, sample_dir):
-    docs = {n: (len(words_of(text)), source) for n, text, source in sql(sample_dir, "SELECT doc_id, text, source FROM documents")}
+    docs = {
+        n: (len(words_of(text)), source)
+        for n, text, source in sql(sample_dir, "SELECT doc_id, text, source FROM documents")
+    }
     sizes = Counter()
     for size, source in docs.values():
         sizes[source] += size

@@ -51,7 +51,11 @@ def labelled_texts(seeds: range) -> Iterator[tuple[str, list[tuple[str, int, int
                 (rng.choice(("Mrs. ", "Dr. ", "my name is ")), name, "name"),
                 ("", f"{rng.randint(1, 999)} {name} {rng.choice(('Street', 'Road'))}", "address"),
                 ("", f"({rng.randint(200, 999)}) 555-{rng.randint(1000, 9999)}", "phone"),
-                (rng.choice(("", "page ", "the name of ")), f"{rng.randint(1, 3000)}{rng.choice(('', '.5', '%'))}", None),
+                (
+                    rng.choice(("", "page ", "the name of ")),
+                    f"{rng.randint(1, 3000)}{rng.choice(('', '.5', '%'))}",
+                    None,
+                ),
             ]
         )
         before = f"{prose(rng.randint(0, 5), -seed)} {cue}"
@@ -114,7 +118,7 @@ def test_gradient_is_that_of_the_likelihood():
 
 def test_patterns_equal_their_plain_forms():
     rng = random.Random(0)
-    parts = ["a", "_", "@", ".", ".", "-", " ", "+", "(", "1", "25", "256", "007", "4111111111111111", "b.c", "1.2.3", "٣"]
+    parts = [*"a_@..- +(1", "25", "256", "007", "4111111111111111", "b.c", "1.2.3", "٣"]
     for _ in range(20_000):
         text = "".join(rng.choices(parts, k=12))
         assert pii.pattern_spans(text) == plain_spans(text)

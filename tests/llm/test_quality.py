@@ -43,8 +43,14 @@ def test_counts_of_odd_rows(spark):
 
 
 def test_each_source_has_its_own_thresholds_and_a_small_one_borrows(spark):
-    rows = [(n, prose(60, n), "en", "news") for n in range(200)] + [(n, marked_up(n), "en", "tags") for n in range(200, 240)]
-    rows += [(300, marked_up(300), "en", "news"), (301, marked_up(301), "en", "rare"), (302, prose(60, 0).upper(), None, None)]
+    rows = [(n, prose(60, n), "en", "news") for n in range(200)] + [
+        (n, marked_up(n), "en", "tags") for n in range(200, 240)
+    ]
+    rows += [
+        (300, marked_up(300), "en", "news"),
+        (301, marked_up(301), "en", "rare"),
+        (302, prose(60, 0).upper(), None, None),
+    ]
     docs = with_clashes(corpus(spark, [*rows, (303, None), rows[0]]), "kept")
     rejected = {row.doc_id: row.failed_rules for row in quality.assess(docs).where("NOT kept").collect()}
     assert rejected == {300: ["symbols"], 301: ["symbols"], 302: ["upper_case"], 303: []}
@@ -60,6 +66,8 @@ def test_job_agrees_with_brute_force_and_with_the_labels(spark, sample_dir):
     expected = (base_counts(*row) for row in sql(sample_dir, "SELECT doc_id, text FROM documents"))
     assert bag([row[name] for name in BASE] for row in verdicts) == bag(expected)
     labels = dict(sql(sample_dir, "SELECT doc_id, quality FROM labels"))
-    outcomes = Counter((labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels and not row.base_failed)
+    outcomes = Counter(
+        (labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels and not row.base_failed
+    )
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]

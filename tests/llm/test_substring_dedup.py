@@ -46,7 +46,10 @@ def test_a_passage_is_found_at_every_offset_and_a_shorter_one_never(spark):
     rows = []
     for offset in range(40):
         passage = prose(35 - offset % 2, offset)
-        rows += [(2 * offset, f"{prose(offset // 2, -offset - 1)} {passage}"), (2 * offset + 1, f"1 2 {offset} {passage} end")]
+        rows += [
+            (2 * offset, f"{prose(offset // 2, -offset - 1)} {passage}"),
+            (2 * offset + 1, f"1 2 {offset} {passage} end"),
+        ]
     assert outcome(spark, rows, 35) == bag(brute_force(rows, 35))
 
 
