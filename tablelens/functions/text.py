@@ -67,8 +67,9 @@ def as_text(value: str, data_type: DataType) -> str:
     roundings = (f"bround(bigint({value}), {-n})" for n in (4, 3, 2, 1))
     whole = " ".join(f"WHEN double({rounded}) = {value} THEN {rounded}" for rounded in roundings)
     precision = " ".join(f"WHEN double(format_string('%.{n}e', {value})) = {value} THEN '%.{n}e'" for n in (14, 15))
+    scientific = f"format_string(CASE {precision} ELSE '%.16e' END, {value})"
     return f"""CASE
         WHEN {size} < 1E16 OR {size} >= 1E37 THEN {spelled}
         WHEN {size} < 9.223372E18 THEN concat(CASE {whole} ELSE bigint({value}) END, '.0')
-        WHEN {size} < 1E37 THEN string(CAST(format_string(CASE {precision} ELSE '%.16e' END, {value}) AS DECIMAL(38, 1)))
+        WHEN {size} < 1E37 THEN string(CAST({scientific} AS DECIMAL(38, 1)))
     END"""

@@ -27,9 +27,10 @@ def build(rows: DataFrame, keys: Sequence[str], position: str = "pos") -> DataFr
 
 
 def members(bitmaps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``(keys, pos)``: one row per member."""
-    set_bits = bitmaps.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("bit_get(word, bit) = 1")
-    return set_bits.selectExpr(*keys, "word_idx * 64L + bit AS pos")
+    """``(keys, pos)``: one row per member. Only the bits of bytes that are not zero are looked at."""
+    octets = bitmaps.selectExpr("*", "explode(sequence(0, 56, 8)) AS low_bit").where("(word >> low_bit & 255) != 0")
+    set_bits = octets.selectExpr("*", "explode(sequence(0, 7)) AS bit").where("bit_get(word, low_bit + bit) = 1")
+    return set_bits.selectExpr(*keys, "word_idx * 64L + low_bit + bit AS pos")
 
 
 def cut_ranges(ranges: DataFrame, start: str, end: str) -> DataFrame:

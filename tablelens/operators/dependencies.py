@@ -97,7 +97,8 @@ def _distinct_records(tables: TextTables) -> DataFrame:
 def _filled_tables(records: DataFrame, tables: TextTables) -> Iterator[tuple[int, Columns, Columns]]:
     """The tables that have records, each with all its columns and with those that have no null."""
     places = "explode(transform(fields, (value, place) -> IF(value IS NULL, place, NULL))) AS place"
-    for table_no, with_nulls in aggregate(records.selectExpr("table_no", places), ["table_no"], "collect_set(place)").collect():
+    nulls = aggregate(records.selectExpr("table_no", places), ["table_no"], "collect_set(place)")
+    for table_no, with_nulls in nulls.collect():
         columns = Columns(range(len(tables.headers[table_no].columns)))
         yield table_no, columns, columns.difference(with_nulls)
 

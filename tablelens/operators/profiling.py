@@ -118,7 +118,8 @@ def possible_inclusions(filters: BloomFilters) -> DataFrame:
     """
     places = aggregate(filters.words, ["word_idx"], "collect_list(struct(column_name, word)) AS held")
     covering = "sort_array(filter(held, other -> (own.word & ~other.word) = 0).column_name)"
-    words = places.selectExpr(f"inline(transform(held, own -> struct(own.column_name, {covering}))) AS (dependent, covering)")
+    lists = f"transform(held, own -> struct(own.column_name, {covering}))"
+    words = places.selectExpr(f"inline({lists}) AS (dependent, covering)")
     listed = words.distinct().selectExpr("dependent", "explode_outer(covering) AS referenced")
     pairs = aggregate(listed, ["dependent", "referenced"], "count(*) AS n_lists").selectExpr(
         "*", "n_lists = max(n_lists) OVER (PARTITION BY dependent) AS is_on_all"

@@ -201,7 +201,9 @@ class Mailbox:
         unseen = lookup_join(chunks, delivered, MESSAGE, "left_anti").join(waiting, "frame_id", "left_anti")
         with temporary_tables(self.spark):
             whole, unfinished = receive(waiting.union(unseen.select(*waiting.columns)))
-            concurrently(self.spark, lambda: self.inbox.append(load, whole), lambda: self.pending.replace(load, unfinished))
+            concurrently(
+                self.spark, lambda: self.inbox.append(load, whole), lambda: self.pending.replace(load, unfinished)
+            )
 
 
 def _slots(chunks: DataFrame, message: Sequence[str], *aggregates: str) -> DataFrame:

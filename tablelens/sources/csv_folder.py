@@ -141,7 +141,8 @@ def _scan(spark: SparkSession, tables: Sequence[CsvFile]) -> DataFrame:
     lines = scanned.selectExpr("value AS line_text", "_metadata.file_path", name).join(
         _table_numbers(spark, headers, "name STRING, header_line STRING"), "name"
     )
-    alike = lines.where(F.col("line_text").isin([table.header_line for table in tables])).where("line_text = header_line")
+    is_some_header = F.col("line_text").isin([table.header_line for table in tables])
+    alike = lines.where(is_some_header).where("line_text = header_line")
     counted = aggregate(alike, ["table_no", "line_text", "file_path"], "int(count(*)) - 1 AS n_records")
     repeats = counted.selectExpr("table_no", "explode(array_repeat(line_text, n_records))")
     return lines.where("line_text != header_line").select("table_no", "line_text").union(repeats)

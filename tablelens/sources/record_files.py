@@ -5,8 +5,6 @@ under both assumptions, and sums up what it does under each: where it ends, and
 One row per split then settles which assumption holds, and how many lines and records came before.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tablelens.functions.delimited import Dialect
@@ -60,14 +58,18 @@ def whole_records(lines: DataFrame, dialect: Dialect, forgiving: bool = False) -
         raise ValueError(f"{unclosed} is unreadable: open_quote")
 
     placed = tracked.join(splits, list(_SPLIT)).selectExpr(
-        "*", "IF(entered = 0, state_0, state_1) AS state", "records_before + IF(entered = 0, n_records_0, n_records_1) AS record_no"
+        "*",
+        "IF(entered = 0, state_0, state_1) AS state",
+        "records_before + IF(entered = 0, n_records_0, n_records_1) AS record_no",
     )
     pieces = placed.where(f"(state = 1 OR NOT is_empty) AND record_no >= {int(not dialect.has_header)}")
     piece = "struct(lines_before + line_in_split AS start_line, split_start, line_in_split, record_id, line)"
     # Lists do not shrink by being built before the shuffle, so the lines are shuffled as they are.
     record = ["file_path", "record_no"]
     gathered = aggregate(pieces.repartition(*record), record, f"sort_array(collect_list({piece})) AS pieces")
-    joined = with_computed(gathered, text=r"IF(exists(pieces, p -> p.line IS NULL), NULL, array_join(pieces.line, '\n'))")
+    joined = with_computed(
+        gathered, text=r"IF(exists(pieces, p -> p.line IS NULL), NULL, array_join(pieces.line, '\n'))"
+    )
     first = (f"pieces[0].{name} AS {name}" for name in ("start_line", "split_start", "line_in_split", "record_id"))
     return joined.selectExpr(*record, *first, f"{without_return('text')} AS line_text")
 
@@ -132,7 +134,9 @@ def _settled_splits(tracked: DataFrame, dialect: Dialect) -> DataFrame:
         *(f"max_by(IF(state_{s} = 0, after_0, after_1), record_id) AS after_{s}" for s in (0, 1)),
     )
     counted = _with_states(summaries, _IN_FILE).selectExpr(
-        "*", *_sums_before(["n_lines", "IF(state_0 = 0, n_records_0, n_records_1)"], ["lines_before", "records_before"])
+        "*",
+        f"{_sum_before('n_lines')} AS lines_before",
+        f"{_sum_before('IF(state_0 = 0, n_records_0, n_records_1)')} AS records_before",
     )
     header = "min(records_before + first_filled) OVER (PARTITION BY file_path)" if dialect.has_header else "0"
     return counted.selectExpr(
@@ -144,5 +148,5 @@ def _settled_splits(tracked: DataFrame, dialect: Dialect) -> DataFrame:
     )
 
 
-def _sums_before(counts: Sequence[str], names: Sequence[str]) -> list[str]:
-    return [f"coalesce(sum({count}) OVER ({_IN_FILE} {_EARLIER}), 0) AS {name}" for count, name in zip(counts, names)]
+def _sum_before(count: str) -> str:
+    return f"coalesce(sum({count}) OVER ({_IN_FILE} {_EARLIER}), 0)"

@@ -144,7 +144,9 @@ def test_only_top_level_csv_files_are_tables(spark, tmp_path):
 
 @pytest.fixture
 def many_parts(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with settings(
+        spark, {"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    ):
         yield
 
 

@@ -39,7 +39,9 @@ def tables(spark) -> tuple[TextTables, dict[str, list[list]]]:
     made = made_up_tables()
     records = [(table_no, row) for table_no, rows in enumerate(made.values()) for row in rows]
     frame = frame_of(spark, records, "table_no INT, fields ARRAY<STRING>")
-    padded = {name: [[value or None for value in row + [None] * 6] for row in rows] for name, rows in made.items() if rows}
+    padded = {
+        name: [[value or None for value in row + [None] * 6] for row in rows] for name, rows in made.items() if rows
+    }
     return TextTables([Header(name, list(NAMES)) for name in made], frame, empty_is_null=True), padded
 
 
@@ -48,7 +50,9 @@ def test_functional_dependencies(tables):
     for name, rows in tables[1].items():
         for target in range(6):
             others = [column for column in range(6) if column != target]
-            for chosen in minimal_sets(others, lambda some: n_distinct(rows, some) == n_distinct(rows, (*some, target))):
+            for chosen in minimal_sets(
+                others, lambda some: n_distinct(rows, some) == n_distinct(rows, (*some, target))
+            ):
                 determines_all = n_distinct(rows, chosen) == n_distinct(rows, range(6))
                 expected.append((name, ", ".join(NAMES[n] for n in chosen), NAMES[target], len(chosen), determines_all))
     assert bag(dependencies.functional_dependencies(tables[0])) == bag(expected)

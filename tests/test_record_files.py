@@ -20,10 +20,15 @@ def tiny_splits(spark):
 def test_splits_may_start_anywhere(spark, tmp_path, tiny_splits, dialect, ending):
     rng, text, expected = random.Random(0), f"{ending}  {ending}a;b{ending}", []
     for record_no in range(1, 61):
-        fields = ["".join(rng.choices('\n\n\r;"\\é ', k=rng.choice((0, 3, 12)))), rng.choice([None, "x\n" * 70, "", "\n"])]
+        fields = [
+            "".join(rng.choices('\n\n\r;"\\é ', k=rng.choice((0, 3, 12)))),
+            rng.choice([None, "x\n" * 70, "", "\n"]),
+        ]
         fields[1] = fields[1] if record_no % 10 == 0 else None
         expected.append((record_no, text.count("\n") + 1, fields, ["a", "b"]))
-        spelled = (field and "".join(dialect.escape * (c in ('"', dialect.escape)) + c for c in field) for field in fields)
+        spelled = (
+            field and "".join(dialect.escape * (c in ('"', dialect.escape)) + c for c in field) for field in fields
+        )
         text += ";".join("" if field is None else f'"{field}"' for field in spelled) + ending * rng.choice((1, 1, 2))
     (tmp_path / "large.csv").write_bytes(text.encode(dialect.charset))
 
@@ -33,7 +38,16 @@ def test_splits_may_start_anywhere(spark, tmp_path, tiny_splits, dialect, ending
 
 def test_an_unclosed_quote_may_spoil_only_its_own_line(spark, tmp_path, tiny_splits):
     plain = [f"{n};plain" for n in range(40)]
-    records = ["head", '1;"open', *plain, '2;"fine"', '3;"' + "long\n" * 60 + '";"and\nmore"', '4;"open', '5;"a\nb"', '6;"end']
+    records = [
+        "head",
+        '1;"open',
+        *plain,
+        '2;"fine"',
+        '3;"' + "long\n" * 60 + '";"and\nmore"',
+        '4;"open',
+        '5;"a\nb"',
+        '6;"end',
+    ]
     (tmp_path / "records.csv").write_text("\n".join([*records, *plain]))
 
     found = whole_records(scan_lines(spark.read, str(tmp_path), Dialect()), Dialect(), forgiving=True)

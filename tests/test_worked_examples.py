@@ -130,7 +130,12 @@ EXAMPLES = [
         [("r", 1, 3, 2, 1, 1, False), ("r", 2, 1, 1, 0, 0, True), ("r", 3, 2, 1, 0, 0, False)],
         [],
     ),
-    ("stream_expired_messages", FRAMES, [("r", 1, at(0), at(50), 3, 2)], [("inbox", "message_id payload", [(2, b"x")])]),
+    (
+        "stream_expired_messages",
+        FRAMES,
+        [("r", 1, at(0), at(50), 3, 2)],
+        [("inbox", "message_id payload", [(2, b"x")])],
+    ),
     ("message_send", MESSAGES, None, [("quarantine", "message_id payload", UNSENDABLE)]),
     ("stream_send", MESSAGES, None, [("quarantine", "message_id payload", UNSENDABLE)]),
     (
