@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.sql import identifier, let, literal
+from tablelens.operators.bloom import BloomFilters, BloomSpec
+from tablelens.relational import never_broadcast
 
 # The members of a character class for ASCII white space: the space, and tab to carriage return.
 SPACE = r"\x20\x09-\x0D"
@@ -34,17 +36,44 @@ def document_key(id_col: str, *content_cols: str) -> str:
     return f"named_struct('id', coalesce(bigint({columns[0]}), {NULL_ID}L), 'variant', xxhash64({content}))"
 
 
+def fresh_name(purpose: str) -> str:
+    """A name for a working column that no input has."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def with_facts(docs: DataFrame, key: str, facts: DataFrame, outputs: Callable[[str], Mapping[str, str]]) -> DataFrame:
     """Add columns to documents from a table whose first column is their ``key``, at most once each.
 
     ``outputs`` gets the name of a struct with the matching row, null if there is none, and returns
     expressions by column name. The facts travel under a fresh name and so clash with nothing.
     """
-    name = f"facts_{uuid.uuid4().hex}"
+    name = fresh_name("facts")
     joined = docs.join(facts.selectExpr(f"struct(*) AS {name}"), F.expr(f"{key} = {name}.{facts.columns[0]}"), "left")
     return joined.withColumns({column: F.expr(sql) for column, sql in outputs(name).items()}).drop(name)
 
 
+def with_rare_facts(
+    docs: DataFrame, key: str, facts: DataFrame, outputs: Callable[[str], Mapping[str, str]]
+) -> DataFrame:
+    """Like ``with_facts`` for a stored table of any size, without shuffling the documents that it lacks."""
+    unlisted, suspected = split_by_listing(docs, key, facts)
+    joined = with_facts(suspected, key, never_broadcast(facts), outputs)
+    return with_facts(unlisted, key, facts.limit(0), outputs).union(joined)
+
+
+def split_by_listing(docs: DataFrame, key: str, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents whose ``key`` is certainly not in the first column of a stored table, and all the others.
+
+    A Bloom filter tells them apart. If that would be too large to broadcast, all documents are among the others.
+    """
+    spec = BloomSpec.sized(listing.count(), bits_per_element=16)
+    if not spec.fits_broadcast:
+        return docs.limit(0), docs
+    listed = BloomFilters.build(listing, listing.columns[0], spec)
+    probed = listed.probe(docs.selectExpr(f"{key} AS key", "struct(*) AS row"), "key")
+    return probed.where("NOT might_contain").select("row.*"), probed.where("might_contain").select("row.*")
+
+
 def covered_spans(starts: str, width: int) -> str:
     """The maximal spans ``(start, end)``, end exclusive, that windows at sorted, distinct starts cover."""
     firsts = f"filter(at, (s, k) -> coalesce(s - get(at, k - 1) > {width}, true))"

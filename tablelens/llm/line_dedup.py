@@ -4,13 +4,21 @@ Winnowing (Schleimer, Wilkerson and Aiken, 2003) selects the least line hash of
 ``min_run`` lines. Equal windows select the same line, so every repeated run is sure to hold a shared
 fingerprint, and only the positions of shared fingerprints need a closer look. Those are extended in both
 directions and compared by grouping, not pair by pair: a line that a third of the corpus has costs no more
-than its occurrences. Only hashes are shuffled until the runs are cut out of the texts.
+than its occurrences. Only hashes are shuffled, and in the end the texts that lose a run.
 """
 
 from pyspark.sql import DataFrame
 
 from tablelens.functions.sql import identifier, indexes, let, literal
-from tablelens.llm.corpus import WORD, covered_spans, document_key, text_of, total_length, with_facts, without_spans
+from tablelens.llm.corpus import (
+    WORD,
+    covered_spans,
+    document_key,
+    text_of,
+    total_length,
+    with_rare_facts,
+    without_spans,
+)
 from tablelens.relational import aggregate, lookup_join, with_computed
 from tablelens.sources.workspace import eager_shuffle_cleanup, keeps_only_result, materialize
 
@@ -25,8 +33,8 @@ def remove_repeated_lines(
 
     Earlier means in a document with a lesser id, or further up in the same one. Lines end at ``\\n`` and
     are compared without their padding. Blank lines neither count nor interrupt a run, and go only from
-    inside one. The text is replaced, and ``n_lines``, ``n_removed_lines`` and ``removed_runs`` are added;
-    all three count non-blank lines.
+    between two lines that go. The text is replaced, and ``n_lines``, ``n_removed_lines`` and ``removed_runs``
+    are added; all three count non-blank lines.
 
     Null and empty texts stay as they are, and texts of any length are handled whole. Null ids come last,
     and texts under one id are ordered by their hash. Rows that repeat both id and text are one document
@@ -35,7 +43,7 @@ def remove_repeated_lines(
     with eager_shuffle_cleanup(docs.sparkSession):
         runs = repeated_runs(docs, min_run, id_col, text_col)
     lines = f"split({text_of(text_col)}, '\\n')"
-    return with_facts(
+    return with_rare_facts(
         docs,
         document_key(id_col, text_col),
         runs,

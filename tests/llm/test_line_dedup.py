@@ -1,6 +1,7 @@
 """Winnowing removes exactly the lines that comparing all runs would."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -20,8 +21,9 @@ def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
         for at in range(len(filled) - min_run + 1):
             run = tuple(lines[n].strip(PADDING) for n in filled[at : at + min_run])
             if run in seen:
-                gone.update(range(filled[at], filled[at + min_run - 1] + 1))
+                gone.update(filled[at : at + min_run])
             seen.add(run)
+        gone |= {blank for a, b in pairwise(filled) if {a, b} <= gone for blank in range(a, b)}
         kept = "\n".join(line for n, line in enumerate(lines) if n not in gone)
         results.append((doc_id, len(filled), len(gone.intersection(filled)), kept))
     return results
