@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelens.functions.sql import identifier
-from tablelens.llm.corpus import NULL_ID, document_key, text_of
+from tablelens.llm.corpus import NULL_ID, document_key, fresh_name, split_by_listing, text_of, with_facts
 from tablelens.llm.shingles import SIGNATURE_WORDS, Similarity, with_outlines, with_shingles
 from tablelens.operators.graphs import connected_components
 from tablelens.relational import aggregate, lookup_join, never_broadcast, with_computed
@@ -49,10 +49,14 @@ def keep_one_per_group(
 
     Texts under one id are ordered by their hash. Of rows that repeat both id and text, any one stays.
     """
-    leaders = _groups(docs, similarity, id_col, text_col).where("doc = leader").select("leader")
-    key, name = F.expr(document_key(id_col, text_col)), "key_" + "_" * max(map(len, docs.columns))
-    keyed = docs.withColumn(name, key)
-    return keyed.join(leaders, keyed[name] == leaders["leader"], "left_semi").dropDuplicates([name]).drop(name)
+    rows = aggregate(_groups(docs, similarity, id_col, text_col), ["doc", "doc = leader AS leads"], "count(*) AS n")
+    copies = materialize(rows.where("n > 1 OR NOT leads"))
+    key, own_key, stays = document_key(id_col, text_col), fresh_name("key"), fresh_name("stays")
+    single, suspected = split_by_listing(docs, key, copies)
+    judged = with_facts(
+        suspected, key, never_broadcast(copies), lambda copy: {own_key: key, stays: f"{copy}.leads IS NOT FALSE"}
+    )
+    return single.union(judged.where(stays).dropDuplicates([own_key]).drop(own_key, stays))
 
 
 def similar_pairs(

@@ -13,11 +13,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablelens.functions.sql import identifier, let, literal
-from tablelens.llm.corpus import SPACE, WORD, covered_spans, document_key, text_of, total_length, words
-from tablelens.relational import aggregate, broadcast_if_small, lookup_join, with_computed
+from tablelens.llm.corpus import (
+    SPACE,
+    WORD,
+    covered_spans,
+    document_key,
+    fresh_name,
+    split_by_listing,
+    text_of,
+    total_length,
+    with_facts,
+    words,
+)
+from tablelens.relational import aggregate, broadcast_if_small, lookup_join, never_broadcast, with_computed
 from tablelens.sources.workspace import materialize, materialize_measured
 
 MIN_WORDS = 10
@@ -82,9 +92,11 @@ def assess(docs: DataFrame, policy: Policy = Policy(), id_col: str = "doc_id", t
 
 def keep_good(docs: DataFrame, policy: Policy = Policy(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that ``assess`` keeps, with all their columns unchanged."""
-    rejected = _verdicts(docs, policy, id_col, text_col).where("NOT kept").select("doc")
-    key = F.expr(document_key(id_col, text_col, *policy.group_by))
-    return docs.join(rejected, key == rejected["doc"], "left_anti")
+    rejected = materialize(_verdicts(docs, policy, id_col, text_col).where("NOT kept").select("doc").distinct())
+    key, is_good = document_key(id_col, text_col, *policy.group_by), fresh_name("is_good")
+    cleared, suspected = split_by_listing(docs, key, rejected)
+    judged = with_facts(suspected, key, never_broadcast(rejected), lambda verdict: {is_good: f"{verdict} IS NULL"})
+    return cleared.union(judged.where(is_good).drop(is_good))
 
 
 def _verdicts(docs: DataFrame, policy: Policy, id_col: str, text_col: str) -> DataFrame:
