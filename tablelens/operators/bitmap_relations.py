@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from tablelens.functions import bits
 from tablelens.operators import bitmaps
 from tablelens.operators.graphs import connected_components
-from tablelens.relational import aggregate, broadcast_if_small, lookup_join, never_broadcast
-from tablelens.sources.workspace import keeps_only_result, materialize, materialize_measured
+from tablelens.relational import aggregate, lookup_join, never_broadcast
+from tablelens.sources.workspace import keeps_only_result, materialize
 
 # Where the result itself is a list of pairs, about this many sets are paired up in one piece of work.
 TILE_SETS = 256
@@ -65,6 +65,7 @@ def overlapping_pairs(words: DataFrame) -> DataFrame:
     return aggregate(shared, ["set_a", "set_b", "index_id"], "sum(bit_count(a & b)) AS n_shared")
 
 
+@keeps_only_result
 def subset_pairs(words: DataFrame) -> DataFrame:
     """``(subset_id, superset_id, n_extra)`` for the inclusions among the sets of an index.
 
@@ -74,19 +75,17 @@ def subset_pairs(words: DataFrame) -> DataFrame:
     words = materialize(words)
     members = bitmaps.members(words, ["index_id", "set_id"])
     ranked = lookup_join(members, never_broadcast(members.groupBy(*_POSITION).count()), _POSITION)
-    sets, n_sets = materialize_measured(
-        aggregate(ranked, ["index_id", "set_id"], "min_by(pos, count) AS pos", "count(*) AS n_members"), "count(*)"
-    )
+    sets = materialize(aggregate(ranked, ["index_id", "set_id"], "min_by(pos, count) AS pos", "count(*) AS n_members"))
 
-    candidates = (
-        broadcast_if_small(sets, n_sets)
-        .join(members.selectExpr(*_POSITION, "set_id AS superset_id"), _POSITION)
-        .join(sets.selectExpr("set_id AS superset_id", "n_members AS n_superset"), "superset_id")
+    holders = _tiled_join(sets, members.selectExpr(*_POSITION, "set_id AS superset_id"), _POSITION, "set_id")
+    candidates = materialize(
+        lookup_join(holders, sets.selectExpr("set_id AS superset_id", "n_members AS n_superset"), ["superset_id"])
         .where("set_id != superset_id AND n_members <= n_superset")
         .selectExpr("set_id", "superset_id", "n_superset - n_members AS n_extra")
     )
     supersets = words.selectExpr("set_id AS superset_id", "word_idx", "word AS superset_word")
-    compared = never_broadcast(candidates).join(words, "set_id").join(supersets, ["superset_id", "word_idx"], "left")
+    checks = _tiled_join(candidates, words, ["set_id"], "superset_id")
+    compared = lookup_join(checks, supersets, ["superset_id", "word_idx"], "left")
     verdicts = aggregate(
         compared,
         ["set_id AS subset_id", "superset_id", "n_extra"],

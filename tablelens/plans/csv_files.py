@@ -60,5 +60,7 @@ def csv_skip_ragged(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _upload_fields(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -> DataFrame:
     uploads = read_table(spark, data_dir, "uploads", spread=True).where(kind)
-    write_table(delimited_files.unreadable_files(uploads), f"{out_dir or new_folder(spark, 'uploads')}/quarantine")
-    return delimited_files.read_fields(uploads, "upload_id")
+    out_dir = out_dir or new_folder(spark, "uploads")
+    records = write_table(delimited_files.read_records(uploads, "upload_id"), f"{out_dir}/records")
+    write_table(delimited_files.unreadable_files(uploads, records, "upload_id"), f"{out_dir}/quarantine")
+    return delimited_files.fields_of(records, "upload_id")

@@ -13,15 +13,15 @@ from tablelens.relational import with_computed
 SYNTAX = Syntax("sep_char", "quote_char", "escape_char", "strict_quotes", "skip_leading_space", "patterns")
 
 
-def unreadable_files(delimited: DataFrame) -> DataFrame:
-    """The files that cannot be read, as they came, with their ``problem``."""
-    return _checked(delimited).where("problem IS NOT NULL").select(*delimited.columns, "problem")
+def unreadable_files(delimited: DataFrame, records: DataFrame, key: str) -> DataFrame:
+    """The files that ``read_records`` could not read, as they came, with their ``problem``."""
+    problems = records.where("width IS NULL").selectExpr(key, "file_bytes", "verdict AS problem")
+    return delimited.drop("file_bytes").join(problems, key).select(*delimited.columns, "problem")
 
 
-def read_fields(delimited: DataFrame, key: str) -> DataFrame:
+def fields_of(records: DataFrame, key: str) -> DataFrame:
     """``(key, record_no, field_no, field_value)`` for the data records of readable files, ragged or not."""
-    records = read_records(delimited, key).where("verdict IN ('kept', 'ragged')")
-    fields = records.selectExpr(key, "record_no", "posexplode(fields)")
+    fields = records.where("verdict IN ('kept', 'ragged')").selectExpr(key, "record_no", "posexplode(fields)")
     return fields.selectExpr(key, "record_no", "pos + 1 AS field_no", "col AS field_value")
 
 
