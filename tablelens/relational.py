@@ -46,6 +46,19 @@ def with_computed(df: DataFrame, **expressions: str) -> DataFrame:
     return df.selectExpr("*", f"inline(array(named_struct({fields})))")
 
 
+def bounded_sample(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """The ``n_rows`` rows whose keys have the least hashes, which are the same on every run.
+
+    A plain top-n would have every task send ``n_rows`` rows, so hashes that are far too high are dropped first.
+    """
+    draw = f"shiftrightunsigned(xxhash64({', '.join(keys)}), 11) / {2**53}D"
+    share = (2 * n_rows + 100) / max(df.count(), 1)
+    # Rows with equal keys are drawn together, so the first share may hold too few.
+    while share < 1 and df.where(f"{draw} < {share}D").count() < n_rows:
+        share *= 8
+    return df.where(f"{draw} < {share}D").orderBy(F.expr(draw)).limit(n_rows)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, as a balanced tree so that planning stays fast for many frames."""
     frames = list(frames)

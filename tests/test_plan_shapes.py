@@ -9,6 +9,7 @@ from tablelens.operators import bitmap_exchange, bitmaps, chunks, ordered, reass
 from tablelens.plans import messages_sql
 from tablelens.plans.catalog import JOBS
 from tablelens.plans.inputs import export_tables, received_chunks
+from tablelens.relational import bounded_sample
 from tablelens.sources import files
 from tablelens.sources.tables import read_table
 from tablelens.sources.workspace import shared_folder
@@ -105,3 +106,12 @@ def test_a_job_leaves_one_table_at_most(spark, odd_dir, name):
     before = set(files.list_folder(spark, shared_folder(spark)))
     JOBS[name](spark, odd_dir).collect()
     assert len(set(files.list_folder(spark, shared_folder(spark))) - before) <= 1
+
+
+@pytest.mark.parametrize("key", ["id", "id % 2"])
+def test_a_sample_is_full_and_thinned_before_it_is_ranked(spark, key):
+    rows = spark.range(0, 50_000, 1, 5).selectExpr(f"{key} AS key")
+    sample = bounded_sample(rows, 10, "key")
+    assert "Filter" in final_plan(sample) or key != "id"
+    assert sample.count() == 10
+    assert bag(sample) == bag(bounded_sample(rows.repartition(2), 10, "key"))
