@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py DATA_DIR OUT_DIR
 
 Every stage works on all that the one before it kept, and all but the last return the columns that they
-were given. Odd rows are treated as each operator describes; an empty table stays empty throughout.
+were given, whatever their names. Texts of any length are handled whole, a null id sorts last, a null
+language or source is a group like any other, and an empty table stays empty throughout.
 """
 
 import argparse
@@ -18,12 +19,18 @@ from tablelens.sources.workspace import Relay, eager_shuffle_cleanup, new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, which include all null and empty ones."""
+    """Drop the documents that the quality rules reject.
+
+    Null and empty texts go. A signal that ties with its threshold passes, and repeated rows share a verdict.
+    """
     return quality.keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occurred earlier, and correct ``n_chars``. A document that loses every line goes."""
+    """Cut out runs of lines that occurred earlier, and correct ``n_chars``.
+
+    A document that loses every line goes, while null and empty texts stay. Repeated rows count as one document.
+    """
     cleaned = line_dedup.remove_repeated_lines(docs.selectExpr("doc_id", "text", "struct(*) AS given"))
     kept = cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     updated = F.col("given").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
@@ -31,17 +38,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that five-word shingles link at a similarity of 0.8 or more."""
+    """Keep the first document of each group that five-word shingles link at a similarity of 0.8 or more.
+
+    Null and empty texts link with nothing. Of repeated rows, one stays.
+    """
     return jaccard.keep_one_per_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources have their target sizes. Copies keep their ``doc_id``."""
+    """Repeat and thin documents until the sources have their target sizes.
+
+    Copies keep their ``doc_id``. Null and empty texts have size 0, and repeated rows get the same draw.
+    """
     return mixing.mix(docs, jobs.RECIPE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row of the mix: its ``packed_ids``, their count, and digests of them and of their decoding."""
+    """One row per row of the mix: its ``packed_ids``, their count, and digests of them and of their decoding.
+
+    Null and empty texts have no tokens, and repeated rows the same ones. Extra columns are left behind.
+    """
     encoded = bpe.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), jobs.tokenizer_path())
     return encoded.selectExpr("doc_id", "lang", "source", *jobs.TOKEN_DIGESTS, "packed_ids")
 
