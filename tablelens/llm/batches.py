@@ -61,12 +61,12 @@ def _sliced(batches: Iterable[pa.RecordBatch]) -> Batches:
             yield batch
 
 
-def map_rows(
-    df: DataFrame, inputs: Sequence[str], function: Callable[..., tuple], outputs: str, keep_inputs: bool = False
+def map_columns(
+    df: DataFrame, inputs: Sequence[str], function: Callable[..., Iterable], outputs: str, keep_inputs: bool = False
 ) -> DataFrame:
-    """Replace the columns ``inputs`` by the columns ``outputs``, which a function computes row by row.
+    """Replace the columns ``inputs`` by the columns ``outputs``, which a function computes from Arrow arrays.
 
-    Strings and binaries arrive as such, and arrays as NumPy arrays. Other columns are passed through.
+    Other columns are passed through.
     """
     added = StructType.fromDDL(outputs)
     kept = df.drop(*added.names, *(() if keep_inputs else inputs)).schema
@@ -74,14 +74,25 @@ def map_rows(
     # Columns travel by position, since Spark misreads names with dots or backticks on the way to Python.
     sent = df.selectExpr(*(f"{identifier(name)} AS column_{nth}" for nth, name in enumerate(names)))
     result = StructType([*kept, *added])
-    apply = partial(_apply_to_rows, function, list(map(names.index, inputs)), result.names, to_arrow_schema(added))
+    apply = partial(_apply, function, list(map(names.index, inputs)), result.names, to_arrow_schema(added))
     return map_batches(sent, apply, result)
 
 
-def _apply_to_rows(
-    function: Callable[..., tuple], inputs: list[int], names: list[str], added: pa.Schema, batches: Batches
+def map_rows(
+    df: DataFrame, inputs: Sequence[str], function: Callable[..., tuple], outputs: str, keep_inputs: bool = False
+) -> DataFrame:
+    """Like ``map_columns``, row by row. Strings and binaries arrive as such, and arrays as NumPy arrays."""
+
+    def by_row(*columns: pa.Array) -> Iterable[tuple]:
+        return zip(*map(function, *(column.to_numpy(zero_copy_only=False) for column in columns)))
+
+    return map_columns(df, inputs, by_row, outputs, keep_inputs)
+
+
+def _apply(
+    function: Callable[..., Iterable], inputs: list[int], names: list[str], added: pa.Schema, batches: Batches
 ) -> Batches:
     for batch in batches:
-        results = map(function, *(batch[nth].to_numpy(zero_copy_only=False) for nth in inputs))
-        columns = [pa.array(values, field.type) for values, field in zip(zip(*results), added, strict=True)]
+        results = function(*batch.select(inputs).columns)
+        columns = [pa.array(values, field.type) for values, field in zip(results, added, strict=True)]
         yield pa.record_batch([*batch.columns[: len(names) - len(added)], *columns], names)

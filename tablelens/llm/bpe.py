@@ -5,36 +5,35 @@ lookahead beyond which no input matters (Berglund and van der Merwe, "Formalizin
 The encoder keeps a window of twice that length and emits the tokens that lie before the lookahead. Its
 state does not grow with a text or with a word, and its time is linear in both.
 
-Tokenizers are read from ``tokenizer.json`` files. The tokenizers package applies the Unicode
-normalization and word splitting that a file describes; merging and decoding are done here.
+Tokenizers are read from byte-level ``tokenizer.json`` files. Each distinct word of a batch is encoded once,
+and a worker remembers a bounded number of short pieces.
 """
 
 import codecs
 import json
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
-from tablelens.llm.batches import map_rows
+from tablelens.llm.batches import map_columns, map_rows
+from tablelens.llm.bpe_pieces import BYTE_OF_SYMBOL, PieceSplitter, spaced_words
 from tablelens.sources.files import escape_glob
 
-# A word with the white space before it. Unlike Unicode, Python counts the separators 1C to 1F as white space.
-SPACED_WORD = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]+|\s+")
-# The bytes that stand for themselves in a byte-level vocabulary; the others are numbered from 256 on.
-PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_PIECES = 600_000
 MAX_REMEMBERED_LENGTH = 32
 DECODE_STEP = 1 << 16
 
+_SYMBOL_OF_BYTE = "".join(map(chr, sorted(BYTE_OF_SYMBOL, key=BYTE_OF_SYMBOL.get)))
+
 
 def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
     """Replace a text column by its ``token_ids``, row by row and without a shuffle.
@@ -44,11 +43,9 @@ def encode(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> Data
     Other columns pass through, except one named ``token_ids``. An empty table stays empty.
     """
     description = _description(docs.sparkSession, tokenizer_path)
-
-    def ids_of(text: str | None) -> tuple[np.ndarray]:
-        return (_encoder(description.value).encode(text),)
-
-    return map_rows(docs, [text_col], ids_of, "token_ids ARRAY<INT>")
+    return map_columns(
+        docs, [text_col], lambda texts: [_encoder(description.value).encode(texts)], "token_ids ARRAY<INT>"
+    )
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -70,11 +67,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str, text_col: str = "tex
     """
     description = _description(docs.sparkSession, tokenizer_path)
 
-    def there_and_back(text: str | None) -> tuple[bytes, str]:
-        ids = _encoder(description.value).encode(text)
-        return ids.tobytes(), _decoder(description.value).decode(ids)
+    def there_and_back(texts: pa.Array) -> tuple[list[bytes], list[str]]:
+        encoded = _encoder(description.value).encode(texts)
+        return [ids.tobytes() for ids in encoded], list(map(_decoder(description.value).decode, encoded))
 
-    return map_rows(docs, [text_col], there_and_back, "packed_ids BINARY, decoded STRING")
+    return map_columns(docs, [text_col], there_and_back, "packed_ids BINARY, decoded STRING")
 
 
 def _description(spark: SparkSession, path: str) -> Broadcast:
@@ -111,12 +108,15 @@ class Transducer:
         self.suffix = suffix
         self.lookahead = sufficient_lookahead(merges)
         self.window = 2 * self.lookahead + 1
-        self._ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
-        self._results = [left + right for left, right in merges]
+        self._results = [sys.intern(left + right) for left, right in merges]
+        self._ranks: dict[str, dict[str, int]] = defaultdict(dict)
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[sys.intern(left)][sys.intern(right)] = rank
 
     def stream(self, symbols: Iterable[str]) -> Iterator[str]:
         """Emit each token as soon as a full window shows it to be stable, and the rest at the word's end."""
-        pending: list[str] = []
+        symbols = iter(symbols)
+        pending = list(islice(symbols, self.window))
         for symbol in symbols:
             if len(pending) == self.window:
                 for token in self._merged(pending.copy()):
@@ -131,21 +131,21 @@ class Transducer:
 
     def _merged(self, tokens: list[str]) -> list[str]:
         """Apply the earliest merge at its leftmost place until none applies."""
-        rank_of, never = self._ranks.get, len(self._results)
-        ranks = [rank_of(pair, never) for pair in zip(tokens, tokens[1:])]
+        rank_of, results, never = self._ranks, self._results, len(self._results)
+        ranks = [rank_of[left].get(right, never) for left, right in zip(tokens, tokens[1:])]
         while ranks and (best := min(ranks)) < never:
             at = ranks.index(best)
             del tokens[at + 1], ranks[at]
-            token = tokens[at] = self._results[best]
+            token = tokens[at] = results[best]
             if at:
-                ranks[at - 1] = rank_of((tokens[at - 1], token), never)
+                ranks[at - 1] = rank_of[tokens[at - 1]].get(token, never)
             if at < len(ranks):
-                ranks[at] = rank_of((token, tokens[at + 1]), never)
+                ranks[at] = rank_of[token].get(tokens[at + 1], never)
         return tokens
 
 
 class Encoder(dict):
-    """Encodes texts word by word. As a mapping, it remembers the packed ids of a bounded number of short words."""
+    """Encodes batches of texts. As a mapping, it gives the ids of a piece as little-endian 32-bit integers."""
 
     def __init__(self, description: str):
         spec = json.loads(description)
@@ -153,46 +153,44 @@ class Encoder(dict):
         model = spec["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.transducer = Transducer(merges, model.get("end_of_word_suffix") or "")
-        self._ids = {token: pack("<i", token_id) for token, token_id in model["vocab"].items()}
+        self._pieces = PieceSplitter(spec).pieces
+        self._ids = defaultdict(bytes, {sys.intern(token): pack("<i", n) for token, n in model["vocab"].items()})
         self._special_ids = {token["content"]: pack("<i", token["id"]) for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        front = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": model | {"vocab": {}, "merges": []}}))
-        self._normalize = front.normalizer.normalize_str if spec["normalizer"] else str
-        self._split = front.pre_tokenizer.pre_tokenize_str
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text."""
-        return np.frombuffer(b"".join(self.stream(text or "")), "<i4")
-
-    def stream(self, text: str) -> Iterator[bytes]:
-        """The ids of one word after the other, as little-endian 32-bit integers."""
-        return map(self.__getitem__, map(re.Match.group, SPACED_WORD.finditer(text)))
-
-    def __missing__(self, word: str) -> bytes:
-        ids: list[bytes | None] = []
-        for part in self._special.split(word):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-            else:
-                for piece, _ in self._split(self._normalize(part)):
-                    ids += map(self._ids.get, self.transducer.stream(piece))
-        packed = b"".join(filter(None, ids))
-        if len(word) <= MAX_REMEMBERED_LENGTH:
-            if len(self) >= MAX_REMEMBERED_WORDS:
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        words, first_words = spaced_words(texts)
+        distinct = words.dictionary_encode()
+        encoded = list(map(self._word_ids, distinct.dictionary.to_numpy(zero_copy_only=False)))
+        _, offsets, data = pa.array(encoded, pa.large_binary()).take(distinct.indices).buffers()
+        starts = np.frombuffer(offsets, np.int64, len(words) + 1)[first_words] // 4
+        return np.split(np.frombuffer(data, "<i4", starts[-1]), starts[1:-1])
+
+    def _word_ids(self, word: str) -> bytes:
+        if self._special.search(word):
+            return b"".join(self._special_ids.get(part) or self._word_ids(part) for part in self._special.split(word))
+        return b"".join([self[piece] for piece in self._pieces(word)])
+
+    def __missing__(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(_SYMBOL_OF_BYTE)
+        ids = b"".join([self._ids[token] for token in self.transducer.stream(symbols)])
+        if len(piece) <= MAX_REMEMBERED_LENGTH:
+            if len(self) >= MAX_REMEMBERED_PIECES:
                 self.clear()
-            self[word] = packed
-        return packed
+            self[piece] = ids
+        return ids
 
 
 def _check_supported(spec: dict) -> None:
-    model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-    last = splitter.get("pretokenizers", [splitter])[-1]
-    if model["type"] != "BPE" or last.get("type") != "ByteLevel" or (spec["decoder"] or last)["type"] != "ByteLevel":
+    model, added = spec["model"], spec["added_tokens"]
+    if model["type"] != "BPE" or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel"):
         raise ValueError("only byte-level BPE tokenizers are supported")
-    options = ("dropout", "unk_token", "continuing_subword_prefix", "ignore_merges", "add_prefix_space")
-    options += ("single_word", "lstrip", "rstrip", "normalized")
-    if used := sorted({name for part in (model, last, *spec["added_tokens"]) for name in options if part.get(name)}):
+    if any(token["content"].split() != [token["content"]] for token in added):
+        raise ValueError("special tokens with white space are not supported")
+    options = "dropout unk_token continuing_subword_prefix ignore_merges single_word lstrip rstrip normalized".split()
+    if used := [name for name in options if any(part.get(name) for part in (model, *added))]:
         raise ValueError(f"unsupported tokenizer options: {', '.join(used)}")
 
 
@@ -203,13 +201,11 @@ class Decoder:
         spec = json.loads(description)
         tokens = {token_id: token for token, token_id in spec["model"]["vocab"].items()}
         tokens |= {token["id"]: token["content"] for token in spec["added_tokens"]}
-        others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
-        byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
         self._separator = b"" if spec["decoder"] else b" "
 
         def spelled(token: str) -> bytes:
-            is_bytes = spec["decoder"] and all(symbol in byte_of for symbol in token)
-            return self._separator + (bytes(map(byte_of.get, token)) if is_bytes else token.encode())
+            is_bytes = spec["decoder"] and all(ord(symbol) in BYTE_OF_SYMBOL for symbol in token)
+            return self._separator + (token.translate(BYTE_OF_SYMBOL).encode("latin-1") if is_bytes else token.encode())
 
         self._bytes = pa.array([spelled(tokens[n]) if n in tokens else b"" for n in range(max(tokens) + 1)])
 

@@ -8,12 +8,14 @@ import random
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tablelens.llm import bpe, jobs
+from tablelens.llm.bpe_pieces import LATIN
 from tests.llm.support import corpus, prose, with_clashes
 from tests.support import bag, final_plan, frame_of, sql
 
@@ -76,7 +78,13 @@ def test_odd_ids_and_empty_table(spark, path, codec):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.one_of(st.text(), st.sampled_from([" ", "\n", " ", "'s", "<|endoftext|>", "\x1d"]))).map("".join))
 def test_any_text(codec, text):
-    assert codec[1].encode(text).tolist() == ids_of(codec[0], text)
+    assert codec[1].encode(pa.array(["skipped", text])[1:])[0].tolist() == ids_of(codec[0], text)
+
+
+def test_every_latin_character_and_every_space_in_context(codec):
+    spaces = "".join(filter(str.isspace, map(chr, range(0x3001))))
+    texts = [f"{c}a{c}{c} {c}1{c}.{c} \n{c}" for c in LATIN + spaces]
+    assert [ids.tolist() for ids in codec[1].encode(pa.array(texts))] == [ids_of(codec[0], text) for text in texts]
 
 
 def test_decoding_does_not_depend_on_where_the_ids_are_cut(codec):
