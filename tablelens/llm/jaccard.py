@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tablelens.functions.sql import identifier
 from tablelens.llm.corpus import NULL_ID, document_key, fresh_name, split_by_listing, text_of, with_facts
 from tablelens.llm.shingles import SIGNATURE_WORDS, Similarity, with_outlines, with_shingles
+from tablelens.operators.bloom import pruned
 from tablelens.operators.graphs import connected_components
 from tablelens.relational import aggregate, lookup_join, never_broadcast, with_computed
-from tablelens.sources.workspace import eager_shuffle_cleanup, keeps_only_result, materialize
+from tablelens.sources.workspace import eager_shuffle_cleanup, keeps_only_result, materialize, materialize_measured
 
 CROWDED_LIST = 24
 TILE_POSTINGS = 1024
@@ -76,7 +77,9 @@ def similar_pairs(
     ordered = "a_id <= b_id OR b_id IS NULL"
     return (
         links.selectExpr(f"IF({ordered}, a_id, b_id) AS left_id", f"IF({ordered}, b_id, a_id) AS right_id", "jaccard"),
-        lookup_join(join.members, named, ["digest"]).selectExpr(f"given_id AS {identifier(id_col)}", "representative_id"),
+        lookup_join(join.members, named, ["digest"]).selectExpr(
+            f"given_id AS {identifier(id_col)}", "representative_id"
+        ),
     )
 
 
@@ -130,7 +133,9 @@ class _PrefixJoin:
         offers = lookup_join(crowded, hubs, ["token"]).withColumnRenamed("node", "a")
         offers = aggregate(offers, ["a", "b"], "max(n_postings) AS crowd")
         for side in ("a", "b"):
-            outlines = self.nodes.selectExpr(f"node AS {side}", f"size AS {side}_size", f"signature AS {side}_signature")
+            outlines = self.nodes.selectExpr(
+                f"node AS {side}", f"size AS {side}_size", f"signature AS {side}_signature"
+            )
             offers = lookup_join(offers, outlines, [side])
         linked = self._verified(offers.where(self._may_link()).select("a", "b", "crowd"))
         return materialize(aggregate(linked, ["a"], "max_by(b, struct(crowd, b)) AS label").toDF("node", "label"))
@@ -155,7 +160,11 @@ class _PrefixJoin:
         postings = labelled.selectExpr("*", f"size - rank + {self.similarity.max_matches} > {least_overlap} AS indexed")
         per_label = aggregate(postings, ["token", "label"], "count(*) AS n", "count_if(indexed) AS n_indexed")
         lists = aggregate(
-            per_label, ["token"], "count(*) AS n_labels", "sum(n_indexed) AS n_indexed", "max(struct(n, n_indexed, label)) AS home"
+            per_label,
+            ["token"],
+            "count(*) AS n_labels",
+            "sum(n_indexed) AS n_indexed",
+            "max(struct(n, n_indexed, label)) AS home",
         ).where("n_labels > 1 AND n_indexed > 0")
         return lookup_join(postings, lists, ["token"]).selectExpr(
             *postings.columns,
@@ -181,7 +190,8 @@ class _PrefixJoin:
         verification = f"(size / {SHINGLES_PER_POSTING} + {POSTINGS_PER_PAIR})"
         allowed = {k: f"{self.p} * size > {self.q * (k - 1)}" for k in choices}
         costs = ", ".join(
-            f"IF({allowed[k]}, named_struct('cost', read_{k} * (1 + {verification} / {k}), 'k', {k}), NULL)" for k in choices
+            f"IF({allowed[k]}, named_struct('cost', read_{k} * (1 + {verification} / {k}), 'k', {k}), NULL)"
+            for k in choices
         )
         hopeless = " OR ".join(f"{allowed[k]} AND lists_{k} < {k}" for k in choices)
         return per_node.selectExpr("node", f"IF({hopeless}, NULL, array_min(array({costs})).k) AS n_required")
@@ -190,9 +200,15 @@ class _PrefixJoin:
         return f"{self.q} * (size - rank + {n_required} - 1) >= {self.p} * size"
 
     def _matches(self, planned: DataFrame) -> DataFrame:
-        """One row per pair and shared prefix shingle that leaves both sets enough shingles to link."""
+        """One row per pair and shared prefix shingle that leaves both sets enough shingles to link.
+
+        Probes at home read a list of the indexed visitors, and visitors one of all indexed postings. Probes are
+        dealt to the rows of a grid and the index to its columns, so that no tile has many of either.
+        """
         probes = planned.where(f"n_read > 0 AND {self._in_prefix('n_required')}").selectExpr("*", "at_home AS for_home")
-        index = planned.where("indexed").selectExpr("*", "explode(IF(at_home, array(false), array(false, true))) AS for_home")
+        index = planned.where("indexed").selectExpr(
+            "*", "explode(IF(at_home, array(false), array(false, true))) AS for_home"
+        )
         n_rows = f"ceil(IF(for_home, n_at_home, n_postings - n_at_home) / {TILE_POSTINGS})"
         n_columns = f"ceil(IF(for_home, n_indexed_visitors, n_indexed) / {TILE_POSTINGS})"
 
@@ -200,8 +216,9 @@ class _PrefixJoin:
             own = (f"{column} AS {name}_{column}" for column in ("size", "rank", "label", "signature"))
             return postings.selectExpr("token", "for_home", f"node AS {name}", *own, *more)
 
-        a = side(probes, "a", "n_required", f"pmod(hash(node), {n_rows}) AS row", f"explode(sequence(0, {n_columns} - 1)) AS column")
-        b = side(index, "b", f"explode(sequence(0, {n_rows} - 1)) AS row", f"pmod(hash(node), {n_columns}) AS column")
+        every_row, every_column = (f"explode(sequence(0, {n} - 1))" for n in (n_rows, n_columns))
+        a = side(probes, "a", "n_required", f"pmod(hash(node), {n_rows}) AS row", f"{every_column} AS column")
+        b = side(index, "b", f"{every_row} AS row", f"pmod(hash(node), {n_columns}) AS column")
         room = "least(a_size - a_rank, b_size - b_rank) + n_required - 1"
         return never_broadcast(a).join(b, ["token", "for_home", "row", "column"]).where(
             "a_label != b_label AND (b_size < a_size OR b_size = a_size AND b < a)"
@@ -222,8 +239,9 @@ class _PrefixJoin:
         """The pairs that link, with their ``jaccard``. Whole sets are built only for the nodes in a pair."""
         pairs = materialize(pairs)
         needed = pairs.selectExpr("explode(array(a, b)) AS node").distinct()
-        owners = materialize(self.nodes.select("node", "doc").join(needed, "node"))
-        sets = materialize(with_shingles(self.texts.join(owners, "doc").select("node", "text"), self.similarity.shingle_words))
+        owners, n_owners = materialize_measured(self.nodes.select("node", "doc").join(needed, "node"), "count(*)")
+        texts = pruned(self.texts, owners, n_owners, "doc").dropDuplicates(["doc"]).join(owners, "doc")
+        sets = materialize(with_shingles(texts.select("node", "text"), self.similarity.shingle_words))
         joined = pairs
         for side in ("a", "b"):
             own = sets.selectExpr(f"node AS {side}", f"shingles AS {side}_set", f"size(shingles) AS {side}_size")
