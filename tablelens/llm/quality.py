@@ -144,13 +144,21 @@ def _n_matches(pattern: str) -> str:
 
 
 def _n_repeat_words(word_array: str) -> str:
-    """How many words lie in a window that occurs twice. Only texts that have such a window are sorted."""
-    windows = f"transform(sequence(1, size(w) - {REPEAT_WINDOW - 1}), i -> concat_ws(' ', slice(w, i, {REPEAT_WINDOW})))"
-    ordered = "sort_array(transform(windows, (phrase, start) -> named_struct('phrase', phrase, 'start', start)))"
-    repeats = "filter(ordered, (x, k) -> x.phrase IN (get(ordered, k - 1).phrase, get(ordered, k + 1).phrase))"
-    covered = total_length(covered_spans(f"sort_array({let('ordered', ordered, repeats)}.start)", REPEAT_WINDOW))
-    counted = let("windows", windows, f"IF(size(array_distinct(windows)) = size(windows), 0L, {covered})")
-    return let("w", word_array, f"IF(size(w) > {REPEAT_WINDOW}, {counted}, 0L)")
+    """How many words lie in a window that occurs twice. Only windows whose hashes repeat are compared as text."""
+    window = f"slice(w, start + 1, {REPEAT_WINDOW})"
+    starts = f"sequence(0, size(w) - {REPEAT_WINDOW})"
+    repeats = _with_twin(_with_twin(starts, "hashes[start]"), f"concat_ws(' ', {window})")
+    covered = total_length(covered_spans(f"sort_array({repeats})", REPEAT_WINDOW))
+    counted = f"IF(size(array_distinct(hashes)) = size(hashes), 0L, {covered})"
+    hashed = let("hashes", f"transform({starts}, start -> xxhash64({window}))", counted)
+    return let("w", word_array, f"IF(size(w) > {REPEAT_WINDOW}, {hashed}, 0L)")
+
+
+def _with_twin(starts: str, key: str) -> str:
+    """Those of some starts whose key, an expression of ``start``, another one has too."""
+    ordered = f"sort_array(transform({starts}, start -> named_struct('key', {key}, 'start', start)))"
+    twins = "filter(ordered, (x, k) -> x.key = get(ordered, k - 1).key OR x.key = get(ordered, k + 1).key)"
+    return f"{let('ordered', ordered, twins)}.start"
 
 
 def thresholds(counts: DataFrame, policy: Policy) -> DataFrame:
