@@ -35,7 +35,7 @@ MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_non_letters")
 
-# Points at which a sketch keeps the rank error below 1 / SKETCH_ACCURACY.
+# A sketch errs by at most one in so many of its group's ranks.
 SKETCH_ACCURACY = 2000
 
 
@@ -58,7 +58,6 @@ RULES = (
     Rule("upper_case", "n_upper / word_chars", 0.06),
     Rule("non_letters", "n_non_letters / word_chars", 0.08),
     Rule("repeated_lines", "n_dup_lines / n_lines", 0.12),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.045),
 )
 
 
@@ -68,13 +67,15 @@ class Policy:
 
     Fences lie ``fence`` interquartile ranges beyond the quartiles. A group with fewer than ``min_docs``
     documents that pass the base rules borrows the quartiles of the next wider one, found by dropping
-    columns from the end of ``group_by``, down to the whole corpus.
+    columns from the end of ``group_by``, down to the whole corpus. The ratios of a text with fewer than
+    ``steady_words`` words vary more by chance, so its fences are wider, by the square root of the shortfall.
     """
 
     group_by: Sequence[str] = ("lang", "source")
     rules: Sequence[Rule] = RULES
     fence: float = 4.0
     min_docs: int = 30
+    steady_words: int = 40
 
 
 def assess(docs: DataFrame, policy: Policy = Policy(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,10 +103,7 @@ def keep_good(docs: DataFrame, policy: Policy = Policy(), id_col: str = "doc_id"
 def _verdicts(docs: DataFrame, policy: Policy, id_col: str, text_col: str) -> DataFrame:
     counts = materialize(_counts(docs, policy.group_by, id_col, text_col))
     fences, n_groups = materialize_measured(thresholds(counts, policy), "count(*)")
-    failed = ", ".join(
-        f"IF(IF(base_failed, NULL, {r.signal}) NOT BETWEEN {r.name}.low AND {r.name}.high, '{r.name}', NULL)"
-        for r in policy.rules
-    )
+    failed = ", ".join(f"IF({_is_beyond(rule, policy)}, {literal(rule.name)}, NULL)" for rule in policy.rules)
     return (
         lookup_join(counts, broadcast_if_small(fences, n_groups), ["group"], "left")
         .selectExpr("*", f"array_compact(array({failed})) AS failed_rules")
@@ -113,6 +111,12 @@ def _verdicts(docs: DataFrame, policy: Policy, id_col: str, text_col: str) -> Da
     )
 
 
+def _is_beyond(rule: Rule, policy: Policy) -> str:
+    reach = f"{rule.name}.reach * sqrt(greatest(try_divide({policy.steady_words}, n_words), 1))"
+    signal = f"IF(base_failed, NULL, {rule.signal})"
+    return f"{signal} NOT BETWEEN {rule.name}.low - {reach} AND {rule.name}.high + {reach}"
+
+
 def _counts(docs: DataFrame, group_by: Sequence[str], id_col: str, text_col: str) -> DataFrame:
     """``(id, doc, group, COUNTS, base_failed)``; a group is an array, in which nulls equal each other."""
     group = ", ".join(f"string({identifier(name)})" for name in group_by)
@@ -162,7 +166,7 @@ def _with_twin(starts: str, key: str) -> str:
 
 
 def thresholds(counts: DataFrame, policy: Policy) -> DataFrame:
-    """One row per ``group`` with a struct ``(low, high)`` for each rule, from documents that pass the base rules."""
+    """Per ``group`` and rule, the quartiles ``low`` and ``high`` and how far the fences ``reach`` beyond them."""
     scopes = f"transform(sequence(0, {len(policy.group_by)}), depth -> slice(group, 1, depth))"
     sketched = aggregate(
         counts.where("NOT base_failed").selectExpr("*", f"explode({scopes}) AS scope"),
@@ -181,5 +185,5 @@ def thresholds(counts: DataFrame, policy: Policy) -> DataFrame:
 
 def _fences(rule: Rule, fence: float) -> str:
     reach = f"{fence}D * greatest({rule.name}[1] - {rule.name}[0], {rule.min_spread}D)"
-    low = f"{rule.name}[0] - {reach}" if rule.two_sided else "double('-inf')"
-    return f"named_struct('low', {low}, 'high', {rule.name}[1] + {reach})"
+    low = f"{rule.name}[0]" if rule.two_sided else "double('-inf')"
+    return f"named_struct('low', {low}, 'high', {rule.name}[1], 'reach', {reach})"

@@ -57,6 +57,15 @@ def test_each_source_has_its_own_thresholds_and_a_small_one_borrows(spark):
     assert bag(quality.keep_good(docs)) == bag(docs.where("doc_id < 300"))
 
 
+def test_the_same_ratio_passes_in_a_short_text_and_a_tie_passes(spark):
+    def tagged(doc_id: int, n_words: int, n_tags: int) -> tuple:
+        return doc_id, "#" * n_tags + prose(n_words, doc_id)
+
+    policy = quality.Policy(rules=[quality.Rule("symbols", "n_symbols / n_words", 1 / 32)])
+    rows = [*(tagged(n, 50, 0) for n in range(30)), tagged(30, 10, 2), tagged(31, 100, 20), tagged(32, 80, 10)]
+    assert bag(quality.assess(corpus(spark, rows), policy).where("NOT kept").select("doc_id")) == bag([(31,)])
+
+
 def test_empty_table(spark):
     assert quality.assess(corpus(spark, [])).count() == 0
 
