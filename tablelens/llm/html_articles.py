@@ -8,6 +8,7 @@ from tablelens.llm.html_blocks import CONTAINERS, Block, Element, Page
 
 # Elements, and words in classes, ids and ARIA roles, with which pages mark their article or what surrounds it.
 ARTICLE_MARKS = frozenset("article entry main post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
@@ -15,6 +16,8 @@ FURNITURE_WORDS = frozenset(
     " popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
 NAME_WORD = re.compile(r"[A-Z]?[a-z][a-z0-9]*|[A-Z0-9]+[a-z0-9]*")
+# A name such as "has-sidebar" says what stands beside an element, not what it is.
+MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\w+")
 
 # Shares of an element's prose. A child leads to the article if it has the first, or the second and a landmark.
 # Without a landmark, the search ends at an element that has the third in paragraphs of its own.
@@ -93,30 +96,45 @@ def _furniture(page: Page) -> set[Element]:
     """The elements that a page itself marks as no part of its article, with all that they hold."""
     root, *elements = page.elements
     n_plain = _subtree_sums(page, ((block.element, block.n_plain) for block in page.blocks))
-    n_chars = _subtree_sums(page, ((block.element, len(block.text)) for block in page.blocks))
     landmarks = _subtree_sums(page, ((element, 1) for element in elements if element.tag in ("h1", "main")))
-    furniture, in_article, in_article_head = set(), set(), set()
+    furniture, in_article, in_article_head = _menus(page) - set(+landmarks), set(), set()
     for element in elements:
         tag, parent = element.tag, element.parent
-        words = {word.lower() for word in NAME_WORD.findall(element.names)}
+        words = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", element.names))}
         marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
         if parent in in_article or not ARTICLE_MARKS.isdisjoint({tag, *words}):
             in_article.add(element)
         if parent in in_article_head or (marks == {"header"} and element in in_article and parent not in furniture):
             in_article_head.add(element)
 
-        if landmarks[element]:
-            # A wrapper such as <div class="with-sidebar">, or a page-wide <form>, holds the article itself.
-            is_marked = marks and tag not in ARTICLE_MARKS and 2 * n_plain[element] <= n_plain[root]
-        else:
-            is_menu = element.n_links > 1 and n_plain[element] < MENU_PLAIN_SHARE * n_chars[element]
-            is_marked = marks or (is_menu and tag != "p")
+        # A wrapper such as <div class="sidebar-layout">, or a page-wide <form>, holds the article itself.
+        is_wrapper = landmarks[element] and (tag in ARTICLE_MARKS or 2 * n_plain[element] > n_plain[root])
+        is_page_form = tag == "form" and element.children and root.children == [element]
+        is_marked = marks and not is_wrapper and not is_page_form
         is_headline = tag == "h1" and element in in_article_head
         if (parent in furniture or element.is_hidden or is_marked) and not is_headline:
             furniture.add(element)
     return furniture
 
 
+def _menus(page: Page) -> set[Element]:
+    """The elements that are little but links, and their headings. A menu does not count against what holds it."""
+    menus, n_links, n_plain, n_chars = set(), Counter(), Counter(), Counter()
+    for block in page.blocks:
+        if block.element.tag not in HEADINGS:
+            n_plain[block.element] += block.n_plain
+            n_chars[block.element] += len(block.text)
+    for element in reversed(page.elements[1:]):
+        n_links[element] += element.n_links
+        is_linked = n_links[element] > 1 and n_plain[element] < MENU_PLAIN_SHARE * n_chars[element]
+        if (is_linked and element.tag != "p") or not (n_chars[element] or menus.isdisjoint(element.children)):
+            menus.add(element)
+        else:
+            for counts in (n_links, n_plain, n_chars):
+                counts[element.parent] += counts[element]
+    return menus
+
+
 def _headlines(blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block.element.tag == "h1"]
 

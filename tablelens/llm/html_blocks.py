@@ -49,7 +49,8 @@ LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 class Element:
     """A block element. Its ``role`` hashes its path from the root, and is the same on pages of one template.
 
-    ``names`` are its classes, id and ARIA role. ``start`` and ``end`` number the page's tokens.
+    ``names`` are its classes, id and ARIA role. ``start`` and ``end`` number the page's tokens, and
+    ``n_links`` counts the links that lie in none of its children.
     """
 
     tag: str
@@ -134,8 +135,6 @@ class Page:
         closed.end = self._next_token()
         self._n_open[closed.tag] -= 1
         self._in_link = self._in_link and not closed.n_links
-        if self._open:
-            self._open.n_links += closed.n_links
 
     def _next_token(self) -> int:
         self._n_tokens += 1

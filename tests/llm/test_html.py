@@ -6,6 +6,7 @@ from html import unescape
 import pytest
 
 from tablelens.llm import jobs
+from tablelens.llm.html_articles import article_text
 from tablelens.llm.html_blocks import Page
 from tablelens.llm.html_templates import deduce_templates, extract_main_text
 from tests.llm.support import prose, with_clashes
@@ -70,6 +71,20 @@ def test_blocks(html, blocks):
     assert [block.text for block in Page(html).blocks] == blocks
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div class=with-sidebar><div>{MENU * 9}</div><div><p>Short.</div></div>", "Short."),
+        (f"<form><div>{MENU}</div><div><p>All in a form.</div></form>", "All in a form."),
+        ("<article><p>Text<div><h3>More</h3><ul><li><a href=a>one</a><li><a href=b>two</a></ul></div>", "Text"),
+        ("<article><h2>T</h2><ul><li>a</ul><table><td>b</table><p><a href=c>c</a> <a href=d>d</a>", "T\na\nb\nc d"),
+        ("<div hidden>no</div><p style='display: none'>no<p>yes", "yes"),
+    ],
+)
+def test_article_without_a_template(html, text):
+    assert article_text(Page(html.replace(" | ", " ")), (), {}) == text
+
+
 def test_articles_of_several_layouts(spark):
     pages, expected = site_pages(12)
     assert dict(extract_main_text(frame_of(spark, pages, PAGES)).select("page_id", "text").collect()) == dict(expected)
