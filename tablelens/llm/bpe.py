@@ -81,7 +81,7 @@ def _description(spark: SparkSession, path: str) -> Broadcast:
     else:
         with open(path, encoding="utf-8") as file:
             content = file.read()
-    _encoder(content)
+    _check_supported(json.loads(content))
     return spark.sparkContext.broadcast(content)
 
 
