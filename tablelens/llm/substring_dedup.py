@@ -28,12 +28,13 @@ from tablelens.llm.corpus import (
     document_key,
     text_of,
     total_length,
-    with_facts,
+    with_rare_facts,
     without_spans,
 )
 from tablelens.llm.hashing import run_starts, window_hashes, word_hashes
-from tablelens.relational import aggregate
-from tablelens.sources.workspace import eager_shuffle_cleanup, keeps_only_result, materialize
+from tablelens.operators.bloom import pruned
+from tablelens.relational import aggregate, never_broadcast
+from tablelens.sources.workspace import eager_shuffle_cleanup, keeps_only_result, materialize_measured
 
 TEXT_BYTES_PER_BUCKET = 6 << 20
 
@@ -61,16 +62,16 @@ def remove_repeated_passages(
     text = identifier(text_col)
     indent = f"regexp_extract({text}, {literal(f'^[{SPACE}]*')}, 0)"
     spaced_words = f"regexp_extract_all({text}, {literal(f'{WORD}[{SPACE}]*')}, 0)"
-    return with_facts(
-        docs,
-        document_key(id_col, text_col),
-        spans,
-        lambda found: {
-            text_col: f"IF({found} IS NULL, {text}, concat_ws('', {indent}, {without_spans(spaced_words, f'{found}.spans')}))",
+
+    def outputs(found: str) -> dict[str, str]:
+        kept = without_spans(spaced_words, f"{found}.spans")
+        return {
+            text_col: f"IF({found} IS NULL, {text}, concat_ws('', {indent}, {kept}))",
             "n_removed": total_length(f"{found}.spans"),
             "removed_spans": f"coalesce({found}.spans, array())",
-        },
-    )
+        }
+
+    return with_rare_facts(docs, document_key(id_col, text_col), spans, outputs)
 
 
 @keeps_only_result
@@ -85,8 +86,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     block = (window + 1) // 2
 
     # A false hit only costs an extension, so short keys are enough for the probes.
-    anchors = materialize(_repeats(texts, partial(_probe, block, n_buckets), np.uint32))
-    hit = texts.join(anchors, ["id", "variant"])
+    anchors, n_hit = materialize_measured(_repeats(texts, partial(_probe, block, n_buckets), np.uint32), "count(*)")
+    hit = pruned(texts, anchors, n_hit, "variant").join(never_broadcast(anchors), ["id", "variant"])
     windows = _repeats(hit, partial(_extend, block, window, n_buckets), np.uint64)
     return windows.selectExpr("struct(id, variant) AS doc", f"{covered_spans('starts', window)} AS spans")
 
