@@ -20,12 +20,12 @@ from itertools import accumulate
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tablelens.llm.batches import map_rows
 from tablelens.llm.hashing import MULTIPLIERS
 from tablelens.llm.semi_markov import FEATURE_BITS, Candidates, Example, SemiMarkovCrf
+from tablelens.relational import bounded_sample
 
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLEAN>>"
 MAX_SPAN_TOKENS = 14
@@ -95,7 +95,7 @@ def train_tagger(
     fields = "n_tokens: INT, starts: BINARY, ends: BINARY, features: BINARY, labels: BINARY"
     cut = partial(_examples, kinds, max_sequence_tokens)
     sequences = map_rows(labelled.select("text", "spans"), ["text", "spans"], cut, f"examples ARRAY<STRUCT<{fields}>>")
-    sample = sequences.selectExpr("inline(examples)").orderBy(F.xxhash64("features", "labels")).limit(max_sequences)
+    sample = bounded_sample(sequences.selectExpr("inline(examples)"), max_sequences, "features", "labels")
     examples = []
     for n_tokens, *packed in sample.collect() if kinds else ():
         starts, ends, features, labels = (np.frombuffer(numbers, np.int32) for numbers in packed)
