@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from tablelens.functions.sql import identifier, literal
 from tablelens.llm.batches import map_rows
 from tablelens.llm.corpus import text_of
+from tablelens.relational import aggregate, bounded_sample
 from tablelens.sources.files import scratch_folder
-from tablelens.sources.workspace import shared_folder, write_measured
+from tablelens.sources.workspace import materialize, shared_folder, temporary_tables, write_measured
 
 MIN_WORD_LETTERS = 4
 MAX_WORD_LETTERS = 16
@@ -76,8 +77,13 @@ def common_words(docs: DataFrame, n_words: int = 50_000, text_col: str = "text")
     """A dictionary in the corpus's own languages: its ``n_words`` most frequent words, counted over all texts."""
     word = rf"(?<![a-z0-9])[a-z]{{{MIN_WORD_LETTERS},{MAX_WORD_LETTERS}}}+(?![a-z0-9])"
     words = docs.selectExpr(f"explode(regexp_extract_all(lower({text_of(text_col)}), {literal(word)}, 0)) AS word")
-    counted = words.groupBy("word").count().where("count > 1")
-    return frozenset(row.word for row in counted.orderBy(F.desc("count"), "word").limit(n_words).collect())
+    with temporary_tables(docs.sparkSession):
+        counted = materialize(aggregate(words, ["word"], "count(*) AS n").where("n > 1"))
+        # The cutoff comes from a histogram of the counts, so that tasks do not each send their own best words.
+        n_above = "sum(count) OVER (ORDER BY n DESC) - count AS n_above"
+        levels = counted.groupBy("n").count().selectExpr("n", n_above).where(f"n_above < {n_words}")
+        frequent = counted.where(f"n >= {levels.agg(F.min('n')).first()[0] or 0}")
+        return frozenset(row.word for row in frequent.orderBy(F.desc("n"), "word").limit(n_words).collect())
 
 
 def train_model(
@@ -91,7 +97,7 @@ def train_model(
     spark = findings.sparkSession
     words = spark.sparkContext.broadcast(frozenset((*dictionary, *SECRET_WORDS, *HARMLESS_WORDS, *STAND_IN_WORDS)))
     usable = findings.where("is_secret IS NOT NULL AND 0 <= start AND start < end AND end <= length(text)")
-    sample = usable.orderBy(F.xxhash64("text", "path", "start")).limit(max_findings)
+    sample = bounded_sample(usable, max_findings, "text", "path", "start")
     described = map_rows(
         sample.selectExpr("text", "path", "start", "end", "double(is_secret) AS label"),
         ["text", "path", "start", "end"],
