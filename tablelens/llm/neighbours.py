@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablelens.functions.sql import identifier
 from tablelens.llm.batches import Batches, map_batches, map_rows
-from tablelens.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, bounded_sample, lookup_join
 from tablelens.sources.workspace import keeps_only_result, materialize, materialize_measured
 
 ENTRIES_PER_CELL = 16
@@ -41,7 +41,7 @@ class Search:
     """Find ``k`` neighbours per query, and about ``recall`` of the true ones.
 
     Codebooks are fitted on at most ``max_training_rows`` rows, and the budget of entries is measured on
-    at most ``max_calibration_queries`` queries against all rows. Both are chosen by the hash of their ids.
+    at most ``max_calibration_queries`` queries against all rows. Both are chosen by hash.
     """
 
     k: int = 10
@@ -72,10 +72,11 @@ def nearest_neighbours(
     fitting = f"size(vector) = {common.width}"
     index = MultiIndex.build(vectors.where(fitting), common.n, search.max_training_rows)
     asked = usable_vectors(queries, id_col, vector_col).where(fitting)
-    asked = materialize(aggregate(asked, ["id"], "min(vector) AS vector"))
+    asked, n_queries = materialize_measured(aggregate(asked, ["id"], "min(vector) AS vector"), "count(*)")
     # Indexed rows fill up the calibration when there are too few queries to measure a recall on.
-    trial = asked.selectExpr("*", "0 AS turn").union(index.entries.selectExpr("id", "vector", "1 AS turn"))
-    trial = trial.orderBy("turn", F.xxhash64("id")).limit(search.max_calibration_queries)
+    n_fillers = max(search.max_calibration_queries - n_queries, 0)
+    fillers = bounded_sample(index.entries.select("id", "vector"), n_fillers, "id")
+    trial = bounded_sample(asked, search.max_calibration_queries, "id").union(fillers)
     budget = index.budget_for(aggregate(trial, ["id"], "min(vector) AS vector"), search.k, search.recall)
     return index.search(asked, search.k, budget)
 
@@ -166,8 +167,9 @@ class MultiIndex:
     @classmethod
     def build(cls, vectors: DataFrame, n_rows: int, max_training_rows: int = Search.max_training_rows) -> "MultiIndex":
         """Index ``n_rows`` usable vectors of one length."""
-        sample = vectors.orderBy(F.xxhash64("id")).limit(max_training_rows).toArrow()["vector"].combine_chunks()
-        codebooks = Codebooks.fit(_matrix(sample), min(math.isqrt(n_rows // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS))
+        sample = bounded_sample(vectors, max_training_rows, "id", "vector").toArrow()["vector"]
+        n_centroids = min(math.isqrt(n_rows // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
+        codebooks = Codebooks.fit(_matrix(sample.combine_chunks()), n_centroids)
         schema = vectors.selectExpr("id", "vector", "0L AS cell").schema
         placed = materialize(map_batches(vectors, partial(_with_cells, codebooks), schema))
 
