@@ -1,12 +1,13 @@
 """Functional dependencies and keys against trying every set of columns."""
 
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations
 
 import pytest
 
 from tablelens.operators import dependencies
+from tablelens.plans.inputs import export_tables
 from tablelens.sources.text_tables import Header, TextTables
 from tests.support import bag, frame_of
 
@@ -26,43 +27,55 @@ def made_up_tables() -> dict[str, list[list]]:
 
 
 def minimal_sets(columns: Sequence[int], is_enough: Callable[[tuple], bool]) -> list[tuple]:
-    enough = [chosen for size in range(len(columns) + 1) for chosen in combinations(columns, size) if is_enough(chosen)]
-    return [chosen for chosen in enough if not any(set(other) < set(chosen) for other in enough)]
+    found = []
+    for chosen in (chosen for size in range(len(columns) + 1) for chosen in combinations(columns, size)):
+        if not any(set(other) < set(chosen) for other in found) and is_enough(chosen):
+            found.append(chosen)
+    return found
 
 
 def n_distinct(rows: list[list], columns: Sequence[int]) -> int:
     return len({tuple(row[column] for column in columns) for row in rows})
 
 
-@pytest.fixture(scope="module")
-def tables(spark) -> tuple[TextTables, dict[str, list[list]]]:
+def records_by_table(tables: TextTables) -> Iterator[tuple[Header, range, list[list]]]:
+    records = tables.records.select("table_no", "fields").collect()
+    for table_no, header in enumerate(tables.headers):
+        padded = (fields + [None] * len(header.columns) for number, fields in records if number == table_no)
+        if rows := [[value or None for value in fields] for fields in padded]:
+            yield header, range(len(header.columns)), rows
+
+
+def names_of(header: Header, columns: Sequence[int]) -> str:
+    return ", ".join(header.columns[column] for column in columns)
+
+
+@pytest.fixture(scope="module", params=["made_up", "export"])
+def tables(request, spark, sample_dir) -> TextTables:
+    if request.param == "export":
+        return export_tables(spark, sample_dir)
     made = made_up_tables()
     records = [(table_no, row) for table_no, rows in enumerate(made.values()) for row in rows]
     frame = frame_of(spark, records, "table_no INT, fields ARRAY<STRING>")
-    padded = {
-        name: [[value or None for value in row + [None] * 6] for row in rows] for name, rows in made.items() if rows
-    }
-    return TextTables([Header(name, list(NAMES)) for name in made], frame, empty_is_null=True), padded
+    return TextTables([Header(name, list(NAMES)) for name in made], frame, empty_is_null=True)
 
 
 def test_functional_dependencies(tables):
     expected = []
-    for name, rows in tables[1].items():
-        for target in range(6):
-            others = [column for column in range(6) if column != target]
-            for chosen in minimal_sets(
-                others, lambda some: n_distinct(rows, some) == n_distinct(rows, (*some, target))
-            ):
-                determines_all = n_distinct(rows, chosen) == n_distinct(rows, range(6))
-                expected.append((name, ", ".join(NAMES[n] for n in chosen), NAMES[target], len(chosen), determines_all))
-    assert bag(dependencies.functional_dependencies(tables[0])) == bag(expected)
+    for header, columns, rows in records_by_table(tables):
+        for target in columns:
+            others = [column for column in columns if column != target]
+            for chosen in minimal_sets(others, lambda by: n_distinct(rows, by) == n_distinct(rows, (*by, target))):
+                is_key = n_distinct(rows, chosen) == n_distinct(rows, columns)
+                expected.append((header.table, names_of(header, chosen), header.columns[target], len(chosen), is_key))
+    assert bag(dependencies.functional_dependencies(tables)) == bag(expected)
 
 
 def test_minimal_keys_also_when_a_pass_refutes_more_than_is_taken(tables, monkeypatch):
     monkeypatch.setattr(dependencies, "REFUTATIONS_PER_PASS", 25)
     expected = []
-    for name, rows in tables[1].items():
-        complete = [column for column in range(6) if all(row[column] for row in rows)]
-        keys = minimal_sets(complete, lambda some: some and n_distinct(rows, some) == n_distinct(rows, range(6)))
-        expected += [(name, ", ".join(NAMES[n] for n in key), len(key)) for key in keys]
-    assert bag(dependencies.minimal_keys(tables[0])) == bag(expected)
+    for header, columns, rows in records_by_table(tables):
+        complete = [column for column in columns if all(row[column] for row in rows)]
+        keys = minimal_sets(complete, lambda some: some and n_distinct(rows, some) == n_distinct(rows, columns))
+        expected += [(header.table, names_of(header, key), len(key)) for key in keys]
+    assert bag(dependencies.minimal_keys(tables)) == bag(expected)
