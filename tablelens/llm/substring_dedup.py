@@ -6,9 +6,12 @@ anywhere else is an anchor; only a window around an anchor can be a repeat. Anch
 both directions to full windows, and the windows that match chain into maximal repeats. Matching is by
 grouping and never pair by pair, so a passage with a million copies costs no more than its words.
 
-Both steps ask which fingerprints occur twice. Fingerprints travel packed into one row per batch and
-bucket, and a batch sends each only once, which spreads hot passages. Buckets grow in number with the
-corpus and not in size, so a window is mistaken for another with a chance of about 2**-44 at any scale.
+Both steps ask which fingerprints occur twice. Fingerprints travel packed into rows by bucket. Buckets grow
+in number with the corpus, so a window is mistaken for another with a chance of about 2**-44 at any scale.
+
+A fingerprint that repeats where it is made goes to its bucket only once. Its places are settled there and
+then and are dealt out by document, so those of a hot passage never meet. Which places are settled does not
+depend on the order in which rows arrive, so a task that is run again sends each to the same bucket.
 """
 
 from collections.abc import Callable
@@ -40,7 +43,7 @@ TEXT_BYTES_PER_BUCKET = 6 << 20
 
 # Where a run of words starts: the document's key and the number of the word.
 PLACE = np.dtype([("id", "<i8"), ("variant", "<i8"), ("start", "<i4")])
-# A batch's distinct keys for one bucket, the places of the first of them, and places known to repeat.
+# Distinct keys for one bucket, with their places if they ask whether they repeat; or places known to repeat.
 PARCEL = "bucket INT, keys BINARY, places BINARY, settled BINARY"
 
 
@@ -88,7 +91,8 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     # A false hit only costs an extension, so short keys are enough for the probes.
     anchors, n_hit = materialize_measured(_repeats(texts, partial(_probe, block, n_buckets), np.uint32), "count(*)")
     hit = pruned(texts, anchors, n_hit, "variant").join(never_broadcast(anchors), ["id", "variant"])
-    windows = _repeats(hit, partial(_extend, block, window, n_buckets), np.uint64)
+    ordered = hit.sortWithinPartitions("id", "variant")
+    windows = _repeats(ordered, partial(_extend, block, window, n_buckets), np.uint64)
     return windows.selectExpr("struct(id, variant) AS doc", f"{covered_spans('starts', window)} AS spans")
 
 
@@ -133,12 +137,23 @@ class _Words:
 
 
 def _probe(block: int, n_buckets: int, batches: Batches) -> Batches:
-    """Parcels with the key of every rolling run of ``block`` words, and the places of the aligned ones."""
+    """Parcels with the key of every rolling run of ``block`` words, and the places of the aligned ones.
+
+    The aligned ones are few, and are held until the task has read all its rows.
+    """
+    index = []
     for words in map(_Words, batches):
         starts = np.flatnonzero(words.remaining >= block)
         keys = window_hashes(words.hashes, block)[starts]
         is_indexed = words.position[starts] % block == 0
-        yield _parcels(words, starts, keys, (keys >> np.uint64(32)) % np.uint64(n_buckets), is_indexed, np.uint32)
+        index.append((keys[is_indexed], words.places(starts[is_indexed])))
+        probes = np.sort(keys[~is_indexed])
+        probes = probes[run_starts(probes)]
+        yield _parcels(probes >> np.uint64(32), n_buckets, keys=probes.astype(np.uint32))
+    if index:
+        keys, places = map(np.concatenate, zip(*index))
+        index.clear()
+        yield from _questions(keys, keys >> np.uint64(32), places, n_buckets, np.uint32)
 
 
 def _extend(block: int, window: int, n_buckets: int, batches: Batches) -> Batches:
@@ -151,39 +166,28 @@ def _extend(block: int, window: int, n_buckets: int, batches: Batches) -> Batche
             reached[anchors[words.position[anchors] >= back] - back] = True
         starts = np.flatnonzero(reached & (words.remaining >= window))
         keys, routes = (window_hashes(words.hashes, window, lane)[starts] for lane in (0, 1))
-        yield _parcels(words, starts, keys, routes % np.uint64(n_buckets), np.ones(len(starts), bool), np.uint64)
+        yield from _questions(keys, routes, words.places(starts), n_buckets, np.uint64)
 
 
-def _parcels(
-    words: _Words, starts: np.ndarray, keys: np.ndarray, buckets: np.ndarray, is_asking: np.ndarray, key_type: type
-) -> pa.RecordBatch:
-    """Pack keys by bucket. A key that repeats within the batch is sent once, and its places are settled."""
+def _questions(keys: np.ndarray, routes: np.ndarray, places: np.ndarray, n_buckets: int, key_type: type) -> Batches:
+    """Parcels that ask about the keys that are alone here. Any other is sent once, and its places are settled."""
     by_key = np.argsort(keys)
     opens = run_starts(keys[by_key])
-    is_sent, is_alone = np.empty_like(opens), np.empty_like(opens)
-    is_sent[by_key], is_alone[by_key] = opens, opens & np.roll(opens, -1)
-    is_open = is_asking & is_alone
+    is_first, is_alone = np.empty_like(opens), np.empty_like(opens)
+    is_first[by_key], is_alone[by_key] = opens, opens & np.roll(opens, -1)
+    is_witness, settled = is_first & ~is_alone, places[~is_alone]
+    yield _parcels(routes[is_alone], n_buckets, keys=keys[is_alone].astype(key_type), places=places[is_alone])
+    yield _parcels(routes[is_witness], n_buckets, keys=keys[is_witness].astype(key_type))
+    yield _parcels(settled["variant"].astype(np.uint64), n_buckets, settled=settled)
 
+
+def _parcels(routes: np.ndarray, n_buckets: int, **contents: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each bucket that a route leads to, with its share of the contents."""
+    buckets = (routes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
     by_bucket = np.argsort(buckets, kind="stable")
-    used = buckets[by_bucket][run_starts(buckets[by_bucket])]
-
-    def packed(chosen: np.ndarray, content: Callable[[np.ndarray], np.ndarray]) -> list[bytes]:
-        members = by_bucket[chosen[by_bucket]]
-        ends = np.searchsorted(buckets[members], used, "right")
-        return [part.tobytes() for part in np.split(content(members), ends)[:-1]]
-
-    def keys_of(members: np.ndarray) -> np.ndarray:
-        return keys[members].astype(key_type)
-
-    def places_of(members: np.ndarray) -> np.ndarray:
-        return words.places(starts[members])
-
-    sent = [asking + silent for asking, silent in zip(packed(is_open, keys_of), packed(is_sent & ~is_open, keys_of))]
-    return pa.record_batch(
-        {
-            "bucket": used.astype(np.int32),
-            "keys": pa.array(sent, pa.binary()),
-            "places": pa.array(packed(is_open, places_of), pa.binary()),
-            "settled": pa.array(packed(is_asking & ~is_alone, places_of), pa.binary()),
-        }
-    )
+    firsts = np.flatnonzero(run_starts(buckets[by_bucket]))
+    packed = dict.fromkeys(("keys", "places", "settled"), [b""] * len(firsts))
+    for name, content in contents.items():
+        packed[name] = [part.tobytes() for part in np.split(content[by_bucket], firsts)[1:]]
+    columns = {name: pa.array(parts, pa.binary()) for name, parts in packed.items()}
+    return pa.record_batch({"bucket": buckets[by_bucket[firsts]].astype(np.int32), **columns})

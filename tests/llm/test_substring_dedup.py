@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablelens.llm import jobs, jobs_sql
-from tablelens.llm.substring_dedup import remove_repeated_passages
+from tablelens.llm.substring_dedup import PLACE, _probe, remove_repeated_passages
 from tests.llm.support import corpus, made_up_words, prose, with_clashes, words_of
-from tests.support import bag, sql
+from tests.support import bag, settings, sql
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -62,6 +64,29 @@ def test_few_distinct_words_and_a_long_text(spark, window):
     assert outcome(spark, rows, window) == bag(brute_force(rows, window))
 
 
+def test_repeats_within_and_across_small_batches(spark):
+    rows = [(n, f"{prose(n % 7, n)} {prose(12, n % 3 and n // 2)} {prose(9, -n)}") for n in range(90)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        assert outcome(spark, rows, 10) == bag(brute_force(rows, 10))
+
+
+def test_the_places_of_a_hot_passage_are_spread_alike_in_any_order_of_rows():
+    rows = [{"id": n, "variant": n - 200, "text": f"a b c d e f {prose(3, n // 2)}".encode()} for n in range(400)]
+
+    def sent(rows: list[dict]) -> Counter:
+        batches = (pa.RecordBatch.from_pylist(rows[at : at + 25]) for at in range(0, len(rows), 25))
+        return Counter(
+            (parcel["bucket"], place)
+            for parcels in _probe(3, 16, batches)
+            for parcel in parcels.to_pylist()
+            for place in np.frombuffer(parcel["places"] + parcel["settled"], PLACE).tolist()
+        )
+
+    loads = Counter(bucket for bucket, _ in sent(rows))
+    assert loads.total() == 1200 and max(loads.values()) < 100
+    assert sent(random.Random(0).sample(rows, len(rows))) == sent(rows)
+
+
 def test_job(spark, sample_dir):
     expected = sql(sample_dir, jobs_sql.REPEATED_PASSAGE_REMOVAL)
     assert bag(jobs.repeated_passage_removal(spark, sample_dir)) == bag(expected)
