@@ -7,6 +7,7 @@ and those entries are reranked by their exact Euclidean distance.
 Only the codebooks are fitted on a sample; every row is indexed. How many entries are enough depends on
 how clustered the data is, so that budget is measured against brute force instead of guessed. Searching
 is a join of query blocks with index shards, both of bounded size, and a crowded cell spans many shards.
+A search passes over the copies of a vector that lose every tie, so a group of copies is never paired up.
 """
 
 import heapq
@@ -70,7 +71,7 @@ def nearest_neighbours(
     if common is None:
         return _ranked(vectors.selectExpr("id AS query_id", "id AS vec_id", "0D AS score"), search.k)
     fitting = f"size(vector) = {common.width}"
-    index = MultiIndex.build(vectors.where(fitting), common.n, search.max_training_rows)
+    index = MultiIndex.build(vectors.where(fitting), common.n, search.max_training_rows).contenders(search.k)
     asked = usable_vectors(queries, id_col, vector_col).where(fitting)
     asked, n_queries = materialize_measured(aggregate(asked, ["id"], "min(vector) AS vector"), "count(*)")
     # Indexed rows fill up the calibration when there are too few queries to measure a recall on.
@@ -171,14 +172,29 @@ class MultiIndex:
         n_centroids = min(math.isqrt(n_rows // ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
         codebooks = Codebooks.fit(_matrix(sample.combine_chunks()), n_centroids)
         schema = vectors.selectExpr("id", "vector", "0L AS cell").schema
-        placed = materialize(map_batches(vectors, partial(_with_cells, codebooks), schema))
+        return cls._laid_out(materialize(map_batches(vectors, partial(_with_cells, codebooks), schema)), codebooks)
 
+    @classmethod
+    def _laid_out(cls, placed: DataFrame, codebooks: Codebooks) -> "MultiIndex":
+        """The index of a stored table of ``(id, vector, cell)``."""
         sizes, counted = np.zeros(len(codebooks.first) ** 2, np.int64), placed.groupBy("cell").count().toArrow()
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        layout = vectors.sparkSession.sparkContext.broadcast(Layout(codebooks, sizes, SHARD_ENTRIES))
+        layout = placed.sparkSession.sparkContext.broadcast(Layout(codebooks, sizes, SHARD_ENTRIES))
         salted = placed.selectExpr("*", "xxhash64(id, _metadata.file_name, _metadata.row_index) AS shard")
         return cls(materialize(map_batches(salted, partial(_with_shards, layout), salted.schema)), layout)
 
+    def contenders(self, k: int) -> "MultiIndex":
+        """The part of the index that can be among the ``k`` nearest of any query.
+
+        Equal vectors tie and ties go to the lesser id, so of each vector these are the ``k`` least ids, and one
+        more in case the query is among them. Every task ranks its own copies first, so a group is never gathered.
+        """
+        rank = "dense_rank() OVER (PARTITION BY cell, vector ORDER BY id) AS nth_copy"
+        leading = self.entries.selectExpr("id", "vector", "cell", rank).where(f"nth_copy <= {k + 1}")
+        placed, n_entries = materialize_measured(leading.drop("nth_copy"), "count(*)")
+        layout = self.layout.value
+        return self if n_entries == layout.cell_sizes.sum() else self._laid_out(placed, layout.codebooks)
+
     def search(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
         """The ``k`` nearest among the ``budget`` or a few more entries in each query's nearest cells."""
         visits = "visits ARRAY<STRUCT<shard: BIGINT, cells: ARRAY<INT>>>"

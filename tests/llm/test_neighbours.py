@@ -46,6 +46,16 @@ def test_clustered_vectors_need_a_small_budget_and_a_crowded_cell_is_split(spark
     assert recall_of(index.search(rows.where("id % 50 = 0"), 10, budget).collect(), vectors, range(0, 4500, 50)) >= 0.9
 
 
+def test_copies_that_lose_every_tie_are_passed_over_and_no_neighbour_changes(spark):
+    vectors = np.random.default_rng(2).normal(size=(900, 4)).astype("f4")
+    vectors[::3] = vectors[0]
+    rows = usable_vectors(frame_of(spark, enumerate(vectors.tolist()), EMBEDDINGS))
+    index = MultiIndex.build(rows, len(vectors)).contenders(10)
+    assert sorted(row.id for row in index.entries.collect()) == [n for n in range(900) if n % 3 or n <= 30]
+    found = index.search_exhaustively(rows.where("id % 10 = 0"), 10).collect()
+    assert recall_of(found, vectors, range(0, 900, 10)) == 1
+
+
 def test_odd_rows_and_ties(spark):
     usable = [(0, [1, 1]), (7, [1, 2]), (5, [2, 1]), (5, [2, 1]), (9, [1, 1]), (3, [4, 5])]
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 1, 1]]
