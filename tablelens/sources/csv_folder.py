@@ -41,6 +41,7 @@ class CsvFile(NamedTuple):
 
     entry: files.Entry
     header_line: str | None
+    latest_header_start: int
     header: Header
 
 
@@ -49,8 +50,8 @@ def list_csv_files(spark: SparkSession, folder: str, in_parts: bool = False) ->
 
     def opened(name: str, entry: files.Entry) -> CsvFile:
         path = files.any_visible_file(spark, entry.path) if in_parts else entry.path
-        line = path and files.first_line(spark, path, skip_blank=not in_parts)
-        return CsvFile(entry, line, _header(name, line))
+        line, latest_start = files.first_line(spark, path, skip_blank=not in_parts) if path else (None, 0)
+        return CsvFile(entry, line, latest_start, _header(name, line))
 
     entries = (entry for entry in files.list_folder(spark, folder) if entry.is_file != in_parts)
     named = ((name_of_parts(entry.name) if in_parts else entry.name, entry) for entry in entries)
@@ -131,21 +132,25 @@ def _scan(spark: SparkSession, tables: Sequence[CsvFile]) -> DataFrame:
     """``(table_no, line_text)`` for all lines but each file's header.
 
     Spark's CSV reader would drop lines of tabs or control characters, and its text reader does not number
-    lines. So the lines that read like the header are counted per file, and all but one are put back. No
-    other line is shuffled.
+    lines. So in the split that holds a file's header, the lines that read like it are counted, and all but
+    one are put back. No other line is shuffled, however often the header recurs further down.
     """
     scanned = spark.read.text([files.escape_glob(table.entry.path) for table in tables], recursiveFileLookup=True)
     path_end = f"substring_index(_metadata.file_path, '/', {-1 if tables[0].entry.is_file else -2})"
     name = f"url_decode(replace(substring_index({path_end}, '/', 1), '+', '%2B')) AS name"
-    headers = [{"name": table.entry.name, "header_line": table.header_line} for table in tables]
-    lines = scanned.selectExpr("value AS line_text", "_metadata.file_path", name).join(
-        _table_numbers(spark, headers, "name STRING, header_line STRING"), "name"
+    headers = [
+        {"name": table.entry.name, "header_line": table.header_line, "latest_start": table.latest_header_start}
+        for table in tables
+    ]
+    lines = scanned.selectExpr("value AS line_text", "_metadata.file_path", "_metadata.file_block_start", name).join(
+        _table_numbers(spark, headers, "name STRING, header_line STRING, latest_start BIGINT"), "name"
     )
+    may_be_header = "line_text = header_line AND file_block_start <= latest_start"
     is_some_header = F.col("line_text").isin([table.header_line for table in tables])
-    alike = lines.where(is_some_header).where("line_text = header_line")
+    alike = lines.where(is_some_header).where(may_be_header)
     counted = aggregate(alike, ["table_no", "line_text", "file_path"], "int(count(*)) - 1 AS n_records")
     repeats = counted.selectExpr("table_no", "explode(array_repeat(line_text, n_records))")
-    return lines.where("line_text != header_line").select("table_no", "line_text").union(repeats)
+    return lines.where(f"NOT ({may_be_header})").select("table_no", "line_text").union(repeats)
 
 
 def _parse(lines: DataFrame) -> DataFrame:

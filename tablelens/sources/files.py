@@ -52,15 +52,23 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(resolved).getLength()
 
 
-def first_line(spark: SparkSession, path: str, skip_blank: bool = False) -> str | None:
-    """The first line of a UTF-8 file, or the first with more than spaces; None if there is none."""
+def first_line(spark: SparkSession, path: str, skip_blank: bool = False) -> tuple[str | None, int]:
+    """The first line of a UTF-8 file, or the first with more than spaces; None if there is none.
+
+    With it comes the latest byte at which it can start, whether lines end with LF or CRLF.
+    """
     file_system, resolved = _resolve(spark, path)
     stream = file_system.open(resolved)
     try:
         text = getattr(spark._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
         lines = iter(getattr(spark._jvm, "java.io.BufferedReader")(text).readLine, None)
-        unmarked = (line if nth else line.removeprefix("\N{BYTE ORDER MARK}") for nth, line in enumerate(lines))
-        return next((line for line in unmarked if line.strip(" ") or not skip_blank), None)
+        latest_start = 0
+        for line in lines:
+            unmarked = line if latest_start else line.removeprefix("\N{BYTE ORDER MARK}")
+            if unmarked.strip(" ") or not skip_blank:
+                return unmarked, latest_start
+            latest_start += len(f"{line}\r\n".encode())
+        return None, latest_start
     finally:
         stream.close()
 

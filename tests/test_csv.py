@@ -179,3 +179,13 @@ def test_paths_may_not_leave_the_folder(spark, tmp_path, path):
     catalog = frame_of(spark, [(1, path, "A", None)], SCHEMAS["export_files"])
     with pytest.raises(Exception, match="inside the folder"):
         write_csv_folder(catalog, frame_of(spark, [], SCHEMAS["export_lines"]), str(tmp_path / "folder"))
+
+
+@pytest.mark.parametrize("lead", ["", " \r\n" * 70])
+def test_a_header_that_recurs_throughout_a_file_is_not_gathered(spark, tmp_path, lead):
+    (tmp_path / "joined.csv").write_bytes((lead + "a;b\n1;2\n" * 200).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "160", "spark.sql.files.openCostInBytes": "1"}):
+        records = read_csv_tables(spark, str(tmp_path))["joined"].selectExpr("*", "spark_partition_id()").collect()
+
+    assert bag(record[:2] for record in records) == bag([("a", "b")] * 199 + [("1", "2")] * 200)
+    assert max(bag(records).values()) < 30
