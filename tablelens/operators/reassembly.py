@@ -16,9 +16,9 @@ from tablelens.functions.text import comparison_key
 from tablelens.operators.chunks import JOINED_DATA, per_message
 from tablelens.operators.graphs import follow_chains
 from tablelens.operators.ordered import cut_into_blocks, max_before, min_after, with_running
-from tablelens.relational import aggregate, lookup_join
+from tablelens.relational import aggregate, broadcast_if_small, lookup_join
 from tablelens.sources.stores import AppendTable, SnapshotTable
-from tablelens.sources.workspace import concurrently, materialize, temporary_tables
+from tablelens.sources.workspace import concurrently, materialize, materialize_measured, temporary_tables
 
 MESSAGE = ("receiver", "message_id")
 ARRIVAL = ("arrived_at", "frame_id")
@@ -193,13 +193,19 @@ class Mailbox:
         self.pending = SnapshotTable(spark, f"{path}/pending", CHUNK_SCHEMA)
 
     def receive(self, load: int, chunks: DataFrame) -> None:
-        """Take in the next chunks. The inbox's key columns serve as the list of delivered ids."""
+        """Take in the next chunks. The inbox's key columns serve as the list of delivered ids.
+
+        Chunks that are already held or come too late are found by their headers, so their data need not be shuffled.
+        """
         if self.inbox.has(load) and self.pending.has(load):
             return
         delivered = self.inbox.read(before=load).select(*MESSAGE)
         waiting = self.pending.read(before=load)
-        unseen = lookup_join(chunks, delivered, MESSAGE, "left_anti").join(waiting, "frame_id", "left_anti")
+        late = lookup_join(chunks.select(*MESSAGE, "frame_id"), delivered, MESSAGE, "left_semi").select("frame_id")
+        held = chunks.select("frame_id").join(waiting, "frame_id", "left_semi")
         with temporary_tables(self.spark):
+            stale, n_stale = materialize_measured(late.union(held), "count(*)")
+            unseen = chunks.join(broadcast_if_small(stale, n_stale), "frame_id", "left_anti")
             whole, unfinished = receive(waiting.union(unseen.select(*waiting.columns)))
             concurrently(
                 self.spark, lambda: self.inbox.append(load, whole), lambda: self.pending.replace(load, unfinished)

@@ -71,6 +71,16 @@ def test_ordinary_messages_are_shuffled_once(spark, odd_dir, monkeypatch):
             assert (plan.count("Exchange "), plan.count("FileScan")) == (1, 1)
 
 
+def test_a_mailbox_sets_stale_chunks_aside_without_shuffling_data(spark, odd_dir, tmp_path, monkeypatch):
+    mailbox, arrived = reassembly.Mailbox(spark, str(tmp_path)), received_chunks(spark, odd_dir)
+    mailbox.receive(1, arrived)
+    receive, plans = reassembly.receive, []
+    monkeypatch.setattr(reassembly, "receive", lambda rows: plans.append(final_plan(rows)) or receive(rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mailbox.receive(2, arrived)
+    assert "Exchange hashpartitioning" not in plans[0]
+
+
 def test_a_flood_of_copies_is_reduced_before_it_is_shuffled(spark, monkeypatch):
     monkeypatch.setattr(chunks, "MAX_ORDINARY_BYTES", 1_000)
     flood = spark.range(0, 9_002, 1, 6).selectExpr(
