@@ -198,7 +198,9 @@ class MultiIndex:
     def search(self, queries: DataFrame, k: int, budget: int) -> DataFrame:
         """The ``k`` nearest among the ``budget`` or a few more entries in each query's nearest cells."""
         visits = "visits ARRAY<STRUCT<shard: BIGINT, cells: ARRAY<INT>>>"
-        routed = map_rows(queries, ["vector"], partial(_visits, self.layout, budget), visits, keep_inputs=True)
+        # A query is a short row with a long walk, so tasks that are sized by bytes would be far too few.
+        dealt = queries.repartition(queries.sparkSession.sparkContext.defaultParallelism, "id")
+        routed = map_rows(dealt, ["vector"], partial(_visits, self.layout, budget), visits, keep_inputs=True)
         return self._reranked(routed.selectExpr("id", "vector", "inline(visits)"), k)
 
     def search_exhaustively(self, queries: DataFrame, k: int) -> DataFrame:
