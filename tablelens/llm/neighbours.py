@@ -291,6 +291,18 @@ def _budgets_needed(layout: Broadcast, query: np.ndarray, cells: np.ndarray) ->
     return ([needed[cell] for cell in cells],)
 
 
+def _may_be_nearest(query: np.ndarray, lengths: np.ndarray, products: np.ndarray, n: int) -> np.ndarray:
+    """Which vectors can be among the ``n`` nearest, given their squared lengths and their products with the query.
+
+    Distances from products are cheap but lose digits, so each gets a margin that covers its rounding errors.
+    """
+    if len(lengths) <= n:
+        return np.ones(len(lengths), bool)
+    double, sizes = np.finfo(np.float64), lengths + query @ query
+    estimates, margins = sizes - 2 * products, 8 * (len(query) + 2) * double.eps * sizes + double.tiny
+    return ~(estimates - margins > np.partition(estimates + margins, n - 1)[n - 1])
+
+
 def _nearest_entries(asked: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """Per query, the ``k`` nearest distinct ids in the cells that it visits, or in all cells if those are null."""
     found: dict[str, list] = {"query_id": [], "vec_id": [], "score": []}
@@ -298,8 +310,11 @@ def _nearest_entries(asked: pa.Table, entries: pa.Table, k: int) -> pa.Table:
         entries = entries.sort_by("entry_id")
         ids, cells = entries["entry_id"].to_numpy(), entries["cell"].to_numpy()
         vectors, queries = _matrix(entries["entry"].combine_chunks()), _matrix(asked["vector"].combine_chunks())
-        for query_id, query, visited in zip(asked["id"].to_pylist(), queries, asked["cells"].to_pylist()):
+        visits, lengths = asked["cells"].to_numpy(), (vectors**2).sum(1)
+        n_needed = k + np.count_nonzero(ids[1:] == ids[:-1])
+        for query_id, query, visited, products in zip(asked["id"].to_pylist(), queries, visits, queries @ vectors.T):
             chosen = np.flatnonzero((ids != query_id) & (visited is None or np.isin(cells, visited)))
+            chosen = chosen[_may_be_nearest(query, lengths[chosen], products[chosen], n_needed)]
             differences = vectors[chosen] - query
             scores, best = np.sqrt(np.einsum("ij,ij->i", differences, differences)), {}
             for nth in np.argsort(scores, kind="stable"):

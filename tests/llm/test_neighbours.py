@@ -1,6 +1,7 @@
 """The multi-index reaches its recall against brute force, with exact scores."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablelens.llm import jobs, neighbours
@@ -56,6 +57,20 @@ def test_copies_that_lose_every_tie_are_passed_over_and_no_neighbour_changes(spa
     assert recall_of(found, vectors, range(0, 900, 10)) == 1
 
 
+@pytest.mark.parametrize(("offset", "step"), [(0, 1), (0.1, 0.3), (1e9, 1), (0, 1e-170), (1e160, 1e150)])
+@np.errstate(all="ignore")
+def test_reranking_is_exact_where_products_lose_digits(offset, step):
+    vectors = offset + step * np.random.default_rng(3).integers(-3, 4, (300, 5)).astype(float)
+    entries = pa.table({"entry_id": np.arange(300) % 280, "entry": vectors.tolist(), "cell": np.zeros(300, int)})
+    asked = pa.table({"id": range(20), "vector": vectors[:20].tolist(), "cells": [[0]] * 20})
+    found = neighbours._nearest_entries(asked, entries, 10)["vec_id"].to_pylist()
+    for query_id in range(20):
+        differences = vectors - vectors[query_id]
+        ranked = sorted(zip(np.sqrt(np.einsum("ij,ij->i", differences, differences)), np.arange(300) % 280))
+        nearest = list(dict.fromkeys(vec_id for _, vec_id in ranked if vec_id != query_id))
+        assert found[10 * query_id : 10 * query_id + 10] == nearest[:10]
+
+
 def test_odd_rows_and_ties(spark):
     usable = [(0, [1, 1]), (7, [1, 2]), (5, [2, 1]), (5, [2, 1]), (9, [1, 1]), (3, [4, 5])]
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 1, 1]]
