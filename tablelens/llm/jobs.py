@@ -24,6 +24,8 @@ from tablelens.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 RECIPE = mixing.Recipe(weights=(3, 1, 2), scale=1.5, max_rate=2)
 CLOSE_COPIES = Similarity(shingle_words=3, threshold=0.9)
+# A line is often a whole paragraph and boilerplate can be one word, so any single line counts as a repeat.
+RUN_LINES = 1
 PASSAGE_WORDS = 35
 QUERY_EVERY = 100
 
@@ -60,8 +62,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that an earlier place in the corpus already has."""
-    cleaned = line_dedup.remove_repeated_lines(_documents(spark, data_dir))
+    """Every document without the lines that an earlier place in the corpus already has."""
+    cleaned = line_dedup.remove_repeated_lines(_documents(spark, data_dir), RUN_LINES)
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

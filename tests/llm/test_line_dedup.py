@@ -7,7 +7,7 @@ import pytest
 
 from tablelens.llm import jobs
 from tablelens.llm.line_dedup import PADDING, remove_repeated_lines
-from tests.llm.support import corpus, with_clashes
+from tests.llm.support import corpus, prose, with_clashes
 from tests.support import bag, sql
 
 RESULT = ("doc_id", "n_lines", "n_removed_lines", "text")
@@ -65,6 +65,20 @@ def test_few_distinct_lines_in_every_context(spark, min_run):
     assert bag(remove_repeated_lines(corpus(spark, rows), min_run).select(*RESULT)) == bag(brute_force(rows, min_run))
 
 
+def test_job_removes_lone_lines_pairs_and_short_copies(spark, tmp_path):
+    # The texts are made up for the test.
+    first, second, own = (prose(60, n) for n in range(3))
+    rows = [
+        (1, f"{first}\n{second}\nAdvertisement"),
+        (2, f"{own}\nAdvertisement"),
+        (3, f"Before\n{first}\n{second}\nAfter"),
+        (4, own),
+    ]
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 3, 0, rows[0][1]), (2, 2, 1, own), (3, 4, 2, "Before\nAfter"), (4, 1, 1, "")]
+    assert bag(jobs.repeated_line_removal(spark, str(tmp_path))) == bag(expected)
+
+
 def test_job(spark, sample_dir):
-    expected = brute_force(sql(sample_dir, "SELECT doc_id, text FROM documents"), 3)
+    expected = brute_force(sql(sample_dir, "SELECT doc_id, text FROM documents"), 1)
     assert bag(jobs.repeated_line_removal(spark, sample_dir)) == bag(expected)
