@@ -27,11 +27,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out runs of lines that occurred earlier, and correct ``n_chars``.
+    """Cut out every line that occurred earlier, and correct ``n_chars``.
 
     A document that loses every line goes, while null and empty texts stay. Repeated rows count as one document.
     """
-    cleaned = line_dedup.remove_repeated_lines(docs.selectExpr("doc_id", "text", "struct(*) AS given"))
+    cleaned = line_dedup.remove_repeated_lines(docs.selectExpr("doc_id", "text", "struct(*) AS given"), jobs.RUN_LINES)
     kept = cleaned.where("n_removed_lines = 0 OR n_removed_lines < n_lines")
     updated = F.col("given").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return kept.select(updated.alias("updated")).select("updated.*")

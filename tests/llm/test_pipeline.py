@@ -42,6 +42,25 @@ def test_every_stage_takes_effect(spark):
     assert all(len(row.packed_ids) == 4 * row.n_tokens > 0 for row in results[4])
 
 
+def test_a_lone_shared_line_and_a_paragraph_between_edits_go(spark):
+    # The texts are made up for the test.
+    notice, (opening, copied, closing) = prose(9, "notice"), (prose(60, f"paragraph {n}") for n in range(3))
+    edited = [
+        " ".join(word if n % 10 else f"re{word}" for n, word in enumerate(paragraph.split()))
+        for paragraph in (opening, closing)
+    ]
+    texts = {
+        1: f"{opening}\n{copied}\n{closing}",
+        2: f"{edited[0]}\n{copied}\n{edited[1]}",
+        3: f"{prose(80, 3)}\n{notice}",
+        4: f"{notice}\n{prose(80, 4)}",
+    }
+    docs = corpus(spark, texts.items())
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = materialize(stage(spark, docs, ""))
+    assert dict(docs.select("doc_id", "text").collect()) == texts | {2: "\n".join(edited), 4: prose(80, 4)}
+
+
 def test_an_empty_table_runs_through_and_only_the_result_is_left(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     before = set(files.list_folder(spark, shared_folder(spark)))
