@@ -26,18 +26,19 @@ from tablelens.sources.workspace import keeps_only_result, materialize, material
 HOST = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]+)"
 TOKENS = """tokens ARRAY<STRUCT<
     token: BIGINT, parent: BIGINT, is_text: BOOLEAN, n: INT, start: INT, end: INT, n_plain: INT>>"""
+# Templates of up to so many tokens go whole to every page. Beyond that, each page gets only the tokens that it holds.
+WHOLE_TEMPLATE_TOKENS = 5000
 
 
 @dataclass(frozen=True)
 class Evidence:
     """What makes a class valid.
 
-    It occurs on ``min_pages`` distinct pages, which are ``min_share`` of its host's, and its tokens have the same
-    order on the share ``min_ordered`` of those.
+    It occurs on ``min_pages`` distinct pages, however many its host has, and its tokens have the same order on
+    the share ``min_ordered`` of those.
     """
 
     min_pages: int = 4
-    min_share: float = 0.1
     min_ordered: float = 0.9
 
 
@@ -53,21 +54,16 @@ def extract_main_text(
     through, except one named ``text``, and an empty table stays empty.
     """
     templates = deduce_templates(pages, evidence, url_col, html_col)
-    slots = aggregate(
-        templates,
-        ["host", "IF(is_text, parent, token) AS role"],
-        "sum(IF(is_text, -mean_plain, mean_plain)) AS prose",
-        "collect_list(token) FILTER (WHERE is_text) AS fixed",
-    )
-    hosts = aggregate(
-        slots, ["host"], "flatten(collect_list(fixed)) AS fixed", "collect_list(struct(role, prose)) AS slots"
-    )
+    if aggregate(templates, ["host"], "count(*) AS n").where(f"n > {WHOLE_TEMPLATE_TOKENS}").isEmpty():
+        key, facts = _host(url_col), broadcast_if_small(_gathered(_entries(templates), "host"), templates.count())
+    else:
+        key = f"xxhash64({_host(url_col)}, {identifier(html_col)})"
+        keyed = _hosted(pages, url_col, html_col).selectExpr("*", "xxhash64(host, html) AS page")
+        held = map_rows(keyed, ["html"], _tokens, TOKENS).selectExpr("host", "page", "explode(tokens.token) AS token")
+        facts = never_broadcast(_gathered(lookup_join(held, _entries(templates), ["host", "token"]), "page"))
     fixed, roles, prose = map(fresh_name, ("fixed", "roles", "prose"))
     informed = with_facts(
-        pages,
-        _host(url_col),
-        broadcast_if_small(hosts, templates.count()),
-        lambda host: {fixed: f"{host}.fixed", roles: f"{host}.slots.role", prose: f"{host}.slots.prose"},
+        pages, key, facts, lambda own: {fixed: f"{own}.fixed", roles: f"{own}.slots.token", prose: f"{own}.slots.prose"}
     )
     return map_rows(informed, [html_col, fixed, roles, prose], _article, "text STRING")
 
@@ -80,11 +76,9 @@ def deduce_templates(
 
     A class nests in its ``parent_class``, which is null for the outermost. ``parent`` is the token of the
     enclosing element, and ``mean_plain`` counts the characters outside links right in the token, per page.
-    A template has at most 1 / ``min_share`` times as many tokens as its host's average page.
+    A host's template holds the classes of all its layouts.
     """
-    hosted = pages.selectExpr(
-        f"{_host(url_col)} AS host", f"{identifier(html_col)} AS html"
-    ).where("host != '' AND html != ''")
+    hosted = _hosted(pages, url_col, html_col)
     parsed = map_rows(hosted, ["html"], _tokens, TOKENS).selectExpr("*", "xxhash64(tokens) AS page")
     parsed = materialize(parsed.dropDuplicates(["host", "page"]))
     occurrences = parsed.selectExpr("host", "page", "inline(tokens)")
@@ -96,10 +90,7 @@ def deduce_templates(
         "count(*) AS n_pages",
         "avg(n_plain) AS mean_plain",
     ).where(f"n_pages >= {evidence.min_pages}")
-    frequent = lookup_join(vectors, aggregate(parsed, ["host"], "count(*) AS n_host_pages"), ["host"])
-    frequent, n_tokens = materialize_measured(
-        frequent.where(f"n_pages >= {evidence.min_share} * n_host_pages"), "count(*)"
-    )
+    frequent, n_tokens = materialize_measured(vectors, "count(*)")
 
     classes = broadcast_if_small(frequent.select("host", "token", "class"), n_tokens)
     valid = _valid_classes(lookup_join(never_broadcast(occurrences), classes, ["host", "token"]), evidence)
@@ -132,6 +123,30 @@ def _valid_classes(occurrences: DataFrame, evidence: Evidence) -> DataFrame:
     ).where("is_valid")
 
 
+def _entries(templates: DataFrame) -> DataFrame:
+    """``(host, token, prose)``: the characters in a role's slot, per page with that role, or null for a fixed text."""
+    slots = aggregate(
+        templates,
+        ["host", "IF(is_text, parent, token) AS role"],
+        "sum(IF(is_text, -mean_plain, mean_plain) * n_pages) / max(n_pages) AS prose",
+    )
+    return templates.where("is_text").selectExpr("host", "token", "double(NULL) AS prose").union(slots)
+
+
+def _gathered(entries: DataFrame, key: str) -> DataFrame:
+    return aggregate(
+        entries,
+        [key],
+        "collect_set(token) FILTER (WHERE prose IS NULL) AS fixed",
+        "collect_set(struct(token, prose)) FILTER (WHERE prose IS NOT NULL) AS slots",
+    )
+
+
+def _hosted(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    hosted = pages.selectExpr(f"{_host(url_col)} AS host", f"{identifier(html_col)} AS html")
+    return hosted.where("host != '' AND html != ''")
+
+
 def _host(url_col: str) -> str:
     return f"lower(regexp_extract(trim({identifier(url_col)}), {literal(HOST)}, 1))"
 

@@ -5,7 +5,7 @@ from html import unescape
 
 import pytest
 
-from tablelens.llm import jobs
+from tablelens.llm import html_templates, jobs
 from tablelens.llm.html_articles import article_text
 from tablelens.llm.html_blocks import Page
 from tablelens.llm.html_templates import deduce_templates, extract_main_text
@@ -90,6 +90,22 @@ def test_articles_of_several_layouts(spark):
     assert dict(extract_main_text(frame_of(spark, pages, PAGES)).select("page_id", "text").collect()) == dict(expected)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_rare_layout_of_a_busy_host_has_a_template(spark, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr(html_templates, "WHOLE_TEMPLATE_TOKENS", 1)
+    pages, expected = [(200, None, None)], {200: ""}
+    for n in range(200):
+        # The pages are made up for the test. Eight have the rare layout, and the last five show one story.
+        story = min(n, 195)
+        name, fixed = ("rare", "Read us every day.") if n < 8 else ("usual", "Tell your friends.")
+        title, text = prose(4, ("title", story)), prose(50, story)
+        html = f"<div class=ad>{n}</div><div class={name}><h1>{title}</h1><p>{fixed}<p>{text}</div>"
+        pages.append((n, f"https://busy.example/{n}", html))
+        expected[n] = f"{title}\n{text}"
+    assert dict(extract_main_text(frame_of(spark, pages, PAGES)).select("page_id", "text").collect()) == expected
+
+
 def test_classes_nest_and_a_shuffled_class_is_invalid(spark):
     def html(n: int) -> str:
         shuffled = ["<h2>One</h2>", "<h3>Two</h3>"][:: 1 if n % 2 else -1] if n < 6 else []
