@@ -5,17 +5,16 @@ numbers. The model adds what has none, such as names, street addresses or a numb
 scores whole spans, by their length, shape, digit count, checksum and surroundings, and picks boundaries
 and kinds jointly. Its kinds are those of the spans that it was trained on.
 
-A candidate span has at most ``MAX_SPAN_TOKENS`` tokens and holds a digit or an at sign, or closely follows
-a word that introduces a name. All other tokens can only lie outside, so plain prose costs one regular
-expression. Documents are scanned where they are read, without a shuffle; the model has a fixed size.
+Every span of at most ``MAX_SPAN_TOKENS`` tokens is a candidate, so the labels alone decide what is found.
+Documents are scanned where they are read, without a shuffle; the model has a fixed size.
 """
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 from pyspark import Broadcast
@@ -30,15 +29,10 @@ from tablelens.relational import bounded_sample
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLEAN>>"
 MAX_SPAN_TOKENS = 14
 CONTEXT_TOKENS = 3
-# Candidates are scored for so many tokens at a time, which bounds the memory that a table of numbers takes.
+# Candidates are scored for so many tokens at a time, which bounds the memory that a long text takes.
 STRETCH_TOKENS = 1024
 
-TOKEN = re.compile(r"\w+|\S")
-# Titles and phrases before a name, in English, German, French and Spanish.
-NAME_CUES = (
-    "Dr Miss Mr Mrs Ms Name name Prof Frau Herr heiße Madame Mme Monsieur appelle Dra Señor Señora Sr Sra llamo"
-).split()
-ANCHOR = re.compile(rf"[0-9@]+|[\[(]at[\])]|\b(?P<cue>{'|'.join(NAME_CUES)})\b")
+TOKEN = re.compile(r"(\w+|\S)")
 
 Span = tuple[str, int, int]
 
@@ -86,7 +80,7 @@ def train_tagger(
 ) -> Tagger:
     """Fit a model to ``(text, spans)``, where spans are structs of ``kind``, ``start`` and ``end`` in code points.
 
-    Executors cut the texts into sequences around their candidates and compute the features. The weights are
+    Executors cut the texts into sequences, between labelled spans, and compute the features. The weights are
     then fitted on at most ``max_sequences`` sequences of at most ``max_sequence_tokens`` tokens, chosen by
     hash. Spans that are no candidates teach nothing, and without any span the model finds nothing.
     """
@@ -129,49 +123,50 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _all_spans(tagger: Broadcast, text: str | None) -> tuple[list[tuple]]:
-    if not text or not ANCHOR.search(text):
+    if not text or not TOKEN.search(text):
         return ([],)
     matched = pattern_spans(text)
     starts, reached = [start for _, start, _ in matched], [0, *accumulate((end for *_, end in matched), max)]
     spans = [(*span, True) for span in matched]
-    for sequence in _sequences(text):
-        for first, last, label in tagger.value.crf.best_segments(sequence.stretches()):
-            start, end = sequence.offsets[first, 0].item(), sequence.offsets[last - 1, 1].item()
-            if reached[bisect_left(starts, end)] <= start:
-                spans.append((tagger.value.kinds[label - 1], start, end, False))
+    sequence = _Sequence(text)
+    for first, last, label in tagger.value.crf.best_segments(sequence.stretches()):
+        start, end = sequence.offsets[first, 0].item(), sequence.offsets[last - 1, 1].item()
+        if reached[bisect_left(starts, end)] <= start:
+            spans.append((tagger.value.kinds[label - 1], start, end, False))
     return (sorted(spans, key=lambda span: span[1]),)
 
 
 def _examples(
     kinds: tuple[str, ...], max_tokens: int, text: str | None, spans: np.ndarray | None
 ) -> tuple[list[tuple]]:
+    if not text or not TOKEN.search(text):
+        return ([],)
     labels, examples, taken = {}, [], 0
     complete = (span for span in (() if spans is None else spans) if span and None not in span.values())
     for span in sorted(complete, key=lambda span: (span["start"], -span["end"])):
         if span["start"] >= taken:
             labels[span["start"], span["end"]], taken = kinds.index(span["kind"]) + 1, span["end"]
-    for sequence in _sequences(text or ""):
-        if len(sequence.offsets) <= max_tokens:
-            starts, ends, features = sequence.candidates(0, len(sequence.offsets))
-            places = zip(sequence.offsets[starts, 0].tolist(), sequence.offsets[ends - 1, 1].tolist())
-            columns = (starts, ends, features, np.array([labels.get(place, 0) for place in places]))
-            if len(starts):
-                examples.append((len(sequence.offsets), *(column.astype(np.int32).tobytes() for column in columns)))
+    sequence = _Sequence(text)
+    for after, until in _pieces(sequence.offsets, labels, max_tokens):
+        candidates = sequence.candidates(after, until)
+        starts, ends, features = (column[candidates.starts >= after] for column in candidates)
+        places = zip(sequence.offsets[starts, 0].tolist(), sequence.offsets[ends - 1, 1].tolist())
+        columns = (starts - after, ends - after, features, np.array([labels.get(place, 0) for place in places]))
+        examples.append((until - after, *(column.astype(np.int32).tobytes() for column in columns)))
     return (examples,)
 
 
-def _sequences(text: str) -> Iterator["_Sequence"]:
-    """The runs of tokens within reach of an anchor. No candidate spans two, so they are decoded apart."""
-    offsets = np.fromiter((token.span() for token in TOKEN.finditer(text)), np.dtype((np.int64, 2)))
-    is_anchor = np.zeros(len(offsets), bool)
-    for anchor in ANCHOR.finditer(text):
-        at = bisect_left(offsets[:, 1], anchor.start() + 1)
-        is_anchor[slice(at + 1, at + 3) if anchor["cue"] else at] = True
-    anchors, reach = np.flatnonzero(is_anchor), MAX_SPAN_TOKENS + CONTEXT_TOKENS
-    for run in np.split(anchors, np.flatnonzero(np.diff(anchors) > 2 * MAX_SPAN_TOKENS) + 1):
-        if len(run):
-            window = slice(max(run[0] - reach + 1, 0), run[-1] + reach)
-            yield _Sequence(text, offsets[window], np.isin(np.arange(*window.indices(len(offsets))), run))
+def _pieces(offsets: np.ndarray, spans: Iterable[tuple[int, int]], max_tokens: int) -> Iterator[tuple[int, int]]:
+    """Ranges of at most ``max_tokens`` tokens that cover a text, and part no span that fits into one."""
+    is_inside = np.zeros(len(offsets) + 1, bool)
+    for start, end in spans:
+        is_inside[bisect_left(offsets[:, 0], start + 1) : bisect_left(offsets[:, 0], end)] = True
+    after = 0
+    while after < len(offsets):
+        furthest = min(after + max_tokens, len(offsets))
+        until = next((at for at in range(furthest, after, -1) if not is_inside[at]), furthest)
+        yield after, until
+        after = until
 
 
 @lru_cache(maxsize=1 << 16)
@@ -188,15 +183,14 @@ def _traits(token: str) -> tuple[int, ...]:
 
 
 class _Sequence:
-    """A run of tokens, from which candidates and their whole-span features are made."""
+    """The tokens of a text, from which candidates and their whole-span features are made."""
 
-    def __init__(self, text: str, offsets: np.ndarray, is_anchor: np.ndarray):
-        self.offsets = offsets
-        self.n_anchors = np.append(0, np.cumsum(is_anchor))
-        traits = np.array([_traits(text[start:end]) for start, end in offsets.tolist()], np.uint64)
+    def __init__(self, text: str):
+        parts = TOKEN.split(text)[:-1]
+        self.offsets = np.fromiter(map(len, parts), np.int64).cumsum().reshape(-1, 2)
+        traits = np.fromiter(chain.from_iterable(map(_traits, parts[1::2])), np.uint64).reshape(len(self.offsets), -1)
         # What parts a token from the one before it: 0 for nothing, 1 for spaces and 2 for a line break.
-        between = (text[end:start] for end, start in zip(offsets[:-1, 1].tolist(), offsets[1:, 0].tolist()))
-        gaps = np.array([1, *(bool(gap) + ("\n" in gap) for gap in between)], np.uint64)
+        gaps = np.array([1, *(bool(gap) + ("\n" in gap) for gap in parts[2::2])], np.uint64)
         # Blank tokens at the end serve as context on both sides, as negative indexes wrap around.
         padded = np.pad(np.column_stack([traits[:, :3], gaps]), ((0, CONTEXT_TOKENS), (0, 0)))
         self.word, self.shape, self.coarse, self.gap = padded.T
@@ -215,7 +209,7 @@ class _Sequence:
         """The candidates whose ends lie in ``(after, until]``."""
         ends = np.arange(after + 1, until + 1)[:, None]
         starts = np.maximum(ends - np.arange(1, MAX_SPAN_TOKENS + 1), -1)
-        chosen = (starts >= 0) & (self.n_anchors[ends] > self.n_anchors[starts])
+        chosen = starts >= 0
         # Summed with a factor per distance from the end, the tokens' hashes give those of whole spans.
         factors = np.cumprod(np.full(MAX_SPAN_TOKENS, MULTIPLIERS[0]))
         spaced = self.gap[starts + 1] * (starts + 1 < ends)
@@ -224,10 +218,10 @@ class _Sequence:
         )
         start, end = starts[chosen], np.broadcast_to(ends, starts.shape)[chosen]
 
-        n_digits, even_sum, odd_sum, n_lower, n_titled, n_gaps = self.totals[:, end] - self.totals[:, start]
+        n_digits, even_sum, odd_sum, n_lower, n_titled, n_gaps = self.totals.take(end, 1) - self.totals.take(start, 1)
         has_checksum = (n_digits >= 12) & (np.where(self.totals[0, end] % 2, odd_sum, even_sum) % 10 == 0)
         word, shape, coarse, gap = self.word, self.shape, self.coarse, self.gap
-        features = (
+        of_span = (
             (end - start,),
             (shapes,),
             (outlines,),
@@ -235,19 +229,28 @@ class _Sequence:
             (n_lower, n_titled),
             (n_gaps - (gap[start] > 0), n_digits > 0),
             (shape[start], shape[end - 1]),
-            (word[start],),
-            (word[end - 1],),
-            (coarse[start - 1], gap[start], coarse[start]),
-            (coarse[end - 1], gap[end], coarse[end]),
-            (gap[start - 1], coarse[start - 1], gap[start]),
-            (gap[end], coarse[end], gap[end + 1], coarse[end + 1]),
-            (word[start - 1],),
-            (word[start - 2],),
-            (word[start - 3],),
-            (word[start - 2], word[start - 1]),
-            (word[end],),
         )
-        return Candidates(start, end, np.column_stack([_feature(nth, *parts) for nth, parts in enumerate(features)]))
+        # What depends on one boundary alone is hashed once per token, not once per span.
+        at = np.arange(start.min(), until)
+        of_first = (
+            (word[at],),
+            (coarse[at - 1], gap[at], coarse[at]),
+            (gap[at - 1], coarse[at - 1], gap[at]),
+            (word[at - 1],),
+            (word[at - 2],),
+            (word[at - 3],),
+            (word[at - 2], word[at - 1]),
+        )
+        of_last = (
+            (word[at],),
+            (coarse[at], gap[at + 1], coarse[at + 1]),
+            (gap[at + 1], coarse[at + 1], gap[at + 2], coarse[at + 2]),
+            (word[at + 1],),
+        )
+        features = []
+        for group, rows in ((of_span, slice(None)), (of_first, start - at[0]), (of_last, end - 1 - at[0])):
+            features += [_feature(nth, *parts)[rows] for nth, parts in enumerate(group, len(features))]
+        return Candidates(start, end, np.array(features).T)
 
 
 def _feature(nth: int, *parts: np.ndarray) -> np.ndarray:

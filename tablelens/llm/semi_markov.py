@@ -5,6 +5,7 @@ a candidate scores the weights of its features under each other label. Neighbour
 transition weight. Candidates have a bounded length, so all dynamic programs here are linear in the tokens.
 """
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -58,40 +59,52 @@ class SemiMarkovCrf:
 
     def scores(self, candidates: Candidates) -> np.ndarray:
         """Each candidate's score under each label but 0."""
-        return self.weights[candidates.features.T].sum(0)
+        scores = np.zeros((len(candidates.features), self.weights.shape[1]), self.weights.dtype)
+        for column in candidates.features.T:
+            scores += self.weights.take(column, 0)
+        return scores
 
     def best_segments(self, stretches: Iterable[Candidates]) -> list[tuple[int, int, int]]:
         """The entities ``(start, end, label)`` of the best segmentation, from candidates given stretch by stretch.
 
         Position 0 comes after a token outside, and the last candidate is followed by one.
         """
-        # An entity that scores below this loses against leaving its tokens outside, whatever its neighbours.
-        outside, spread = self.transitions[0, 0], np.ptp(self.transitions)
-        entering = {0: (self.transitions[0], [None] * len(self.transitions))}
-        position = 0
+        # The most that a label can gain from its neighbours. An entity that loses even so against leaving its
+        # tokens outside is in no best segmentation, so only the ends of the others need a step.
+        jumps = self.transitions
+        gain = ((jumps - jumps[:, :1]).max(0) + (jumps - jumps[0]).max(1))[1:]
+        steps = [(0, jumps[0], [None] * len(jumps))]
         for candidates in stretches:
             scores, lengths = self.scores(candidates), candidates.ends - candidates.starts
-            viable = scores + 2 * spread >= ((lengths - 1) * outside)[:, None]
+            viable = np.flatnonzero(scores + gain >= ((lengths - 1) * jumps[0, 0])[:, None])
             ending: dict[int, list[tuple[int, int, float]]] = defaultdict(list)
-            for row, column in zip(*np.nonzero(viable)):
-                ending[candidates.ends[row]].append((candidates.starts[row], column + 1, scores[row, column]))
-            earliest = min(candidates.starts.min(initial=position), position)
-            entering = {at: state for at, state in entering.items() if at >= earliest}
-            for position in range(position + 1, candidates.ends.max(initial=position) + 1):
-                entering[position] = self._step(entering, position, ending.get(position, ()))
-        segments, path = [], entering[position][1][0]
+            for row, column in zip(*np.divmod(viable, len(gain))):
+                ending[int(candidates.ends[row])].append((candidates.starts[row], column + 1, scores[row, column]))
+            if ending:
+                del steps[: _last_step(steps, candidates.starts.min())]
+            for end, entities in ending.items():
+                steps.append((end, *self._step(steps, end, entities)))
+        segments, path = [], steps[-1][2][0]
         while path:
             path, segment = path
             segments.append(segment)
         return segments[::-1]
 
-    def _step(self, entering: dict, end: int, segments: Iterable[tuple[int, int, float]]) -> tuple[np.ndarray, list]:
+    def _entering(self, steps: list[tuple], position: int, label: int) -> tuple[float, tuple | None]:
+        """The best score and path with which a label starts at a position. Tokens since the last step are outside."""
+        at, totals, paths = steps[_last_step(steps, position)]
+        if at == position:
+            return totals[label], paths[label]
+        return totals[0] + (position - at - 1) * self.transitions[0, 0] + self.transitions[0, label], paths[0]
+
+    def _step(self, steps: list, end: int, segments: Iterable[tuple[int, int, float]]) -> tuple[np.ndarray, list]:
         """Per label, the best score with which a segment can start at ``end``, and the linked list that leads there."""
         totals, paths = np.full(len(self.transitions), IMPOSSIBLE), [None] * len(self.transitions)
-        totals[0], paths[0] = entering[end - 1][0][0], entering[end - 1][1][0]
+        totals[0], paths[0] = self._entering(steps, end - 1, 0)
         for start, label, score in segments:
-            if (total := entering[start][0][label] + score) > totals[label]:
-                totals[label], paths[label] = total, (entering[start][1][label], (int(start), end, int(label)))
+            before, path = self._entering(steps, start, label)
+            if before + score > totals[label]:
+                totals[label], paths[label] = before + score, (path, (int(start), end, int(label)))
         onward = totals[:, None] + self.transitions
         return onward.max(0), [paths[label] for label in onward.argmax(0)]
 
@@ -141,6 +154,10 @@ class SemiMarkovCrf:
         return np.exp(around + scores - total[owner, None]), np.exp(pairs).sum((0, 1))
 
 
+def _last_step(steps: list[tuple], position: int) -> int:
+    return bisect_right(steps, position, key=lambda step: step[0]) - 1
+
+
 def _true_labels(example: Example) -> list[int]:
     """The labels of an example's true segments, between the outside tokens that frame it."""
     labels, position = [0], 0

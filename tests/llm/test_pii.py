@@ -132,6 +132,24 @@ def test_held_out_spans(spark, tagger):
     assert len(found & true) >= 0.95 * max(len(found), len(true))
 
 
+@pytest.mark.parametrize("n_words_before", [3, 255])
+def test_spans_without_a_digit_or_a_title_are_learned(spark, n_words_before):
+    def example(seed: int) -> tuple[str, list[tuple[str, int, int]]]:
+        name = prose(2, seed)
+        cue, value, after, kind = [
+            ("", name.title(), " wrote", "name"),
+            ("on ", f"{name.title()} Road", "", "address"),
+            ("signed ", name, ",", "name"),
+        ][seed % 3]
+        before = f"{prose(n_words_before, -seed)} {cue}"
+        return f"{before}{value}{after} {prose(3, seed + 0.5)}", [(kind, len(before), len(before + value))]
+
+    model = pii.train_tagger(frame_of(spark, map(example, range(1, 400)), LABELLED))
+    texts, spans = zip(*map(example, range(1000, 1030)))
+    found = pii.find_personal_data(corpus(spark, enumerate(texts)), model)
+    assert dict(found.select("doc_id", "spans").collect()) == {n: [(*own[0], False)] for n, own in enumerate(spans)}
+
+
 def test_odd_rows_and_redaction(spark, tagger):
     padding = f"{'a' * 200_000} {'7' * 200_000} @ {prose(30_000, 1)} {'page 12, ' * 1500}"
     rows = [
