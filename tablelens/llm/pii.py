@@ -6,33 +6,51 @@ scores whole spans, by their length, shape, digit count, checksum and surroundin
 and kinds jointly. Its kinds are those of the spans that it was trained on.
 
 Every span of at most ``MAX_SPAN_TOKENS`` tokens is a candidate, so the labels alone decide what is found.
+Each gets an upper bound on its score first, and is scored kind by kind unless that bound proves that it loses.
 Documents are scanned where they are read, without a shuffle; the model has a fixed size.
 """
 
 import re
+import struct
+import sys
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Iterator
+from codecs import utf_32_le_decode
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
-from itertools import accumulate, chain
+from functools import cache, cached_property, lru_cache, partial
+from itertools import accumulate, chain, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from tablelens.llm.batches import map_rows
-from tablelens.llm.hashing import MULTIPLIERS
+from tablelens.llm.batches import map_columns, map_rows
+from tablelens.llm.hashing import MULTIPLIERS, run_starts
 from tablelens.llm.semi_markov import FEATURE_BITS, Candidates, Example, SemiMarkovCrf
 from tablelens.relational import bounded_sample
 
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, by_pattern: BOOLEAN>>"
 MAX_SPAN_TOKENS = 14
 CONTEXT_TOKENS = 3
+# Spans with so many digits or more share one feature for that number.
+MANY_DIGITS = 24
 # Candidates are scored for so many tokens at a time, which bounds the memory that a long text takes.
 STRETCH_TOKENS = 1024
+# Short texts are laid end to end up to about this size, so that they share their stretches and their vocabulary.
+GROUP_CHARS = 1 << 19
 
 TOKEN = re.compile(r"(\w+|\S)")
+DIGIT = re.compile("[0-9]")
+TRAITS = struct.Struct("8Q")
+SPAN_LENGTHS = np.arange(1, MAX_SPAN_TOKENS + 1)[:, None]
+SPAN_FACTORS = np.cumprod(np.full(MAX_SPAN_TOKENS, MULTIPLIERS[0]))[:, None]
+# A span's digits, lower-case words, capitalised words and inner gaps are counted as the places of one number.
+COUNT_BASE = MAX_SPAN_TOKENS + 1
+# Features are numbered: first those of a whole span, then those of its boundaries.
+N_SPAN_FEATURES = 7
 
 Span = tuple[str, int, int]
 
@@ -74,6 +92,14 @@ class Tagger:
     kinds: tuple[str, ...]
     crf: SemiMarkovCrf
 
+    @cached_property
+    def count_ceilings(self) -> np.ndarray:
+        """By a span's counts, the most that their features add to its score. The last entry holds for any counts."""
+        counts = np.arange((MANY_DIGITS + 1) * COUNT_BASE**3)
+        features = (_count_features(counts, np.array([luhn_sum])) for luhn_sum in (0, 1))
+        ceilings = np.maximum(*map(self.crf.best_scores, features))
+        return np.append(ceilings, ceilings.max())
+
 
 def train_tagger(
     labelled: DataFrame, max_sequences: int = 4000, max_sequence_tokens: int = 256, n_epochs: int = 3
@@ -107,7 +133,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, text_col: str = "text")
     An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    return map_rows(docs, [text_col], partial(_all_spans, shared), f"spans {SPANS}", keep_inputs=True)
+    return map_columns(docs, [text_col], partial(_all_spans, shared), f"spans {SPANS}", keep_inputs=True)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -122,18 +148,33 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda span: span[1])
 
 
-def _all_spans(tagger: Broadcast, text: str | None) -> tuple[list[tuple]]:
-    if not text or not TOKEN.search(text):
-        return ([],)
-    matched = pattern_spans(text)
+def _all_spans(tagger: Broadcast, column: pa.Array) -> tuple[list[list[tuple]]]:
+    texts = [text or "" for text in column.to_pylist()]
+    groups = np.cumsum([len(text) for text in texts]) // GROUP_CHARS
+    tagged = chain.from_iterable(_model_spans(tagger.value, texts[group]) for group in _runs(groups))
+    return (list(map(_combined, map(pattern_spans, texts), tagged)),)
+
+
+def _model_spans(tagger: Tagger, texts: Sequence[str]) -> list[list[Span]]:
+    """Per text, the entities of its best segmentation."""
+    sequence, spans = _Sequence(texts), [[] for _ in texts]
+    for nth, stretches in groupby(sequence.stretches(tagger), itemgetter(0)):
+        offsets = sequence.offsets[sequence.first_tokens[nth] :]
+        for first, last, label in tagger.crf.best_segments(map(itemgetter(1), stretches)):
+            spans[nth].append((tagger.kinds[label - 1], offsets[first, 0].item(), offsets[last - 1, 1].item()))
+    return spans
+
+
+def _combined(matched: list[Span], tagged: list[Span]) -> list[tuple]:
+    """The patterns' spans, and those of the model that overlap none of them."""
     starts, reached = [start for _, start, _ in matched], [0, *accumulate((end for *_, end in matched), max)]
     spans = [(*span, True) for span in matched]
-    sequence = _Sequence(text)
-    for first, last, label in tagger.value.crf.best_segments(sequence.stretches()):
-        start, end = sequence.offsets[first, 0].item(), sequence.offsets[last - 1, 1].item()
-        if reached[bisect_left(starts, end)] <= start:
-            spans.append((tagger.value.kinds[label - 1], start, end, False))
-    return (sorted(spans, key=lambda span: span[1]),)
+    spans += [(kind, start, end, False) for kind, start, end in tagged if reached[bisect_left(starts, end)] <= start]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def _runs(ordered: np.ndarray) -> list[slice]:
+    return [slice(*bounds) for bounds in pairwise([*np.flatnonzero(run_starts(ordered)), len(ordered)])]
 
 
 def _examples(
@@ -146,8 +187,8 @@ def _examples(
     for span in sorted(complete, key=lambda span: (span["start"], -span["end"])):
         if span["start"] >= taken:
             labels[span["start"], span["end"]], taken = kinds.index(span["kind"]) + 1, span["end"]
-    sequence = _Sequence(text)
-    for after, until in _pieces(sequence.offsets, labels, max_tokens):
+    sequence = _Sequence([text])
+    for after, until in _pieces(sequence.offsets[:-CONTEXT_TOKENS], labels, max_tokens):
         candidates = sequence.candidates(after, until)
         starts, ends, features = (column[candidates.starts >= after] for column in candidates)
         places = zip(sequence.offsets[starts, 0].tolist(), sequence.offsets[ends - 1, 1].tolist())
@@ -169,69 +210,137 @@ def _pieces(offsets: np.ndarray, spans: Iterable[tuple[int, int]], max_tokens: i
         after = until
 
 
+@cache
+def _matching(pattern: str) -> np.ndarray:
+    """Per code point, whether it matches a pattern for one character."""
+    codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+    matches = np.zeros(len(codes), bool)
+    for run in re.finditer(f"{pattern}+", codes.tobytes().decode("utf-32-le", "surrogatepass")):
+        matches[run.start() : run.end()] = True
+    return matches
+
+
+def _tokens(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends of the matches of ``TOKEN`` in code points, and their ``_traits``, a column each."""
+    in_word, in_token = _matching(r"\w")[codes], _matching(r"\S")[codes]
+    is_break = ~np.pad(in_word[:-1] & in_word[1:], 1)
+    starts, ends = np.flatnonzero(in_token & is_break[:-1]), np.flatnonzero(in_token & is_break[1:]) + 1
+    buffers = map(pa.py_buffer, (np.append(0, np.cumsum(ends - starts)) * codes.itemsize, codes[in_token]))
+    tokens = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *buffers]).dictionary_encode()
+    distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
+    traits = np.frombuffer(b"".join(map(_traits, distinct)), np.uint64).reshape(len(distinct), -1)
+    return starts, ends, traits.T.take(tokens.indices.to_numpy(), 1)
+
+
+@lru_cache(maxsize=1 << 16)
+def _traits(codes: bytes) -> bytes:
+    """Hashes of a token's word, shape and coarse shape; its case, its digits, and their two Luhn sums."""
+    token = utf_32_le_decode(codes)[0]
+    is_plain = token.isalpha() and token.islower()
+    of_shape = _shape_traits("a" if is_plain else "".join(map(_character_class, token)))
+    if is_plain or not DIGIT.search(token):
+        return TRAITS.pack(xxh3_64_intdigest(token.lower().encode()), *of_shape, 0, 0, 0)
+    digits = [int(digit) for digit in DIGIT.findall(token)][::-1]
+    sums = (sum(sum(divmod(digit << (nth + odd) % 2, 10)) for nth, digit in enumerate(digits)) for odd in (0, 1))
+    return TRAITS.pack(of_shape[0], *of_shape, len(digits), *sums)
+
+
 @lru_cache(maxsize=1 << 16)
-def _traits(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word, shape and coarse shape; its digits, their two Luhn sums, and its case."""
-    classes = "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token)
+def _character_class(c: str) -> str:
+    return "0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c
+
+
+@lru_cache(maxsize=1 << 12)
+def _shape_traits(classes: str) -> tuple[int, int, bool, bool]:
     coarse = re.sub(r"(.)\1+", r"\1", classes)
     coarse = coarse if len(coarse) <= 3 else "mixed"
-    shape = f"{coarse}{min(len(token), 20)}" if coarse in ("0", "A", "mixed") else coarse
-    digits = [int(digit) for digit in re.findall("[0-9]", token)][::-1]
-    sums = (sum(sum(divmod(digit << (nth + odd) % 2, 10)) for nth, digit in enumerate(digits)) for odd in (0, 1))
-    hashes = (xxh3_64_intdigest(part.encode()) for part in (shape if digits else token.lower(), shape, coarse))
-    return (*hashes, len(digits), *sums, coarse == "a", coarse == "Aa")
+    shape = f"{coarse}{min(len(classes), 20)}" if coarse in ("0", "A", "mixed") else coarse
+    return xxh3_64_intdigest(shape.encode()), xxh3_64_intdigest(coarse.encode()), coarse == "a", coarse == "Aa"
 
 
 class _Sequence:
-    """The tokens of a text, from which candidates and their whole-span features are made."""
-
-    def __init__(self, text: str):
-        parts = TOKEN.split(text)[:-1]
-        self.offsets = np.fromiter(map(len, parts), np.int64).cumsum().reshape(-1, 2)
-        traits = np.fromiter(chain.from_iterable(map(_traits, parts[1::2])), np.uint64).reshape(len(self.offsets), -1)
+    """The tokens of some texts, end to end, from which candidates and their whole-span features are made."""
+
+    def __init__(self, texts: Sequence[str]):
+        # Blank tokens after each text serve as context on both sides, as negative indexes wrap around.
+        codes = np.frombuffer(("." * CONTEXT_TOKENS).join([*texts, ""]).encode("utf-32-le"), "<u4")
+        starts, ends, traits = _tokens(codes)
+        first_chars = np.cumsum([0, *(len(text) + CONTEXT_TOKENS for text in texts)])
+        self.first_tokens = starts.searchsorted(first_chars)
+        self.owners = np.repeat(np.arange(len(texts)), np.diff(self.first_tokens))
+        self.offsets = (np.array([starts, ends]) - first_chars[self.owners]).T
+        # The length of the longest span that ends with a token and stays within its text.
+        self.reach = np.arange(1, len(starts) + 1) - self.first_tokens[self.owners]
         # What parts a token from the one before it: 0 for nothing, 1 for spaces and 2 for a line break.
-        gaps = np.array([1, *(bool(gap) + ("\n" in gap) for gap in parts[2::2])], np.uint64)
-        # Blank tokens at the end serve as context on both sides, as negative indexes wrap around.
-        padded = np.pad(np.column_stack([traits[:, :3], gaps]), ((0, CONTEXT_TOKENS), (0, 0)))
-        self.word, self.shape, self.coarse, self.gap = padded.T
+        self.gap = (starts > np.roll(ends, 1)).astype(np.uint64)
+        self.gap[starts.searchsorted(np.flatnonzero(codes == ord("\n")))] = 2
+        self.gap[self.first_tokens[:-1]] = 1
+        blanks = self.first_tokens[1:, None] - np.arange(1, CONTEXT_TOKENS + 1)
+        traits[:, blanks] = self.gap[blanks] = self.reach[blanks] = 0
+        self.word, self.shape, self.coarse = traits[:3]
 
         # Running totals give any span's counts, and its Luhn sum for either parity of its last digit.
-        n_digits, plain_sum, shifted_sum, is_lower, is_titled = traits[:, 3:].astype(np.int64).T
-        luhn_sums = (np.where(np.cumsum(n_digits) % 2 == odd, plain_sum, shifted_sum) for odd in (0, 1))
-        self.totals = np.pad(np.cumsum([n_digits, *luhn_sums, is_lower, is_titled, gaps > 0], axis=1), ((0, 0), (1, 0)))
-
-    def stretches(self) -> Iterator[Candidates]:
-        """All candidates, a bounded number at a time."""
-        for at in range(0, len(self.offsets), STRETCH_TOKENS):
-            yield self.candidates(at, min(at + STRETCH_TOKENS, len(self.offsets)))
-
-    def candidates(self, after: int, until: int) -> Candidates:
-        """The candidates whose ends lie in ``(after, until]``."""
-        ends = np.arange(after + 1, until + 1)[:, None]
-        starts = np.maximum(ends - np.arange(1, MAX_SPAN_TOKENS + 1), -1)
-        chosen = starts >= 0
-        # Summed with a factor per distance from the end, the tokens' hashes give those of whole spans.
-        factors = np.cumprod(np.full(MAX_SPAN_TOKENS, MULTIPLIERS[0]))
-        spaced = self.gap[starts + 1] * (starts + 1 < ends)
-        shapes, outlines = (
-            np.cumsum((kind[starts] + spaced) * factors, 1)[chosen] for kind in (self.shape, self.coarse)
-        )
-        start, end = starts[chosen], np.broadcast_to(ends, starts.shape)[chosen]
-
-        n_digits, even_sum, odd_sum, n_lower, n_titled, n_gaps = self.totals.take(end, 1) - self.totals.take(start, 1)
-        has_checksum = (n_digits >= 12) & (np.where(self.totals[0, end] % 2, odd_sum, even_sum) % 10 == 0)
-        word, shape, coarse, gap = self.word, self.shape, self.coarse, self.gap
-        of_span = (
-            (end - start,),
-            (shapes,),
-            (outlines,),
-            (np.minimum(n_digits, 24), has_checksum),
-            (n_lower, n_titled),
-            (n_gaps - (gap[start] > 0), n_digits > 0),
-            (shape[start], shape[end - 1]),
+        is_lower, is_titled, n_digits, plain_sum, shifted_sum = traits[3:].view(np.int64)
+        counts = ((n_digits * COUNT_BASE + is_lower) * COUNT_BASE + is_titled) * COUNT_BASE
+        self.counts_through = np.cumsum(counts + (self.gap > 0))
+        self.counts_before = self.counts_through - counts
+        self.parity = np.cumsum(n_digits) & 1
+        luhn_sums = [np.where(self.parity == odd, plain_sum, shifted_sum) for odd in (0, 1)]
+        self.luhn_totals = np.pad(np.cumsum(luhn_sums, axis=1), ((0, 0), (1, 0)))
+        self.of_first, self.of_last = self._boundary_features()
+
+    def stretches(self, tagger: Tagger) -> Iterator[tuple[int, Candidates]]:
+        """The candidates that a model can choose, a bounded number at a time: a text's number, and spans within it."""
+        n_tokens = len(self.offsets) - CONTEXT_TOKENS
+        for at in range(0, n_tokens, STRETCH_TOKENS):
+            starts, ends, features = self.candidates(at, min(at + STRETCH_TOKENS, n_tokens), tagger)
+            for own in _runs(self.owners[starts]):
+                nth = self.owners[starts[own.start]]
+                first = self.first_tokens[nth]
+                yield nth, Candidates(starts[own] - first, ends[own] - first, features[own])
+
+    def candidates(self, after: int, until: int, tagger: Tagger | None = None) -> Candidates:
+        """The candidates whose ends lie in ``(after, until]``; given a model, without those that it cannot choose."""
+        firsts, lasts = np.maximum(np.arange(after + 1 - MAX_SPAN_TOKENS, until), 0), np.arange(after, until)
+        # What depends on a whole span has a row per length and a column per last token.
+        shapes = _feature(1, self._span_hashes(self.shape, firsts, lasts))
+        outlines = _feature(2, self._span_hashes(self.coarse, firsts, lasts))
+        edges = _finished(_by_length(_hash_state(6, self.shape[firsts])), self.shape[lasts])
+        counts = self.counts_through[lasts] - _by_length(self.counts_before[firsts])
+        chosen = SPAN_LENGTHS <= self.reach[lasts]
+        if tagger:
+            crf, ceilings = tagger.crf, tagger.count_ceilings.take(counts, mode="clip")
+            ceilings += _by_length(crf.best_scores(self.of_first[firsts]))
+            ceilings += crf.best_scores(self.of_last[after:until])
+            for feature in (_feature(0, SPAN_LENGTHS), shapes, outlines, edges):
+                ceilings += crf.best_weights.take(feature)
+            chosen &= crf.can_win(ceilings, SPAN_LENGTHS)
+
+        columns, rows = np.divmod(np.flatnonzero(chosen.T), MAX_SPAN_TOKENS)
+        start, end, places = after + columns - rows, after + columns + 1, rows * len(lasts) + columns
+        parity = self.parity[end - 1]
+        features = (
+            _feature(0, end - start),
+            shapes.take(places),
+            outlines.take(places),
+            _count_features(counts.take(places), self.luhn_totals[parity, end] - self.luhn_totals[parity, start]),
+            edges.take(places),
+            self.of_first[start],
+            self.of_last[end - 1],
         )
-        # What depends on one boundary alone is hashed once per token, not once per span.
-        at = np.arange(start.min(), until)
+        return Candidates(start, end, np.column_stack(features))
+
+    def _span_hashes(self, of_tokens: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Summed with a factor per distance from the end, the tokens' hashes give those of whole spans."""
+        hashes = _by_length(of_tokens[firsts] + self.gap[firsts + 1]) * SPAN_FACTORS
+        hashes[0] = of_tokens[lasts] * SPAN_FACTORS[0]
+        for shorter, longer in pairwise(hashes):
+            longer += shorter
+        return hashes
+
+    def _boundary_features(self) -> list[np.ndarray]:
+        """What depends on one boundary alone, hashed once per token: a row as a span's first, and one as its last."""
+        word, coarse, gap, at = self.word, self.coarse, self.gap, np.arange(len(self.offsets) - CONTEXT_TOKENS)
         of_first = (
             (word[at],),
             (coarse[at - 1], gap[at], coarse[at]),
@@ -247,14 +356,45 @@ class _Sequence:
             (gap[at + 1], coarse[at + 1], gap[at + 2], coarse[at + 2]),
             (word[at + 1],),
         )
-        features = []
-        for group, rows in ((of_span, slice(None)), (of_first, start - at[0]), (of_last, end - 1 - at[0])):
-            features += [_feature(nth, *parts)[rows] for nth, parts in enumerate(group, len(features))]
-        return Candidates(start, end, np.array(features).T)
+        numbered = enumerate(of_first, N_SPAN_FEATURES), enumerate(of_last, N_SPAN_FEATURES + len(of_first))
+        return [np.array([_feature(nth, *parts) for nth, parts in group], np.int32).T for group in numbered]
+
+
+def _by_length(of_firsts: np.ndarray) -> np.ndarray:
+    """A view of values per first token, with a row per length of a span and a column per last token."""
+    shape = MAX_SPAN_TOKENS, len(of_firsts) + 1 - MAX_SPAN_TOKENS
+    return np.ndarray(shape, of_firsts.dtype, of_firsts, strides=of_firsts.strides * 2)[::-1]
+
+
+def _count_features(counts: np.ndarray, luhn_sums: np.ndarray) -> np.ndarray:
+    n_digits, rest = np.divmod(counts, COUNT_BASE**3)
+    n_lower, n_titled, n_gaps = np.unravel_index(rest, (COUNT_BASE,) * 3)
+    has_checksum = (n_digits >= 12) & (luhn_sums % 10 == 0)
+    of_counts = ((np.minimum(n_digits, MANY_DIGITS), has_checksum), (n_lower, n_titled), (n_gaps, n_digits > 0))
+    return np.column_stack([_feature(nth, *parts) for nth, parts in enumerate(of_counts, 3)])
 
 
 def _feature(nth: int, *parts: np.ndarray) -> np.ndarray:
-    state = np.full(len(parts[0]), nth + 1, np.uint64) * MULTIPLIERS[1]
+    return _finished(_hash_state(nth, *parts[:-1]), parts[-1])
+
+
+def _hash_state(nth: int, *parts: np.ndarray) -> np.ndarray:
+    """A feature's hash before its last part."""
+    state = _seed(nth)
     for part in parts:
-        state = (state ^ state >> np.uint64(29) ^ part.astype(np.uint64)) * MULTIPLIERS[0]
-    return (state >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
+        state = (state ^ part.astype(np.uint64, copy=False)) * MULTIPLIERS[0]
+        state ^= state >> np.uint64(29)
+    return state
+
+
+@cache
+def _seed(nth: int) -> np.ndarray:
+    state = np.array([nth + 1], np.uint64) * MULTIPLIERS[1]
+    return state ^ state >> np.uint64(29)
+
+
+def _finished(state: np.ndarray, last_part: np.ndarray) -> np.ndarray:
+    state = state ^ last_part.astype(np.uint64, copy=False)
+    state *= MULTIPLIERS[0]
+    state >>= np.uint64(64 - FEATURE_BITS)
+    return state.view(np.int64)

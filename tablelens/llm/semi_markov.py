@@ -9,6 +9,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,8 @@ FEATURE_BITS = 17
 BATCH_SEQUENCES = 32
 LEARNING_RATE = 0.3
 IMPOSSIBLE = -1e9
+# Far more than single-precision sums of the same weights differ by when added in another order.
+ROUNDING = 0.01
 
 
 class Candidates(NamedTuple):
@@ -64,15 +67,34 @@ class SemiMarkovCrf:
             scores += self.weights.take(column, 0)
         return scores
 
+    def best_scores(self, features: np.ndarray) -> np.ndarray:
+        """Per row of features, the most that they add together to a score under any label."""
+        return np.asfortranarray(self.weights.take(features.T, 0).sum(0)).max(1, initial=IMPOSSIBLE)
+
+    @cached_property
+    def best_weights(self) -> np.ndarray:
+        """Per feature of a fitted model, the most that it adds to a score under any label."""
+        return self.weights.max(1, initial=IMPOSSIBLE)
+
+    def can_win(self, ceilings: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """False for segments that are in no best segmentation, given upper bounds on their scores."""
+        return ceilings >= (lengths - 1) * self.transitions[0, 0] - self._gains.max(initial=IMPOSSIBLE) - ROUNDING
+
+    @cached_property
+    def _gains(self) -> np.ndarray:
+        """Per label but 0, the most that it can gain from its neighbours over a token outside."""
+        jumps = self.transitions
+        return ((jumps - jumps[:, :1]).max(0) + (jumps - jumps[0]).max(1))[1:]
+
     def best_segments(self, stretches: Iterable[Candidates]) -> list[tuple[int, int, int]]:
         """The entities ``(start, end, label)`` of the best segmentation, from candidates given stretch by stretch.
 
-        Position 0 comes after a token outside, and the last candidate is followed by one.
+        Position 0 comes after a token outside, and the last candidate is followed by one. Candidates that cannot
+        win may be left out, provided that no candidate reaches back beyond the stretch before its own.
         """
-        # The most that a label can gain from its neighbours. An entity that loses even so against leaving its
-        # tokens outside is in no best segmentation, so only the ends of the others need a step.
-        jumps = self.transitions
-        gain = ((jumps - jumps[:, :1]).max(0) + (jumps - jumps[0]).max(1))[1:]
+        # An entity that loses against leaving its tokens outside, even with the most that it can gain from its
+        # neighbours, is in no best segmentation, so only the ends of the others need a step.
+        jumps, gain = self.transitions, self._gains
         steps = [(0, jumps[0], [None] * len(jumps))]
         for candidates in stretches:
             scores, lengths = self.scores(candidates), candidates.ends - candidates.starts

@@ -11,9 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pytest
 
-from tablelens.llm import jobs, pii
+from tablelens.llm import batches, jobs, pii
 from tablelens.llm.redaction import redact
-from tablelens.llm.semi_markov import Candidates, Example, SemiMarkovCrf
+from tablelens.llm.semi_markov import FEATURE_BITS, Candidates, Example, SemiMarkovCrf
 from tests.llm.support import corpus, prose, with_clashes
 from tests.support import bag, frame_of, sql
 
@@ -150,6 +150,67 @@ def test_spans_without_a_digit_or_a_title_are_learned(spark, n_words_before):
     assert dict(found.select("doc_id", "spans").collect()) == {n: [(*own[0], False)] for n, own in enumerate(spans)}
 
 
+def odd_texts(n_texts: int) -> list[str]:
+    rng = random.Random(0)
+    parts = [*"aA_@..-  \n\t+(1²٣İß中😀\0\x1c\xa0", "Dr. ", "Kemo ", "256", "4111 1111 1111 1111", "7" * 30]
+    return ["", " \n", *("".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(n_texts)), ""]
+
+
+def test_few_spans_of_plain_prose_are_scored_in_full(spark, tagger, monkeypatch):
+    n_scored, scores = [], SemiMarkovCrf.scores
+
+    def counted(crf: SemiMarkovCrf, candidates: Candidates) -> np.ndarray:
+        n_scored.append(len(candidates.starts))
+        return scores(crf, candidates)
+
+    monkeypatch.setattr(SemiMarkovCrf, "scores", counted)
+    monkeypatch.setattr(batches, "map_batches", lambda df, function, _: function(df.toArrow().to_batches()))
+    texts = [f"Dr. Kemo Liba {prose(500, seed)}" for seed in range(20)]
+    found = pii.find_personal_data(corpus(spark, enumerate(texts)), tagger)
+    name = {"kind": "name", "start": 4, "end": 13, "by_pattern": False}
+    assert [spans for batch in found for spans in batch["spans"].to_pylist()] == [[name]] * 20
+    assert sum(n_scored) < 0.02 * 20 * 500 * pii.MAX_SPAN_TOKENS
+
+
+@pytest.mark.parametrize("seed", [None, *range(5)])
+def test_bounds_and_neighbouring_texts_change_no_span(tagger, monkeypatch, seed):
+    if seed is not None:
+        rng = np.random.default_rng(seed)
+        weights = rng.normal(-0.2, 1, (1 << FEATURE_BITS, seed % 3 + 1)).astype(np.float32)
+        tagger = pii.Tagger(tagger.kinds, SemiMarkovCrf(weights, rng.normal(0, 2, (weights.shape[1] + 1,) * 2)))
+    texts = [*odd_texts(40), " ".join(text for text, _ in labelled_texts(range(1000, 1040)))]
+
+    def scored_in_full(text: str) -> list[pii.Span]:
+        places = [match.span() for match in pii.TOKEN.finditer(text)]
+        segments = tagger.crf.best_segments([pii._Sequence([text]).candidates(0, len(places))] if places else [])
+        return [(tagger.kinds[label - 1], places[first][0], places[last - 1][1]) for first, last, label in segments]
+
+    expected = list(map(scored_in_full, texts))
+    assert any(expected)
+    assert pii._model_spans(tagger, texts) == expected
+    monkeypatch.setattr(pii, "STRETCH_TOKENS", pii.MAX_SPAN_TOKENS)
+    assert pii._model_spans(tagger, texts) == expected
+
+
+def test_texts_laid_end_to_end_keep_their_tokens_and_features():
+    texts = [text for text in odd_texts(200) if text.strip()]
+
+    def listed(own: list[str]) -> list[tuple]:
+        sequence = pii._Sequence(own)
+        starts, ends, features = sequence.candidates(0, len(sequence.offsets) - pii.CONTEXT_TOKENS)
+        return list(zip(sequence.offsets[starts, 0], sequence.offsets[ends - 1, 1], features.tolist()))
+
+    every_span = [
+        (first.start(), last.end())
+        for tokens in (list(pii.TOKEN.finditer(text)) for text in texts)
+        for nth, last in enumerate(tokens)
+        for first in tokens[nth::-1][: pii.MAX_SPAN_TOKENS]
+    ]
+    together = listed(texts)
+    assert [candidate[:2] for candidate in together] == every_span
+    assert together == [candidate for text in texts for candidate in listed([text])]
+
+
 def test_odd_rows_and_redaction(spark, tagger):
     padding = f"{'a' * 200_000} {'7' * 200_000} @ {prose(30_000, 1)} {'page 12, ' * 1500}"
     rows = [
