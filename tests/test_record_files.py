@@ -4,10 +4,12 @@ import random
 
 import pytest
 
+from tablelens import relational
 from tablelens.functions.delimited import Dialect
+from tablelens.sources import record_files
 from tablelens.sources.line_files import scan_lines
-from tablelens.sources.record_files import read_delimited, whole_records
-from tests.support import bag, settings
+from tablelens.sources.record_files import fixed_splits, read_delimited, whole_records
+from tests.support import bag, final_plan, settings
 
 
 @pytest.fixture
@@ -52,3 +54,59 @@ def test_an_unclosed_quote_may_spoil_only_its_own_line(spark, tmp_path, tiny_spl
 
     found = whole_records(scan_lines(spark.read, str(tmp_path), Dialect()), Dialect(), forgiving=True)
     assert bag(found.select("record_no", "line_text")) == bag(enumerate([*records, *plain]))
+
+
+@pytest.mark.parametrize("has_header", [True, False])
+def test_blocks_may_start_anywhere_in_odd_files(spark, tmp_path, monkeypatch, has_header):
+    monkeypatch.setattr(record_files, "BLOCK_LINES", 2)
+    texts = {
+        "empty": "",
+        "blank": "\n  \n\n",
+        "late": '\n\n \n\n\n"a\n\n\n\nb";c\n;\n\n\n\n\n"";"\n"\n;\nshort',
+        "bare": "x",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    head, data = ["a\n\n\n\nb", "c"], [(11, [None, None]), (16, ["", "\n"]), (18, [None, None]), (19, ["short"])]
+    if has_header:
+        expected = [("late", nth, *record, head) for nth, record in enumerate(data, start=1)]
+    else:
+        expected = [("late", nth, *record, None) for nth, record in enumerate([(3, [None]), (6, head), *data], start=1)]
+        expected += [("blank", 1, 2, [None], None), ("bare", 1, 1, ["x"], None)]
+
+    found = read_delimited(spark, str(tmp_path), Dialect(has_header=has_header))
+    assert bag(found.selectExpr("substring_index(file_path, '/', -1)", "* EXCEPT (file_path)")) == bag(expected)
+
+
+def test_records_tell_where_their_first_line_lies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(record_files, "BLOCK_LINES", 2)
+    (tmp_path / "data.csv").write_text('a\n"b\n\nc"\n\nd')
+    found = whole_records(scan_lines(spark.read, str(tmp_path), Dialect()), Dialect(), forgiving=True)
+    places = found.select("record_no", "start_line", "split_start", "line_in_split", "record_id")
+    assert bag(places) == bag([(0, 1, 0, 1, 0), (1, 2, 0, 2, 1), (2, 6, 0, 6, 5)])
+
+
+def test_text_is_shuffled_once_and_lines_are_not_stored(spark, tmp_path):
+    (tmp_path / "data.csv").write_text("a;b\n" + '1;"x\ny"\n' * 50)
+    plan = final_plan(whole_records(scan_lines(spark.read, str(tmp_path), Dialect()), Dialect()))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("FileScan text")) == (1, 1)
+
+
+def test_headers_are_broadcast_only_while_their_bytes_are_few(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "MAX_BROADCAST_ROWS", 10)
+    for header, is_shuffled in (("a", False), ("a" * 5_000, True)):
+        (tmp_path / "data.csv").write_text(f"{header}\n1\n2")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            records = read_delimited(spark, str(tmp_path))
+            assert ("Exchange hashpartitioning" in final_plan(records)) == is_shuffled
+        assert bag(records.select("fields", "column_names")) == bag([(["1"], [header]), (["2"], [header])])
+
+
+def test_splits_are_held_fixed_and_a_change_of_them_fails_loudly(spark, tmp_path):
+    (tmp_path / "data.csv").write_text("a;b\n" + '1;"x\ny"\n' * 50)
+    with fixed_splits(spark):
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == str(spark.sparkContext.defaultParallelism)
+        records = whole_records(scan_lines(spark.read, str(tmp_path), Dialect()), Dialect())
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "96"}), pytest.raises(Exception, match="split differ"):
+        records.collect()
