minimal_keys: shuffle only the guessed values, not whole records

Symptom: Finding keys shuffled about 26 times the size of its input.
Evidence: On 0.02 GB it wrote and read 536 MB of shuffle. Every record was shuffled whole, twice for each guessed key; one stage alone wrote 314 MB.
Fix: Group only the guessed values and a record id to find clashes, then compare whole records for a bounded number of the clashing pairs. One pair refutes a key, so the result is exact, and the broadcast ids do not grow with the records.
Effect: at 1 GB of input CPU 814 -> 676 s, shuffle 4.91 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 2.36 GB, longest task 16 -> 37 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 4359 -> 3058 s, shuffle 29.25 -> 9.14 GB, spill 7.07 -> 1.92 GB, read 9.40 -> 14.19 GB, longest task 93 -> 91 s, peak JVM execution memory of a task 2919 -> 919 MB; with hot keys, at 1 GB of input CPU 1137 -> 674 s, shuffle 4.91 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 2.04 GB, longest task 43 -> 29 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -6,6 +6,9 @@ by every open guess, of all tables at once, and each group with differing record
 guess that survives its pass is exact, and minimal since all its subsets were refuted. This visits only the
 border of the lattice of column sets (Papenbrock and Naumann, "A Hybrid Approach to Functional Dependency
 Discovery", 2016). Only sets of columns leave the executors, never values.
+
+A key is refuted by any two distinct records that agree on it. So its pass groups just the guessed values of
+all records, and whole records are compared only for a few of the pairs that this turns up.
 """
 
 from collections import defaultdict
@@ -22,6 +25,8 @@ from tablelens.sources.workspace import materialize, temporary_tables
 
 # So many refutations are taken from one pass. If there were more, its guesses simply get another pass.
 REFUTATIONS_PER_PASS = 100_000
+# One pair refutes a guessed key. Further ones refute its extensions too, so a pass deals so many out to its guesses.
+PAIRS_PER_PASS = 10_000
 
 Columns = frozenset[int]
 
@@ -81,17 +86,18 @@ def minimal_keys(tables: TextTables) -> DataFrame:
             _Search(table_no, columns, complete, {Columns({column}) for column in complete})
             for table_no, columns, complete in _filled_tables(records, tables)
         ]
-        _prove(records, searches)
+        _prove(records, searches, any_pair_refutes=True)
     keys = ((tables.headers[search.table_no], key) for search in searches for key in search.proven)
     rows = [{"table_name": header.table, "key_columns": _names(header, key), "arity": len(key)} for header, key in keys]
     return literal_table(spark, rows, "table_name STRING, key_columns STRING, arity INT")
 
 
 def _distinct_records(tables: TextTables) -> DataFrame:
-    """``(table_no, fields)`` with one short stand-in or null for each of the header's columns."""
+    """``(table_no, fields, record_id)`` with one short stand-in or null for each of the header's columns."""
     widths = f"array({', '.join(str(len(header.columns)) for header in tables.headers) or 0})[table_no]"
     fields = f"transform({indexes(widths)}, place -> get(fields, place)) AS fields"
-    return materialize(tables.compact().records.selectExpr("table_no", fields).distinct())
+    records = tables.compact().records.selectExpr("table_no", fields).distinct()
+    return materialize(records.selectExpr("*", "monotonically_increasing_id() AS record_id"))
 
 
 def _filled_tables(records: DataFrame, tables: TextTables) -> Iterator[tuple[int, Columns, Columns]]:
@@ -103,13 +109,14 @@ def _filled_tables(records: DataFrame, tables: TextTables) -> Iterator[tuple[int
         yield table_no, columns, columns.difference(with_nulls)
 
 
-def _prove(records: DataFrame, searches: list[_Search]) -> None:
+def _prove(records: DataFrame, searches: list[_Search], any_pair_refutes: bool = False) -> None:
     while open_searches := [search for search in searches if search.guesses != search.proven]:
         targets: dict[tuple[int, Columns], set[int]] = defaultdict(set)
         for search in open_searches:
             for guess in search.guesses - search.proven:
                 targets[search.table_no, guess] |= search.targets
-        refutations = _refutations(records, targets).take(REFUTATIONS_PER_PASS)
+        compared = _clashing_records(records, list(targets)) if any_pair_refutes else records
+        refutations = _refutations(compared, targets).take(REFUTATIONS_PER_PASS)
         by_table = defaultdict(list)
         for table_no, agreeing in sorted(refutations, key=lambda row: -len(row.agreeing)):
             by_table[table_no].append(Columns(agreeing))
@@ -121,6 +128,21 @@ def _prove(records: DataFrame, searches: list[_Search]) -> None:
                 search.proven = tried & search.guesses
 
 
+def _clashing_records(records: DataFrame, guessed: list[tuple[int, Columns]]) -> DataFrame:
+    """For each guess on which any two records agree, one such pair or more; their number is bounded at any size."""
+    rows = [{"guess_no": nth, "table_no": key[0], "guess": sorted(key[1])} for nth, key in enumerate(guessed)]
+    guesses = literal_table(records.sparkSession, rows, "guess_no INT, table_no INT, guess ARRAY<INT>")
+    projected = records.join(broadcast_if_small(guesses, len(rows)), "table_no").selectExpr(
+        "guess_no", "transform(guess, place -> fields[place]) AS values", "record_id"
+    )
+    groups = aggregate(projected, ["guess_no", "values"], "min(record_id) AS first", "max(record_id) AS last")
+    n_lots = max(1, PAIRS_PER_PASS // len(rows))
+    clashes = groups.where("first < last").selectExpr("*", f"pmod(hash(first), {n_lots}) AS lot")
+    pairs = aggregate(clashes, ["guess_no", "lot"], "min(first) AS first", "min_by(last, first) AS last")
+    ids = pairs.selectExpr("explode(array(first, last)) AS record_id")
+    return materialize(records.join(broadcast_if_small(ids, 2 * n_lots * len(rows)), "record_id", "left_semi"))
+
+
 def _refutations(records: DataFrame, targets: dict[tuple[int, Columns], set[int]]) -> DataFrame:
     """``(table_no, agreeing)`` for at least one pair of records per guess and target that it does not determine.
 

@@ -79,3 +79,29 @@ def test_minimal_keys_also_when_a_pass_refutes_more_than_is_taken(tables, monkey
         keys = minimal_sets(complete, lambda some: some and n_distinct(rows, some) == n_distinct(rows, columns))
         expected += [(header.table, names_of(header, key), len(key)) for key in keys]
     assert bag(dependencies.minimal_keys(tables)) == bag(expected)
+
+
+def test_keys_are_refuted_by_single_clashes_but_not_by_copies(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "PAIRS_PER_PASS", 1)
+    rows = [(0, [str(n), str(n % 499), str(n % 2), None if n == 7 else str(n)]) for n in range(500)]
+    odd = [(1, ["a,", "b"]), (1, ["a", ",b"]), (1, ["a", "b"]), (2, [None, "x"]), (2, ["x", None]), (3, [])]
+    frame = frame_of(spark, [*rows, *rows[:50], *odd, *odd], "table_no INT, fields ARRAY<STRING>")
+    headers = [Header("long", list("abcd")), *(Header(name, list("ab")) for name in ("joined", "nulls", "bare"))]
+
+    keys = dependencies.minimal_keys(TextTables(headers, frame))
+    assert bag(keys) == bag([("long", "a", 1), ("long", "b, c", 2), ("joined", "a, b", 2)])
+
+
+def test_whole_records_compared_for_keys_do_not_grow_with_the_table(spark, monkeypatch):
+    refutations, compared = dependencies._refutations, []
+
+    def counted(records, targets):
+        compared.append(records.count())
+        return refutations(records, targets)
+
+    monkeypatch.setattr(dependencies, "_refutations", counted)
+    fields = "array(string(id div 100), string(id % 100), IF(id % 5 = 0, 'hot', string(id))) AS fields"
+    tables = TextTables([Header("t", list("abc"))], spark.range(50_000).selectExpr("0 AS table_no", fields))
+
+    assert bag(dependencies.minimal_keys(tables)) == bag([("t", "a, b", 2)])
+    assert 0 < max(compared) <= 20_000
