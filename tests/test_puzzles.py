@@ -10,7 +10,7 @@ import pytest
 
 from tablelens import relational
 from tablelens.functions.delimited import Dialect
-from tablelens.operators import keyspace, recovery
+from tablelens.operators import keyspace, puzzle_stores, recovery
 from tablelens.operators.puzzle_stores import HintTable, Solutions
 from tablelens.operators.puzzles import hint_budgets
 from tablelens.plans import puzzles, puzzles_sql
@@ -135,6 +135,37 @@ def test_hint_table_grows_only_by_new_alphabets(spark, tmp_path):
     assert bag(hints.table.read_loads(hints.table.loads()).select("letters", "load")) == {("abc", 0): 6, ("xy", 1): 2}
 
 
+def test_stored_hints_are_sized_without_being_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(puzzle_stores, "_SHELF", "length(letters) % 2")
+    hints = HintTable(spark, str(tmp_path))
+
+    def queue(*alphabets):
+        return frame_of(spark, [(1, alphabet, 1, digest(""), [digest("a")]) for alphabet in alphabets], PUZZLE)
+
+    for load, alphabets in enumerate([["abc", "ab", "wxyz"], ["def", "de"], ["gh"]]):
+        hints.extend(load, queue(*alphabets))
+    lettered = recovery.decodable(queue("ba", "ab", "fed", "other"))
+    assert bag(hints.possible_hints(lettered).rows.select("letters")) == {("ab",): 2, ("wxyz",): 24, ("def",): 6}
+
+    # The stored hints are deliberately corrupted, so that reading them would fail.
+    for path in (tmp_path / "hints").rglob("*.parquet"):
+        path.write_bytes(b"no Parquet file")
+    candidates = hints.possible_hints(lettered)
+    assert (candidates.n_rows, candidates.n_sought) == (32, 4)
+
+
+def test_hint_table_decodes_odd_puzzles(spark, tmp_path):
+    hints, hint = HintTable(spark, str(tmp_path)), digest("a")
+    cases = [*[(1, "ab", [None, hint, ""])] * 2, (2, "cd", None), (3, "ef", []), (4, None, [hint])]
+    queue = frame_of(spark, [(nth, alphabet, 1, digest(""), given) for nth, alphabet, given in cases], PUZZLE)
+    assert hints.decode(queue).isEmpty()
+
+    hints.extend(0, queue)
+    assert bag(hints.decode(queue)) == bag([(1, "ab", 1, "a", "b")])
+    assert hints.decode(queue.where("puzzle_id > 1")).isEmpty()
+    assert hints.decode(queue.limit(0)).isEmpty()
+
+
 def test_stopped_run_leaves_nothing_and_finished_puzzles_are_not_redone(spark, tmp_path):
     queue = frame_of(spark, [(n % 3, "ab", 1, digest("abc"[n % 3]), None) for n in range(6)], PUZZLE)
     solutions = Solutions(spark, str(tmp_path))
